@@ -11,7 +11,9 @@ from apron.session import build_session
 # Options that are offered for each job that has a parameter of that name.
 _JOB_OPTIONS = {
     "input_dir": {"required": True, "help": "folder of the input tables"},
-    "output_dir": {"help": "folder for what the job stores (default: a new one in the shared folder)"},
+    "output_dir": {
+        "help": "folder for what the job stores (default: a new one in the shared folder)"
+    },
     "run_date": {"type": date.fromisoformat, "help": "yyyy-MM-dd (default: from the latest input)"},
     "until": {"type": date.fromisoformat, "help": "the last date to catch up on"},
     "stop_after": {"help": "the table after which to stop"},
@@ -30,7 +32,9 @@ def build_parser() -> argparse.ArgumentParser:
             if parameter in _JOB_OPTIONS:
                 flag = f"--{parameter.replace('_', '-')}"
                 command.add_argument(flag, default=argparse.SUPPRESS, **_JOB_OPTIONS[parameter])
-        command.add_argument("--save", help="write the result to this new folder instead of showing it")
+        command.add_argument(
+            "--save", help="write the result to this new folder instead of showing it"
+        )
     return parser
 
 

@@ -11,7 +11,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from apron.functions.columns import ColumnOrName, as_column
-from apron.functions.times import DAY_MINUTES, clock_minutes, known_clock, unchecked_clock_minutes
+from apron.functions.times import (
+    DAY_MINUTES,
+    clock_minutes,
+    is_known_clock,
+    unchecked_clock_minutes,
+)
 from apron.vocabulary import LONG_DELAY_MINUTES
 
 DelayDefinition = Callable[[ColumnOrName, ColumnOrName], Column]
@@ -44,12 +49,11 @@ def hhmm_difference(std: ColumnOrName, etd: ColumnOrName) -> Column:
 def rollover_delay(std: ColumnOrName, etd: ColumnOrName) -> Column:
     """Minutes behind schedule, taking the shorter way across midnight: 23:50 to 00:10 is 20.
 
-    Null unless both clocks are valid and not 0.
+    Null unless both clocks are valid and not 0. Exactly twelve hours keep their sign.
     """
-    delay = delay_minutes(known_clock(std), known_clock(etd))
-    half_day = DAY_MINUTES // 2
-    shift = F.when(delay > half_day, -DAY_MINUTES).when(delay < -half_day, DAY_MINUTES)
-    return delay + shift.otherwise(0)
+    delay = unchecked_clock_minutes(etd) - unchecked_clock_minutes(std)
+    midnights = F.rint(delay / DAY_MINUTES).cast("bigint")
+    return F.when(is_known_clock(std) & is_known_clock(etd), delay - midnights * DAY_MINUTES)
 
 
 def is_long_delay(delay: ColumnOrName) -> Column:

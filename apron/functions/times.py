@@ -12,9 +12,6 @@ from apron.vocabulary import LOCAL_ZONE
 
 DAY_MINUTES = 24 * 60
 
-# Start and length of year, month, day, hour, minute and second in yyyyMMddHHmmss.
-_STAMP_PARTS = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2), (13, 2))
-
 
 def is_valid_clock(hhmm: ColumnOrName) -> Column:
     """Whether the integer is a time of day; null for null."""
@@ -33,10 +30,9 @@ def clock_minutes(hhmm: ColumnOrName) -> Column:
     return F.when(is_valid_clock(hhmm), unchecked_clock_minutes(hhmm))
 
 
-def known_clock(hhmm: ColumnOrName) -> Column:
-    """The clock, but null for 0, which the flight table also uses for a missing time."""
-    hhmm = as_column(hhmm)
-    return F.when(hhmm != 0, hhmm)
+def is_known_clock(hhmm: ColumnOrName) -> Column:
+    """Whether the clock is valid and not 0, which the flight table also uses for a missing time."""
+    return (as_column(hhmm) != 0) & is_valid_clock(hhmm)
 
 
 def parse_clock(text: ColumnOrName) -> Column:
@@ -50,9 +46,14 @@ def add_minutes(ts: ColumnOrName, minutes: Column | int) -> Column:
     return F.timestamp_add("MINUTE", F.lit(minutes), ts)
 
 
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole seconds from ``start`` to ``end``; ``timestamp_diff`` would use the session's zone."""
+    return (as_column(end) - as_column(start)).cast("bigint")
+
+
 def minutes_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole minutes from ``start`` to ``end``."""
-    return F.timestamp_diff("MINUTE", start, end)
+    return F.floor(seconds_between(start, end) / 60)
 
 
 def date_of(ts: ColumnOrName) -> Column:
@@ -70,25 +71,37 @@ def at_clock_time(date: ColumnOrName, hhmm: ColumnOrName) -> Column:
     return add_minutes(midnight_of(date), clock_minutes(hhmm))
 
 
-def _parse_stamp(text: Column, pattern: str, parts: int) -> Column:
-    values = [F.substring(text, *span).try_cast("int") for span in _STAMP_PARTS[:parts]]
-    values += [F.lit(0)] * (len(_STAMP_PARTS) - parts)
-    return F.when(text.rlike(rf"\A(?!0000){pattern}\z"), F.try_make_timestamp_ntz(*values))
+def _unpack(number: Column, digits: int) -> Column:
+    """The time whose first ``digits`` of yyyyMMddHHmmss the number is; null if there is none.
+
+    Arithmetic is several times faster here than a date pattern, and it ignores time zones.
+    """
+    year, *others = [F.floor(number / 10**power) for power in range(digits - 4, -1, -2)]
+    unstated = [F.lit(0)] * (5 - len(others))
+    return F.try_make_timestamp_ntz(year, *[part % 100 for part in others], *unstated)
+
+
+def _parse_stamp(text: Column, digits: int) -> Column:
+    number = text.try_cast("bigint")
+    only_digits = (number >= 10 ** (digits - 1)) | text.rlike(r"\A(?!0000)\d+\z")
+    return F.when((F.octet_length(text) == digits) & only_digits, _unpack(number, digits))
 
 
 def parse_day_stamp(text: ColumnOrName) -> Column:
     """Exactly eight digits that form a real yyyyMMdd, as a date."""
-    return date_of(_parse_stamp(as_column(text), r"\d{8}", 3))
+    return date_of(_parse_stamp(as_column(text), 8))
 
 
 def parse_minute_stamp(text: ColumnOrName) -> Column:
     """Exactly twelve digits that form a real yyyyMMddHHmm, as a time."""
-    return _parse_stamp(as_column(text), r"\d{12}", 5)
+    return _parse_stamp(as_column(text), 12)
 
 
 def parse_second_stamp(number: ColumnOrName) -> Column:
     """An integer of fourteen digits that form a real yyyyMMddHHmmss, as a time."""
-    return _parse_stamp(as_column(number).cast("string"), r"\d{12}[0-5]\d", 6)
+    number = as_column(number)
+    in_range = number.between(10**13, 10**14 - 1) & (number % 100 < 60)
+    return F.when(in_range, _unpack(number, 14))
 
 
 def flight_id_date(ufid: ColumnOrName) -> Column:
@@ -126,7 +139,7 @@ def _calendar_start() -> Column:
 
 def time_bin(ts: ColumnOrName, minutes: int = 1) -> Column:
     """The running number of the span of that many minutes which holds ``ts``."""
-    return F.floor(minutes_between(_calendar_start(), ts) / minutes)
+    return F.floor(seconds_between(_calendar_start(), ts) / (60 * minutes))
 
 
 def bin_start(number: ColumnOrName, minutes: int = 1) -> Column:

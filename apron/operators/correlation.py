@@ -1,4 +1,4 @@
-"""Pearson and Spearman correlation per group.
+"""Correlation per group, of values or of their ranks.
 
 A correlation is null with fewer than two pairs or a constant side. Spark's own ``corr`` fails the
 job on a constant side when ANSI mode is on.
@@ -32,19 +32,16 @@ def grouped_correlation(df: DataFrame, key: str, y: str, xs: Sequence[str]) -> D
     Each correlation uses the rows that have both of its values, whatever the others hold.
     """
     values = df.select(key, *[nan_to_null(name).alias(name) for name in (y, *xs)])
-    return values.groupBy(key).agg(F.count("*").alias("rows"), *[pearson(x, y).alias(x) for x in xs])
+    return values.groupBy(key).agg(
+        F.count("*").alias("rows"), *[pearson(x, y).alias(x) for x in xs]
+    )
 
 
-def grouped_rank_correlation(counts: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
-    """Per key, ``pairs`` and Spearman's ``rho`` from a table of how many ``pairs`` have each x, y.
+def with_centred_rank(ties: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Distinct values with their ``rank`` in the key, from how many ``pairs`` hold each.
 
-    Only distinct values are ranked, and ties share the mean of their ranks. ``counts`` is read
-    three times and has no nulls.
+    Tied pairs share the mean of their ranks, and ranks are counted from the key's mean rank.
     """
-    for name, rank in ((x, "_x"), (y, "_y")):
-        ties = counts.groupBy(*keys, name).agg(F.sum("pairs").alias("_ties"))
-        ranked = with_running_total(ties, keys, F.floor(F.col(name) / 16), [name], "_ties")
-        from_middle = F.col("running_total") - (F.col("_ties") + F.col("total")) / 2
-        counts = counts.join(ranked.select(*keys, name, from_middle.alias(rank)), [*keys, name])
-    rho = "try_divide(sum(pairs * _x * _y), sqrt(sum(pairs * _x * _x) * sum(pairs * _y * _y)))"
-    return counts.groupBy(*keys).agg(F.sum("pairs").alias("pairs"), F.expr(rho).alias("rho"))
+    ranked = with_running_total(ties, keys, F.floor(F.col(value) / 16), [value], "pairs")
+    from_middle = F.col("running_total") - (F.col("pairs") + F.col("total")) / 2
+    return ranked.select(*ties.columns, from_middle.alias("rank"))

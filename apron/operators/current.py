@@ -9,7 +9,12 @@ from pyspark.sql import functions as F
 
 from apron.functions.columns import computed_once, nan_to_null
 from apron.functions.delays import rollover_delay
-from apron.functions.times import at_clock_time, known_clock, parse_minute_stamp, parse_second_stamp
+from apron.functions.times import (
+    at_clock_time,
+    is_known_clock,
+    parse_minute_stamp,
+    parse_second_stamp,
+)
 from apron.operators.dedupe import keep_greatest_per_key
 from apron.schemas import LOT, WEATHER_MEASURES
 from apron.vocabulary import CANCELLED, DEPARTURE
@@ -27,13 +32,12 @@ def with_schedule(flights: DataFrame) -> DataFrame:
     ``scheduled_at`` and the midnight-aware ``delay`` are null where unknown; ``departs`` and
     ``cancelled`` are never null.
     """
-    return flights.withColumns(
-        {
-            "scheduled_at": at_clock_time("FLIGHT_DATE", known_clock("STD")),
-            "delay": rollover_delay("STD", "ETD"),
-            "departs": F.col("IO").eqNullSafe(DEPARTURE),
-            "cancelled": F.col("RMK_KOR").eqNullSafe(CANCELLED),
-        }
+    scheduled_at = F.when(is_known_clock("STD"), at_clock_time("FLIGHT_DATE", "STD"))
+    return (
+        flights.withColumn("scheduled_at", computed_once(scheduled_at))
+        .withColumn("delay", computed_once(rollover_delay("STD", "ETD")))
+        .withColumn("departs", F.col("IO").eqNullSafe(DEPARTURE))
+        .withColumn("cancelled", F.col("RMK_KOR").eqNullSafe(CANCELLED))
     )
 
 

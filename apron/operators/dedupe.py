@@ -30,7 +30,17 @@ def keep_greatest_per_key(df: DataFrame, keys: Sequence[str], *leading: str) ->
     return keep_first_per_key(df, keys, [F.desc(name) for name in (*leading, *others)])
 
 
+def replace_keys(new: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All new rows, and the existing rows of all other keys; null keys equal each other.
+
+    If Spark can tell that ``new`` is small, the existing rows pass through without a shuffle.
+    """
+    replaced = new.select(F.struct(*keys).alias("_replaced"))
+    survivors = existing.join(replaced, F.struct(*keys) == F.col("_replaced"), "left_anti")
+    return new.unionByName(survivors)
+
+
 def upsert_by_key(new: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key: a new row if there is one, and otherwise an existing one."""
-    both = new.withColumn("_new", F.lit(1)).unionByName(existing.withColumn("_new", F.lit(0)))
-    return keep_greatest_per_key(both, keys, "_new").drop("_new")
+    new, existing = (keep_greatest_per_key(rows, keys) for rows in (new, existing))
+    return replace_keys(new, existing, keys)

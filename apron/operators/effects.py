@@ -56,7 +56,9 @@ def ridge_effects(
                 "residual": residual - step * F.col("response"),
             }
         )
-        next_energy, squared_norm = _sums(state, "residual * residual / size", "residual * residual")
+        next_energy, squared_norm = _sums(
+            state, "residual * residual / size", "residual * residual"
+        )
         if squared_norm <= (tolerance * penalty) ** 2:
             return state.select(group, "effect")
         state = state.withColumn("direction", residual / size + next_energy / energy * direction)

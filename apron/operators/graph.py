@@ -101,7 +101,9 @@ def pagerank(
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     moves = materialize(
         links.join(totals, "src")
-        .select(F.col("src").alias("node"), "dst", (F.col("weight") / F.col("total")).alias("share"))
+        .select(
+            F.col("src").alias("node"), "dst", (F.col("weight") / F.col("total")).alias("share")
+        )
         .unionByName(nodes.withColumn("dst", F.col("node")), allowMissingColumns=True)
     )
     scores = moves.where("share IS NULL").select("node", F.lit(1.0).alias("x0"))
@@ -132,7 +134,9 @@ def _extrapolate(history: DataFrame, steps: int) -> tuple[DataFrame, float]:
     weights = np.linalg.solve(gram + 1e-12 * np.diag(np.diag(gram)), np.ones(steps))
 
     def mix(shares: np.ndarray, terms: Sequence[str]) -> str:
-        return " + ".join(f"{share:.17e} * {term}" for share, term in zip(shares, terms, strict=True))
+        return " + ".join(
+            f"{share:.17e} * {term}" for share, term in zip(shares, terms, strict=True)
+        )
 
     options = [weights / weights.sum(), np.eye(steps)[-1]]
     sizes = [f"array(sum(abs({mix(o, misses)})), max(abs({mix(o, misses)})))" for o in options]

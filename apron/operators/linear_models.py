@@ -69,7 +69,7 @@ def f_tail(statistic: float, df_model: int, df_residuals: int) -> float:
     if ratio < (b + 1) / (a + 1):
         return 1 - _incomplete_beta(ratio, b, a)
     tail = _incomplete_beta(1 / ratio, a, b)
-    return tail if tail >= _LEAST_PROBABILITY else 0.0
+    return 0.0 if tail < _LEAST_PROBABILITY else tail
 
 
 def t_critical(two_sided_tail: float, degrees: int) -> float:

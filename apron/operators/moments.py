@@ -69,14 +69,17 @@ def paired_with(summary: str, size: int, value: str, copies: str) -> Column:
     )
 
 
-def pool(summaries: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Merge the ``summary`` rows of each key into one.
+def pool(
+    summaries: DataFrame, keys: Sequence[str], size: int, totals: Sequence[str] = ()
+) -> DataFrame:
+    """Merge the ``summary`` rows of each key into one, and add up the columns named in ``totals``.
 
     Spark has no weighted covariance, so summaries with equal counts are merged first, by its
     ordinary aggregates. N rows have fewer than sqrt(2N) different counts, and only those few
     parts are then weighted around their common mean.
     """
-    counted = summaries.select(*keys, F.when(F.col("summary.n") > 0, F.col("summary")).alias("s"))
+    counted = summaries.withColumn("s", F.when(F.col("summary.n") > 0, F.col("summary")))
+    sums = [F.sum(name).alias(name) for name in totals]
     extremes = {"low": lambda i: f"min(s.low_{i})", "high": lambda i: f"max(s.high_{i})"}
     equally_weighted = _summary(
         size,
@@ -85,7 +88,7 @@ def pool(summaries: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
         cov=lambda i, j: f"avg(s.cov_{i}_{j}) + {_covariance(f's.mean_{i}', f's.mean_{j}')}",
         **extremes,
     )
-    parts = counted.groupBy(*keys, "s.n").agg(equally_weighted.alias("s"))
+    parts = counted.groupBy(*keys, "s.n").agg(equally_weighted.alias("s"), *sums)
 
     per_key = Window.partitionBy(*keys)
     parts = parts.withColumn("share", F.col("s.n") / F.sum("s.n").over(per_key))
@@ -98,4 +101,4 @@ def pool(summaries: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
         cov=lambda i, j: f"sum(share * (s.cov_{i}_{j} + d{i} * d{j}))",
         **extremes,
     )
-    return parts.withColumns(offsets).groupBy(*keys).agg(weighted.alias("summary"))
+    return parts.withColumns(offsets).groupBy(*keys).agg(weighted.alias("summary"), *sums)

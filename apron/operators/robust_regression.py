@@ -53,7 +53,10 @@ def _best_trials(
     scored = (
         points.join(trials, key)
         .selectExpr(
-            f"`{key}`", "trial", f"`{y}` - ({prediction}) AS r", *[f"{design[i]} AS z{i}" for i in terms]
+            f"`{key}`",
+            "trial",
+            f"`{y}` - ({prediction}) AS r",
+            *[f"{design[i]} AS z{i}" for i in terms],
         )
         .withColumn("inside", F.expr(f"double(abs(r) <= {limit})"))
         .withColumn("outside", F.expr(f"IF(abs(r) > {limit}, {limit} / abs(r), 0)"))

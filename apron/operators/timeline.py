@@ -9,7 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apron.functions.times import DAY_MINUTES, add_minutes, date_of, time_bin
+from apron.functions.columns import computed_once
+from apron.functions.times import DAY_MINUTES, add_minutes, bin_start, date_of, time_bin
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
@@ -21,25 +22,34 @@ def join_within(
     bounds: tuple[str, str],
     time: str,
     bin_minutes: int,
+    by_date: str | None = None,
 ) -> DataFrame:
     """Every pair of an interval and a point of the same key within it, both ends included.
 
     An interval is filed under each bin that it touches and a point under one, so a pair meets
     exactly once, in an equi-join. That join is a sort-merge one even if a side looks small, since
     it multiplies rows and Spark can split a hot bin only after a shuffle.
+
+    ``by_date`` names a column that holds the points' date. The pairs then come out in its order,
+    which saves a write that is partitioned by it from sorting them.
     """
     start, end = bounds
     bins = F.sequence(time_bin(start, bin_minutes), time_bin(end, bin_minutes))
-    binned_points = points.withColumn("_bin", time_bin(time, bin_minutes))
-    return (
-        intervals.withColumn("_bin", F.explode(bins))
-        .join(binned_points.hint("merge"), ["_bin", *keys])
-        .where(F.col(time).between(F.col(start), F.col(end)))
-        .drop("_bin")
-    )
-
-
-def with_margins(df: DataFrame, time: str, margin: int, bin_minutes: int = DAY_MINUTES) -> DataFrame:
+    intervals = intervals.withColumn("_bin", F.explode(bins))
+    points = points.withColumn("_bin", computed_once(time_bin(time, bin_minutes)))
+    join_keys = ["_bin", *keys]
+    if by_date:
+        if DAY_MINUTES % bin_minutes:
+            raise ValueError("Joining by date needs bins that divide a day")
+        intervals = intervals.withColumn(by_date, date_of(bin_start("_bin", bin_minutes)))
+        join_keys.insert(0, by_date)
+    pairs = intervals.join(points.hint("merge"), join_keys)
+    return pairs.where(F.col(time).between(F.col(start), F.col(end))).drop("_bin")
+
+
+def with_margins(
+    df: DataFrame, time: str, margin: int, bin_minutes: int = DAY_MINUTES
+) -> DataFrame:
     """File each row under every time ``bin`` that comes within ``margin`` minutes of it.
 
     A window over one bin then sees all neighbours of the rows whose ``home`` the bin is.
@@ -48,7 +58,7 @@ def with_margins(df: DataFrame, time: str, margin: int, bin_minutes: int = DAY_M
     minute = F.col("minute")
     first, last = (F.floor((minute + reach) / bin_minutes) for reach in (-margin, margin))
     return (
-        df.withColumn("minute", time_bin(time))
+        df.withColumn("minute", computed_once(time_bin(time)))
         .withColumn("bin", F.explode(F.sequence(first, last)))
         .withColumn("home", F.col("bin") == F.floor(minute / bin_minutes))
     )
@@ -69,7 +79,9 @@ def with_previous(df: DataFrame, keys: Sequence[str], time: str, value: str) ->
         .select("_day", *keys, F.last("_closing", True).over(earlier_days).alias("_opening"))
     )
     return (
-        rows.withColumn("previous", F.last(value, True).over(within_day.rowsBetween(*_EARLIER_ROWS)))
+        rows.withColumn(
+            "previous", F.last(value, True).over(within_day.rowsBetween(*_EARLIER_ROWS))
+        )
         .join(openings, ["_day", *keys], "left")
         .select(*df.columns, F.coalesce("previous", "_opening").alias("previous"))
     )
@@ -104,7 +116,9 @@ def merge_spells(
 
     def merge(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         in_order = Window.partitionBy(*group).orderBy("started_at", "ended_at")
-        reach = add_minutes(F.max("ended_at").over(in_order.rowsBetween(*_EARLIER_ROWS)), gap_minutes)
+        reach = add_minutes(
+            F.max("ended_at").over(in_order.rowsBetween(*_EARLIER_ROWS)), gap_minutes
+        )
         return (
             rows.withColumn("_opens", F.when(F.col("started_at") <= reach, 0).otherwise(1))
             .withColumn("_spell", F.sum("_opens").over(in_order))

@@ -36,13 +36,15 @@ def join_weather_lookback(
     weather: DataFrame,
     minutes: int = LOOKBACK_MINUTES,
     time: str = "departs_at",
+    by_date: str | None = None,
 ) -> DataFrame:
     """Each flight with every observation of its station ``S`` in the ``minutes`` up to ``time``.
 
-    Both ends count, so a full series gives one row more than ``minutes``.
+    Both ends count, so a full series gives one row more than ``minutes``. For ``by_date``, see
+    ``join_within``.
     """
-    windows = flights.withColumn("_since", add_minutes(time, -minutes))
-    pairs = join_within(windows, weather, ["S"], ("_since", time), "observed_at", max(minutes, 1))
+    windows, bounds = flights.withColumn("_since", add_minutes(time, -minutes)), ("_since", time)
+    pairs = join_within(windows, weather, ["S"], bounds, "observed_at", max(minutes, 1), by_date)
     return pairs.drop("_since")
 
 
@@ -58,4 +60,6 @@ def summarise_lookback(
     An observation is met at most once per minute of the window, however many flights share it.
     """
     moments = flights.select("S", time).dropna().distinct()
-    return join_weather_lookback(moments, weather, minutes, time).groupBy(time, "S").agg(*aggregates)
+    return (
+        join_weather_lookback(moments, weather, minutes, time).groupBy(time, "S").agg(*aggregates)
+    )

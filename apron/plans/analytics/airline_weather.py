@@ -35,32 +35,39 @@ def airline_weather_regr(flight_weather: DataFrame, as_text: bool = False) -> Da
     return all_text(table) if as_text else table
 
 
-def delay_weather_summaries(flights: DataFrame, weather: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per airline and ``measure``, the mergeable ``summary`` of its pairs with the delay.
+def delay_weather_summaries(
+    flights: DataFrame, weather: DataFrame, stations: DataFrame
+) -> DataFrame:
+    """Per airline and ``measure``, the mergeable ``summary`` of its values and the delays.
 
-    One more summary per airline, with a null ``measure``, only counts all of its pairs.
+    ``pairs`` counts all of the airline's pairs, including those that lack either value.
     """
     condensed = condensed_flight_weather(
         station_departures(flights, stations),
-        model_observations(weather).withColumn("any", F.lit(0)),
-        *[summarise(name).alias(name) for name in (*MODEL_MEASURES, "any")],
+        model_observations(weather),
+        F.count("*").alias("observations"),
+        *[summarise(name).alias(name) for name in MODEL_MEASURES],
+    )
+    shared = [AIRLINE, "DELAY_TIME", "copies", "observations"]
+    summaries = condensed.unpivot(shared, list(MODEL_MEASURES), "measure", "weather").select(
+        AIRLINE,
+        "measure",
+        (F.col("copies") * F.col("observations")).alias("pairs"),
+        paired_with("weather", 1, "DELAY_TIME", "copies").alias("summary"),
     )
-    outcomes = [(name, name, "DELAY_TIME") for name in MODEL_MEASURES] + [(None, "any", "copies")]
-    summaries = [
-        F.struct(
-            F.lit(measure).cast("string").alias("measure"),
-            paired_with(column, 1, outcome, "copies").alias("summary"),
-        )
-        for measure, column, outcome in outcomes
-    ]
-    return pool(condensed.select(AIRLINE, F.inline(F.array(*summaries))), [AIRLINE, "measure"], 2)
+    return merge_summaries(summaries)
+
+
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """One summary per airline and measure from any number of them."""
+    return pool(summaries, [AIRLINE, "measure"], 2, totals=["pairs"])
 
 
 def correlation_table(summaries: DataFrame) -> DataFrame:
     """One row per airline, with its number of ``pairs`` and a correlation per measure."""
     measure, correlation = F.col("measure"), pearson_of(F.col("summary"))
     return summaries.groupBy(AIRLINE).agg(
-        F.max("summary.n").alias("pairs"),
+        F.max("pairs").alias("pairs"),
         *[F.max(F.when(measure == name, correlation)).alias(name) for name in MODEL_MEASURES],
     )
 
@@ -96,7 +103,9 @@ def run_airline_weather_corr(
     flights, weather, stations = read_weather_inputs(spark, input_dir)
     root, run_date = output_folder(spark, output_dir), run_date or last_load_date(flights)
     table = correlation_table(delay_weather_summaries(flights, weather, stations))
-    return publish_snapshot(table.select(*MODEL_MEASURES, AIRLINE), root, "airline_weather_corr", run_date)
+    return publish_snapshot(
+        table.select(*MODEL_MEASURES, AIRLINE), root, "airline_weather_corr", run_date
+    )
 
 
 def run_airline_weather_regr(

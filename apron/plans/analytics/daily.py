@@ -10,12 +10,14 @@ from apron.operators.rows import union_batches
 from apron.plans.analytics.airline_weather import airline_weather_corr, airline_weather_regr
 from apron.plans.analytics.delays import flight_delays, long_delays_with_weather
 from apron.plans.analytics.flight_weather import flight_weather
-from apron.plans.analytics.route_map import flight_map, published_map
-from apron.sinks.tables import analytics_table, current_table, publish_snapshot, read_snapshot
+from apron.plans.analytics.route_map import flight_map
+from apron.sinks.tables import publish_snapshot, read_published, read_snapshot
 from apron.sources.tables import last_load_date, read_checked_inputs
 from apron.workspace import exists, output_folder, touch
 
-_INPUTS = ("flight_data", "weather_infor", "weather_airport_conn", "airport_codes", "airport_coordinates")
+_INPUTS = (
+    "flight_data", "weather_infor", "weather_airport_conn", "airport_codes", "airport_coordinates"
+)
 
 
 def run_daily_analytics(
@@ -42,7 +44,9 @@ def run_daily_analytics(
         "flight_weather": lambda: flight_weather(flights, weather, stations),
         "airline_weather_corr": lambda: airline_weather_corr(pairs()),
         "airline_weather_regr": lambda: airline_weather_regr(pairs()),
-        "flight_map": lambda: flight_map(flights, codes, coords, published_map(spark, root)),
+        "flight_map": lambda: flight_map(
+            flights, codes, coords, existing=read_published(spark, root, "flight_map")
+        ),
     }
     if stop_after not in (None, *builders):
         raise ValueError(f"stop_after must be one of {', '.join(builders)}")
@@ -54,7 +58,7 @@ def run_daily_analytics(
             publish_snapshot(build(), root, table, run_date)
             touch(spark, marker)
         counts.append(
-            current_table(spark, analytics_table(root, table)).select(
+            read_snapshot(spark, root, table, run_date).select(
                 F.lit(table).alias("table_name"),
                 F.lit(run_date).alias("run_date"),
                 F.count("*").alias("row_count"),

@@ -1,5 +1,7 @@
 """The analytics flight table and the report on long delays."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,8 +13,8 @@ from apron.operators.lookups import attach_airport
 from apron.operators.rows import filter_min_delay
 from apron.operators.weather_joins import join_weather_at_schedule
 from apron.schemas import FLIGHTS
-from apron.sinks.tables import analytics_table, replace_table
-from apron.sources.tables import read_input, read_weather_inputs
+from apron.sinks.tables import publish_snapshot
+from apron.sources.tables import last_load_date, read_input, read_weather_inputs
 from apron.vocabulary import LONG_DELAY_MINUTES
 from apron.workspace import output_folder
 
@@ -38,15 +40,12 @@ def long_delays_with_weather(
 ) -> DataFrame:
     """The distinct long delays, each with the boarding place's weather at the scheduled minute.
 
-    Both sides are made distinct before the join, so repeated rows never multiply.
+    The flights are made distinct before the join, so repeats on both sides can't multiply.
     """
     late = filter_min_delay(flight_delays(flights, delay), "DELAY_TIME", threshold)
     observations = timed_observations(attach_airport(weather, distinct_rows(stations)))
-    pairs = join_weather_at_schedule(
-        distinct_rows(late.select("FLIGHT_DATE", "STD", "BOARDING_KOR", "DELAY_TIME")),
-        distinct_rows(observations.select("AIRPORT_NAME", "observed_at", *_REPORTED_MEASURES)),
-    )
-    report = scale_weather_units(pairs).select(
+    delays = distinct_rows(late.select("FLIGHT_DATE", "STD", "BOARDING_KOR", "DELAY_TIME"))
+    report = scale_weather_units(join_weather_at_schedule(delays, observations)).select(
         F.col("observed_at").alias("STD"),
         F.col("BOARDING_KOR").alias("DEPARTURE_AP"),
         "DELAY_TIME",
@@ -55,16 +54,20 @@ def long_delays_with_weather(
     return order_delay_report(distinct_rows(report))
 
 
-def run_flight_delays(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_flight_delays(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
     """Rebuild the analytics flight table: how far off schedule each flight was, per hub."""
-    table = analytics_table(output_folder(spark, output_dir), "flight_data")
-    return replace_table(flight_delays(read_input(spark, input_dir, "flight_data")), table)
+    flights = read_input(spark, input_dir, "flight_data")
+    root, run_date = output_folder(spark, output_dir), run_date or last_load_date(flights)
+    return publish_snapshot(flight_delays(flights), root, "flight_data", run_date)
 
 
 def run_long_delays_with_weather(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Rebuild the report on badly delayed flights and the weather at their scheduled minute."""
-    table = analytics_table(output_folder(spark, output_dir), "up_30m_with_weather")
-    report = long_delays_with_weather(*read_weather_inputs(spark, input_dir))
-    return order_delay_report(replace_table(report, table))
+    flights, weather, stations = read_weather_inputs(spark, input_dir)
+    root, run_date = output_folder(spark, output_dir), run_date or last_load_date(flights)
+    report = long_delays_with_weather(flights, weather, stations)
+    return order_delay_report(publish_snapshot(report, root, "up_30m_with_weather", run_date))

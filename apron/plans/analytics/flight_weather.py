@@ -23,7 +23,9 @@ from apron.vocabulary import LOOKBACK_MINUTES
 from apron.workspace import output_folder
 
 
-def station_departures(flights: DataFrame, stations: DataFrame, rollover: bool = False) -> DataFrame:
+def station_departures(
+    flights: DataFrame, stations: DataFrame, rollover: bool = False
+) -> DataFrame:
     """Each flight row of a known airline once per listed station ``S`` of its airport.
 
     ``departs_at`` is the flight date at the estimated clock, and ``DELAY_TIME`` the minutes from
@@ -38,7 +40,9 @@ def station_departures(flights: DataFrame, stations: DataFrame, rollover: bool =
         attach_station(drop_missing_key(flights, "AIRLINE_KOREAN"), stations)
         .withColumn("departs_at", computed_once(departs_at))
         .where("S IS NOT NULL AND departs_at IS NOT NULL")
-        .select("UFID", "target_airport", "AIRLINE_KOREAN", "S", "departs_at", delay.alias("DELAY_TIME"))
+        .select(
+            "UFID", "target_airport", "AIRLINE_KOREAN", "S", "departs_at", delay.alias("DELAY_TIME")
+        )
     )
 
 
@@ -94,4 +98,6 @@ def run_flight_weather(
     """Rebuild the table of flights and the observations in the 30 minutes before each."""
     flights, weather, stations = read_weather_inputs(spark, input_dir)
     root, run_date = output_folder(spark, output_dir), run_date or last_load_date(flights)
-    return publish_snapshot(flight_weather(flights, weather, stations), root, "flight_weather", run_date)
+    return publish_snapshot(
+        flight_weather(flights, weather, stations), root, "flight_weather", run_date
+    )

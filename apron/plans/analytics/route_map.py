@@ -2,11 +2,11 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apron.functions.times import date_of, flight_id_timestamp
-from apron.operators.dedupe import keep_greatest_per_key, upsert_by_key
+from apron.operators.dedupe import keep_greatest_per_key, replace_keys
 from apron.operators.lookups import (
     attach_airport_codes,
     attach_coordinates,
@@ -14,9 +14,9 @@ from apron.operators.lookups import (
     place_positions,
 )
 from apron.schemas import DATE, DATETIME, DOUBLE, TEXT, schema_of
-from apron.sinks.tables import analytics_table, publish_snapshot, write_snapshot
-from apron.sources.tables import last_load_date, read_map_inputs, scan_or_empty
-from apron.workspace import output_folder
+from apron.sinks.tables import publish_snapshot, published_date, read_published, write_snapshot
+from apron.sources.tables import last_load_date, read_map_inputs
+from apron.workspace import materialize, output_folder
 
 MAP_KEY = ("UFID", "target_airport")
 FLIGHT_MAP = schema_of(
@@ -50,7 +50,9 @@ def latest_routes(
         "loaded_at",
     )
     positions = code_positions(coords, on_globe=False)
-    one_per_code = positions.select("iata_code", "position.*").toDF("iata_code", "latitude_deg", "longitude_deg")
+    one_per_code = positions.select("iata_code", "position.*").toDF(
+        "iata_code", "latitude_deg", "longitude_deg"
+    )
     latest = keep_greatest_per_key(routes, MAP_KEY, "loaded_at")
     coded = attach_airport_codes(latest, place_positions(codes, positions))
     return attach_coordinates(coded, one_per_code, swap_ends).select(*FLIGHT_MAP.names, "loaded_at")
@@ -65,22 +67,17 @@ def flight_map(
 ) -> DataFrame:
     """The map of ``flights``, upserted into the ``existing`` map if there is one."""
     routes = latest_routes(flights, codes, coords, swap_ends).drop("loaded_at")
-    return routes if existing is None else upsert_by_key(routes, existing, MAP_KEY)
-
-
-def published_map(spark: SparkSession, root: str) -> DataFrame | None:
-    """The map table in an output folder; ``None`` if it is missing or empty."""
-    table = scan_or_empty(spark, analytics_table(root, "flight_map"), FLIGHT_MAP)
-    return None if table.isEmpty() else table
+    return routes if existing is None else replace_keys(materialize(routes), existing, MAP_KEY)
 
 
 def flight_map_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The keys that the ``new`` map adds to the ``old`` one or holds with other values."""
     key = F.struct(*MAP_KEY).alias("key")
     values = F.struct(*[name for name in FLIGHT_MAP.names if name not in MAP_KEY])
+    after = new.select(key, values.alias("new"))
+    before = old.select(key, values.alias("old")).join(after, "key", "left_semi")
     return (
-        new.select(key, values.alias("new"))
-        .join(old.select(key, values.alias("old")), "key", "left")
+        after.join(before, "key", "left")
         .where(~F.col("old").eqNullSafe(F.col("new")))
         .select(
             "key.*",
@@ -91,27 +88,28 @@ def flight_map_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _split_at(flights: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
-    """The rows loaded before ``run_date``, and the others."""
-    earlier = date_of("loaded_at") < run_date
-    return flights.where(earlier), flights.where(~earlier)
+def _loaded_before(day: date) -> Column:
+    return date_of("loaded_at") < day
 
 
 def run_flight_map(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
-    """Upsert the flights loaded since the run date into the route map.
+    """Upsert into the route map the flights loaded since it was last published.
 
-    Where there is no map yet, one is first built from the rows loaded earlier.
+    Where there is no map yet, one is first built from the rows loaded before the run date.
     """
     flights, codes, coords = read_map_inputs(spark, input_dir)
     root, run_date = output_folder(spark, output_dir), run_date or last_load_date(flights)
-    history, fresh = _split_at(flights, run_date)
-    existing = published_map(spark, root)
-    if existing is None:
-        day_before = run_date - timedelta(days=1)
-        existing = publish_snapshot(flight_map(history, codes, coords), root, "flight_map", day_before)
-    return publish_snapshot(flight_map(fresh, codes, coords, existing), root, "flight_map", run_date)
+
+    def upsert(rows: DataFrame, day: date) -> DataFrame:
+        existing = read_published(spark, root, "flight_map")
+        return publish_snapshot(flight_map(rows, codes, coords, existing), root, "flight_map", day)
+
+    since = published_date(spark, root, "flight_map")
+    if since is None:
+        upsert(flights.where(_loaded_before(run_date)), run_date - timedelta(days=1))
+    return upsert(flights.where(~_loaded_before(since or run_date)), run_date)
 
 
 def run_flight_map_changes(
@@ -120,9 +118,8 @@ def run_flight_map_changes(
     """Report what the upsert of the run date inserts into the route map or changes in it."""
     flights, codes, coords = read_map_inputs(spark, input_dir)
     root, run_date = output_folder(spark, output_dir), run_date or last_load_date(flights)
-    history, fresh = _split_at(flights, run_date)
-    day_before = run_date - timedelta(days=1)
-    old = write_snapshot(flight_map(history, codes, coords), root, "flight_map_states", day_before)
-    upserted = flight_map(fresh, codes, coords)
-    write_snapshot(upsert_by_key(upserted, old, MAP_KEY), root, "flight_map_states", run_date)
-    return flight_map_changes(old, upserted)
+    history = flight_map(flights.where(_loaded_before(run_date)), codes, coords)
+    old = write_snapshot(history, root, "flight_map_states", run_date - timedelta(days=1))
+    fresh = materialize(flight_map(flights.where(~_loaded_before(run_date)), codes, coords))
+    write_snapshot(replace_keys(fresh, old, MAP_KEY), root, "flight_map_states", run_date)
+    return flight_map_changes(old, fresh)

@@ -43,7 +43,9 @@ def run_airport_codes_landing(
 ) -> DataFrame:
     """Land each fetched edition of the airport directory as dated CSV."""
     pages = read_input(spark, input_dir, "airport_code_pages")
-    return land_counted_feed(pages, AIRPORT_CODES, output_folder(spark, output_dir), "airport_codes")
+    return land_counted_feed(
+        pages, AIRPORT_CODES, output_folder(spark, output_dir), "airport_codes"
+    )
 
 
 def run_airport_codes_refresh(

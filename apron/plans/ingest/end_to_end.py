@@ -3,11 +3,14 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from apron.plans.analytics.airline_weather import correlation_table, delay_weather_summaries
 from apron.plans.ingest.flights import first_readable_pages, page_flight_rows
-from apron.plans.ingest.weather import checked_weather_lines, first_observations, unusable_weather_lines
+from apron.plans.ingest.weather import (
+    checked_weather_lines,
+    first_observations,
+    unusable_weather_lines,
+)
 from apron.schemas import FLIGHT_RECORD
 from apron.sinks.tables import publish_snapshot, replace_table, stage_parquet
 from apron.sources.json_pages import parse_json_pages
@@ -31,11 +34,15 @@ def run_feeds_to_airline_corr(
     parsed = parse_json_pages(read_input(spark, input_dir, "flight_status_pages"), FLIGHT_RECORD)
     unreadable = parsed.where("records IS NULL").drop("records")
     replace_table(unreadable, f"{root}/quarantine/feed_flight_pages")
-    flights = _store_raw(page_flight_rows(first_readable_pages(parsed)), root, "flight_data", "FLIGHT_DATE")
+    flights = _store_raw(
+        page_flight_rows(first_readable_pages(parsed)), root, "flight_data", "FLIGHT_DATE"
+    )
 
     lines = checked_weather_lines(read_input(spark, input_dir, "weather_pages"))
     replace_table(unusable_weather_lines(lines), f"{root}/quarantine/feed_weather_lines")
     weather = _store_raw(first_observations(lines, stations), root, "weather_infor", "obs_date")
 
     correlations = correlation_table(delay_weather_summaries(flights, weather, stations))
-    return publish_snapshot(correlations, root, "feed_airline_corr", run_date or last_load_date(flights))
+    return publish_snapshot(
+        correlations, root, "feed_airline_corr", run_date or last_load_date(flights)
+    )

@@ -72,6 +72,8 @@ def run_fetch_until_empty(
     """Page through the flight status requests, and tell a clean end from a broken one."""
     recorded = read_input(spark, input_dir, "flight_status_pages")
     requests = recorded.groupBy("request_id").agg(F.min("request_key").alias("request_key"))
-    pages, outcomes = fetch_until_empty(requests, fetch or replaying_latest(recorded), on_error=on_error)
+    pages, outcomes = fetch_until_empty(
+        requests, fetch or replaying_latest(recorded), on_error=on_error
+    )
     replace_table(pages, f"{output_folder(spark, output_dir)}/fetched/flight_status_pages")
     return outcomes.drop("request_key")

@@ -12,7 +12,16 @@ from apron.operators.dedupe import keep_first_per_key
 from apron.operators.records import type_flights
 from apron.operators.rows import fan_out_by_hub, filter_either_endpoint, project_with_default
 from apron.plans.ingest.loading import LandedDataset, load_new_files
-from apron.schemas import DATE, DOUBLE, FLIGHT_RECORD, FLIGHTS, INPUT_TABLES, TEXT, extended, schema_of
+from apron.schemas import (
+    DATE,
+    DOUBLE,
+    FLIGHT_RECORD,
+    FLIGHTS,
+    INPUT_TABLES,
+    TEXT,
+    extended,
+    schema_of,
+)
 from apron.sinks.landing import land_csv
 from apron.sinks.partitions import overwrite_partitions, rerun_partitions
 from apron.sinks.tables import append_table, stage_parquet
@@ -63,7 +72,11 @@ def land_flight_status(
 
     with cached(open_ended_pages(pages, FLIGHT_RECORD)) as parsed:
         records = records_until_empty(parsed, "run_date")
-        land_csv(filter_either_endpoint(records, "BOARDING_KOR", "ARRIVED_KOR", hubs), landing, covering=covering)
+        land_csv(
+            filter_either_endpoint(records, "BOARDING_KOR", "ARRIVED_KOR", hubs),
+            landing,
+            covering=covering,
+        )
 
         broken = run_ends(parsed, F.array_size("records")).where("stop_reason != 'empty'")
         runs = parsed.select("request_id", "request_key", "run_date").distinct()

@@ -60,7 +60,7 @@ class ParkingFeed:
         return self.parser(pages, self.item).withColumns({"fault": fault, "payload": payload})
 
     def rows(self, parsed: DataFrame, *kept: str) -> DataFrame:
-        """The parking columns, ``item_no`` and ``kept`` page columns of every usable page's items."""
+        """The parking columns, ``item_no`` and ``kept`` page columns of the usable items."""
         items = unnest_items(parsed.where("fault IS NULL"), *kept)
         return self.normalise(items).select(*PARKING.names, "item_no", *kept)
 
@@ -71,7 +71,9 @@ COUNTS = ParkingFeed("counts", COUNTED_LOT, parse_nested_xml_pages, parking_from
 
 def unusable_pages(parsed: DataFrame) -> DataFrame:
     """The failed and malformed responses among parsed pages, for the quarantine."""
-    return parsed.where("fault IS NOT NULL").select("page_id", *POLL, "http_status", "fault", "payload")
+    return parsed.where("fault IS NOT NULL").select(
+        "page_id", *POLL, "http_status", "fault", "payload"
+    )
 
 
 def land_parking_snapshots(pages: DataFrame, feed: ParkingFeed, root: str) -> DataFrame:
@@ -143,7 +145,9 @@ def run_parking_raw_load(
 ) -> DataFrame:
     """Append every landed car park file, exactly once, to its site's part of the raw table."""
     files = read_input(spark, input_dir, "landing_files")
-    return load_new_files(files, LANDED_PARKING, site_parking_rows, output_folder(spark, output_dir))
+    return load_new_files(
+        files, LANDED_PARKING, site_parking_rows, output_folder(spark, output_dir)
+    )
 
 
 def run_first_snapshot_per_hour(spark: SparkSession, input_dir: str) -> DataFrame:

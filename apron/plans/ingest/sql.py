@@ -33,7 +33,9 @@ INTERNATIONAL_FIELDS = (
 POLL = "request_key, run_ts"
 WELL_FORMED = "ends_with(payload, '</response>')"
 _JSON = "if(json_valid(payload), payload, NULL)"
-_RECORD_COUNT = f"if(json_type({_JSON}, '$.data') = 'ARRAY', json_array_length({_JSON}, '$.data'), NULL)"
+_RECORD_COUNT = (
+    f"if(json_type({_JSON}, '$.data') = 'ARRAY', json_array_length({_JSON}, '$.data'), NULL)"
+)
 
 
 def json_records(pages: str) -> str:
@@ -71,7 +73,8 @@ def weather_lines(pages: str) -> str:
 
 def weather_records(pages: str) -> str:
     """The page's columns and the 27 fields of each whole data line."""
-    return f"(SELECT *, {by_position(WEATHER_FIELDS)} FROM {weather_lines(pages)} WHERE len(fields) = 27)"
+    return f"""(
+    SELECT *, {by_position(WEATHER_FIELDS)} FROM {weather_lines(pages)} WHERE len(fields) = 27)"""
 
 
 def typed_weather(records: str) -> str:
@@ -84,7 +87,9 @@ def typed_weather(records: str) -> str:
 
 def decoded(text: str) -> str:
     """XML text with its entities decoded; null if it is empty."""
-    for entity, character in (("lt", "<"), ("gt", ">"), ("quot", '"'), ("apos", "''"), ("amp", "&")):
+    for entity, character in (
+        ("lt", "<"), ("gt", ">"), ("quot", '"'), ("apos", "''"), ("amp", "&")
+    ):
         text = f"replace({text}, '&{entity};', '{character}')"
     return f"nullif({text}, '')"
 
@@ -109,7 +114,8 @@ def _announced(pages: str) -> str:
     return f"""(
     SELECT request_id, {total} AS total_count,
            greatest(ceil(total_count / {size}), 1)::BIGINT AS expected_pages
-    FROM {last_attempts(pages)} WHERE page_no = 1 AND {WELL_FORMED} AND {total} >= 0 AND {size} > 0)"""
+    FROM {last_attempts(pages)}
+    WHERE page_no = 1 AND {WELL_FORMED} AND {total} >= 0 AND {size} > 0)"""
 
 
 def _counted(pages: str) -> str:
@@ -121,6 +127,7 @@ def _counted(pages: str) -> str:
 def reported_lots(pages: str) -> str:
     """The page's columns and the parking columns of each lot in the feed ``reported``."""
     fields = PARKING_FIELDS.replace("datetm", "sysGetdate sysGettime")
+    usable = f"(FROM {pages} WHERE feed = 'reported' AND http_status < 400)"
     return rf"""(
     SELECT * REPLACE (if(pct > 100, 100, pct) AS parkingCongestionDegree,
                       {each("parkingOccupiedSpace parkingTotalSpace", integer("@") + " AS @")}),
@@ -128,7 +135,7 @@ def reported_lots(pages: str) -> str:
               AND regexp_full_match(sysGettime, '\d\d:\d\d:\d\d'),
               regexp_replace(sysGetdate || sysGettime, '\D', '', 'g'), NULL)::BIGINT AS datetm
     FROM (SELECT *, try_cast(regexp_extract(parkingCongestionDegree, '^\d+') AS BIGINT) AS pct
-          FROM {xml_items(f"(FROM {pages} WHERE feed = 'reported' AND http_status < 400)", fields)}))"""
+          FROM {xml_items(usable, fields)}))"""
 
 
 def counted_lots(pages: str) -> str:
@@ -164,7 +171,8 @@ def landed_records(dataset: str, fields: str, skipped: int = 0) -> str:
     """The ``path``, ``folder_date`` and ``fields`` of each whole record of a dataset."""
     return f"""(
     SELECT path, folder_date, {by_position(fields, skipped + 1)}
-    FROM {landed_lines(landed_files(dataset))} WHERE len(fields) = {skipped + len(fields.split())})"""
+    FROM {landed_lines(landed_files(dataset))}
+    WHERE len(fields) = {skipped + len(fields.split())})"""
 
 
 _RUN_ENDS = f"""(
@@ -188,12 +196,18 @@ FEED_WEATHER = typed_weather(f"""(
     FROM {weather_records("weather_pages")} WHERE {stamp("TM")} IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY S, TM ORDER BY page_id, line_no) = 1)""")
 
-DOMESTIC_SERVICES = xml_items(_counted("(FROM timetable_pages WHERE feed = 'domestic')"), DOMESTIC_FIELDS)
+DOMESTIC_SERVICES = xml_items(
+    _counted("(FROM timetable_pages WHERE feed = 'domestic')"), DOMESTIC_FIELDS
+)
 INTERNATIONAL_SERVICES = xml_items(
     _counted("(FROM timetable_pages WHERE feed = 'international')"), INTERNATIONAL_FIELDS
 )
-_DOMESTIC_AT_HUBS = f"{DOMESTIC_SERVICES} WHERE startcity IN {LANDING_HUBS} OR arrivalcity IN {LANDING_HUBS}"
-_INTERNATIONAL_AT_HUBS = f"{INTERNATIONAL_SERVICES} WHERE airport IN {LANDING_HUBS} OR city IN {LANDING_HUBS}"
+_DOMESTIC_AT_HUBS = (
+    f"{DOMESTIC_SERVICES} WHERE startcity IN {LANDING_HUBS} OR arrivalcity IN {LANDING_HUBS}"
+)
+_INTERNATIONAL_AT_HUBS = (
+    f"{INTERNATIONAL_SERVICES} WHERE airport IN {LANDING_HUBS} OR city IN {LANDING_HUBS}"
+)
 _DIRECTORY = xml_items(_counted("airport_code_pages"), CODE_FIELDS)
 _LANDED_PARKING = f"""(
     SELECT * REPLACE ({each(PARKING_NUMBERS, integer("@") + " AS @")})
@@ -210,7 +224,8 @@ FLIGHT_RAW_LOAD = f"""
 
 _MISSED_RECORDS = f"""(
     FROM {RUN_RECORDS} WHERE {day("request_key")} IS NOT NULL
-     AND {day("request_key")} NOT IN (SELECT d.FLIGHT_DATE FROM flight_data d WHERE d.FLIGHT_DATE IS NOT NULL))"""
+     AND {day("request_key")} NOT IN (
+         SELECT d.FLIGHT_DATE FROM flight_data d WHERE d.FLIGHT_DATE IS NOT NULL))"""
 
 FLIGHT_CATCH_UP = f"""
     SELECT FLIGHT_DATE, target_airport, count(loaded_at) AS rows_before,
@@ -285,7 +300,8 @@ def _counted_runs(source: str, pages: str) -> str:
     SELECT '{source}' AS source, request_id, total_count, expected_pages,
            coalesce(len(good), 0) AS good_pages,
            list_min(list_filter(range(1, coalesce(expected_pages, 1) + 1),
-                                lambda n: NOT list_contains(coalesce(good, []), n))) AS first_bad_page,
+                                lambda n: NOT list_contains(coalesce(good, []), n)))
+               AS first_bad_page,
            coalesce(items, 0)::BIGINT AS item_count,
            coalesce(first_bad_page IS NULL AND item_count = total_count, false) AS complete
     FROM (SELECT DISTINCT request_id FROM {pages})

@@ -40,13 +40,15 @@ INTERNATIONAL = Timetable("international", INTERNATIONAL_SERVICE, ("airport", "c
 
 
 def timetable_services(pages: DataFrame, kind: Timetable) -> DataFrame:
-    """Every listed service with the ``service_date`` that was asked for, null if that is invalid."""
+    """Every listed service with the ``service_date`` that was asked for, if that is valid."""
     counted = counted_pages(kind.own_pages(pages), kind.service)
     dated = counted.withColumn("service_date", parse_day_stamp("request_key"))
     return unnest_items(dated, "service_date").drop("item_no")
 
 
-def hub_timetable(pages: DataFrame, kind: Timetable, hubs: Sequence[str] = LANDING_HUBS) -> DataFrame:
+def hub_timetable(
+    pages: DataFrame, kind: Timetable, hubs: Sequence[str] = LANDING_HUBS
+) -> DataFrame:
     """The listed services that start or end at a hub."""
     return kind.at_hubs(timetable_services(pages, kind), hubs)
 

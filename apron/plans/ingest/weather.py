@@ -40,14 +40,18 @@ def checked_weather_lines(pages: DataFrame) -> DataFrame:
 def unusable_weather_lines(lines: DataFrame) -> DataFrame:
     """The checked lines that give no observation, each with its page and ``fault``."""
     fault = F.when(F.col("rejected"), "field count").otherwise("invalid time")
-    return lines.where("obs_date IS NULL").select("page_id", "line_no", "line", fault.alias("fault"))
+    return lines.where("obs_date IS NULL").select(
+        "page_id", "line_no", "line", fault.alias("fault")
+    )
 
 
 def first_observations(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """One typed row per known station and minute: the first line of the earliest page."""
     typed = type_weather(lines.where("obs_date IS NOT NULL"), stations)
     first = keep_first_per_key(typed, ["S", "TM"], [F.asc("page_id"), F.asc("line_no")])
-    return first.select(*WEATHER.names, F.col("fetched_at").alias("loaded_at"), "page_id", "obs_date")
+    return first.select(
+        *WEATHER.names, F.col("fetched_at").alias("loaded_at"), "page_id", "obs_date"
+    )
 
 
 def land_weather_hours(pages: DataFrame, root: str) -> DataFrame:
@@ -58,12 +62,16 @@ def land_weather_hours(pages: DataFrame, root: str) -> DataFrame:
     covering = rerun_partitions(pages.withColumns(run).select(*_RUN), landing)
 
     latest = compacted(latest_attempts(pages, POLL).withColumns(run), _RUN)
-    land_csv(station_text_rows(latest).select(*_RUN, *WEATHER_RECORD.names), landing, _RUN, covering)
+    land_csv(
+        station_text_rows(latest).select(*_RUN, *WEATHER_RECORD.names), landing, _RUN, covering
+    )
     rejected = station_text_lines(latest).where("rejected").select(*_RUN, "page_id", "line")
     overwrite_partitions(rejected, quarantine, _RUN, covering)
 
     schema = extended(WEATHER_RECORD, run_date=DATE, run_hour=TEXT)
-    return scan_landing_csv(pages.sparkSession, landing, schema).select("run_hour", *WEATHER_RECORD.names)
+    return scan_landing_csv(pages.sparkSession, landing, schema).select(
+        "run_hour", *WEATHER_RECORD.names
+    )
 
 
 def run_weather_hourly_landing(

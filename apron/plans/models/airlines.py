@@ -30,18 +30,28 @@ def _complete_flights(summary: DataFrame) -> DataFrame:
 
 def airline_adjusted_delay(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Each airline's mean delay, plain and freed of the airports and days on which it flies."""
-    measured = drop_missing_key(current_flights(flights), AIRLINE).dropna(subset=["delay", *_AIRPORT_DAY])
+    measured = drop_missing_key(current_flights(flights), AIRLINE).dropna(
+        subset=["delay", *_AIRPORT_DAY]
+    )
     cells = materialize(
-        measured.groupBy(AIRLINE, *_AIRPORT_DAY).agg(F.count("*").alias("n"), F.sum("delay").alias("minutes"))
+        measured.groupBy(AIRLINE, *_AIRPORT_DAY).agg(
+            F.count("*").alias("n"), F.sum("delay").alias("minutes")
+        )
     )
     mean_delay = F.sum("minutes") / F.sum("n")
     overall = cells.agg(mean_delay).first()[0] or 0.0
     centred = cells.withColumn("total", F.col("minutes") - overall * F.col("n"))
 
-    airlines = cells.groupBy(AIRLINE).agg(F.sum("n").alias("flights"), mean_delay.alias("mean_delay"))
+    airlines = cells.groupBy(AIRLINE).agg(
+        F.sum("n").alias("flights"), mean_delay.alias("mean_delay")
+    )
     airlines = airlines.join(ridge_effects(centred, AIRLINE, _AIRPORT_DAY, penalty), AIRLINE)
-    mean_effect = airlines.agg(F.sum(F.col("effect") * F.col("flights")) / F.sum("flights")).scalar()
-    return airlines.withColumn("adjusted_delay", overall + F.col("effect") - mean_effect).drop("effect")
+    mean_effect = airlines.agg(
+        F.sum(F.col("effect") * F.col("flights")) / F.sum("flights")
+    ).scalar()
+    return airlines.withColumn(
+        "adjusted_delay", overall + F.col("effect") - mean_effect
+    ).drop("effect")
 
 
 def airline_corr_bootstrap(summary: DataFrame) -> DataFrame:
@@ -61,7 +71,9 @@ def airline_regr_holdout(summary: DataFrame, model_table: str) -> DataFrame:
     """
     flights = _complete_flights(summary)
     is_test = F.col("FLIGHT_DATE") == F.lit(flights.agg(F.max("FLIGHT_DATE")).first()[0])
-    models = replace_table(grouped_ols(flights.where(~is_test), AIRLINE, "delay", MODEL_MEASURES), model_table)
+    models = replace_table(
+        grouped_ols(flights.where(~is_test), AIRLINE, "delay", MODEL_MEASURES), model_table
+    )
     airlines = flights.groupBy(AIRLINE).agg(
         count_where(~is_test).alias("train_flights"),
         count_where(is_test).alias("test_flights"),
@@ -69,7 +81,11 @@ def airline_regr_holdout(summary: DataFrame, model_table: str) -> DataFrame:
     )
 
     model, delay = F.struct(INTERCEPT, *MODEL_MEASURES).alias("model"), F.col("delay")
-    error = delay - F.col(f"model.{INTERCEPT}") - sum(F.col(x) * F.col(f"model.{x}") for x in MODEL_MEASURES)
+    error = (
+        delay
+        - F.col(f"model.{INTERCEPT}")
+        - sum(F.col(x) * F.col(f"model.{x}") for x in MODEL_MEASURES)
+    )
     errors = (
         flights.where(is_test)
         .join(airlines.where(F.col("train_flights") >= MIN_FLIGHTS), AIRLINE)
@@ -85,13 +101,17 @@ def airline_regr_holdout(summary: DataFrame, model_table: str) -> DataFrame:
 
 
 def airline_weather_robust_regr(summary: DataFrame, threshold: float = 10.0) -> DataFrame:
-    """Each airline's Huber fit, in which a miss beyond ``threshold`` minutes counts only linearly."""
+    """Each airline's Huber fit, in which a miss beyond ``threshold`` minutes counts linearly."""
     flights = _complete_flights(summary)
     airlines = flights.groupBy(AIRLINE).agg(F.count("*").alias("flights"))
     enough = flights.join(airlines.where(F.col("flights") >= MIN_FLIGHTS), AIRLINE, "left_semi")
     fits = grouped_huber(enough, AIRLINE, "delay", MODEL_MEASURES, threshold)
-    slopes = [F.col("slopes")[i].alias(f"coef_{name.lower()}") for i, name in enumerate(MODEL_MEASURES)]
-    return airlines.join(fits, AIRLINE, "left").select(AIRLINE, "flights", "loss", "intercept", *slopes)
+    slopes = [
+        F.col("slopes")[i].alias(f"coef_{name.lower()}") for i, name in enumerate(MODEL_MEASURES)
+    ]
+    return airlines.join(fits, AIRLINE, "left").select(
+        AIRLINE, "flights", "loss", "intercept", *slopes
+    )
 
 
 def run_airline_adjusted_delay(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -104,7 +124,9 @@ def run_airline_corr_bootstrap(spark: SparkSession, input_dir: str) -> DataFrame
     return airline_corr_bootstrap(run_flight_weather_summary(spark, input_dir))
 
 
-def run_airline_regr_holdout(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_airline_regr_holdout(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Test each airline's regression of delay on weather against a day that it has not seen."""
     model_table = f"{output_folder(spark, output_dir)}/models/airline_coefficients"
     return airline_regr_holdout(run_flight_weather_summary(spark, input_dir), model_table)

@@ -23,7 +23,7 @@ _CATEGORIES = (AIRLINE, "AIRPORT", "IO", "LINE")
 
 # An observation older than this says nothing about the weather at a flight's time.
 _STALE_MINUTES = 180
-# Wind (0.1 m/s) and visibility (m) that hold up no flight, and wind that only a faulty sensor shows.
+# Wind (0.1 m/s) and visibility (m) that hold up no flight, and the most wind that is believed.
 _CALM_WIND, _CLEAR_VIEW, _GREATEST_WIND = 20, 10_000, 250
 # Delays build up over the operating day, which begins at this minute.
 _DAY_BEGINS = 4 * 60
@@ -41,16 +41,28 @@ def flight_conditions(flights: DataFrame, weather: DataFrame, stations: DataFram
     it grows by about 1 with each clear step for the worse.
     """
     measured = stationed_flights(flights, stations).dropna(subset=["delay", "FLIGHT_DATE"])
-    observations = current_observations(weather).select("S", "observed_at", "WS10", "L_VIS", "RN").dropna()
+    observations = (
+        current_observations(weather).select("S", "observed_at", "WS10", "L_VIS", "RN").dropna()
+    )
     recent = (minutes_between("observed_at", "scheduled_at") <= _STALE_MINUTES).eqNullSafe(True)
     severities = (
         _clipped(F.col("WS10"), _CALM_WIND, _GREATEST_WIND) / _CALM_WIND - 1,
         F.log(_CLEAR_VIEW / _clipped(F.col("L_VIS"), 50, _CLEAR_VIEW)),
         F.log1p(F.greatest("RN", F.lit(0))),
     )
-    hazards = [F.when(recent, s).otherwise(0.0).alias(name) for name, s in zip(HAZARDS, severities, strict=True)]
+    hazards = [
+        F.when(recent, s).otherwise(0.0).alias(name)
+        for name, s in zip(HAZARDS, severities, strict=True)
+    ]
     return join_asof(measured, observations, ["S"], "scheduled_at", "observed_at").select(
-        "UFID", *_CATEGORIES, "FLIGHT_DATE", "STD", "scheduled_at", "delay", recent.alias("has_weather"), *hazards
+        "UFID",
+        *_CATEGORIES,
+        "FLIGHT_DATE",
+        "STD",
+        "scheduled_at",
+        "delay",
+        recent.alias("has_weather"),
+        *hazards,
     )
 
 
@@ -63,7 +75,9 @@ def long_delay_classifier(conditions: DataFrame, model_folder: str) -> DataFrame
     """
     day_progress = F.pmod(clock_minutes("STD") - _DAY_BEGINS, DAY_MINUTES) / DAY_MINUTES
     examples = materialize(
-        conditions.withColumns({"day_progress": day_progress, "label": is_long_delay("delay").cast("double")})
+        conditions.withColumns(
+            {"day_progress": day_progress, "label": is_long_delay("delay").cast("double")}
+        )
         .drop("delay")
     )
     latest = examples.agg(F.max("FLIGHT_DATE")).first()[0]
@@ -74,7 +88,9 @@ def long_delay_classifier(conditions: DataFrame, model_folder: str) -> DataFrame
         inputs = [*_CATEGORIES, "day_progress", "has_weather", *HAZARDS]
         features = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=2**15)
         # A fixed prior on each weight, which matters less the more flights there are.
-        regression = LogisticRegression(regParam=4 / size, standardization=False, maxIter=30, tol=1e-5)
+        regression = LogisticRegression(
+            regParam=4 / size, standardization=False, maxIter=30, tol=1e-5
+        )
         saved = f"{model_folder}/{latest}-{regression.uid}"
         Pipeline(stages=[features, regression]).fit(training).save(saved)
         scored = PipelineModel.load(saved).transform(test)
@@ -94,8 +110,12 @@ def _with_congestion(conditions: DataFrame) -> DataFrame:
     ``excess_traffic`` is how far the hour's flights exceed those of the airport's mean active hour,
     and ``others_delay`` is the mean lateness of the other airlines' flights in it.
     """
-    flights = conditions.withColumns({"hour": time_bin("scheduled_at", 60), "carrier": F.concat_ws("", AIRLINE)})
-    own = flights.groupBy("AIRPORT", "hour", "carrier").agg(F.count("*").alias("own"), F.sum("late").alias("own_late"))
+    flights = conditions.withColumns(
+        {"hour": time_bin("scheduled_at", 60), "carrier": F.concat_ws("", AIRLINE)}
+    )
+    own = flights.groupBy("AIRPORT", "hour", "carrier").agg(
+        F.count("*").alias("own"), F.sum("late").alias("own_late")
+    )
     hours = (
         own.groupBy("AIRPORT", "hour")
         .agg(F.sum("own").alias("all"), F.sum("own_late").alias("all_late"))
@@ -106,7 +126,9 @@ def _with_congestion(conditions: DataFrame) -> DataFrame:
         "hour",
         "carrier",
         F.greatest(F.col("load") - 1, F.lit(0)).alias("excess_traffic"),
-        F.try_divide(F.col("all_late") - F.col("own_late"), F.col("all") - F.col("own")).alias("others_delay"),
+        F.try_divide(
+            F.col("all_late") - F.col("own_late"), F.col("all") - F.col("own")
+        ).alias("others_delay"),
     )
     return flights.join(signs, ["hour", "AIRPORT", "carrier"], "left").fillna(0, _CONGESTION)
 
@@ -119,7 +141,9 @@ def delay_cause_attribution(conditions: DataFrame) -> DataFrame:
     answers for the rest. The three parts are never negative and add up to the lateness. They are
     a statistical apportionment, not a finding about the single flight.
     """
-    flights = _with_congestion(materialize(conditions.withColumn("late", F.greatest("delay", F.lit(0)))))
+    flights = _with_congestion(
+        materialize(conditions.withColumn("late", F.greatest("delay", F.lit(0))))
+    )
     pooled = flights.withColumn("everyone", F.lit(True))
     prices = grouped_ols(pooled, "everyone", "late", [*HAZARDS, *_CONGESTION]).first()
 
@@ -140,10 +164,14 @@ def delay_cause_attribution(conditions: DataFrame) -> DataFrame:
     )
 
 
-def run_long_delay_classifier(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_long_delay_classifier(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Predict from schedule and weather the chance that a flight is at least 30 minutes late."""
     conditions = flight_conditions(*read_weather_inputs(spark, input_dir))
-    return long_delay_classifier(conditions, f"{output_folder(spark, output_dir)}/models/long_delay")
+    return long_delay_classifier(
+        conditions, f"{output_folder(spark, output_dir)}/models/long_delay"
+    )
 
 
 def run_delay_cause_attribution(spark: SparkSession, input_dir: str) -> DataFrame:

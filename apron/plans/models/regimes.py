@@ -18,7 +18,9 @@ def _shortcomings(model: KMeansModel) -> tuple[int, float]:
     return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost
 
 
-def weather_regimes(weather: DataFrame, model_folder: str, regimes: int = 6, starts: int = 3) -> DataFrame:
+def weather_regimes(
+    weather: DataFrame, model_folder: str, regimes: int = 6, starts: int = 3
+) -> DataFrame:
     """Each station hour's mean temperature, humidity, pressure and wind, and its ``regime``.
 
     The regimes are the best of several k-means runs on the standardised means. The scaling and
@@ -34,17 +36,23 @@ def weather_regimes(weather: DataFrame, model_folder: str, regimes: int = 6, sta
         return hours.withColumn("regime", F.lit(0))
 
     assembler = VectorAssembler(inputCols=list(MODEL_MEASURES), outputCol="means")
-    scaler = StandardScaler(inputCol="means", outputCol="features", withMean=True).fit(assembler.transform(hours))
+    scaler = StandardScaler(
+        inputCol="means", outputCol="features", withMean=True
+    ).fit(assembler.transform(hours))
     points = scaler.transform(assembler.transform(hours))
     k_means = KMeans(k=regimes, predictionCol="regime", maxIter=200, tol=5e-3)
-    best = min((k_means.fit(points, {k_means.seed: seed}) for seed in range(starts)), key=_shortcomings)
+    best = min(
+        (k_means.fit(points, {k_means.seed: seed}) for seed in range(starts)), key=_shortcomings
+    )
 
     pipeline = PipelineModel([assembler, scaler, best])
     pipeline.save(f"{model_folder}/{pipeline.uid}")
     return pipeline.transform(hours).select(*hours.columns, "regime")
 
 
-def run_weather_regimes(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_weather_regimes(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Cluster the station hours into six typical weather situations."""
     model_folder = f"{output_folder(spark, output_dir)}/models/weather_regimes"
     return weather_regimes(read_input(spark, input_dir, "weather_infor"), model_folder)

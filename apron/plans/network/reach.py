@@ -31,7 +31,9 @@ def _hub_starts(links: DataFrame, hubs: Sequence[str], *shared: str) -> DataFram
 def airport_pagerank(flights: DataFrame) -> DataFrame:
     """Each place's PageRank, with links weighted by their distinct flights, and its link counts."""
     identified = _flown_links(flights).where("UFID IS NOT NULL")
-    links = materialize(identified.groupBy("src", "dst").agg(F.count_distinct("UFID").alias("weight")))
+    links = materialize(
+        identified.groupBy("src", "dst").agg(F.count_distinct("UFID").alias("weight"))
+    )
     degrees = links.unpivot([], ["src", "dst"], "end", "node").groupBy("node").agg(
         count_where(F.col("end") == "src").alias("links_out"),
         count_where(F.col("end") == "dst").alias("links_in"),
@@ -42,7 +44,9 @@ def airport_pagerank(flights: DataFrame) -> DataFrame:
 def hub_route_hops(flights: DataFrame, hubs: Sequence[str] = HUBS) -> DataFrame:
     """Per hub and reachable place, the fewest ``legs`` and the least place flown from last."""
     links = materialize(_flown_links(flights).select("src", "dst").distinct())
-    starts = _hub_starts(links, hubs).withColumn("label", F.expr("struct(0 AS legs, hub AS previous_place)"))
+    starts = _hub_starts(links, hubs).withColumn(
+        "label", F.expr("struct(0 AS legs, hub AS previous_place)")
+    )
     one_more_leg = F.expr("struct(label.legs + 1 AS legs, node AS previous_place)")
     reached = least_labels(starts, links, [], one_more_leg)
     return reached.where("node != hub").select("hub", F.col("node").alias("place"), "label.*")

@@ -23,7 +23,9 @@ _BAND_COLUMNS = ("early", "late_0_10", "late_10_20", "late_20_30", "late_over_30
 
 def airline_punctuality(flights: DataFrame) -> DataFrame:
     """Per airport and airline: counts, typical delays and the rank by share of long delays."""
-    known = drop_missing_key(current_flights(flights), "AIRLINE_KOREAN").where("AIRPORT IS NOT NULL")
+    known = drop_missing_key(
+        current_flights(flights), "AIRLINE_KOREAN"
+    ).where("AIRPORT IS NOT NULL")
     per_airline = known.groupBy("AIRPORT", "AIRLINE_KOREAN").agg(
         F.count("*").alias("flights"),
         count_where(F.col("cancelled")).alias("cancelled"),
@@ -83,7 +85,9 @@ def airport_delay_trend(flights: DataFrame) -> DataFrame:
 
 def delay_quantiles(flights: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Median and tail delays per airline and overall, with a rank error of 1 / ``accuracy``."""
-    measured = drop_missing_key(current_flights(flights), "AIRLINE_KOREAN").where("delay IS NOT NULL")
+    measured = drop_missing_key(
+        current_flights(flights), "AIRLINE_KOREAN"
+    ).where("delay IS NOT NULL")
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("delay", list(levels.values()), accuracy)
     return measured.rollup("AIRLINE_KOREAN").agg(

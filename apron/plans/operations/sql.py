@@ -64,8 +64,8 @@ DEPARTURE_BACKLOG = f"""
 MISSED_CONNECTIONS = f"""
     WITH timed AS (FROM {FLIGHTS} WHERE delay IS NOT NULL AND AIRLINE_KOREAN <> 'nan')
     SELECT AIRPORT, a.FLIGHT_DATE, count(*) AS connections,
-           count(*) FILTER (
-               date_diff('minute', a.scheduled_at, d.scheduled_at) + d.delay - a.delay < 45) AS missed
+           count(*) FILTER (date_diff('minute', a.scheduled_at, d.scheduled_at)
+                            + d.delay - a.delay < 45) AS missed
     FROM timed a JOIN timed d USING (AIRPORT, AIRLINE_KOREAN)
     WHERE a.IO = 'I' AND d.IO = 'O' AND d.scheduled_at
           BETWEEN a.scheduled_at + INTERVAL 45 MINUTES AND a.scheduled_at + INTERVAL 180 MINUTES

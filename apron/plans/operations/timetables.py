@@ -51,7 +51,11 @@ def timetable_vs_flown(services: DataFrame, flights: DataFrame) -> DataFrame:
         "STD",
         "cancelled",
     )
-    reported = departures.toDF(*key, "cancelled").groupBy(key).agg(F.bool_and("cancelled").alias("called_off"))
+    reported = (
+        departures.toDF(*key, "cancelled")
+        .groupBy(key)
+        .agg(F.bool_and("cancelled").alias("called_off"))
+    )
     called_off = F.col("called_off")
     return (
         planned.toDF(*key)

@@ -24,7 +24,9 @@ def airport_peak_hour(flights: DataFrame, minutes: int = 60) -> DataFrame:
         "measured": F.count("delay"),
         "delay_minutes": F.sum("delay"),
     }
-    per_minute = scheduled.groupBy("AIRPORT", "scheduled_at").agg(*[v.alias(k) for k, v in sums.items()])
+    per_minute = scheduled.groupBy("AIRPORT", "scheduled_at").agg(
+        *[v.alias(k) for k, v in sums.items()]
+    )
     day = Window.partitionBy("AIRPORT", "bin")
     span = day.orderBy("minute").rangeBetween(0, minutes - 1)
     return (
@@ -46,11 +48,17 @@ def airport_peak_hour(flights: DataFrame, minutes: int = 60) -> DataFrame:
 
 def departure_backlog(flights: DataFrame, every_minutes: int = 15) -> DataFrame:
     """Per airport and regular check, the departures that are past their time and still waiting."""
-    late = current_flights(flights).where("departs AND delay > 0").dropna(subset=["AIRPORT", "FLIGHT_DATE"])
+    late = (
+        current_flights(flights)
+        .where("departs AND delay > 0")
+        .dropna(subset=["AIRPORT", "FLIGHT_DATE"])
+    )
     due, check = F.col("due"), F.col("check")
     first_check = F.ceil(due / every_minutes) * every_minutes
     last_minute = due + F.col("delay") - 1
-    checks = F.when(first_check <= last_minute, F.sequence(first_check, last_minute, F.lit(every_minutes)))
+    checks = F.when(
+        first_check <= last_minute, F.sequence(first_check, last_minute, F.lit(every_minutes))
+    )
     return (
         late.withColumn("due", time_bin("scheduled_at"))
         .withColumn("check", F.explode(checks))
@@ -72,11 +80,15 @@ def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 18
         subset=["delay", "AIRPORT", "FLIGHT_DATE"]
     )
     alike = materialize(
-        usable.groupBy(*carrier, "IO", "FLIGHT_DATE", time_bin("scheduled_at").alias("x"), "delay").count()
+        usable.groupBy(
+            *carrier, "IO", "FLIGHT_DATE", time_bin("scheduled_at").alias("x"), "delay"
+        ).count()
     )
     actual = F.col("x") + F.col("delay")
     arrivals = alike.where(F.col("IO") == ARRIVAL).withColumn("y", actual + shortest)
-    departures = alike.where(F.col("IO") == DEPARTURE).withColumns({"y": actual, "weight": F.col("count")})
+    departures = alike.where(F.col("IO") == DEPARTURE).withColumns(
+        {"y": actual, "weight": F.col("count")}
+    )
     return (
         count_in_range(arrivals, departures, carrier, (shortest, longest))
         .groupBy("AIRPORT", "FLIGHT_DATE")
@@ -92,7 +104,10 @@ def flight_sketches(flights: DataFrame, precision: int = 14) -> DataFrame:
     return (
         flights.dropna(subset=["UFID", "FLIGHT_DATE"])
         .groupBy("target_airport", "FLIGHT_DATE")
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(F.xxhash64("UFID"), precision).alias("sketch"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.hll_sketch_agg(F.xxhash64("UFID"), precision).alias("sketch"),
+        )
     )
 
 

@@ -18,7 +18,9 @@ _HALF_LIFE_DAYS, _SAME_WEEKDAY_WEIGHT = 7, 8
 
 def hourly_occupancy(parking: DataFrame) -> DataFrame:
     """Each lot's mean ``occupancy`` per ``day`` and ``hour`` of the day."""
-    hours = current_readings(parking).groupBy(*LOT, date_of("read_at").alias("day"), F.hour("read_at").alias("hour"))
+    hours = current_readings(parking).groupBy(
+        *LOT, date_of("read_at").alias("day"), F.hour("read_at").alias("hour")
+    )
     return hours.agg(F.avg("occupancy").alias("occupancy"))
 
 
@@ -37,7 +39,9 @@ def parking_forecast(hourly: DataFrame, day: date) -> DataFrame:
         .groupBy(*LOT, "hour")
         .agg((F.sum(weight * F.col("occupancy")) / F.sum(weight)).alias("usual"))
     )
-    every_hour = profile.select(*LOT).distinct().withColumn("hour", F.expr("explode(sequence(0, 23))"))
+    every_hour = (
+        profile.select(*LOT).distinct().withColumn("hour", F.expr("explode(sequence(0, 23))"))
+    )
     actual = hourly.where(age == 0).select(*LOT, "hour", F.col("occupancy").alias("actual"))
     return (
         every_hour.join(profile, [*LOT, "hour"], "left")
@@ -57,4 +61,6 @@ def run_parking_forecast(
     """Forecast every lot's hourly occupancy for the run date, by default the last day read."""
     hourly = materialize(hourly_occupancy(read_input(spark, input_dir, "parking_data")))
     day = run_date or hourly.agg(F.max("day")).first()[0] or date.today()
-    return write_snapshot(parking_forecast(hourly, day), output_folder(spark, output_dir), "parking_forecast", day)
+    return write_snapshot(
+        parking_forecast(hourly, day), output_folder(spark, output_dir), "parking_forecast", day
+    )

@@ -6,7 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from apron.functions.congestion import congestion_level, is_full
-from apron.functions.times import DAY_MINUTES, add_minutes, bin_start, date_of, partition_keys, time_bin, time_slot
+from apron.functions.times import (
+    DAY_MINUTES,
+    add_minutes,
+    bin_start,
+    date_of,
+    partition_keys,
+    seconds_between,
+    time_bin,
+    time_slot,
+)
 from apron.operators.correlation import pearson
 from apron.operators.current import current_flights, current_readings
 from apron.operators.timeline import with_margins
@@ -74,7 +83,7 @@ def parking_daily_usage(parking: DataFrame, hold_minutes: int = 15) -> DataFrame
     }
     return (
         with_margins(current_readings(parking), "read_at", hold_minutes)
-        .withColumn("second", F.timestamp_diff("SECOND", midnight, "read_at"))
+        .withColumn("second", seconds_between(midnight, "read_at"))
         .withColumns({"held": F.greatest(until - F.greatest(second, zero), zero), "change": change})
         .groupBy("bin", *LOT)
         .agg(*[aggregate.alias(name) for name, aggregate in usage.items()])
@@ -92,12 +101,16 @@ def parking_vs_departures(
         .groupBy("airportKor", time_bin("read_at", 60).alias("hour"))
         .agg((F.sum(_OCCUPIED) / F.sum(_TOTAL)).alias("occupancy"))
         .withColumn("lead_hours", F.explode(F.lit(list(leads))))
-        .withColumns({"city": city_of_airport("airportKor"), "hour": F.col("hour") + F.col("lead_hours")})
+        .withColumns(
+            {"city": city_of_airport("airportKor"), "hour": F.col("hour") + F.col("lead_hours")}
+        )
     )
     departures = (
         current_flights(flights)
         .where("departs")
-        .groupBy(city_of_place("BOARDING_KOR").alias("city"), time_bin("scheduled_at", 60).alias("hour"))
+        .groupBy(
+            city_of_place("BOARDING_KOR").alias("city"), time_bin("scheduled_at", 60).alias("hour")
+        )
         .agg(F.count("*").alias("departures"))
     )
     return (

@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from apron.functions.columns import computed_once, count_where
 from apron.functions.text import clean_name, standard_place
 from apron.functions.times import minutes_between, observation_window, parse_minute_stamp
+from apron.operators.rows import union_batches
 from apron.schemas import text_schema
 from apron.sources.runs import POLL, latest_attempts, open_ended_pages, records_until_empty
 from apron.sources.station_text import station_text_lines
 from apron.sources.tables import read_input, read_inputs
 from apron.sources.xml_trees import ITEM_PATH, field_counts
-from apron.operators.rows import union_batches
 from apron.vocabulary import HUBS, LANDING_HUBS
 from apron.workspace import materialize
 
@@ -23,7 +23,11 @@ def xml_field_inventory(pages: DataFrame) -> DataFrame:
     per_text = (
         pages.select("feed", "run_ts", F.inline(field_counts(F.col("payload"))))
         .groupBy("feed", F.col("path").alias("field_path"), "text")
-        .agg(F.sum("items").alias("items"), F.min("run_ts").alias("first"), F.max("run_ts").alias("last"))
+        .agg(
+            F.sum("items").alias("items"),
+            F.min("run_ts").alias("first"),
+            F.max("run_ts").alias("last"),
+        )
     )
     per_field = per_text.groupBy("feed", "field_path").agg(
         F.sum("items").alias("item_count"),
@@ -36,7 +40,16 @@ def xml_field_inventory(pages: DataFrame) -> DataFrame:
     return (
         per_field.withColumn("share", F.col("item_count") / all_items)
         .where(F.col("field_path") != ITEM_PATH)
-        .select("feed", "field_path", "item_count", "filled_count", "distinct_values", "share", "first_run", "last_run")
+        .select(
+            "feed",
+            "field_path",
+            "item_count",
+            "filled_count",
+            "distinct_values",
+            "share",
+            "first_run",
+            "last_run",
+        )
     )
 
 
@@ -79,7 +92,12 @@ def hub_spelling_loss(pages: DataFrame) -> DataFrame:
         routes.withColumn("repaired_ends", repaired)
         .withColumn("hub", F.explode(F.lit(list(HUBS))))
         .groupBy("request_key", "hub")
-        .agg(*[F.sum(F.when(kept, F.col("count")).otherwise(0)).alias(name) for name, kept in matchings.items()])
+        .agg(
+            *[
+                F.sum(F.when(kept, F.col("count")).otherwise(0)).alias(name)
+                for name, kept in matchings.items()
+            ]
+        )
     )
 
 
@@ -89,7 +107,9 @@ def run_xml_field_inventory(spark: SparkSession, input_dir: str) -> DataFrame:
         spark, input_dir, "timetable_pages", "parking_pages", "airport_code_pages"
     )
     feeds = timetables, parking, codes.withColumn("feed", F.lit("airport_codes"))
-    return xml_field_inventory(union_batches(*[f.select("feed", "run_ts", "payload") for f in feeds]))
+    return xml_field_inventory(
+        union_batches(*[f.select("feed", "run_ts", "payload") for f in feeds])
+    )
 
 
 def run_weather_window_coverage(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -45,7 +45,9 @@ def airport_name_repair(flights: DataFrame, codes: DataFrame) -> DataFrame:
         F.min(F.struct("cityCode", "cityKor")).alias("entry"),
     )
     proposal = F.struct("rule", "candidates", "entry.cityCode", "entry.cityKor")
-    proposals = per_rule.groupBy("name").agg(F.max_by(proposal, F.col("rule") == "cleaned").alias("best"))
+    proposals = per_rule.groupBy("name").agg(
+        F.max_by(proposal, F.col("rule") == "cleaned").alias("best")
+    )
     return (
         unmatched.withColumn("name", clean_name("place"))
         .join(proposals, "name", "left")
@@ -65,7 +67,10 @@ def run_dimension_match_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         "airport": (weather.select("S"), stations.select("S")),
     }
     return union_batches(
-        *[unmatched_values(*sides).select(F.lit(name).alias("lookup"), "*") for name, sides in lookups.items()]
+        *[
+            unmatched_values(*sides).select(F.lit(name).alias("lookup"), "*")
+            for name, sides in lookups.items()
+        ]
     )
 
 

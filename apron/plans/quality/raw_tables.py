@@ -59,7 +59,11 @@ def offending_rows(raw: DataFrame, rules: Rules) -> DataFrame:
 
     Rows that differ only in ``loaded_at`` are listed once, with their number of ``copies``.
     """
-    content = [nan_to_null(n).alias(n) if kind == "double" else n for n, kind in raw.drop("loaded_at").dtypes]
+    content = [
+        nan_to_null(n).alias(n)
+        if kind == "double" else n
+        for n, kind in raw.drop("loaded_at").dtypes
+    ]
     distinct = raw.groupBy(*content).agg(
         F.count("*").alias("copies"),
         F.min("loaded_at").alias("first_loaded_at"),
@@ -118,7 +122,9 @@ def flight_status_history(flights: DataFrame) -> DataFrame:
     )
 
 
-def run_raw_table_quality(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_raw_table_quality(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Validate the three raw tables, quarantine the offending rows and count them per rule."""
     root = output_folder(spark, output_dir)
     names = ("flight_data", "weather_infor", "parking_data")
@@ -132,7 +138,9 @@ def run_raw_table_quality(spark: SparkSession, input_dir: str, output_dir: str |
     reports = []
     for name, raw, rules in zip(names, tables, rule_sets, strict=True):
         offending = replace_table(offending_rows(raw, rules), f"{root}/quarantine/{name}_rows")
-        reports.append(rule_counts(raw, offending, rules).select(F.lit(name).alias("table_name"), "*"))
+        reports.append(
+            rule_counts(raw, offending, rules).select(F.lit(name).alias("table_name"), "*")
+        )
     return union_batches(*reports)
 
 

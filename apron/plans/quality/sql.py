@@ -27,7 +27,8 @@ WEATHER_WINDOW_COVERAGE = f"""
     FROM (SELECT DISTINCT {POLL}, date_trunc('minute', run_ts + INTERVAL 535 MINUTES) AS window_end,
                  window_end - INTERVAL 59 MINUTES AS window_start FROM weather_pages)
     LEFT JOIN (SELECT {POLL}, line,
-                      if(len(fields) = 27 AND fields[1] = request_key, {stamp("fields[2]")}, NULL) AS seen
+                      if(len(fields) = 27 AND fields[1] = request_key,
+                         {stamp("fields[2]")}, NULL) AS seen
                FROM {weather_lines(last_attempts("weather_pages", POLL))}) USING ({POLL})
     GROUP BY 1, 2, 3, 4"""
 
@@ -37,13 +38,16 @@ HUB_SPELLING_LOSS = f"""
                AND (BOARDING_KOR IN {LANDING_HUBS} OR ARRIVED_KOR IN {LANDING_HUBS})) AS two_lists,
            count(*) FILTER (hub IN (BOARDING_KOR, ARRIVED_KOR)) AS one_list,
            count(*) FILTER (hub IN (
-               {each("BOARDING_KOR ARRIVED_KOR", gimpo("nfc_normalize(trim(@, ' '))"))})) AS repaired
+               {each("BOARDING_KOR ARRIVED_KOR", gimpo("nfc_normalize(trim(@, ' '))"))}
+           )) AS repaired
     FROM (SELECT *, unnest({HUBS}) AS hub FROM {RUN_RECORDS}) GROUP BY ALL"""
 
 
 def _rule_counts(table: str, **rules: str) -> str:
     counts = {rule: f"count(*) FILTER ({broken})" for rule, broken in rules.items()}
-    counts["repeated"] = f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (loaded_at) FROM {table}))"
+    counts[
+        "repeated"
+    ] = f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (loaded_at) FROM {table}))"
     return " UNION ALL ".join(
         f"""SELECT '{table}' AS table_name, '{rule}' AS rule, count(*) AS total_rows,
                    {count} AS bad_rows FROM {table}"""
@@ -65,13 +69,13 @@ RAW_TABLE_QUALITY = " UNION ALL ".join(
             "weather_infor",
             bad_time=f"{stamp('TM')} IS NULL",
             no_measure="TA + HM + PA + WS10 IS NULL",
-            unknown_station="S NOT IN (SELECT c.S FROM weather_airport_conn c WHERE c.S IS NOT NULL)",
+            unknown_station="(S IN (SELECT c.S FROM weather_airport_conn c)) IS NOT TRUE",
         ),
         _rule_counts(
             "parking_data",
             no_lot="airportKor IS NULL OR parkingAirportCodeName IS NULL",
             bad_time=f"{READ_AT} IS NULL",
-            bad_count="coalesce(parkingOccupiedSpace, -1) < 0 OR coalesce(parkingTotalSpace, 0) <= 0",
+            bad_count="(parkingOccupiedSpace >= 0 AND parkingTotalSpace > 0) IS NOT TRUE",
             over_capacity="parkingOccupiedSpace > parkingTotalSpace AND parkingTotalSpace > 0",
         ),
     ]

@@ -2,7 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apron.operators.records import parking_from_counts, parking_from_reported, type_flights, type_weather
+from apron.operators.records import (
+    parking_from_counts,
+    parking_from_reported,
+    type_flights,
+    type_weather,
+)
 from apron.operators.rows import (
     fan_out_by_hub,
     filter_either_endpoint,

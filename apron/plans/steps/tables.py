@@ -8,7 +8,11 @@ from apron.operators import dedupe, lookups, regression, rows, weather_joins
 from apron.operators.correlation import grouped_correlation
 from apron.operators.current import timed_observations
 from apron.plans.analytics.delays import order_delay_report
-from apron.plans.analytics.flight_weather import flight_weather, model_observations, station_departures
+from apron.plans.analytics.flight_weather import (
+    flight_weather,
+    model_observations,
+    station_departures,
+)
 from apron.plans.analytics.route_map import MAP_KEY
 from apron.plans.steps.records import run_fan_out_by_hub
 from apron.schemas import AIRLINE, FLIGHTS, MODEL_MEASURES
@@ -90,7 +94,9 @@ def run_attach_airport(spark: SparkSession, input_dir: str) -> DataFrame:
 def run_join_weather_at_schedule(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show the observations at each flight row's boarding place and scheduled minute."""
     weather = timed_observations(run_attach_airport(spark, input_dir))
-    pairs = weather_joins.join_weather_at_schedule(read_input(spark, input_dir, "flight_data"), weather)
+    pairs = weather_joins.join_weather_at_schedule(
+        read_input(spark, input_dir, "flight_data"), weather
+    )
     return pairs.select("UFID", "S", "observed_at", *MODEL_MEASURES)
 
 

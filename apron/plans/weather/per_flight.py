@@ -21,7 +21,9 @@ def stationed_flights(flights: DataFrame, stations: DataFrame) -> DataFrame:
     return current_flights(flights).join(main_stations(stations), "AIRPORT", "left")
 
 
-def flight_weather_summary(flights: DataFrame, weather: DataFrame, stations: DataFrame) -> DataFrame:
+def flight_weather_summary(
+    flights: DataFrame, weather: DataFrame, stations: DataFrame
+) -> DataFrame:
     """Each flight that has a delay, with the weather in the half hour before its actual time."""
     timed = (
         stationed_flights(flights, stations)
@@ -35,11 +37,15 @@ def flight_weather_summary(flights: DataFrame, weather: DataFrame, stations: Dat
         "min_vis": F.min("L_VIS"),
     }
     aggregates = [aggregate.alias(name) for name, aggregate in conditions.items()]
-    windows = summarise_lookback(timed, current_observations(weather), *aggregates, time="actual_time")
+    windows = summarise_lookback(
+        timed, current_observations(weather), *aggregates, time="actual_time"
+    )
     return (
         timed.join(windows, ["actual_time", "S"], "left")
         .fillna(0, "observations")
-        .select("UFID", "AIRLINE_KOREAN", "AIRPORT", "FLIGHT_DATE", "delay", "actual_time", *conditions)
+        .select(
+            "UFID", "AIRLINE_KOREAN", "AIRPORT", "FLIGHT_DATE", "delay", "actual_time", *conditions
+        )
     )
 
 
@@ -61,7 +67,10 @@ def airline_corr_per_flight(summary: DataFrame) -> DataFrame:
 
 
 def weather_lag_correlation(
-    flights: DataFrame, weather: DataFrame, stations: DataFrame, lags: Sequence[int] = range(0, 181, 30)
+    flights: DataFrame,
+    weather: DataFrame,
+    stations: DataFrame,
+    lags: Sequence[int] = range(0, 181, 30),
 ) -> DataFrame:
     """Per airport and lag, how delay correlates with wind and visibility that long before."""
     lagged = (
@@ -70,7 +79,9 @@ def weather_lag_correlation(
         .withColumn("lag_minutes", F.explode(F.lit(list(lags))))
         .withColumn("observed_at", add_minutes("scheduled_at", -F.col("lag_minutes")))
     )
-    observations = current_observations(weather).select("S", "observed_at", "WS10", "L_VIS").dropna()
+    observations = (
+        current_observations(weather).select("S", "observed_at", "WS10", "L_VIS").dropna()
+    )
     return (
         lagged.join(observations.hint("merge"), ["observed_at", "S"])
         .groupBy("AIRPORT", "lag_minutes")

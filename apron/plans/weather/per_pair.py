@@ -1,10 +1,11 @@
-"""Further statistics over the rows of the flight and weather table, computed without building it."""
+"""Further statistics on the flight and weather table, computed without building it."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from apron.functions.delays import delay_category
 from apron.functions.units import in_whole_units
-from apron.operators.correlation import grouped_rank_correlation
+from apron.operators.correlation import with_centred_rank
 from apron.operators.weather_joins import join_weather_lookback
 from apron.plans.analytics.flight_weather import (
     alike_departures,
@@ -12,13 +13,14 @@ from apron.plans.analytics.flight_weather import (
     model_observations,
     station_departures,
 )
-from apron.functions.delays import delay_category
-from apron.schemas import MODEL_MEASURES
+from apron.schemas import AIRLINE, MODEL_MEASURES
 from apron.sources.tables import read_weather_inputs
 from apron.workspace import materialize
 
 
-def delay_category_weather(flights: DataFrame, weather: DataFrame, stations: DataFrame) -> DataFrame:
+def delay_category_weather(
+    flights: DataFrame, weather: DataFrame, stations: DataFrame
+) -> DataFrame:
     """The mean weather per delay band, for each airline and, with a null airline, for all."""
     measures = ("WS10", "HM", "PA", "TA")
     sums = {"pairs": F.count("*")}
@@ -37,34 +39,81 @@ def delay_category_weather(flights: DataFrame, weather: DataFrame, stations: Dat
     )
     share = F.col("pairs") / F.sum("pairs").over(Window.partitionBy("AIRLINE_KOREAN"))
     means = [
-        in_whole_units(name, F.try_divide(f"sum_{name}", f"count_{name}")).alias(f"mean_{name.lower()}")
+        in_whole_units(
+            name, F.try_divide(f"sum_{name}", f"count_{name}")
+        ).alias(f"mean_{name.lower()}")
         for name in measures
     ]
     return totals.select(*group, "pairs", share.alias("share"), *means)
 
 
-def airline_weather_rank_corr(flights: DataFrame, weather: DataFrame, stations: DataFrame) -> DataFrame:
+def _delay_counts(departures: DataFrame, observations: DataFrame) -> DataFrame:
+    """Per airline, measure and delay, the number of ``pairs`` in which the measure has a value."""
+    counts = [F.count(name).alias(name) for name in MODEL_MEASURES]
+    return (
+        condensed_flight_weather(departures, observations, *counts)
+        .groupBy(AIRLINE, "DELAY_TIME")
+        .agg(*[F.sum(F.col(name) * F.col("copies")).alias(name) for name in MODEL_MEASURES])
+        .unpivot([AIRLINE, "DELAY_TIME"], None, "measure", "pairs")
+    )
+
+
+def _value_counts(departures: DataFrame, observations: DataFrame, delays: DataFrame) -> DataFrame:
+    """Per airline, measure and value, the number of ``pairs`` and the sum of their delay ranks."""
+    ranks = delays.groupBy(AIRLINE, "DELAY_TIME").pivot("measure", list(MODEL_MEASURES)).max("rank")
+    copies = F.col("copies")
+    moments = (
+        alike_departures(departures)
+        .join(ranks, [AIRLINE, "DELAY_TIME"])
+        .groupBy("departs_at", "S", AIRLINE)
+        .agg(
+            F.sum(copies).alias("copies"),
+            *[F.sum(copies * F.col(name)).alias(f"ranks_{name}") for name in MODEL_MEASURES],
+        )
+    )
+    per_measure = ", ".join(f"'{name}', {name}, ranks_{name}" for name in MODEL_MEASURES)
+    unpivoted = f"stack({len(MODEL_MEASURES)}, {per_measure}) AS (measure, value, ranks)"
+    return (
+        join_weather_lookback(moments, observations)
+        .selectExpr(AIRLINE, "copies", unpivoted)
+        .groupBy(AIRLINE, "measure", "value")
+        .agg(F.sum(copies).alias("pairs"), F.sum("ranks").alias("delay_ranks"))
+        .where("value IS NOT NULL")
+    )
+
+
+def airline_weather_rank_corr(
+    flights: DataFrame, weather: DataFrame, stations: DataFrame
+) -> DataFrame:
     """Per airline and measure, Spearman's correlation with the delay.
 
-    The weather changes slowly, so each half hour is reduced to counts of its few distinct values
-    before it meets the flights.
+    No pair is ever sorted. One pass counts the pairs of each distinct delay, which ranks the
+    delays. A second does so for each distinct value, and adds up the delay ranks that it meets.
     """
-    departures, moment = station_departures(flights, stations), ["departs_at", "S"]
-    histograms = (
-        join_weather_lookback(departures.select(moment).distinct(), model_observations(weather))
-        .unpivot(moment, list(MODEL_MEASURES), "measure", "value")
-        .groupBy(*moment, "measure", "value")
-        .count()
+    departures, observations = station_departures(flights, stations), model_observations(weather)
+    group = [AIRLINE, "measure"]
+    delay_counts = materialize(_delay_counts(departures, observations))
+    delays = materialize(with_centred_rank(delay_counts.dropna(), group, "DELAY_TIME"))
+    value_counts = materialize(_value_counts(departures, observations, delays))
+
+    spread = F.sqrt(F.sum(F.col("pairs") * F.col("rank") ** 2))
+    delay_sums = delays.groupBy(group).agg(spread.alias("delay_spread"))
+    value_sums = (
+        with_centred_rank(value_counts, group, "value")
+        .groupBy(group)
+        .agg(
+            F.sum("pairs").alias("pairs"),
+            F.sum(F.col("rank") * F.col("delay_ranks")).alias("product"),
+            spread.alias("value_spread"),
+        )
     )
-    group = ["AIRLINE_KOREAN", "measure"]
-    counts = materialize(
-        alike_departures(departures)
-        .join(histograms.hint("merge"), moment)
-        .groupBy(*group, "DELAY_TIME", "value")
-        .agg(F.sum(F.col("copies") * F.col("count")).alias("pairs"))
+    rho = F.try_divide("product", F.col("delay_spread") * F.col("value_spread"))
+    return (
+        delay_counts.select(group)
+        .distinct()
+        .join(value_sums.join(delay_sums, group), group, "left")
+        .select(*group, F.zeroifnull("pairs").alias("pairs"), rho.alias("rho"))
     )
-    correlations = grouped_rank_correlation(counts.dropna(), group, "DELAY_TIME", "value")
-    return counts.select(group).distinct().join(correlations, group, "left").fillna(0, "pairs")
 
 
 def run_delay_category_weather(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -64,32 +64,54 @@ def weather_sensor_spikes(
     stretches = with_margins(current_observations(weather), "observed_at", radius, 8 * radius)
     stretch = Window.partitionBy("bin", "S")
     suspects = [
-        F.when(F.max(name).over(stretch) - F.min(name).over(stretch) > jump, F.col(name)).alias(name)
+        F.when(
+            F.max(name).over(stretch) - F.min(name).over(stretch) > jump, F.col(name)
+        ).alias(name)
         for name in _SPIKING_MEASURES
     ]
     place = ["bin", "S", "home", "minute", "observed_at"]
     values = stretches.select(*place, *suspects).unpivot(place, None, "measure", "reading")
 
-    around = Window.partitionBy("bin", "S", "measure").orderBy("minute").rangeBetween(-radius, radius)
+    around = (
+        Window.partitionBy("bin", "S", "measure").orderBy("minute").rangeBetween(-radius, radius)
+    )
     far_off = F.abs(F.col("reading") - F.col("local_median")) > jump
     return (
         values.where("reading IS NOT NULL")
-        .withColumns({"local_median": F.percentile("reading", 0.5).over(around), "neighbours": F.count("*").over(around)})
+        .withColumns(
+            {
+                "local_median": F.percentile("reading", 0.5).over(around),
+                "neighbours": F.count("*").over(around),
+            }
+        )
         .where(F.col("home") & (F.col("neighbours") >= min_neighbours) & far_off)
-        .select("S", F.col("observed_at").alias("TM"), "measure", "reading", "local_median", "neighbours")
+        .select(
+            "S",
+            F.col("observed_at").alias("TM"),
+            "measure",
+            "reading",
+            "local_median",
+            "neighbours",
+        )
     )
 
 
 def weather_percentiles(weather: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Per station and measure, the 5%, 50% and 95% points, with a rank error of 1 / ``accuracy``."""
+    """Per station and measure, the 5%, 50% and 95% points, to a rank error of 1 / ``accuracy``."""
     levels = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    quantiles = F.percentile_approx("value", list(levels.values()), accuracy)
+
+    def normal_range(measure: str) -> Column:
+        quantiles = F.percentile_approx(measure, list(levels.values()), accuracy)
+        points = [quantiles[index].alias(name) for index, name in enumerate(levels)]
+        return F.struct(F.count(measure).alias("observations"), *points).alias(measure)
+
     return (
         current_observations(weather)
-        .unpivot("S", [*MODEL_MEASURES, "L_VIS"], "measure", "value")
-        .where("value IS NOT NULL")
-        .groupBy("S", "measure")
-        .agg(F.count("*").alias("observations"), *[quantiles[i].alias(name) for i, name in enumerate(levels)])
+        .groupBy("S")
+        .agg(*map(normal_range, [*MODEL_MEASURES, "L_VIS"]))
+        .unpivot("S", None, "measure", "range")
+        .select("S", "measure", "range.*")
+        .where("observations > 0")
     )
 
 

@@ -36,7 +36,8 @@ WEATHER_GAP_FILL = f"""
         SELECT g.*, CASE WHEN a.known_at = TM THEN a.reading
                          WHEN b.known_at <= a.known_at + INTERVAL 30 MINUTES
                          THEN a.reading + (b.reading - a.reading)
-                              * epoch(TM - a.known_at) / epoch(b.known_at - a.known_at) END AS reading
+                              * epoch(TM - a.known_at) / epoch(b.known_at - a.known_at)
+                    END AS reading
         FROM (SELECT *, unnest([{each(MODELLED, "'@'")}]) AS measure FROM grid) g
         ASOF LEFT JOIN known a ON a.S = g.S AND a.measure = g.measure AND TM >= a.known_at
         ASOF LEFT JOIN known b ON b.S = g.S AND b.measure = g.measure AND TM < b.known_at)
@@ -71,20 +72,23 @@ LOW_VISIBILITY_IMPACT = f"""
                                          + INTERVAL 10 MINUTES, true)::INT AS opens
         FROM {OBSERVATIONS} WHERE L_VIS >= 0 AND L_VIS < 1000),
     spells AS (
-        SELECT S, min(observed_at) AS started_at, max(observed_at) AS ended_at, min(L_VIS) AS min_vis
+        SELECT S, min(observed_at) AS started_at, max(observed_at) AS ended_at,
+               min(L_VIS) AS min_vis
         FROM (SELECT *, sum(opens) OVER (PARTITION BY S ORDER BY observed_at) AS spell FROM foggy)
         GROUP BY S, spell)
     SELECT spells.*, count(UFID) AS flights, count(*) FILTER (RMK_KOR = '결항') AS cancelled,
            avg(delay) AS mean_delay
     FROM spells
-    LEFT JOIN {_STATION_FLIGHTS} f ON f.S = spells.S AND scheduled_at BETWEEN started_at AND ended_at
+    LEFT JOIN {_STATION_FLIGHTS} f
+      ON f.S = spells.S AND scheduled_at BETWEEN started_at AND ended_at
     GROUP BY ALL"""
 
 NEAREST_STATION = f"""
     WITH covered AS (
         SELECT AIRPORT_CODE AS station_airport, min(S) AS S
         FROM weather_airport_conn SEMI JOIN weather_infor USING (S) GROUP BY 1)
-    SELECT AIRPORT, flight_rows, station_airport, S, {distance("here.spot", "there.spot")} AS distance_km
+    SELECT AIRPORT, flight_rows, station_airport, S,
+           {distance("here.spot", "there.spot")} AS distance_km
     FROM (SELECT AIRPORT, count(*) AS flight_rows
           FROM flight_data ANTI JOIN covered ON AIRPORT = station_airport
           WHERE AIRPORT IS NOT NULL GROUP BY 1)
@@ -111,8 +115,10 @@ FLIGHT_WEATHER_ASOF = f"""
       ON f.S = o.S AND scheduled_at >= observed_at"""
 
 AIRLINE_CORR_PER_FLIGHT = f"""
-    SELECT AIRLINE_KOREAN, count(*) AS flights, {each(MODELLED, correlation("f.@", "delay") + " AS @")}
-    FROM ({FLIGHT_WEATHER_SUMMARY}) f WHERE observations > 0 AND AIRLINE_KOREAN <> 'nan' GROUP BY 1"""
+    SELECT AIRLINE_KOREAN, count(*) AS flights,
+           {each(MODELLED, correlation("f.@", "delay") + " AS @")}
+    FROM ({FLIGHT_WEATHER_SUMMARY}) f
+    WHERE observations > 0 AND AIRLINE_KOREAN <> 'nan' GROUP BY 1"""
 
 WEATHER_LAG_CORRELATION = f"""
     SELECT AIRPORT, lag_minutes, count(*) AS pairs, {correlation("WS10", "delay")} AS wind_corr,

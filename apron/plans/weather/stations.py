@@ -60,11 +60,17 @@ def weather_outages(flights: DataFrame, weather: DataFrame, stations: DataFrame)
 
 
 def low_visibility_impact(
-    flights: DataFrame, weather: DataFrame, stations: DataFrame, metres: float = 1000, max_gap: int = 10
+    flights: DataFrame,
+    weather: DataFrame,
+    stations: DataFrame,
+    metres: float = 1000,
+    max_gap: int = 10,
 ) -> DataFrame:
     """Each spell of visibility below ``metres``, with the fate of the flights scheduled in it."""
     foggy = current_observations(weather).where((F.col("L_VIS") >= 0) & (F.col("L_VIS") < metres))
-    minutes = foggy.selectExpr("S", "observed_at AS started_at", "observed_at AS ended_at", "L_VIS AS min_vis")
+    minutes = foggy.selectExpr(
+        "S", "observed_at AS started_at", "observed_at AS ended_at", "L_VIS AS min_vis"
+    )
     spells = materialize(merge_spells(minutes, ["S"], max_gap, {"min_vis": F.min}))
 
     traffic = _station_traffic(flights, stations)
@@ -97,7 +103,9 @@ def nearest_station(
     site = F.struct(F.col("AIRPORT").alias("station_airport"), "S").alias("site")
     sites = airports.dropna(subset=["S", "position"]).select(site, "position")
     nearest = nearest_sites(uncovered.dropna(subset="position"), sites, "AIRPORT", "site")
-    return uncovered.join(nearest, "AIRPORT", "left").select("AIRPORT", "flight_rows", "site.*", "distance_km")
+    return uncovered.join(nearest, "AIRPORT", "left").select(
+        "AIRPORT", "flight_rows", "site.*", "distance_km"
+    )
 
 
 def run_weather_outages(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -50,6 +50,17 @@ def overwrite_partitions(
             no_rows.write.save(folder, file_format, "overwrite", **options)
 
 
+def stage_rewrite(
+    df: DataFrame, root: str, partition_cols: Sequence[str], batch_id: int
+) -> DataFrame:
+    """The rows that a batch has staged for the table at ``root``; ``df`` is staged if none are."""
+    spark, staging = df.sparkSession, f"{root}.staging"
+    if not exists(spark, _marker(root, "staged", batch_id)):
+        compacted(df, partition_cols).write.parquet(staging, "overwrite")
+        touch(spark, _marker(root, "staged", batch_id))
+    return scan_table(spark, staging, df.schema)
+
+
 def rewrite_partitions_once(
     df: DataFrame, root: str, partition_cols: Sequence[str], covering: Partitions, batch_id: int
 ) -> None:
@@ -58,14 +69,13 @@ def rewrite_partitions_once(
     The new rows are staged first. A batch that is replayed after a stop takes them from there
     instead of computing them from a half-updated table, so it takes effect exactly once.
     """
-    spark, staging = df.sparkSession, f"{root}.staging"
-    staged, applied = f"{staging}/_staged_{batch_id}", f"{staging}/_applied_{batch_id}"
-    if exists(spark, applied):
-        return
-    if not exists(spark, staged):
-        if not covering:
-            return
-        compacted(df, partition_cols).write.parquet(staging, "overwrite")
-        touch(spark, staged)
-    overwrite_partitions(scan_table(spark, staging, df.schema), root, partition_cols, covering)
-    touch(spark, applied)
+    spark, applied = df.sparkSession, _marker(root, "applied", batch_id)
+    has_work = covering or exists(spark, _marker(root, "staged", batch_id))
+    if has_work and not exists(spark, applied):
+        staged = stage_rewrite(df, root, partition_cols, batch_id)
+        overwrite_partitions(staged, root, partition_cols, covering)
+        touch(spark, applied)
+
+
+def _marker(root: str, step: str, batch_id: int) -> str:
+    return f"{root}.staging/_{step}_{batch_id}"

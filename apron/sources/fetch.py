@@ -199,7 +199,8 @@ def fetch_until_empty(
         reason.alias("stop_reason"), F.zeroifnull(F.sum("records")).alias("record_count")
     )
     if on_error == "raise" and (failed := outcomes.where("stop_reason = 'error'").first()):
-        raise FetchError(f"page {failed.stop_page} of request {failed.request_id} is an error page")
+        request = {name: failed[name] for name in requests.columns}
+        raise FetchError(f"Page {failed.stop_page} of {request} is an error page")
     return Fetched(_answered(pages).select(*requests.columns, "page_no", *RESPONSE), outcomes)
 
 

@@ -9,7 +9,8 @@ from apron.schemas import TEXT, schema_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The end of a key, then a bare number with a fraction or an exponent.
+# The end of a key, then a bare number with a fraction or an exponent; and a quick test for one.
+_HINT_OF_FRACTION = r":\s*+-?\d++[.eE]"
 _BARE_FRACTION = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?)'
 
 
@@ -26,7 +27,9 @@ def parse_json_pages(pages: DataFrame, schema: StructType) -> DataFrame:
     Numbers keep their spelling, which Spark would otherwise normalise (930.50 to 930.5).
     An element that is no object counts as a record without fields.
     """
-    payload = F.regexp_replace("payload", _BARE_FRACTION, '$1"$2"')
+    payload = F.col("payload")
+    quoted = F.regexp_replace(payload, _BARE_FRACTION, '$1"$2"')
+    payload = F.when(payload.rlike(_HINT_OF_FRACTION), quoted).otherwise(payload)
     one_by_one = F.transform(_data_array(payload, TEXT), lambda text: F.from_json(text, schema))
     records = F.coalesce(_data_array(payload, schema), one_by_one)
     return pages.withColumn("records", computed_once(records))

@@ -51,20 +51,24 @@ def finished_files(files: DataFrame, dataset: str) -> DataFrame:
 def csv_records(files: DataFrame, schema: StructType, quoted: bool = True) -> DataFrame:
     """One row per non-blank line after each file's header, with the fields bound by position.
 
-    Beside the file's columns and those of ``schema``, a row has the ``raw_line`` and is
-    ``rejected`` if the number of fields is wrong. Empty fields are null. Unless ``quoted``,
-    every comma separates fields.
+    Beside the file's columns and the text columns of ``schema``, a row has the ``raw_line`` and
+    is ``rejected`` if the number of fields is wrong. Empty fields are null. Unless ``quoted``,
+    every comma separates fields, which is much quicker to read.
     """
     kept = [name for name in files.columns if name != "content"]
-    lines = files.select(*kept, F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "raw_line"))
-    options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "unread", "quote": '"' if quoted else ""}
-    record = F.from_csv("raw_line", extended(schema, unread=TEXT).simpleString(), options)
-    return (
-        lines.where((F.col("line_no") > 0) & (F.trim("raw_line") != ""))
-        .withColumn("record", computed_once(record))
-        .select(*kept, "raw_line", F.col("record.unread").isNotNull().alias("rejected"), "record.*")
-        .drop("unread")
-    )
+    numbered = F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "raw_line")
+    lines = files.select(*kept, numbered).where("line_no > 0 AND trim(raw_line) != ''")
+    if quoted:
+        options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "unread"}
+        record = F.from_csv("raw_line", extended(schema, unread=TEXT).simpleString(), options)
+        rejected = "record.unread IS NOT NULL"
+        fields = [f"record.`{name}`" for name in schema.names]
+    else:
+        record = F.split("raw_line", ",")
+        rejected = f"size(record) != {len(schema)}"
+        fields = [f"nullif(get(record, {i}), '') AS `{n}`" for i, n in enumerate(schema.names)]
+    parsed = lines.withColumn("record", computed_once(record))
+    return parsed.selectExpr(*kept, "raw_line", f"{rejected} AS rejected", *fields)
 
 
 def scan_weather_day(spark: SparkSession, root: str, day: date, suffix: str = ".csv") -> DataFrame:
@@ -82,7 +86,7 @@ def scan_landing_csv(
     if not exists(spark, root):
         return empty_table(spark, schema)
     reader = spark.read.schema(schema).options(**CSV_DIALECT)
-    rows = reader.csv(root, header=True, multiLine=True, lineSep="\n")
+    rows = reader.csv(root, header=True, multiLine=True)
     if day is not None:
         rows = rows.where(F.col("run_date") == day)
     return rows.select(schema.names)

@@ -1,6 +1,6 @@
 """XML responses that list their records at ``response/body/items/item``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
@@ -14,35 +14,45 @@ _ROOT_END = "</response>"
 _AFTER_ROOT = r"(?s)\A\s*(?:<!--.*-->\s*)?\z"
 
 
+def _document(payload: Column, item_schema: StructType) -> Column:
+    body = schema_of(items=schema_of(item=ArrayType(item_schema)), numOfRows=TEXT, totalCount=TEXT)
+    return F.from_xml(payload, schema_of(body=body, _unread=TEXT), _OPTIONS)
+
+
+def _is_well_formed(payload: Column, document: Column) -> Column:
+    """Spark stops reading where the root element ends, so what follows it is checked here."""
+    ends_cleanly = F.substring_index(payload, _ROOT_END, -1).rlike(_AFTER_ROOT)
+    parsed = payload.isNotNull() & document["_unread"].isNull()
+    return parsed & (ends_cleanly | ~payload.contains(_ROOT_END))
+
+
+def _without_nested_tags(payload: Column, items: Column, item_schema: StructType) -> Column:
+    """Spark keeps the markup inside a text field, so the rare page with some is read without it."""
+    nested = rf"(?s)(<({'|'.join(item_schema.names)})>[^<]*)<\w.*?(</\2>)"
+    flattened = _document(F.regexp_replace(payload, nested, "$1$3"), item_schema)
+    has_markup = items.cast("string").contains("</")
+    return F.when(has_markup, flattened["body"]["items"]["item"]).otherwise(items)
+
+
 def parse_xml_pages(pages: DataFrame, item_schema: StructType) -> DataFrame:
     """``pages`` with what their payloads hold.
 
     The added columns are ``well_formed``, ``has_body``, the array ``items``, and ``total_count``
     and ``expected_pages``, which are null unless the page announces a usable total and page size.
     """
-    body = schema_of(items=schema_of(item=ArrayType(item_schema)), numOfRows=TEXT, totalCount=TEXT)
-    document = F.from_xml("payload", schema_of(body=body, _unread=TEXT), _OPTIONS)
-
-    # Spark stops reading where the root element ends, so what follows it is checked here.
     payload = F.col("payload")
-    ends_cleanly = F.substring_index(payload, _ROOT_END, -1).rlike(_AFTER_ROOT)
-    well_formed = (
-        payload.isNotNull()
-        & F.col("document._unread").isNull()
-        & (ends_cleanly | ~payload.contains(_ROOT_END))
-    )
     total, page_size = to_integer("body.totalCount"), to_integer("body.numOfRows")
     counted = (total >= 0) & (page_size > 0)
     page_count = F.greatest(F.ceil(F.try_divide(total, page_size)), F.lit(1))
     return (
-        pages.withColumn("document", computed_once(document))
-        .withColumn("well_formed", well_formed)
+        pages.withColumn("document", computed_once(_document(payload, item_schema)))
+        .withColumn("well_formed", _is_well_formed(payload, F.col("document")))
         .withColumn("body", F.when(F.col("well_formed"), F.col("document.body")))
         .select(
             *pages.columns,
             "well_formed",
             F.col("body").isNotNull().alias("has_body"),
-            F.col("body.items.item").alias("items"),
+            _without_nested_tags(payload, F.col("body.items.item"), item_schema).alias("items"),
             F.when(counted, total).alias("total_count"),
             F.when(counted, page_count).alias("expected_pages"),
         )

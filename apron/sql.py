@@ -62,7 +62,9 @@ def minutes(clock: str) -> str:
 
 def clock(text: str) -> str:
     """Four digits that form a valid clock, as an integer, or null."""
-    return rf"if(regexp_full_match({text}, '([01]\d|2[0-3])[0-5]\d'), try_cast({text} AS INT), NULL)"
+    return (
+        rf"if(regexp_full_match({text}, '([01]\d|2[0-3])[0-5]\d'), try_cast({text} AS INT), NULL)"
+    )
 
 
 def gimpo(place: str) -> str:

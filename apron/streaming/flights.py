@@ -12,10 +12,10 @@ from apron.operators.current import latest_flight_rows, with_schedule
 from apron.operators.dedupe import keep_greatest_per_key
 from apron.plans.analytics.route_map import FLIGHT_MAP, MAP_KEY, latest_routes
 from apron.schemas import DATE, DATETIME, LONG, TEXT, schema_of
-from apron.sinks.partitions import rewrite_partitions_once
+from apron.sinks.partitions import rewrite_partitions_once, stage_rewrite
 from apron.sources.tables import distinct_values, read_inputs, scan_or_empty, scan_partitions
 from apron.streaming.runner import Replay, start_batches
-from apron.workspace import cached, materialize
+from apron.workspace import cached
 
 WINDOW_MINUTES, SLIDE_MINUTES = 60, 15
 
@@ -42,11 +42,18 @@ def upsert_map_batch(
 def _window_changes(signed: DataFrame) -> DataFrame:
     """What flights that count ``sign`` times, 1 or -1, add to the sums of their windows."""
     sign, delay = F.col("sign"), F.col("delay")
-    amounts: list[Column] = [F.lit(1), is_long_delay(delay).cast("int"), delay.isNotNull().cast("int"), delay]
+    amounts: list[Column] = [
+        F.lit(1), is_long_delay(delay).cast("int"), delay.isNotNull().cast("int"), delay
+    ]
     per_slide = (
         with_schedule(signed)
         .groupBy("AIRPORT", time_bin("scheduled_at", SLIDE_MINUTES).alias("slide"))
-        .agg(*[F.sum(sign * F.zeroifnull(a)).alias(name) for name, a in zip(_SUMS, amounts, strict=True)])
+        .agg(
+            *[
+                F.sum(sign * F.zeroifnull(a)).alias(name)
+                for name, a in zip(_SUMS, amounts, strict=True)
+            ]
+        )
         .dropna(subset=["AIRPORT", "slide"])
         .where(" OR ".join(f"{name} != 0" for name in _SUMS))
     )
@@ -70,8 +77,9 @@ def update_delay_windows(flights: DataFrame, batch_id: int, table: str) -> None:
     arrived = _with_id_date(flights.drop("target_airport"))
     id_dates = distinct_values(arrived.where("UFID IS NOT NULL"), "id_date")
     before = scan_partitions(spark, state, arrived.schema, "id_date", id_dates)
-    after = materialize(latest_flight_rows(before.unionByName(arrived)))
+    merged = latest_flight_rows(before.unionByName(arrived))
 
+    after = stage_rewrite(merged, state, ["id_date"], batch_id)
     signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
     with cached(_window_changes(signed)) as changes:
         days = distinct_values(changes, "day")
@@ -83,7 +91,7 @@ def update_delay_windows(flights: DataFrame, batch_id: int, table: str) -> None:
             .where("flights > 0")
         )
         rewrite_partitions_once(windows, table, ["day"], [[day] for day in days], batch_id)
-    rewrite_partitions_once(after, state, ["id_date"], [[day] for day in id_dates], batch_id)
+    rewrite_partitions_once(merged, state, ["id_date"], [[day] for day in id_dates], batch_id)
 
 
 def read_delay_windows(spark: SparkSession, table: str) -> DataFrame:
@@ -113,16 +121,24 @@ def stream_delay_windows(
     return start_batches(flights, partial(update_delay_windows, table=table), checkpoint, every)
 
 
-def run_stream_flight_map(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stream_flight_map(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the flight rows into the route map."""
     replay = Replay(spark, input_dir, output_dir, "flight_map")
     lookups = read_inputs(spark, input_dir, "airport_codes", "airport_coordinates")
-    stream_flight_map(replay.stream("flight_data"), *lookups, replay.table, replay.checkpoint).awaitTermination()
+    stream_flight_map(
+        replay.stream("flight_data"), *lookups, replay.table, replay.checkpoint
+    ).awaitTermination()
     return scan_or_empty(spark, replay.table, FLIGHT_MAP)
 
 
-def run_stream_delay_windows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stream_delay_windows(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the flight rows into the live delay monitor."""
     replay = Replay(spark, input_dir, output_dir, "delay_windows")
-    stream_delay_windows(replay.stream("flight_data"), replay.table, replay.checkpoint).awaitTermination()
+    stream_delay_windows(
+        replay.stream("flight_data"), replay.table, replay.checkpoint
+    ).awaitTermination()
     return read_delay_windows(spark, replay.table)

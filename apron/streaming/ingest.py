@@ -17,8 +17,22 @@ from apron.operators.current import with_read_time
 from apron.operators.dedupe import keep_first_per_key
 from apron.plans.ingest.flights import first_readable_pages, page_flight_rows
 from apron.plans.ingest.parking import COUNTS, REPORTED, unusable_pages
-from apron.plans.ingest.weather import checked_weather_lines, first_observations, unusable_weather_lines
-from apron.schemas import FLIGHT_RECORD, FLIGHTS, INT, LONG, LOT, PARKING, WEATHER, extended, schema_of
+from apron.plans.ingest.weather import (
+    checked_weather_lines,
+    first_observations,
+    unusable_weather_lines,
+)
+from apron.schemas import (
+    FLIGHT_RECORD,
+    FLIGHTS,
+    INT,
+    LONG,
+    LOT,
+    PARKING,
+    WEATHER,
+    extended,
+    schema_of,
+)
 from apron.sinks.partitions import compacted, rewrite_partitions_once
 from apron.sinks.tables import append_table
 from apron.sources.json_pages import parse_json_pages
@@ -78,7 +92,9 @@ def ingest_flight_pages(pages: DataFrame, batch_id: int, table: str) -> None:
     parsed = parse_json_pages(pages, FLIGHT_RECORD)
 
     with cached(parsed.withColumn("payload", F.when(unreadable, F.col("payload")))) as parsed:
-        append_table(parsed.where(unreadable).drop("records"), f"{table}.quarantine", batch_id=batch_id)
+        append_table(
+            parsed.where(unreadable).drop("records"), f"{table}.quarantine", batch_id=batch_id
+        )
 
         lowest, highest = parsed.agg(F.min("request_id"), F.max("request_id")).first()
         holders = (
@@ -87,13 +103,17 @@ def ingest_flight_pages(pages: DataFrame, batch_id: int, table: str) -> None:
             .groupBy(*PAGE)
             .agg(F.min("page_id").alias("holder"))
         )
-        claims = first_readable_pages(parsed).select(*PAGE, "page_id").join(holders, [*PAGE], "left")
+        claims = (
+            first_readable_pages(parsed).select(*PAGE, "page_id").join(holders, [*PAGE], "left")
+        )
         accepted = claims.where("holder IS NULL OR page_id < holder")
         rows = page_flight_rows(parsed.join(accepted, "page_id", "left_semi"))
 
         beaten = claims.where("page_id < holder").select(F.col("holder").alias("page_id"))
         if not beaten.isEmpty():
-            stored = scan_or_empty(spark, table, extended(rows.schema, batch_id=LONG)).where(earlier)
+            stored = scan_or_empty(
+                spark, table, extended(rows.schema, batch_id=LONG)
+            ).where(earlier)
             _retract(stored, beaten, table, "FLIGHT_DATE", batch_id)
         append_table(compacted(rows, ["FLIGHT_DATE"]), table, None, ["FLIGHT_DATE"], batch_id)
         append_table(accepted.drop("holder"), ledger, batch_id=batch_id)
@@ -118,14 +138,18 @@ def ingest_parking_pages(pages: DataFrame, batch_id: int, table: str) -> None:
 
         items = REPORTED.rows(reported, *kept).union(COUNTS.rows(counts, *kept))
         rows = with_read_time(items.withColumnRenamed("fetched_at", "loaded_at"))
-        append_table(rows.where("read_at IS NULL").drop("read_at"), f"{table}.dropped", batch_id=batch_id)
+        append_table(
+            rows.where("read_at IS NULL").drop("read_at"), f"{table}.dropped", batch_id=batch_id
+        )
 
         dated = rows.where("read_at IS NOT NULL").withColumn("read_date", date_of("read_at"))
         first = keep_first_per_key(dated, key, [F.asc("page_id"), F.asc("item_no")])
         append_first_seen(first.drop("item_no", "read_at"), table, key, "read_date", batch_id)
 
 
-def stream_flights(pages: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def stream_flights(
+    pages: DataFrame, table: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Append the typed hub rows of each flight status page, once per page of a run."""
     return start_batches(pages, partial(ingest_flight_pages, table=table), checkpoint, every)
 
@@ -138,28 +162,42 @@ def stream_weather(
     return start_batches(pages, ingest, checkpoint, every)
 
 
-def stream_parking(pages: DataFrame, table: str, checkpoint: str, every: str | None = None) -> StreamingQuery:
+def stream_parking(
+    pages: DataFrame, table: str, checkpoint: str, every: str | None = None
+) -> StreamingQuery:
     """Append each reading of each lot once, from both kinds of car park feed."""
     return start_batches(pages, partial(ingest_parking_pages, table=table), checkpoint, every)
 
 
-def run_stream_flights(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stream_flights(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the flight status pages into a raw flight table."""
     replay = Replay(spark, input_dir, output_dir, "flights")
-    stream_flights(replay.stream("flight_status_pages"), replay.table, replay.checkpoint).awaitTermination()
+    stream_flights(
+        replay.stream("flight_status_pages"), replay.table, replay.checkpoint
+    ).awaitTermination()
     return scan_or_empty(spark, replay.table, FLIGHTS)
 
 
-def run_stream_weather(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stream_weather(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the weather pages into a raw weather table."""
     replay = Replay(spark, input_dir, output_dir, "weather")
-    pages, stations = replay.stream("weather_pages"), read_input(spark, input_dir, "weather_airport_conn")
+    pages, stations = (
+        replay.stream("weather_pages"), read_input(spark, input_dir, "weather_airport_conn")
+    )
     stream_weather(pages, stations, replay.table, replay.checkpoint).awaitTermination()
     return scan_or_empty(spark, replay.table, WEATHER)
 
 
-def run_stream_parking(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stream_parking(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the car park pages into a raw parking table."""
     replay = Replay(spark, input_dir, output_dir, "parking")
-    stream_parking(replay.stream("parking_pages"), replay.table, replay.checkpoint).awaitTermination()
+    stream_parking(
+        replay.stream("parking_pages"), replay.table, replay.checkpoint
+    ).awaitTermination()
     return scan_or_empty(spark, replay.table, PARKING)

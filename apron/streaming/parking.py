@@ -19,13 +19,17 @@ from apron.workspace import cached
 
 SPELL_GAP_MINUTES = 15
 
-ALERTS = extended(text_schema(LOT), started_at=DATETIME, ended_at=DATETIME, readings=LONG, peak_occupied=LONG)
+ALERTS = extended(
+    text_schema(LOT), started_at=DATETIME, ended_at=DATETIME, readings=LONG, peak_occupied=LONG
+)
 _SEEN_TIMES = extended(text_schema(LOT), read_at=DATETIME, day=DATE, batch_id=LONG)
 
 
 def parking_board(parking: DataFrame) -> DataFrame:
     """The newest usable reading of each lot, with its free spaces. Works on a stream as well."""
-    state = ("parkingCongestion", "parkingCongestionDegree", "parkingOccupiedSpace", "parkingTotalSpace")
+    state = (
+        "parkingCongestion", "parkingCongestionDegree", "parkingOccupiedSpace", "parkingTotalSpace"
+    )
     free_spaces = F.greatest(F.col("parkingTotalSpace") - F.col("parkingOccupiedSpace"), F.lit(0))
     return (
         with_usable_counts(timed_readings(parking))
@@ -66,12 +70,16 @@ def update_alerts(parking: DataFrame, batch_id: int, table: str) -> None:
         )
         end_dates = sorted({*days, *distinct_values(reachable, "end_date")})
         spans = stored.where(F.col("end_date").isin(end_dates)).drop("end_date").union(instants)
-        spells = merge_spells(spans, LOT, SPELL_GAP_MINUTES, {"readings": F.sum, "peak_occupied": F.max})
+        spells = merge_spells(
+            spans, LOT, SPELL_GAP_MINUTES, {"readings": F.sum, "peak_occupied": F.max}
+        )
         spells = spells.withColumn("end_date", date_of("ended_at"))
         rewrite_partitions_once(spells, table, ["end_date"], [[day] for day in end_dates], batch_id)
 
         counted = times.where(unseen).select(*reading, "day")
-        append_table(compacted(counted, ["day"]), seen_table, partition_cols=["day"], batch_id=batch_id)
+        append_table(
+            compacted(counted, ["day"]), seen_table, partition_cols=["day"], batch_id=batch_id
+        )
 
 
 def stream_parking_board(
@@ -92,15 +100,23 @@ def stream_parking_alerts(
     return start_batches(parking, partial(update_alerts, table=table), checkpoint, every)
 
 
-def run_stream_parking_board(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stream_parking_board(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the car park readings into the board of each lot's newest state."""
     replay = Replay(spark, input_dir, output_dir, "parking_board")
-    stream_parking_board(replay.stream("parking_data"), replay.table, replay.checkpoint).awaitTermination()
+    stream_parking_board(
+        replay.stream("parking_data"), replay.table, replay.checkpoint
+    ).awaitTermination()
     return current_table(spark, replay.table)
 
 
-def run_stream_parking_alerts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def run_stream_parking_alerts(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Stream the car park readings into alerts on lots that stay full."""
     replay = Replay(spark, input_dir, output_dir, "parking_alerts")
-    stream_parking_alerts(replay.stream("parking_data"), replay.table, replay.checkpoint).awaitTermination()
+    stream_parking_alerts(
+        replay.stream("parking_data"), replay.table, replay.checkpoint
+    ).awaitTermination()
     return scan_or_empty(spark, replay.table, ALERTS)

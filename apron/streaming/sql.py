@@ -2,7 +2,16 @@
 
 from apron.plans.analytics.sql import FLIGHT_MAP, correlations, pairs
 from apron.plans.ingest.sql import FEED_FLIGHTS, FEED_WEATHER, counted_lots, reported_lots
-from apron.sql import FLIGHTS, LOT, OBSERVATIONS, PARKING_FIELDS, READ_AT, TIMED_PARKING, each, latest
+from apron.sql import (
+    FLIGHTS,
+    LOT,
+    OBSERVATIONS,
+    PARKING_FIELDS,
+    READ_AT,
+    TIMED_PARKING,
+    each,
+    latest,
+)
 
 STREAM_FLIGHTS = f"FROM {FEED_FLIGHTS}"
 
@@ -10,7 +19,8 @@ STREAM_WEATHER = FEED_WEATHER
 
 STREAM_PARKING = f"""
     SELECT {each(PARKING_FIELDS)}
-    FROM (FROM {reported_lots("parking_pages")} UNION ALL BY NAME FROM {counted_lots("parking_pages")})
+    FROM (FROM {reported_lots("parking_pages")}
+          UNION ALL BY NAME FROM {counted_lots("parking_pages")})
     WHERE airportKor IS NOT NULL AND parkingAirportCodeName IS NOT NULL AND {READ_AT} IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY {LOT}, datetm ORDER BY page_id, item_no) = 1"""
 

@@ -28,13 +28,17 @@ def query(input_dir: str, statement: str) -> pa.Table:
         for name, schema in INPUT_TABLES.items():
             path = Path(table_path(input_dir, name))
             files = f"{path}/*.parquet" if path.is_dir() else path
-            connection.execute(f"CREATE VIEW {name} AS SELECT {', '.join(schema.names)} FROM '{files}'")
+            connection.execute(
+                f"CREATE VIEW {name} AS SELECT {', '.join(schema.names)} FROM '{files}'"
+            )
         return connection.sql(statement).to_arrow_table()
 
 
 def _in_order(table: pa.Table) -> pa.Table:
     exact = {f.name: table[f.name] for f in table.schema if not pa.types.is_floating(f.type)}
-    rounded = {name: pc.cast(table[name], pa.float32()) for name in table.column_names if name not in exact}
+    rounded = {
+        name: pc.cast(table[name], pa.float32()) for name in table.column_names if name not in exact
+    }
     keys = pa.table(exact | rounded)
     return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
 
@@ -48,6 +52,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         left, right = actual[field.name], expected[field.name]
         if pa.types.is_floating(field.type):
             assert left.is_null().equals(right.is_null()), field.name
-            np.testing.assert_allclose(left.to_numpy(), right.to_numpy(), 1e-8, 1e-10, err_msg=field.name)
+            np.testing.assert_allclose(
+                left.to_numpy(), right.to_numpy(), 1e-8, 1e-10, err_msg=field.name
+            )
         else:
             assert left.equals(right), field.name

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from apron.session import build_session
+from tests.building import write_inputs
+from tests.odd_tables import odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +37,14 @@ def tiny_dir(data_root) -> str:
 @pytest.fixture(scope="session")
 def sample_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session", params=["sample_dir", "odd_dir"])
+def input_dir(request) -> str:
+    """The sample tables, and then the deliberately dirty ones."""
+    return request.getfixturevalue(request.param)

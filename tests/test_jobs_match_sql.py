@@ -1,4 +1,6 @@
-"""Every job that has a SQL statement returns exactly its rows on the sample tables."""
+"""Every job that has a SQL statement returns exactly its rows."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,9 +10,21 @@ from tests.comparing import assert_same_rows, query, statement_of
 STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, input_dir):
+    """The selected jobs' coming results. Small jobs leave most cores idle, so a few run at once."""
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(4)
+    yield {
+        name: pool.submit(lambda job: job(spark, input_dir).toArrow(), STATED_JOBS[name])
+        for name in names
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(spark, sample_dir, name):
-    job = STATED_JOBS[name]
-    expected = query(sample_dir, statement_of(job))
+def test_job_matches_its_statement(input_dir, results, name):
+    expected = query(input_dir, statement_of(STATED_JOBS[name]))
     assert expected.num_rows > 0
-    assert_same_rows(job(spark, sample_dir).toArrow(), expected)
+    assert_same_rows(results[name].result(), expected)
