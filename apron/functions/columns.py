@@ -1,5 +1,7 @@
 """Helpers for building column expressions."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,3 +30,13 @@ def nan_to_null(value: ColumnOrName) -> Column:
 def count_where(condition: Column) -> Column:
     """The number of rows for which ``condition`` is true; null counts as false."""
     return F.count(F.when(condition, 1))
+
+
+def aliased(columns: Mapping[str, Column]) -> list[Column]:
+    """Each column under the name that is its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def clipped(value: Column, low: float, high: float) -> Column:
+    """The value, or the nearer bound if it lies outside them."""
+    return F.when(value < low, low).when(value > high, high).otherwise(value)

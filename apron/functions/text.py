@@ -2,6 +2,7 @@
 
 import unicodedata
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,7 +50,7 @@ def clean_name(name: ColumnOrName) -> Column:
     """
 
     @F.pandas_udf("string")
-    def compose(names):
+    def compose(names: pd.Series) -> pd.Series:
         return names.map(lambda text: unicodedata.normalize("NFC", text), na_action="ignore")
 
     return compose(F.trim(name))

@@ -16,7 +16,8 @@ from apron.functions.times import (
     parse_second_stamp,
 )
 from apron.operators.dedupe import keep_greatest_per_key
-from apron.schemas import LOT, WEATHER_MEASURES
+from apron.operators.rows import drop_missing_key
+from apron.schemas import AIRLINE, LOT, WEATHER_MEASURES
 from apron.vocabulary import CANCELLED, DEPARTURE
 
 
@@ -46,6 +47,11 @@ def current_flights(flights: DataFrame) -> DataFrame:
     return with_schedule(latest_flight_rows(flights))
 
 
+def airline_flights(flights: DataFrame, *required: str) -> DataFrame:
+    """The current flights that name an airline and have a value in each ``required`` column."""
+    return drop_missing_key(current_flights(flights), AIRLINE).dropna(subset=required)
+
+
 def timed_observations(weather: DataFrame) -> DataFrame:
     """The rows with a valid ``TM``, which is added as ``observed_at``; NaN measures become null."""
     measures = {name: nan_to_null(name) for name in WEATHER_MEASURES if name in weather.columns}

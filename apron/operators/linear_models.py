@@ -8,7 +8,7 @@ import numpy as np
 from pyspark import cloudpickle
 
 # Eigenvalues of a correlation matrix below this are rounding noise.
-_RANK_TOLERANCE = 1e-11
+_RANK_TOLERANCE = 1e-9
 _PERFECT_FIT = 1e-9
 _LEAST_PROBABILITY = 1e-300
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apron.functions.geo import cartesian_km, great_circle_km
+from apron.operators.rows import growing
 
 # Edges of the cubes in km. The largest exceeds any distance on Earth.
 _CELL_SIZES = [10.0 * 2**level for level in range(12)]
@@ -39,14 +40,14 @@ def nearest_sites(places: DataFrame, sites: DataFrame, place: str, site: str) ->
     samples = filed.groupBy("_size", "_cell").agg(F.min("_site_position").alias("_site_position"))
     sufficient_sizes = (
         _with_cells_around(places.withColumn("_size", every_size))
-        .join(samples.hint("merge"), ["_size", "_cell"])
+        .join(growing(samples), ["_size", "_cell"])
         .where(distance <= F.col("_size"))
         .groupBy(place, "position")
         .agg(F.min("_size").alias("_size"))
     )
     return (
         _with_cells_around(sufficient_sizes)
-        .join(filed.hint("merge"), ["_size", "_cell"])
+        .join(growing(filed), ["_size", "_cell"])
         .groupBy(place)
         .agg(F.min(F.struct(distance.alias("distance_km"), site)).alias("nearest"))
         .select(place, f"nearest.{site}", "nearest.distance_km")

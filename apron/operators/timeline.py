@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from apron.functions.columns import computed_once
 from apron.functions.times import DAY_MINUTES, add_minutes, bin_start, date_of, time_bin
+from apron.operators.rows import growing
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
@@ -27,8 +28,7 @@ def join_within(
     """Every pair of an interval and a point of the same key within it, both ends included.
 
     An interval is filed under each bin that it touches and a point under one, so a pair meets
-    exactly once, in an equi-join. That join is a sort-merge one even if a side looks small, since
-    it multiplies rows and Spark can split a hot bin only after a shuffle.
+    exactly once, in an equi-join.
 
     ``by_date`` names a column that holds the points' date. The pairs then come out in its order,
     which saves a write that is partitioned by it from sorting them.
@@ -43,7 +43,7 @@ def join_within(
             raise ValueError("Joining by date needs bins that divide a day")
         intervals = intervals.withColumn(by_date, date_of(bin_start("_bin", bin_minutes)))
         join_keys.insert(0, by_date)
-    pairs = intervals.join(points.hint("merge"), join_keys)
+    pairs = intervals.join(growing(points), join_keys)
     return pairs.where(F.col(time).between(F.col(start), F.col(end))).drop("_bin")
 
 
@@ -99,7 +99,8 @@ def join_asof(
     known = states.select(*keys, F.col(state_time).alias(event_time), state.alias("_state"))
     timeline = known.unionByName(asked, allowMissingColumns=True)
     answers = with_previous(timeline, keys, event_time, "_state").where(F.col("_state").isNull())
-    return events.join(answers.select(*keys, event_time, "previous.*"), [event_time, *keys], "left")
+    found = answers.select(*keys, event_time, "previous.*")
+    return events.join(growing(found), [event_time, *keys], "left")
 
 
 def merge_spells(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apron.functions.times import add_minutes, at_clock_time
+from apron.operators.rows import growing
 from apron.operators.timeline import join_within
 from apron.vocabulary import LOOKBACK_MINUTES
 
@@ -27,7 +28,7 @@ def join_weather_at_schedule(flights: DataFrame, weather: DataFrame) -> DataFram
         "observed_at": at_clock_time("FLIGHT_DATE", "STD"),
         "_city": city_of_place("BOARDING_KOR"),
     }
-    observations = weather.withColumn("_city", city_of_airport("AIRPORT_NAME"))
+    observations = growing(weather.withColumn("_city", city_of_airport("AIRPORT_NAME")))
     return flights.withColumns(flight_keys).join(observations, [*flight_keys]).drop("_city")
 
 

@@ -14,9 +14,9 @@ from apron.functions.delays import delay_category, delay_minutes, rollover_delay
 from apron.functions.times import add_minutes, at_clock_time
 from apron.operators.current import timed_observations
 from apron.operators.lookups import attach_station
-from apron.operators.rows import drop_missing_key
+from apron.operators.rows import drop_missing_key, growing
 from apron.operators.weather_joins import join_weather_lookback, summarise_lookback
-from apron.schemas import MODEL_MEASURES
+from apron.schemas import AIRLINE, MODEL_MEASURES
 from apron.sinks.tables import publish_snapshot
 from apron.sources.tables import last_load_date, read_weather_inputs
 from apron.vocabulary import LOOKBACK_MINUTES
@@ -37,11 +37,11 @@ def station_departures(
     else:
         delay, departs_at = delay_minutes("STD", "ETD"), at_clock_time("FLIGHT_DATE", "ETD")
     return (
-        attach_station(drop_missing_key(flights, "AIRLINE_KOREAN"), stations)
+        attach_station(drop_missing_key(flights, AIRLINE), stations)
         .withColumn("departs_at", computed_once(departs_at))
         .where("S IS NOT NULL AND departs_at IS NOT NULL")
         .select(
-            "UFID", "target_airport", "AIRLINE_KOREAN", "S", "departs_at", delay.alias("DELAY_TIME")
+            "UFID", "target_airport", AIRLINE, "S", "departs_at", delay.alias("DELAY_TIME")
         )
     )
 
@@ -56,7 +56,7 @@ def published_pairs(pairs: DataFrame, *leading: str) -> DataFrame:
     return pairs.select(
         *leading,
         delay_category("DELAY_TIME").alias("DELAY_CATEGORY"),
-        *("DELAY_TIME", "WS10", "HM", "PA", "TA", "AIRLINE_KOREAN"),
+        *("DELAY_TIME", "WS10", "HM", "PA", "TA", AIRLINE),
         F.col("observed_at").alias("TM"),
     )
 
@@ -75,7 +75,7 @@ def flight_weather(
 
 def alike_departures(departures: DataFrame) -> DataFrame:
     """The number of ``copies`` among the departures of each time, station, airline and delay."""
-    alike = departures.groupBy("departs_at", "S", "AIRLINE_KOREAN", "DELAY_TIME")
+    alike = departures.groupBy("departs_at", "S", AIRLINE, "DELAY_TIME")
     return alike.agg(F.count("*").alias("copies"))
 
 
@@ -89,7 +89,7 @@ def condensed_flight_weather(
     many flights and observations crowd into the same half hour.
     """
     windows = summarise_lookback(departures, observations, *aggregates)
-    return alike_departures(departures).join(windows, ["departs_at", "S"])
+    return alike_departures(departures).join(growing(windows), ["departs_at", "S"])
 
 
 def run_flight_weather(

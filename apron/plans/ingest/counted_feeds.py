@@ -10,7 +10,7 @@ from apron.functions.times import date_of
 from apron.operators.rows import project_present
 from apron.schemas import DATE, extended
 from apron.sinks.landing import land_csv
-from apron.sinks.partitions import overwrite_partitions, rerun_partitions
+from apron.sinks.partitions import compacted, overwrite_partitions, rerun_partitions
 from apron.sources.landing import scan_landing_csv
 from apron.sources.runs import counted_pages, unread_pages
 from apron.sources.xml_pages import unnest_items
@@ -34,8 +34,8 @@ def land_counted_feed(
     covering = rerun_partitions(pages.select("run_date"), landing)
 
     with cached(counted_pages(pages, item)) as counted:
-        items = keep(unnest_items(counted, "run_date"))
-        land_csv(project_present(items, columns), landing, covering=covering)
+        items = project_present(keep(unnest_items(counted, "run_date")), columns)
+        land_csv(compacted(items, ["run_date"]), landing, covering=covering)
         runs = pages.groupBy("request_id").agg(F.min("run_date").alias("run_date"))
         overwrite_partitions(unread_pages(runs, counted), report, ["run_date"], covering)
 

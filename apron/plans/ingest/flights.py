@@ -23,7 +23,7 @@ from apron.schemas import (
     schema_of,
 )
 from apron.sinks.landing import land_csv
-from apron.sinks.partitions import overwrite_partitions, rerun_partitions
+from apron.sinks.partitions import compacted, overwrite_partitions, rerun_partitions
 from apron.sinks.tables import append_table, stage_parquet
 from apron.sources.landing import scan_landing_csv
 from apron.sources.runs import PAGE, open_ended_pages, records_until_empty, run_ends
@@ -72,11 +72,8 @@ def land_flight_status(
 
     with cached(open_ended_pages(pages, FLIGHT_RECORD)) as parsed:
         records = records_until_empty(parsed, "run_date")
-        land_csv(
-            filter_either_endpoint(records, "BOARDING_KOR", "ARRIVED_KOR", hubs),
-            landing,
-            covering=covering,
-        )
+        at_hubs = filter_either_endpoint(records, "BOARDING_KOR", "ARRIVED_KOR", hubs)
+        land_csv(compacted(at_hubs, ["run_date"]), landing, covering=covering)
 
         broken = run_ends(parsed, F.array_size("records")).where("stop_reason != 'empty'")
         runs = parsed.select("request_id", "request_key", "run_date").distinct()

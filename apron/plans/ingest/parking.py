@@ -20,10 +20,10 @@ from apron.plans.ingest.loading import LandedDataset, load_new_files
 from apron.schemas import COUNTED_LOT, DATE, PARKING, REPORTED_LOT, TEXT, extended, text_schema
 from apron.sinks.landing import append_csv
 from apron.sinks.partitions import compacted
-from apron.sinks.tables import append_table
+from apron.sinks.tables import append_unseen
 from apron.sources.landing import csv_records, finished_files, scan_landing_csv
 from apron.sources.runs import POLL, has_good_status, latest_attempts
-from apron.sources.tables import read_input, scan_or_empty
+from apron.sources.tables import read_input
 from apron.sources.xml_pages import parse_nested_xml_pages, parse_xml_pages, unnest_items
 from apron.workspace import cached, output_folder
 
@@ -94,11 +94,10 @@ def land_parking_snapshots(pages: DataFrame, feed: ParkingFeed, root: str) -> Da
     polls = latest_attempts(pages, POLL).withColumns(stamps)
     pending = polls.join(landed, ["request_key", "snapshot"], "left_anti")
 
-    with cached(feed.parse(compacted(pending, _FOLDER))) as parsed:
-        unusable = unusable_pages(parsed)
-        known = scan_or_empty(spark, quarantine, unusable.schema)
-        append_table(unusable.join(known, "page_id", "left_anti"), quarantine)
-        append_csv(feed.rows(parsed, "snapshot", *_FOLDER).drop("item_no"), landing, _FOLDER)
+    with cached(feed.parse(pending)) as parsed:
+        append_unseen(unusable_pages(parsed), quarantine, ["page_id"])
+        rows = feed.rows(compacted(parsed, _FOLDER), "snapshot", *_FOLDER)
+        append_csv(rows.drop("item_no"), landing, _FOLDER)
 
     landed = scan_landing_csv(spark, landing, _LANDED_SNAPSHOTS)
     return landed.select("request_key", "snapshot", *PARKING.names)

@@ -12,7 +12,8 @@ from apron.operators.records import type_weather
 from apron.plans.ingest.loading import LandedDataset, load_new_files
 from apron.schemas import DATE, TEXT, WEATHER, WEATHER_RECORD, extended
 from apron.sinks.landing import land_csv
-from apron.sinks.partitions import compacted, overwrite_partitions, rerun_partitions
+from apron.sinks.partitions import compacted, rerun_partitions
+from apron.sinks.tables import append_unseen
 from apron.sources.landing import NUMBERED_WEATHER_RECORD, scan_landing_csv
 from apron.sources.runs import POLL, latest_attempts
 from apron.sources.station_text import station_text_lines, station_text_rows
@@ -57,21 +58,19 @@ def first_observations(lines: DataFrame, stations: DataFrame) -> DataFrame:
 def land_weather_hours(pages: DataFrame, root: str) -> DataFrame:
     """Land the stations' lines as CSV under each run's local date and hour; return all landed."""
     landing, quarantine = f"{root}/landing/weather", f"{root}/quarantine/weather_pages"
+    schema = extended(WEATHER_RECORD, run_date=DATE, run_hour=TEXT)
     local_run = to_local_time("run_ts")
     run = {"run_date": date_of(local_run), "run_hour": partition_keys(local_run)["hour"]}
     covering = rerun_partitions(pages.withColumns(run).select(*_RUN), landing)
 
-    latest = compacted(latest_attempts(pages, POLL).withColumns(run), _RUN)
-    land_csv(
-        station_text_rows(latest).select(*_RUN, *WEATHER_RECORD.names), landing, _RUN, covering
-    )
-    rejected = station_text_lines(latest).where("rejected").select(*_RUN, "page_id", "line")
-    overwrite_partitions(rejected, quarantine, _RUN, covering)
+    latest = latest_attempts(pages, POLL).withColumns(run)
+    rows = station_text_rows(compacted(latest, _RUN))
+    land_csv(rows.select(schema.names), landing, _RUN, covering)
+    rejected = station_text_lines(latest).where("rejected").select("page_id", "line_no", "line")
+    append_unseen(rejected, quarantine, ["page_id", "line_no"])
 
-    schema = extended(WEATHER_RECORD, run_date=DATE, run_hour=TEXT)
-    return scan_landing_csv(pages.sparkSession, landing, schema).select(
-        "run_hour", *WEATHER_RECORD.names
-    )
+    landed = scan_landing_csv(pages.sparkSession, landing, schema)
+    return landed.select("run_hour", *WEATHER_RECORD.names)
 
 
 def run_weather_hourly_landing(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from apron.functions.columns import count_where
 from apron.operators.bootstrap import bootstrap_correlation
-from apron.operators.current import current_flights
+from apron.operators.current import airline_flights
 from apron.operators.effects import ridge_effects
 from apron.operators.regression import INTERCEPT, grouped_ols
 from apron.operators.robust_regression import grouped_huber
@@ -30,28 +30,23 @@ def _complete_flights(summary: DataFrame) -> DataFrame:
 
 def airline_adjusted_delay(flights: DataFrame, penalty: float = 10.0) -> DataFrame:
     """Each airline's mean delay, plain and freed of the airports and days on which it flies."""
-    measured = drop_missing_key(current_flights(flights), AIRLINE).dropna(
-        subset=["delay", *_AIRPORT_DAY]
-    )
     cells = materialize(
-        measured.groupBy(AIRLINE, *_AIRPORT_DAY).agg(
-            F.count("*").alias("n"), F.sum("delay").alias("minutes")
-        )
+        airline_flights(flights, "delay", *_AIRPORT_DAY)
+        .groupBy(AIRLINE, *_AIRPORT_DAY)
+        .agg(F.count("*").alias("n"), F.sum("delay").alias("minutes"))
     )
     mean_delay = F.sum("minutes") / F.sum("n")
     overall = cells.agg(mean_delay).first()[0] or 0.0
     centred = cells.withColumn("total", F.col("minutes") - overall * F.col("n"))
 
-    airlines = cells.groupBy(AIRLINE).agg(
-        F.sum("n").alias("flights"), mean_delay.alias("mean_delay")
+    airlines = (
+        cells.groupBy(AIRLINE)
+        .agg(F.sum("n").alias("flights"), mean_delay.alias("mean_delay"))
+        .join(ridge_effects(centred, AIRLINE, _AIRPORT_DAY, penalty), AIRLINE)
     )
-    airlines = airlines.join(ridge_effects(centred, AIRLINE, _AIRPORT_DAY, penalty), AIRLINE)
-    mean_effect = airlines.agg(
-        F.sum(F.col("effect") * F.col("flights")) / F.sum("flights")
-    ).scalar()
-    return airlines.withColumn(
-        "adjusted_delay", overall + F.col("effect") - mean_effect
-    ).drop("effect")
+    mean_effect = airlines.selectExpr("sum(effect * flights) / sum(flights)").scalar()
+    adjusted = overall + F.col("effect") - mean_effect
+    return airlines.withColumn("adjusted_delay", adjusted).drop("effect")
 
 
 def airline_corr_bootstrap(summary: DataFrame) -> DataFrame:
@@ -71,9 +66,8 @@ def airline_regr_holdout(summary: DataFrame, model_table: str) -> DataFrame:
     """
     flights = _complete_flights(summary)
     is_test = F.col("FLIGHT_DATE") == F.lit(flights.agg(F.max("FLIGHT_DATE")).first()[0])
-    models = replace_table(
-        grouped_ols(flights.where(~is_test), AIRLINE, "delay", MODEL_MEASURES), model_table
-    )
+    fitted = grouped_ols(flights.where(~is_test), AIRLINE, "delay", MODEL_MEASURES)
+    models = replace_table(fitted, model_table)
     airlines = flights.groupBy(AIRLINE).agg(
         count_where(~is_test).alias("train_flights"),
         count_where(is_test).alias("test_flights"),

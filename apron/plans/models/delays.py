@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from apron.functions.columns import clipped
 from apron.functions.delays import is_long_delay
 from apron.functions.times import DAY_MINUTES, clock_minutes, minutes_between, time_bin
 from apron.operators.current import current_observations
@@ -23,17 +24,14 @@ _CATEGORIES = (AIRLINE, "AIRPORT", "IO", "LINE")
 
 # An observation older than this says nothing about the weather at a flight's time.
 _STALE_MINUTES = 180
-# Wind (0.1 m/s) and visibility (m) that hold up no flight, and the most wind that is believed.
-_CALM_WIND, _CLEAR_VIEW, _GREATEST_WIND = 20, 10_000, 250
+# Wind (0.1 m/s) and visibility (m) that hold up no flight, and the worst that are believed.
+_CALM_WIND, _WORST_WIND = 20, 250
+_CLEAR_VIEW, _WORST_VIEW = 10_000, 50
 # Delays build up over the operating day, which begins at this minute.
 _DAY_BEGINS = 4 * 60
 _LEAST_PROBABILITY = 1e-4
 
 
-def _clipped(value: Column, low: float, high: float) -> Column:
-    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
 def flight_conditions(flights: DataFrame, weather: DataFrame, stations: DataFrame) -> DataFrame:
     """Each flight that has a delay, with the weather hazards known at its scheduled time.
 
@@ -45,15 +43,12 @@ def flight_conditions(flights: DataFrame, weather: DataFrame, stations: DataFram
         current_observations(weather).select("S", "observed_at", "WS10", "L_VIS", "RN").dropna()
     )
     recent = (minutes_between("observed_at", "scheduled_at") <= _STALE_MINUTES).eqNullSafe(True)
-    severities = (
-        _clipped(F.col("WS10"), _CALM_WIND, _GREATEST_WIND) / _CALM_WIND - 1,
-        F.log(_CLEAR_VIEW / _clipped(F.col("L_VIS"), 50, _CLEAR_VIEW)),
-        F.log1p(F.greatest("RN", F.lit(0))),
-    )
-    hazards = [
-        F.when(recent, s).otherwise(0.0).alias(name)
-        for name, s in zip(HAZARDS, severities, strict=True)
-    ]
+    severity = {
+        "wind": clipped(F.col("WS10"), _CALM_WIND, _WORST_WIND) / _CALM_WIND - 1,
+        "fog": F.log(_CLEAR_VIEW / clipped(F.col("L_VIS"), _WORST_VIEW, _CLEAR_VIEW)),
+        "rain": F.log1p(F.greatest("RN", F.lit(0))),
+    }
+    hazards = [F.when(recent, severity[name]).otherwise(0.0).alias(name) for name in HAZARDS]
     return join_asof(measured, observations, ["S"], "scheduled_at", "observed_at").select(
         "UFID",
         *_CATEGORIES,
@@ -75,9 +70,8 @@ def long_delay_classifier(conditions: DataFrame, model_folder: str) -> DataFrame
     """
     day_progress = F.pmod(clock_minutes("STD") - _DAY_BEGINS, DAY_MINUTES) / DAY_MINUTES
     examples = materialize(
-        conditions.withColumns(
-            {"day_progress": day_progress, "label": is_long_delay("delay").cast("double")}
-        )
+        conditions.withColumn("day_progress", day_progress)
+        .withColumn("label", is_long_delay("delay").cast("double"))
         .drop("delay")
     )
     latest = examples.agg(F.max("FLIGHT_DATE")).first()[0]
@@ -100,7 +94,7 @@ def long_delay_classifier(conditions: DataFrame, model_folder: str) -> DataFrame
     return scored.select(
         "UFID",
         (F.col("label") == 1).alias("long_delay"),
-        _clipped(chance, _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY).alias("probability"),
+        clipped(chance, _LEAST_PROBABILITY, 1 - _LEAST_PROBABILITY).alias("probability"),
     )
 
 
@@ -118,17 +112,15 @@ def _with_congestion(conditions: DataFrame) -> DataFrame:
     )
     hours = (
         own.groupBy("AIRPORT", "hour")
-        .agg(F.sum("own").alias("all"), F.sum("own_late").alias("all_late"))
-        .withColumn("load", F.col("all") / F.avg("all").over(Window.partitionBy("AIRPORT")))
+        .agg(F.sum("own").alias("total"), F.sum("own_late").alias("total_late"))
+        .withColumn("usual", F.avg("total").over(Window.partitionBy("AIRPORT")))
     )
-    signs = own.join(hours, ["AIRPORT", "hour"]).select(
+    signs = own.join(hours, ["AIRPORT", "hour"]).selectExpr(
         "AIRPORT",
         "hour",
         "carrier",
-        F.greatest(F.col("load") - 1, F.lit(0)).alias("excess_traffic"),
-        F.try_divide(
-            F.col("all_late") - F.col("own_late"), F.col("all") - F.col("own")
-        ).alias("others_delay"),
+        "greatest(total / usual - 1, 0) AS excess_traffic",
+        "try_divide(total_late - own_late, total - own) AS others_delay",
     )
     return flights.join(signs, ["hour", "AIRPORT", "carrier"], "left").fillna(0, _CONGESTION)
 
@@ -141,9 +133,8 @@ def delay_cause_attribution(conditions: DataFrame) -> DataFrame:
     answers for the rest. The three parts are never negative and add up to the lateness. They are
     a statistical apportionment, not a finding about the single flight.
     """
-    flights = _with_congestion(
-        materialize(conditions.withColumn("late", F.greatest("delay", F.lit(0))))
-    )
+    stored = materialize(conditions.withColumn("late", F.greatest("delay", F.lit(0))))
+    flights = _with_congestion(stored)
     pooled = flights.withColumn("everyone", F.lit(True))
     prices = grouped_ols(pooled, "everyone", "late", [*HAZARDS, *_CONGESTION]).first()
 
@@ -169,9 +160,8 @@ def run_long_delay_classifier(
 ) -> DataFrame:
     """Predict from schedule and weather the chance that a flight is at least 30 minutes late."""
     conditions = flight_conditions(*read_weather_inputs(spark, input_dir))
-    return long_delay_classifier(
-        conditions, f"{output_folder(spark, output_dir)}/models/long_delay"
-    )
+    model_folder = f"{output_folder(spark, output_dir)}/models/long_delay"
+    return long_delay_classifier(conditions, model_folder)
 
 
 def run_delay_cause_attribution(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -36,16 +36,13 @@ def weather_regimes(
         return hours.withColumn("regime", F.lit(0))
 
     assembler = VectorAssembler(inputCols=list(MODEL_MEASURES), outputCol="means")
-    scaler = StandardScaler(
-        inputCol="means", outputCol="features", withMean=True
-    ).fit(assembler.transform(hours))
-    points = scaler.transform(assembler.transform(hours))
+    vectors = assembler.transform(hours)
+    scaler = StandardScaler(inputCol="means", outputCol="features", withMean=True).fit(vectors)
+    points = scaler.transform(vectors)
     k_means = KMeans(k=regimes, predictionCol="regime", maxIter=200, tol=5e-3)
-    best = min(
-        (k_means.fit(points, {k_means.seed: seed}) for seed in range(starts)), key=_shortcomings
-    )
+    clusterings = [k_means.fit(points, {k_means.seed: seed}) for seed in range(starts)]
 
-    pipeline = PipelineModel([assembler, scaler, best])
+    pipeline = PipelineModel([assembler, scaler, min(clusterings, key=_shortcomings)])
     pipeline.save(f"{model_folder}/{pipeline.uid}")
     return pipeline.transform(hours).select(*hours.columns, "regime")
 

@@ -11,6 +11,7 @@ from apron.functions.times import clock_minutes, parse_clock
 from apron.operators.graph import connected_components, least_labels, pagerank
 from apron.operators.rows import drop_missing_key
 from apron.plans.ingest.timetables import DOMESTIC, timetable_services
+from apron.schemas import AIRLINE
 from apron.sources.tables import read_input
 from apron.vocabulary import HUBS
 from apron.workspace import materialize
@@ -54,8 +55,8 @@ def hub_route_hops(flights: DataFrame, hubs: Sequence[str] = HUBS) -> DataFrame:
 
 def airline_network_components(flights: DataFrame) -> DataFrame:
     """Per airline and place it serves, the group of places that its own flights connect."""
-    links = drop_missing_key(_flown_links(flights), "AIRLINE_KOREAN")
-    return connected_components(links, ["AIRLINE_KOREAN"]).withColumnRenamed("node", "place")
+    links = drop_missing_key(_flown_links(flights), AIRLINE)
+    return connected_components(links, [AIRLINE]).withColumnRenamed("node", "place")
 
 
 def timetable_earliest_arrival(

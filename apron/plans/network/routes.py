@@ -7,6 +7,7 @@ from apron.functions.geo import great_circle_km
 from apron.functions.text import is_named
 from apron.operators.current import current_flights
 from apron.operators.lookups import code_positions, place_positions
+from apron.schemas import AIRLINE
 from apron.sources.tables import read_input, read_map_inputs
 
 ROUTE = ("BOARDING_KOR", "ARRIVED_KOR")
@@ -14,7 +15,7 @@ ROUTE = ("BOARDING_KOR", "ARRIVED_KOR")
 
 def route_summary(flights: DataFrame, codes: DataFrame, coords: DataFrame) -> DataFrame:
     """Per route: its departures, airlines, mean delay and great-circle length."""
-    airline = F.when(is_named("AIRLINE_KOREAN"), F.col("AIRLINE_KOREAN"))
+    airline = F.when(is_named(AIRLINE), F.col(AIRLINE))
     routes = (
         current_flights(flights)
         .where("departs")

@@ -13,8 +13,8 @@ from apron.functions.delays import (
     rollover_delay,
     schedule_slack_minutes,
 )
-from apron.operators.current import current_flights
-from apron.operators.rows import drop_missing_key
+from apron.operators.current import airline_flights, current_flights
+from apron.schemas import AIRLINE
 from apron.sources.tables import read_input
 
 _CUBE_DIMENSIONS = ("AIRPORT", "FLIGHT_DATE", "IO", "LINE")
@@ -23,10 +23,8 @@ _BAND_COLUMNS = ("early", "late_0_10", "late_10_20", "late_20_30", "late_over_30
 
 def airline_punctuality(flights: DataFrame) -> DataFrame:
     """Per airport and airline: counts, typical delays and the rank by share of long delays."""
-    known = drop_missing_key(
-        current_flights(flights), "AIRLINE_KOREAN"
-    ).where("AIRPORT IS NOT NULL")
-    per_airline = known.groupBy("AIRPORT", "AIRLINE_KOREAN").agg(
+    known = airline_flights(flights, "AIRPORT")
+    per_airline = known.groupBy("AIRPORT", AIRLINE).agg(
         F.count("*").alias("flights"),
         count_where(F.col("cancelled")).alias("cancelled"),
         F.count("delay").alias("measured"),
@@ -85,12 +83,10 @@ def airport_delay_trend(flights: DataFrame) -> DataFrame:
 
 def delay_quantiles(flights: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Median and tail delays per airline and overall, with a rank error of 1 / ``accuracy``."""
-    measured = drop_missing_key(
-        current_flights(flights), "AIRLINE_KOREAN"
-    ).where("delay IS NOT NULL")
+    measured = airline_flights(flights, "delay")
     levels = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     quantiles = F.percentile_approx("delay", list(levels.values()), accuracy)
-    return measured.rollup("AIRLINE_KOREAN").agg(
+    return measured.rollup(AIRLINE).agg(
         F.count("*").alias("flights"), *[quantiles[i].alias(name) for i, name in enumerate(levels)]
     )
 

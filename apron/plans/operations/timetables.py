@@ -7,7 +7,9 @@ from apron.functions.columns import count_where
 from apron.functions.text import standard_place
 from apron.functions.times import parse_clock
 from apron.operators.current import current_flights
+from apron.operators.rows import growing
 from apron.plans.ingest.timetables import DOMESTIC, INTERNATIONAL, timetable_services
+from apron.schemas import AIRLINE
 from apron.sources.tables import read_input, read_inputs
 from apron.workspace import materialize
 
@@ -45,7 +47,7 @@ def timetable_vs_flown(services: DataFrame, flights: DataFrame) -> DataFrame:
     )
     departures = current_flights(flights).where("departs").select(
         "FLIGHT_DATE",
-        "AIRLINE_KOREAN",
+        AIRLINE,
         standard_place("BOARDING_KOR"),
         standard_place("ARRIVED_KOR"),
         "STD",
@@ -61,7 +63,7 @@ def timetable_vs_flown(services: DataFrame, flights: DataFrame) -> DataFrame:
         planned.toDF(*key)
         .dropna()
         .distinct()
-        .join(reported, key, "left")
+        .join(growing(reported), key, "left")
         .groupBy("service_date", "airlineKorean")
         .agg(
             F.count("*").alias("planned"),

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from apron.functions.columns import count_where
+from apron.functions.columns import aliased, count_where
 from apron.functions.times import bin_start, date_of, time_bin
-from apron.operators.current import current_flights
+from apron.operators.current import airline_flights, current_flights
 from apron.operators.ranking import count_in_range
-from apron.operators.rows import drop_missing_key
 from apron.operators.timeline import with_margins
+from apron.schemas import AIRLINE
 from apron.sinks.tables import analytics_table, replace_table
 from apron.sources.tables import read_input
 from apron.vocabulary import ARRIVAL, DEPARTURE
@@ -24,9 +24,7 @@ def airport_peak_hour(flights: DataFrame, minutes: int = 60) -> DataFrame:
         "measured": F.count("delay"),
         "delay_minutes": F.sum("delay"),
     }
-    per_minute = scheduled.groupBy("AIRPORT", "scheduled_at").agg(
-        *[v.alias(k) for k, v in sums.items()]
-    )
+    per_minute = scheduled.groupBy("AIRPORT", "scheduled_at").agg(*aliased(sums))
     day = Window.partitionBy("AIRPORT", "bin")
     span = day.orderBy("minute").rangeBetween(0, minutes - 1)
     return (
@@ -75,26 +73,21 @@ def missed_connections(flights: DataFrame, shortest: int = 45, longest: int = 18
     leave less than ``shortest``. Transfers are counted, never listed: their number grows with the
     square of an airport's traffic.
     """
-    carrier = ["AIRPORT", "AIRLINE_KOREAN"]
-    usable = drop_missing_key(current_flights(flights), "AIRLINE_KOREAN").dropna(
-        subset=["delay", "AIRPORT", "FLIGHT_DATE"]
-    )
+    carrier = ["AIRPORT", AIRLINE]
     alike = materialize(
-        usable.groupBy(
-            *carrier, "IO", "FLIGHT_DATE", time_bin("scheduled_at").alias("x"), "delay"
-        ).count()
+        airline_flights(flights, "delay", "AIRPORT", "FLIGHT_DATE")
+        .groupBy(*carrier, "IO", "FLIGHT_DATE", time_bin("scheduled_at").alias("x"), "delay")
+        .agg(F.count("*").alias("weight"))
     )
     actual = F.col("x") + F.col("delay")
     arrivals = alike.where(F.col("IO") == ARRIVAL).withColumn("y", actual + shortest)
-    departures = alike.where(F.col("IO") == DEPARTURE).withColumns(
-        {"y": actual, "weight": F.col("count")}
-    )
+    departures = alike.where(F.col("IO") == DEPARTURE).withColumn("y", actual)
     return (
         count_in_range(arrivals, departures, carrier, (shortest, longest))
         .groupBy("AIRPORT", "FLIGHT_DATE")
         .agg(
-            F.sum(F.col("count") * F.col("near")).alias("connections"),
-            F.sum(F.col("count") * F.col("below")).alias("missed"),
+            F.sum(F.col("weight") * F.col("near")).alias("connections"),
+            F.sum(F.col("weight") * F.col("below")).alias("missed"),
         )
     )
 

@@ -11,7 +11,7 @@ from apron.functions.times import date_of, is_valid_clock, parse_minute_stamp, p
 from apron.operators.current import timed_observations
 from apron.operators.dedupe import keep_greatest_per_key
 from apron.operators.rows import union_batches
-from apron.schemas import LOT, MODEL_MEASURES, WEATHER_MEASURES
+from apron.schemas import AIRLINE, LOT, MODEL_MEASURES, WEATHER_MEASURES
 from apron.sinks.tables import replace_table, stage_parquet
 from apron.sources.tables import read_checked_inputs, read_input, scan_or_empty, table_path
 from apron.workspace import output_folder
@@ -27,7 +27,7 @@ def flight_rules() -> Rules:
     """What can be wrong with a raw flight row."""
     return {
         "no_id": _fails(is_named("UFID")),
-        "no_airline": _fails(is_named("AIRLINE_KOREAN")),
+        "no_airline": _fails(is_named(AIRLINE)),
         "no_date": F.col("FLIGHT_DATE").isNull(),
         "bad_clock": _fails(is_valid_clock("STD") & is_valid_clock("ETD")),
         "zero_clock": (F.col("STD") == 0) | (F.col("ETD") == 0),

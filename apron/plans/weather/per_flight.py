@@ -9,10 +9,10 @@ from apron.functions.times import add_minutes, minutes_between
 from apron.operators.correlation import grouped_correlation, pearson
 from apron.operators.current import current_flights, current_observations
 from apron.operators.lookups import main_stations
-from apron.operators.rows import drop_missing_key
+from apron.operators.rows import drop_missing_key, growing
 from apron.operators.timeline import join_asof
 from apron.operators.weather_joins import summarise_lookback
-from apron.schemas import MODEL_MEASURES
+from apron.schemas import AIRLINE, MODEL_MEASURES
 from apron.sources.tables import read_weather_inputs
 
 
@@ -41,10 +41,10 @@ def flight_weather_summary(
         timed, current_observations(weather), *aggregates, time="actual_time"
     )
     return (
-        timed.join(windows, ["actual_time", "S"], "left")
+        timed.join(growing(windows), ["actual_time", "S"], "left")
         .fillna(0, "observations")
         .select(
-            "UFID", "AIRLINE_KOREAN", "AIRPORT", "FLIGHT_DATE", "delay", "actual_time", *conditions
+            "UFID", AIRLINE, "AIRPORT", "FLIGHT_DATE", "delay", "actual_time", *conditions
         )
     )
 
@@ -61,8 +61,8 @@ def flight_weather_asof(flights: DataFrame, weather: DataFrame, stations: DataFr
 
 def airline_corr_per_flight(summary: DataFrame) -> DataFrame:
     """Each airline's correlations of delay with the means in ``flight_weather_summary``."""
-    observed = drop_missing_key(summary, "AIRLINE_KOREAN").where("observations > 0")
-    correlations = grouped_correlation(observed, "AIRLINE_KOREAN", "delay", MODEL_MEASURES)
+    observed = drop_missing_key(summary, AIRLINE).where("observations > 0")
+    correlations = grouped_correlation(observed, AIRLINE, "delay", MODEL_MEASURES)
     return correlations.withColumnRenamed("rows", "flights")
 
 
@@ -83,7 +83,7 @@ def weather_lag_correlation(
         current_observations(weather).select("S", "observed_at", "WS10", "L_VIS").dropna()
     )
     return (
-        lagged.join(observations.hint("merge"), ["observed_at", "S"])
+        lagged.join(growing(observations), ["observed_at", "S"])
         .groupBy("AIRPORT", "lag_minutes")
         .agg(
             F.count("*").alias("pairs"),

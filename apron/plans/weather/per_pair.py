@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from apron.functions.columns import aliased
 from apron.functions.delays import delay_category
 from apron.functions.units import in_whole_units
 from apron.operators.correlation import with_centred_rank
@@ -31,20 +32,18 @@ def delay_category_weather(
         model_observations(weather),
         *[aggregate.alias(name) for name, aggregate in sums.items()],
     )
-    group = ["AIRLINE_KOREAN", "DELAY_CATEGORY"]
+    group = [AIRLINE, "DELAY_CATEGORY"]
     totals = (
         condensed.withColumn("DELAY_CATEGORY", delay_category("DELAY_TIME"))
         .groupingSets([group, ["DELAY_CATEGORY"]], *group)
         .agg(*[F.sum(F.col(name) * F.col("copies")).alias(name) for name in sums])
     )
-    share = F.col("pairs") / F.sum("pairs").over(Window.partitionBy("AIRLINE_KOREAN"))
-    means = [
-        in_whole_units(
-            name, F.try_divide(f"sum_{name}", f"count_{name}")
-        ).alias(f"mean_{name.lower()}")
+    share = F.col("pairs") / F.sum("pairs").over(Window.partitionBy(AIRLINE))
+    means = {
+        f"mean_{name.lower()}": in_whole_units(name, F.try_divide(f"sum_{name}", f"count_{name}"))
         for name in measures
-    ]
-    return totals.select(*group, "pairs", share.alias("share"), *means)
+    }
+    return totals.select(*group, "pairs", share.alias("share"), *aliased(means))
 
 
 def _delay_counts(departures: DataFrame, observations: DataFrame) -> DataFrame:

@@ -63,12 +63,12 @@ def weather_sensor_spikes(
     """
     stretches = with_margins(current_observations(weather), "observed_at", radius, 8 * radius)
     stretch = Window.partitionBy("bin", "S")
-    suspects = [
-        F.when(
-            F.max(name).over(stretch) - F.min(name).over(stretch) > jump, F.col(name)
-        ).alias(name)
-        for name in _SPIKING_MEASURES
-    ]
+
+    def if_suspect(name: str) -> Column:
+        spread = F.max(name).over(stretch) - F.min(name).over(stretch)
+        return F.when(spread > jump, F.col(name)).alias(name)
+
+    suspects = map(if_suspect, _SPIKING_MEASURES)
     place = ["bin", "S", "home", "minute", "observed_at"]
     values = stretches.select(*place, *suspects).unpivot(place, None, "measure", "reading")
 

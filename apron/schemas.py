@@ -3,7 +3,6 @@
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TEXT = T.StringType()
@@ -132,11 +131,9 @@ def check_schema(df: DataFrame, declared: T.StructType, name: str) -> None:
 def conform(df: DataFrame, declared: T.StructType) -> DataFrame:
     """Exactly the declared columns, in order and cast to their types; absent ones are null."""
     present = set(df.columns)
-    return df.select(
-        [
-            (F.col(field.name) if field.name in present else F.lit(None))
-            .cast(field.dataType.simpleString())
-            .alias(field.name)
-            for field in declared
-        ]
-    )
+
+    def column(field: T.StructField) -> str:
+        value = f"`{field.name}`" if field.name in present else "NULL"
+        return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
+
+    return df.selectExpr(*map(column, declared))

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from apron.schemas import conform
 from apron.sinks.partitions import Partitions, compacted, overwrite_partitions
-from apron.sources.tables import partition_name, scan_table
+from apron.sources.tables import partition_name, scan_or_empty, scan_table
 from apron.workspace import exists, list_names, touch
 
 # A table that is replaced as a whole keeps its rows in this one partition.
@@ -43,6 +43,12 @@ def append_table(
         overwrite_partitions(rows, table, [*partition_cols, "batch_id"])
 
 
+def append_unseen(df: DataFrame, table: str, keys: Sequence[str]) -> None:
+    """Append the rows whose ``keys`` the table doesn't hold yet, as a quarantine needs."""
+    known = scan_or_empty(df.sparkSession, table, df.schema)
+    append_table(compacted(df.join(known, [*keys], "left_anti"), keys), table)
+
+
 def write_partition(df: DataFrame, root: str, column: str, value: object) -> DataFrame:
     """Make ``df`` the whole content of one partition, and return the rows read back."""
     spark, folder = df.sparkSession, f"{root}/{partition_name([column], [value])}"

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apron.operators.rows import union_batches
+from apron.operators.rows import growing, union_batches
 from apron.schemas import INT, LONG, TEXT, extended, text_schema
 from apron.sources.json_pages import parse_json_pages
 from apron.sources.runs import (
@@ -89,7 +89,7 @@ def replaying_attempts(pages: DataFrame, request: Sequence[str], attempts: int =
             .select(*request, attempt.alias("attempt"), *RESPONSE)
             .where(F.col("attempt") <= attempts)
         )
-        return requests.join(responses, [*request, "attempt"], "left")
+        return requests.join(growing(responses), [*request, "attempt"], "left")
 
     return fetch
 
@@ -99,7 +99,7 @@ def replaying_latest(pages: DataFrame, request: Sequence[str] = PAGE) -> Fetch:
 
     def fetch(requests: DataFrame) -> DataFrame:
         asked = pages.select(*request, *RESPONSE).join(requests, [*request], "left_semi")
-        return requests.join(latest_attempts(asked, request), [*request], "left")
+        return requests.join(growing(latest_attempts(asked, request)), [*request], "left")
 
     return fetch
 

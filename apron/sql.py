@@ -5,6 +5,7 @@ not for speed. The queries read the input tables by name, and the tests hold the
 They read XML with regular expressions, which is enough for the plain markup that the feeds send.
 """
 
+# Hub names and field lists, stated again so that the SQL shares no mistake with the jobs.
 HUBS = "['인천', '서울/김포', '제주']"
 LANDING_HUBS = "('김포', '인천', '제주')"
 

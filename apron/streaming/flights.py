@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,8 +12,8 @@ from apron.operators.current import latest_flight_rows, with_schedule
 from apron.operators.dedupe import keep_greatest_per_key
 from apron.plans.analytics.route_map import FLIGHT_MAP, MAP_KEY, latest_routes
 from apron.schemas import DATE, DATETIME, LONG, TEXT, schema_of
-from apron.sinks.partitions import rewrite_partitions_once, stage_rewrite
-from apron.sources.tables import distinct_values, read_inputs, scan_or_empty, scan_partitions
+from apron.sinks.daily import RewrittenDays
+from apron.sources.tables import read_inputs, scan_or_empty
 from apron.streaming.runner import Replay, start_batches
 from apron.workspace import cached
 
@@ -32,35 +32,30 @@ def upsert_map_batch(
     flights: DataFrame, batch_id: int, table: str, codes: DataFrame, coords: DataFrame
 ) -> None:
     """Merge one batch of flight rows into the days of the map that it touches."""
-    days = distinct_values(_with_id_date(flights), "id_date")
     arrived = _with_id_date(latest_routes(flights, codes, coords))
-    stored = scan_partitions(flights.sparkSession, table, arrived.schema, "id_date", days)
-    merged = keep_greatest_per_key(stored.unionByName(arrived), MAP_KEY, "loaded_at")
-    rewrite_partitions_once(merged, table, ["id_date"], [[day] for day in days], batch_id)
+    routes = RewrittenDays.like(arrived, table, "id_date")
+    days = routes.days_of(_with_id_date(flights))
+    merged = keep_greatest_per_key(routes.read(days).unionByName(arrived), MAP_KEY, "loaded_at")
+    routes.rewrite(merged, days, batch_id)
 
 
 def _window_changes(signed: DataFrame) -> DataFrame:
     """What flights that count ``sign`` times, 1 or -1, add to the sums of their windows."""
-    sign, delay = F.col("sign"), F.col("delay")
-    amounts: list[Column] = [
-        F.lit(1), is_long_delay(delay).cast("int"), delay.isNotNull().cast("int"), delay
-    ]
-    per_slide = (
+    sign, delay, slide = F.col("sign"), F.col("delay"), F.col("slide")
+    amounts = {
+        "flights": sign,
+        "long_delays": F.when(is_long_delay(delay), sign),
+        "measured": F.when(delay.isNotNull(), sign),
+        "delay_minutes": sign * delay,
+    }
+    covering_windows = F.sequence(slide - (WINDOW_MINUTES // SLIDE_MINUTES - 1), slide)
+    return (
         with_schedule(signed)
+        .dropna(subset=["AIRPORT", "scheduled_at"])
         .groupBy("AIRPORT", time_bin("scheduled_at", SLIDE_MINUTES).alias("slide"))
-        .agg(
-            *[
-                F.sum(sign * F.zeroifnull(a)).alias(name)
-                for name, a in zip(_SUMS, amounts, strict=True)
-            ]
-        )
-        .dropna(subset=["AIRPORT", "slide"])
+        .agg(*[F.zeroifnull(F.sum(amount)).alias(name) for name, amount in amounts.items()])
         .where(" OR ".join(f"{name} != 0" for name in _SUMS))
-    )
-    slide = F.col("slide")
-    starts = F.explode(F.sequence(slide - (WINDOW_MINUTES // SLIDE_MINUTES - 1), slide))
-    return (
-        per_slide.withColumn("slide", starts)
+        .withColumn("slide", F.explode(covering_windows))
         .withColumn("window_start", bin_start(slide, SLIDE_MINUTES))
         .withColumn("day", date_of("window_start"))
         .select(_WINDOWS.names)
@@ -73,25 +68,24 @@ def update_delay_windows(flights: DataFrame, batch_id: int, table: str) -> None:
     The current flights are kept in ``<table>.flights``. They are updated after the windows, so a
     replayed batch still finds the versions to take back.
     """
-    spark, state = flights.sparkSession, f"{table}.flights"
-    arrived = _with_id_date(flights.drop("target_airport"))
-    id_dates = distinct_values(arrived.where("UFID IS NOT NULL"), "id_date")
-    before = scan_partitions(spark, state, arrived.schema, "id_date", id_dates)
-    merged = latest_flight_rows(before.unionByName(arrived))
+    arrived = _with_id_date(flights.drop("target_airport").where("UFID IS NOT NULL"))
+    current = RewrittenDays.like(arrived, f"{table}.flights", "id_date")
+    id_dates = current.days_of(arrived)
+    before = current.read(id_dates)
+    after = current.stage(latest_flight_rows(before.unionByName(arrived)), batch_id)
 
-    after = stage_rewrite(merged, state, ["id_date"], batch_id)
     signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
     with cached(_window_changes(signed)) as changes:
-        days = distinct_values(changes, "day")
-        windows = (
-            scan_partitions(spark, table, _WINDOWS, "day", days)
+        windows = RewrittenDays.like(changes, table, "day")
+        days = windows.days_of(changes)
+        updated = (
+            windows.read(days)
             .unionByName(changes)
             .groupBy("AIRPORT", "window_start", "day")
             .agg(*[F.sum(name).alias(name) for name in _SUMS])
-            .where("flights > 0")
         )
-        rewrite_partitions_once(windows, table, ["day"], [[day] for day in days], batch_id)
-    rewrite_partitions_once(merged, state, ["id_date"], [[day] for day in id_dates], batch_id)
+        windows.rewrite(updated.where("flights > 0"), days, batch_id)
+    current.rewrite(after, id_dates, batch_id)
 
 
 def read_delay_windows(spark: SparkSession, table: str) -> DataFrame:
@@ -127,10 +121,8 @@ def run_stream_flight_map(
     """Stream the flight rows into the route map."""
     replay = Replay(spark, input_dir, output_dir, "flight_map")
     lookups = read_inputs(spark, input_dir, "airport_codes", "airport_coordinates")
-    stream_flight_map(
-        replay.stream("flight_data"), *lookups, replay.table, replay.checkpoint
-    ).awaitTermination()
-    return scan_or_empty(spark, replay.table, FLIGHT_MAP)
+    table = replay.run(stream_flight_map, replay.stream("flight_data"), *lookups)
+    return scan_or_empty(spark, table, FLIGHT_MAP)
 
 
 def run_stream_delay_windows(
@@ -138,7 +130,4 @@ def run_stream_delay_windows(
 ) -> DataFrame:
     """Stream the flight rows into the live delay monitor."""
     replay = Replay(spark, input_dir, output_dir, "delay_windows")
-    stream_delay_windows(
-        replay.stream("flight_data"), replay.table, replay.checkpoint
-    ).awaitTermination()
-    return read_delay_windows(spark, replay.table)
+    return read_delay_windows(spark, replay.run(stream_delay_windows, replay.stream("flight_data")))

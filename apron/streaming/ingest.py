@@ -22,101 +22,72 @@ from apron.plans.ingest.weather import (
     first_observations,
     unusable_weather_lines,
 )
-from apron.schemas import (
-    FLIGHT_RECORD,
-    FLIGHTS,
-    INT,
-    LONG,
-    LOT,
-    PARKING,
-    WEATHER,
-    extended,
-    schema_of,
-)
-from apron.sinks.partitions import compacted, rewrite_partitions_once
+from apron.schemas import FLIGHT_RECORD, FLIGHTS, INT, LONG, LOT, PARKING, WEATHER, schema_of
+from apron.sinks.daily import AppendedDays
 from apron.sinks.tables import append_table
 from apron.sources.json_pages import parse_json_pages
 from apron.sources.runs import PAGE
-from apron.sources.tables import read_input, scan_or_empty, scan_partitions
+from apron.sources.tables import read_input, scan_or_empty
 from apron.streaming.runner import Replay, start_batches
 from apron.workspace import cached
 
 _ACCEPTED_PAGES = schema_of(request_id=LONG, page_no=INT, page_id=LONG, batch_id=LONG)
 
 
-def _retract(
-    stored: DataFrame, beaten: DataFrame, table: str, day: str, batch_id: int
-) -> None:
-    """Rewrite the folders that hold ``beaten`` rows, which are identified by all their columns."""
-    folder = [day, "batch_id"]
-    affected = stored.join(beaten, beaten.columns, "left_semi").select(folder).distinct()
-    in_affected = stored.withColumn("_folder", F.struct(*folder)).join(
-        affected.select(F.struct(*folder).alias("_folder")), "_folder", "left_semi"
-    )
-    survivors = in_affected.drop("_folder").join(beaten, beaten.columns, "left_anti")
-    rewrite_partitions_once(survivors, table, folder, affected.collect(), batch_id)
-
-
 def append_first_seen(
-    rows: DataFrame, table: str, key: Sequence[str], day: str, batch_id: int
+    rows: DataFrame, path: str, key: Sequence[str], day: str, batch_id: int
 ) -> None:
     """Append the rows whose ``key`` the table doesn't yet hold from an earlier or the same page.
 
     ``rows`` has one row per key, and the key determines the ``day``.
     """
-    spark, schema = rows.sparkSession, extended(rows.schema, batch_id=LONG)
+    table = AppendedDays.like(rows, path, day)
     with cached(rows):
         first_pages = dict(rows.groupBy(day).agg(F.min("page_id")).collect())
         if not first_pages:
             return
-
-        def stored() -> DataFrame:
-            days = scan_partitions(spark, table, schema, day, first_pages)
-            return days.where(F.col("batch_id") < batch_id)
+        days, first_page = list(first_pages), min(first_pages.values())
 
         # While pages arrive in order, the files' statistics show at once that this is empty.
-        from_later_pages = stored().where(F.col("page_id") > min(first_pages.values()))
+        from_later_pages = table.read(batch_id - 1, days).where(F.col("page_id") > first_page)
         rivals = rows.select(*key, F.col("page_id").alias("rival"))
-        beaten = from_later_pages.join(rivals, [*key]).where("rival < page_id").select(*key)
-        _retract(stored(), beaten, table, day, batch_id)
-
-        unseen = rows.join(stored(), [*key], "left_anti")
-        append_table(compacted(unseen, [day]), table, rows.schema, [day], batch_id)
+        beaten = from_later_pages.join(rivals, [*key]).where("rival < page_id")
+        table.retract(beaten.select(*key), batch_id, days)
+        table.append(rows.join(table.read(batch_id - 1, days), [*key], "left_anti"), batch_id)
+
+
+def _page_claims(parsed: DataFrame, ledger: str, batch_id: int) -> DataFrame:
+    """Per page of a run, the batch's first readable attempt and the ``holder`` that counts now."""
+    lowest, highest = parsed.agg(F.min("request_id"), F.max("request_id")).first()
+    holders = (
+        scan_or_empty(parsed.sparkSession, ledger, _ACCEPTED_PAGES)
+        .where((F.col("batch_id") < batch_id) & F.col("request_id").between(lowest, highest))
+        .groupBy(*PAGE)
+        .agg(F.min("page_id").alias("holder"))
+    )
+    return first_readable_pages(parsed).select(*PAGE, "page_id").join(holders, [*PAGE], "left")
 
 
 def ingest_flight_pages(pages: DataFrame, batch_id: int, table: str) -> None:
     """Apply one batch of flight status pages. ``<table>.pages`` records which attempts counted."""
-    spark, ledger = pages.sparkSession, f"{table}.pages"
-    earlier = F.col("batch_id") < batch_id
+    ledger, quarantine = f"{table}.pages", f"{table}.quarantine"
     unreadable = F.col("records").isNull()
-    parsed = parse_json_pages(pages, FLIGHT_RECORD)
-
-    with cached(parsed.withColumn("payload", F.when(unreadable, F.col("payload")))) as parsed:
-        append_table(
-            parsed.where(unreadable).drop("records"), f"{table}.quarantine", batch_id=batch_id
-        )
-
-        lowest, highest = parsed.agg(F.min("request_id"), F.max("request_id")).first()
-        holders = (
-            scan_or_empty(spark, ledger, _ACCEPTED_PAGES)
-            .where(earlier & F.col("request_id").between(lowest, highest))
-            .groupBy(*PAGE)
-            .agg(F.min("page_id").alias("holder"))
-        )
-        claims = (
-            first_readable_pages(parsed).select(*PAGE, "page_id").join(holders, [*PAGE], "left")
-        )
-        accepted = claims.where("holder IS NULL OR page_id < holder")
-        rows = page_flight_rows(parsed.join(accepted, "page_id", "left_semi"))
+    kept_payload = F.when(unreadable, F.col("payload"))
+    parsed = parse_json_pages(pages, FLIGHT_RECORD).withColumn("payload", kept_payload)
+
+    with cached(parsed):
+        append_table(parsed.where(unreadable).drop("records"), quarantine, batch_id=batch_id)
 
+        claims = _page_claims(parsed, ledger, batch_id)
+        accepted = claims.where("holder IS NULL OR page_id < holder").drop("holder")
         beaten = claims.where("page_id < holder").select(F.col("holder").alias("page_id"))
+        rows = page_flight_rows(parsed.join(accepted, "page_id", "left_semi"))
+
+        flights = AppendedDays.like(rows, table, "FLIGHT_DATE")
         if not beaten.isEmpty():
-            stored = scan_or_empty(
-                spark, table, extended(rows.schema, batch_id=LONG)
-            ).where(earlier)
-            _retract(stored, beaten, table, "FLIGHT_DATE", batch_id)
-        append_table(compacted(rows, ["FLIGHT_DATE"]), table, None, ["FLIGHT_DATE"], batch_id)
-        append_table(accepted.drop("holder"), ledger, batch_id=batch_id)
+            flights.retract(beaten, batch_id)
+        flights.append(rows, batch_id)
+        append_table(accepted, ledger, batch_id=batch_id)
 
 
 def ingest_weather_pages(pages: DataFrame, batch_id: int, table: str, stations: DataFrame) -> None:
@@ -138,9 +109,8 @@ def ingest_parking_pages(pages: DataFrame, batch_id: int, table: str) -> None:
 
         items = REPORTED.rows(reported, *kept).union(COUNTS.rows(counts, *kept))
         rows = with_read_time(items.withColumnRenamed("fetched_at", "loaded_at"))
-        append_table(
-            rows.where("read_at IS NULL").drop("read_at"), f"{table}.dropped", batch_id=batch_id
-        )
+        dropped = rows.where("read_at IS NULL").drop("read_at")
+        append_table(dropped, f"{table}.dropped", batch_id=batch_id)
 
         dated = rows.where("read_at IS NOT NULL").withColumn("read_date", date_of("read_at"))
         first = keep_first_per_key(dated, key, [F.asc("page_id"), F.asc("item_no")])
@@ -174,10 +144,8 @@ def run_stream_flights(
 ) -> DataFrame:
     """Stream the flight status pages into a raw flight table."""
     replay = Replay(spark, input_dir, output_dir, "flights")
-    stream_flights(
-        replay.stream("flight_status_pages"), replay.table, replay.checkpoint
-    ).awaitTermination()
-    return scan_or_empty(spark, replay.table, FLIGHTS)
+    table = replay.run(stream_flights, replay.stream("flight_status_pages"))
+    return scan_or_empty(spark, table, FLIGHTS)
 
 
 def run_stream_weather(
@@ -185,11 +153,9 @@ def run_stream_weather(
 ) -> DataFrame:
     """Stream the weather pages into a raw weather table."""
     replay = Replay(spark, input_dir, output_dir, "weather")
-    pages, stations = (
-        replay.stream("weather_pages"), read_input(spark, input_dir, "weather_airport_conn")
-    )
-    stream_weather(pages, stations, replay.table, replay.checkpoint).awaitTermination()
-    return scan_or_empty(spark, replay.table, WEATHER)
+    stations = read_input(spark, input_dir, "weather_airport_conn")
+    table = replay.run(stream_weather, replay.stream("weather_pages"), stations)
+    return scan_or_empty(spark, table, WEATHER)
 
 
 def run_stream_parking(
@@ -197,7 +163,5 @@ def run_stream_parking(
 ) -> DataFrame:
     """Stream the car park pages into a raw parking table."""
     replay = Replay(spark, input_dir, output_dir, "parking")
-    stream_parking(
-        replay.stream("parking_pages"), replay.table, replay.checkpoint
-    ).awaitTermination()
-    return scan_or_empty(spark, replay.table, PARKING)
+    table = replay.run(stream_parking, replay.stream("parking_pages"))
+    return scan_or_empty(spark, table, PARKING)

@@ -1,5 +1,6 @@
 """Live tables over the stream of car park readings: the board and the alerts."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,9 @@ from apron.functions.times import add_minutes, date_of
 from apron.operators.current import timed_readings, with_usable_counts
 from apron.operators.timeline import merge_spells
 from apron.schemas import DATE, DATETIME, LONG, LOT, extended, text_schema
-from apron.sinks.partitions import compacted, rewrite_partitions_once
-from apron.sinks.tables import append_table, current_table, replace_table
-from apron.sources.tables import distinct_values, scan_or_empty, scan_partitions
+from apron.sinks.daily import AppendedDays, RewrittenDays
+from apron.sinks.tables import current_table, replace_table
+from apron.sources.tables import scan_or_empty
 from apron.streaming.runner import Replay, start_batches
 from apron.workspace import cached
 
@@ -22,7 +23,6 @@ SPELL_GAP_MINUTES = 15
 ALERTS = extended(
     text_schema(LOT), started_at=DATETIME, ended_at=DATETIME, readings=LONG, peak_occupied=LONG
 )
-_SEEN_TIMES = extended(text_schema(LOT), read_at=DATETIME, day=DATE, batch_id=LONG)
 
 
 def parking_board(parking: DataFrame) -> DataFrame:
@@ -41,45 +41,43 @@ def parking_board(parking: DataFrame) -> DataFrame:
     )
 
 
-def update_alerts(parking: DataFrame, batch_id: int, table: str) -> None:
-    """Extend, merge and start spells with one batch of readings.
+def _add_to_spells(instants: DataFrame, days: list[date], table: str, batch_id: int) -> None:
+    """Merge spells of a single instant, which lie on ``days``, into the stored ones.
 
     Spells are stored by the day on which they end, so those that new readings can reach lie in
-    the latest partitions however long they have lasted. ``<table>.times`` remembers the readings
-    already counted.
+    the latest partitions however long they have lasted.
     """
-    spark, seen_table, reading = parking.sparkSession, f"{table}.times", [*LOT, "read_at"]
+    schema, end_date = extended(ALERTS, end_date=DATE), F.col("end_date")
+    alerts = RewrittenDays(instants.sparkSession, table, schema, "end_date")
+    ends_late_enough = end_date >= F.date_sub(F.lit(min(days)), 1)
+    starts_soon_enough = date_of(add_minutes("started_at", -SPELL_GAP_MINUTES)) <= max(days)
+    end_dates = {*days, *alerts.days_of(alerts.read().where(ends_late_enough & starts_soon_enough))}
+
+    spans = alerts.read(end_dates).drop("end_date").unionByName(instants)
+    combine = {"readings": F.sum, "peak_occupied": F.max}
+    spells = merge_spells(spans, LOT, SPELL_GAP_MINUTES, combine)
+    alerts.rewrite(spells.withColumn("end_date", date_of("ended_at")), end_dates, batch_id)
+
+
+def update_alerts(parking: DataFrame, batch_id: int, table: str) -> None:
+    """Extend, merge and start spells with one batch. ``<table>.times`` has the times counted."""
+    reading = [*LOT, "read_at", "day"]
     full = (
         timed_readings(parking.where(is_full("parkingCongestion")))
-        .groupBy(*reading, date_of("read_at").alias("day"))
+        .withColumn("day", date_of("read_at"))
+        .groupBy(reading)
         .agg(F.max("parkingOccupiedSpace").alias("peak_occupied"))
     )
+    counted = AppendedDays.like(full.select(reading), f"{table}.times", "day")
     with cached(full):
-        days = distinct_values(full, "day")
+        days = counted.days_of(full)
         if not days:
             return
-        seen = scan_partitions(spark, seen_table, _SEEN_TIMES, "day", days)
-        times = full.join(seen.where(F.col("batch_id") < batch_id), [*reading, "day"], "left")
-        unseen = F.col("batch_id").isNull()
-        instants = times.select(*LOT, "read_at", "read_at", unseen.cast("bigint"), "peak_occupied")
-
-        stored = scan_or_empty(spark, table, extended(ALERTS, end_date=DATE))
-        reachable = stored.where(
-            (F.col("end_date") >= F.date_sub(F.lit(min(days)), 1))
-            & (date_of(add_minutes("started_at", -SPELL_GAP_MINUTES)) <= max(days))
-        )
-        end_dates = sorted({*days, *distinct_values(reachable, "end_date")})
-        spans = stored.where(F.col("end_date").isin(end_dates)).drop("end_date").union(instants)
-        spells = merge_spells(
-            spans, LOT, SPELL_GAP_MINUTES, {"readings": F.sum, "peak_occupied": F.max}
-        )
-        spells = spells.withColumn("end_date", date_of("ended_at"))
-        rewrite_partitions_once(spells, table, ["end_date"], [[day] for day in end_dates], batch_id)
-
-        counted = times.where(unseen).select(*reading, "day")
-        append_table(
-            compacted(counted, ["day"]), seen_table, partition_cols=["day"], batch_id=batch_id
-        )
+        times = full.join(counted.read(batch_id - 1, days), reading, "left")
+        is_new = F.col("batch_id").isNull()
+        instants = times.select(*LOT, "read_at", "read_at", is_new.cast("bigint"), "peak_occupied")
+        _add_to_spells(instants.toDF(*ALERTS.names), days, table, batch_id)
+        counted.append(times.where(is_new), batch_id)
 
 
 def stream_parking_board(
@@ -105,10 +103,7 @@ def run_stream_parking_board(
 ) -> DataFrame:
     """Stream the car park readings into the board of each lot's newest state."""
     replay = Replay(spark, input_dir, output_dir, "parking_board")
-    stream_parking_board(
-        replay.stream("parking_data"), replay.table, replay.checkpoint
-    ).awaitTermination()
-    return current_table(spark, replay.table)
+    return current_table(spark, replay.run(stream_parking_board, replay.stream("parking_data")))
 
 
 def run_stream_parking_alerts(
@@ -116,7 +111,5 @@ def run_stream_parking_alerts(
 ) -> DataFrame:
     """Stream the car park readings into alerts on lots that stay full."""
     replay = Replay(spark, input_dir, output_dir, "parking_alerts")
-    stream_parking_alerts(
-        replay.stream("parking_data"), replay.table, replay.checkpoint
-    ).awaitTermination()
-    return scan_or_empty(spark, replay.table, ALERTS)
+    table = replay.run(stream_parking_alerts, replay.stream("parking_data"))
+    return scan_or_empty(spark, table, ALERTS)

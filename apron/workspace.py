@@ -42,10 +42,14 @@ def materialize(df: DataFrame) -> DataFrame:
     """Cut the lineage of ``df`` by writing it to the shared folder and reading it back.
 
     Unlike a checkpoint, the written table has a true size, by which Spark picks later joins.
+    It goes into a new folder of its own, which is removed when the application ends.
     """
-    folder = fresh_folder(df.sparkSession, "scratch")
+    spark = df.sparkSession
+    folder = fresh_folder(spark, "scratch")
     df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    file_system, hadoop_path = locate(spark, folder)
+    file_system.deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager

@@ -205,9 +205,7 @@ def test_field_inventory(spark, input_dir):
             for item in minidom.parseString(page.payload or "").getElementsByTagName("item"):
                 items[page.feed] += 1
                 seen += [(page.feed, *field, page.run_ts) for field in fields(item)]
-    groups = pd.DataFrame(
-        seen, columns=["feed", "field_path", "text", "run"]
-    ).groupby(["feed", "field_path"])
+    groups = pd.DataFrame(seen, columns=["feed", "path", "text", "run"]).groupby(["feed", "path"])
     expected = {
         key: (
             len(g),
@@ -226,9 +224,8 @@ def test_field_inventory(spark, input_dir):
 def test_regimes_are_a_good_clustering(spark, sample_dir):
     found = run(spark, "weather_regimes", sample_dir).sort_values(["S", "hour_start"])
     observations = select(sample_dir, f"FROM {sql.OBSERVATIONS}").dropna(subset=MEASURES)
-    means = observations.groupby(
-        ["S", observations.observed_at.dt.floor("h")]
-    )[MEASURES].mean().to_numpy()
+    hours = observations.groupby(["S", observations.observed_at.dt.floor("h")])
+    means = hours[MEASURES].mean().to_numpy()
     np.testing.assert_allclose(found[MEASURES], means)
 
     points, regimes = (means - means.mean(axis=0)) / means.std(axis=0), found.regime.to_numpy()
@@ -270,9 +267,8 @@ def test_forecast_beats_each_lots_mean_on_the_unseen_day(spark, sample_dir):
 
 def test_causes_add_up_to_the_lateness(spark, input_dir):
     found = run(spark, "delay_cause_attribution", input_dir).set_index("UFID")
-    assert found.delay.to_dict() == select(
-        input_dir, DATED_FLIGHTS
-    ).set_index("UFID").delay.to_dict()
+    flights = select(input_dir, DATED_FLIGHTS).set_index("UFID")
+    assert found.delay.to_dict() == flights.delay.to_dict()
     parts = found[["weather_minutes", "congestion_minutes", "airline_minutes"]]
     assert (parts >= 0).all(axis=None)
     np.testing.assert_allclose(parts.sum(axis=1), found.delay.clip(lower=0), atol=1e-9)

@@ -56,9 +56,8 @@ def test_no_page_beyond_the_announced_count_is_asked_for(spark, tmp_path):
 
     answers = {("a", 1): listing(0, 0), ("b", 1): listing(10, 11), ("b", 2): listing(1, 11)}
     answers |= {("c", 1): listing(10, 21), ("c", 3): listing(1, 21), ("d", 1): (503, "<html>")}
-    outcomes = fetch_counted_pages(
-        named(spark, "abcd"), endpoint(answers, "page_no", tmp_path)
-    ).outcomes
+    fetch = endpoint(answers, "page_no", tmp_path)
+    outcomes = fetch_counted_pages(named(spark, "abcd"), fetch).outcomes
     assert set(bag(outcomes)) == {
         ("a", 0, 1, 1, None, 0, True),
         ("b", 11, 2, 2, None, 11, True),

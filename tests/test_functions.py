@@ -140,9 +140,8 @@ def test_names_are_trimmed_and_composed(spark):
 
 
 def test_humidity_is_not_scaled(spark):
-    assert scale_weather_units(
-        frame(spark, "TA double, HM double", [(215.0, 60.0)])
-    ).first() == (21.5, 60)
+    measures = frame(spark, "TA double, HM double", [(215.0, 60.0)])
+    assert scale_weather_units(measures).first() == (21.5, 60)
 
 
 def test_distances_cross_the_date_line(spark):
