@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from apron.functions.columns import nan_to_null
 from apron.functions.geo import is_on_globe
+from apron.operators.join_sides import splittable
 
 
 def attach_airport_codes(flights: DataFrame, codes: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def attach_airport(weather: DataFrame, stations: DataFrame) -> DataFrame:
 
 def main_stations(stations: DataFrame) -> DataFrame:
     """One station ``S`` per ``AIRPORT``: the lowest number listed."""
-    return station_listings(stations).groupBy("AIRPORT").agg(F.min("S").alias("S"))
+    return splittable(station_listings(stations).groupBy("AIRPORT").agg(F.min("S").alias("S")))
 
 
 def code_positions(coords: DataFrame, on_globe: bool = True) -> DataFrame:
@@ -62,12 +63,12 @@ def code_positions(coords: DataFrame, on_globe: bool = True) -> DataFrame:
         coords = coords.where(is_on_globe("latitude_deg", "longitude_deg"))
     lat, lon = nan_to_null("latitude_deg"), nan_to_null("longitude_deg")
     position = F.struct(lat.alias("lat"), lon.alias("lon"))
-    return coords.groupBy("iata_code").agg(F.max(position).alias("position"))
+    return splittable(coords.groupBy("iata_code").agg(F.max(position).alias("position")))
 
 
 def place_positions(codes: DataFrame, positions: DataFrame) -> DataFrame:
     """One row per place name (``cityKor``): its greatest ``position`` and that ``cityCode``."""
-    return (
+    return splittable(
         codes.join(positions, F.col("cityCode") == F.col("iata_code"))
         .groupBy("cityKor")
         .agg(F.max(F.struct("position", "cityCode")).alias("best"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apron.functions.geo import cartesian_km, great_circle_km
-from apron.operators.rows import growing
+from apron.operators.join_sides import growing
 
 # Edges of the cubes in km. The largest exceeds any distance on Earth.
 _CELL_SIZES = [10.0 * 2**level for level in range(12)]

@@ -62,15 +62,6 @@ def fan_out_by_hub(flights: DataFrame, hubs: Sequence[str] = HUBS) -> DataFrame:
     return flights.withColumn("target_airport", filed_under)
 
 
-def growing(df: DataFrame) -> DataFrame:
-    """Mark a join side that grows with the data, so that the join is a sort-merge one.
-
-    Spark estimates sizes from compressed files and overlooks rows that are multiplied, so it can
-    take a large side for one to broadcast. After a shuffle, it can also split a hot key.
-    """
-    return df.hint("merge")
-
-
 def union_batches(*batches: DataFrame) -> DataFrame:
     """All rows of all batches, repeats included, with columns matched by name."""
     return reduce(DataFrame.unionByName, batches)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from apron.functions.columns import computed_once
 from apron.functions.times import DAY_MINUTES, add_minutes, bin_start, date_of, time_bin
-from apron.operators.rows import growing
+from apron.operators.join_sides import growing
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 

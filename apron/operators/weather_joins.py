@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apron.functions.times import add_minutes, at_clock_time
-from apron.operators.rows import growing
+from apron.operators.join_sides import growing
 from apron.operators.timeline import join_within
 from apron.vocabulary import LOOKBACK_MINUTES
 
@@ -61,6 +61,5 @@ def summarise_lookback(
     An observation is met at most once per minute of the window, however many flights share it.
     """
     moments = flights.select("S", time).dropna().distinct()
-    return (
-        join_weather_lookback(moments, weather, minutes, time).groupBy(time, "S").agg(*aggregates)
-    )
+    pairs = join_weather_lookback(moments, weather, minutes, time)
+    return pairs.groupBy(time, "S").agg(*aggregates)

@@ -13,8 +13,9 @@ from apron.functions.columns import computed_once
 from apron.functions.delays import delay_category, delay_minutes, rollover_delay
 from apron.functions.times import add_minutes, at_clock_time
 from apron.operators.current import timed_observations
+from apron.operators.join_sides import growing
 from apron.operators.lookups import attach_station
-from apron.operators.rows import drop_missing_key, growing
+from apron.operators.rows import drop_missing_key
 from apron.operators.weather_joins import join_weather_lookback, summarise_lookback
 from apron.schemas import AIRLINE, MODEL_MEASURES
 from apron.sinks.tables import publish_snapshot

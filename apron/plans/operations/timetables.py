@@ -7,7 +7,7 @@ from apron.functions.columns import count_where
 from apron.functions.text import standard_place
 from apron.functions.times import parse_clock
 from apron.operators.current import current_flights
-from apron.operators.rows import growing
+from apron.operators.join_sides import growing
 from apron.plans.ingest.timetables import DOMESTIC, INTERNATIONAL, timetable_services
 from apron.schemas import AIRLINE
 from apron.sources.tables import read_input, read_inputs

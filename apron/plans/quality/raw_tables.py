@@ -10,6 +10,7 @@ from apron.functions.text import is_named
 from apron.functions.times import date_of, is_valid_clock, parse_minute_stamp, parse_second_stamp
 from apron.operators.current import timed_observations
 from apron.operators.dedupe import keep_greatest_per_key
+from apron.operators.join_sides import splittable
 from apron.operators.rows import union_batches
 from apron.schemas import AIRLINE, LOT, MODEL_MEASURES, WEATHER_MEASURES
 from apron.sinks.tables import replace_table, stage_parquet
@@ -132,7 +133,7 @@ def run_raw_table_quality(
         spark, input_dir, *names, "weather_airport_conn"
     )
     listed = stations.select("S", F.lit(True).alias("listed")).distinct()
-    tables = flights, weather.join(listed, "S", "left"), parking
+    tables = flights, weather.join(splittable(listed), "S", "left"), parking
     rule_sets = flight_rules(), weather_rules(), parking_rules()
 
     reports = []

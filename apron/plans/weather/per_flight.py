@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from apron.functions.times import add_minutes, minutes_between
 from apron.operators.correlation import grouped_correlation, pearson
 from apron.operators.current import current_flights, current_observations
+from apron.operators.join_sides import growing, splittable
 from apron.operators.lookups import main_stations
-from apron.operators.rows import drop_missing_key, growing
+from apron.operators.rows import drop_missing_key
 from apron.operators.timeline import join_asof
 from apron.operators.weather_joins import summarise_lookback
 from apron.schemas import AIRLINE, MODEL_MEASURES
@@ -41,7 +42,7 @@ def flight_weather_summary(
         timed, current_observations(weather), *aggregates, time="actual_time"
     )
     return (
-        timed.join(growing(windows), ["actual_time", "S"], "left")
+        timed.join(growing(splittable(windows)), ["actual_time", "S"], "left")
         .fillna(0, "observations")
         .select(
             "UFID", AIRLINE, "AIRPORT", "FLIGHT_DATE", "delay", "actual_time", *conditions

@@ -70,7 +70,7 @@ def _value_counts(departures: DataFrame, observations: DataFrame, delays: DataFr
             *[F.sum(copies * F.col(name)).alias(f"ranks_{name}") for name in MODEL_MEASURES],
         )
     )
-    per_measure = ", ".join(f"'{name}', {name}, ranks_{name}" for name in MODEL_MEASURES)
+    per_measure = ", ".join(f"{i}, {name}, ranks_{name}" for i, name in enumerate(MODEL_MEASURES))
     unpivoted = f"stack({len(MODEL_MEASURES)}, {per_measure}) AS (measure, value, ranks)"
     return (
         join_weather_lookback(moments, observations)
@@ -78,6 +78,7 @@ def _value_counts(departures: DataFrame, observations: DataFrame, delays: DataFr
         .groupBy(AIRLINE, "measure", "value")
         .agg(F.sum(copies).alias("pairs"), F.sum("ranks").alias("delay_ranks"))
         .where("value IS NOT NULL")
+        .withColumn("measure", F.lit(list(MODEL_MEASURES))[F.col("measure")])
     )
 
 

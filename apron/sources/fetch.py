@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from apron.operators.rows import growing, union_batches
+from apron.operators.join_sides import growing
+from apron.operators.rows import union_batches
 from apron.schemas import INT, LONG, TEXT, extended, text_schema
 from apron.sources.json_pages import parse_json_pages
 from apron.sources.runs import (

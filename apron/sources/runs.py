@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from apron.operators.dedupe import keep_first_per_key
+from apron.operators.join_sides import splittable
 from apron.sources.json_pages import parse_json_pages
 from apron.sources.xml_pages import parse_xml_pages
 
@@ -47,7 +48,7 @@ def first_bad_pages(pages: DataFrame, fault: Column, run: Sequence[str] = RUN) -
         state(page_no + 1, False, missing),
         state(F.lit(1), False, missing),
     )
-    return (
+    return splittable(
         pages.select(*run, F.inline(states))
         .where(F.col("page_no") >= 1)
         .groupBy(*run, "page_no")

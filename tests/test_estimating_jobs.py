@@ -124,7 +124,7 @@ def test_bootstrap_intervals(spark, input_dir):
         row, block = found.loc[airline], own.groupby(["AIRPORT", "FLIGHT_DATE"]).ngroup().to_numpy()
         x, y = own.WS10.to_numpy(), own.delay.to_numpy(float)
         assert row.blocks == block.max() + 1
-        if row.blocks < 5:
+        if row.blocks < 5 or not (np.ptp(x) and np.ptp(y)):
             assert np.isnan([row.conf_low, row.conf_high]).all()
         else:
             assert row.correlation == pytest.approx(np.corrcoef(x, y)[0, 1])

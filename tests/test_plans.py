@@ -5,7 +5,10 @@ import pytest
 from apron.jobs import all_jobs
 from apron.operators.current import current_flights
 from apron.plans.analytics.flight_weather import flight_weather
+from apron.plans.weather.per_flight import flight_weather_asof, flight_weather_summary
+from apron.sources.runs import records_until_empty
 from apron.sources.tables import read_weather_inputs
+from tests.building import INCHEON_STATION, flight, input_table, observation
 
 
 @pytest.fixture
@@ -59,3 +62,43 @@ def test_the_lookback_join_reads_only_its_columns(spark, tiny_dir, plan_of):
 def test_copies_of_a_flight_are_dropped_before_the_shuffle(spark, tiny_dir, plan_of):
     plan = plan_of(current_flights(read_weather_inputs(spark, tiny_dir)[0]))
     assert "row_number(), 1, Partial" in plan
+
+
+@pytest.fixture
+def small_limits(large_lookups):
+    """A session in which a few thousand rows of one key already count as a hot partition."""
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        large_lookups.conf.set(f"spark.sql.adaptive.{setting}", "8k")
+    large_lookups.conf.set("spark.sql.shuffle.partitions", "16")
+    return large_lookups
+
+
+def split_joins(df, capsys) -> list[str]:
+    """The joins in which Spark split a hot partition while it computed ``df``."""
+    df.collect()
+    df.explain()
+    return [line for line in capsys.readouterr().out.splitlines() if "Join(skew=true)" in line]
+
+
+@pytest.mark.parametrize(
+    ("job", "time_key"),
+    [
+        (flight_weather, "_bin"),
+        (flight_weather_summary, "actual_time"),
+        (flight_weather_asof, "scheduled_at"),
+    ],
+)
+def test_a_minute_that_holds_all_flights_is_split(small_limits, capsys, job, time_key):
+    crowd = input_table(small_limits, "flight_data", [flight(str(n)) for n in range(20_000)])
+    weather = input_table(small_limits, "weather_infor", [observation()])
+    stations = input_table(small_limits, "weather_airport_conn", [INCHEON_STATION])
+    joins = split_joins(job(crowd, weather, stations), capsys)
+    assert any(f"[{time_key}#" in join for join in joins)
+    assert any("[AIRPORT#" in join for join in joins)
+
+
+def test_a_run_that_holds_all_pages_is_split(small_limits, capsys):
+    pages = small_limits.range(1, 8000, 1, 8).selectExpr(
+        "id div 10000 AS request_id", "id AS page_no", "array(struct(id)) AS records"
+    )
+    assert split_joins(records_until_empty(pages), capsys)
