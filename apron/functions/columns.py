@@ -32,6 +32,11 @@ def count_where(condition: Column) -> Column:
     return F.count(F.when(condition, 1))
 
 
+def sum_where(condition: Column, amount: ColumnOrName) -> Column:
+    """The sum of ``amount`` over the rows for which ``condition`` is true; 0 without any."""
+    return F.sum(F.when(condition, as_column(amount)).otherwise(0))
+
+
 def aliased(columns: Mapping[str, Column]) -> list[Column]:
     """Each column under the name that is its key."""
     return [column.alias(name) for name, column in columns.items()]

@@ -1,6 +1,6 @@
 """Separating the effects of two crossed groupings on one value."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,20 +9,15 @@ from apron.workspace import materialize
 
 
 def ridge_effects(
-    cells: DataFrame,
-    group: str,
-    block: Sequence[str],
-    penalty: float,
-    tolerance: float = 1e-4,
-    max_steps: int = 500,
+    cells: DataFrame, group: str, block: Sequence[str], penalty: float, tolerance: float = 1e-4
 ) -> DataFrame:
     """Per ``group``, its ``effect`` in the ridge fit of value = group effect + block effect.
 
     ``cells`` is a stored table with the count ``n`` and the ``total`` of the values of each group
     and block. Given the group effects, the best block effects are plain shrunken means. Putting
-    those in leaves a linear system in the group effects, which conjugate gradients solve with one
-    pass over the cells per step. Its eigenvalues are at least ``penalty``, so the residual proves
-    every effect to be within ``tolerance`` of the exact one.
+    those in leaves a linear system in the group effects, which takes one pass over the cells per
+    step to solve. Its eigenvalues are at least ``penalty``, so the residual proves every effect
+    to be within ``tolerance`` of the exact one.
     """
 
     def absorbed(amounts: DataFrame) -> DataFrame:
@@ -30,38 +25,48 @@ def ridge_effects(
         shrunken_mean = F.sum("amount") / (F.sum("n") + penalty)
         blocks = amounts.groupBy(*block).agg(shrunken_mean.alias("block_effect"))
         shares = cells.join(blocks, [*block]).groupBy(group)
-        return shares.agg(F.sum(F.col("n") * F.col("block_effect")).alias("absorbed"))
+        return shares.agg(F.expr("sum(n * block_effect) AS absorbed"))
 
-    size, residual, direction = F.col("size"), F.col("residual"), F.col("direction")
-    groups = cells.groupBy(group).agg(
-        (F.sum("n") + penalty).alias("size"), F.sum("total").alias("total")
-    )
-    state = materialize(
-        groups.join(absorbed(cells.withColumnRenamed("total", "amount")), group)
-        .select(group, "size", (F.col("total") - F.col("absorbed")).alias("residual"))
-        .withColumns({"effect": F.lit(0.0), "direction": residual / size})
+    def with_response(state: DataFrame) -> DataFrame:
+        moved = cells.join(state, group).withColumn("amount", F.expr("n * direction"))
+        response = F.expr("size * direction - absorbed")
+        return state.join(absorbed(moved), group).withColumn("response", response).drop("absorbed")
+
+    unknowns = (
+        cells.groupBy(group)
+        .agg((F.sum("n") + penalty).alias("size"), F.sum("total").alias("total"))
+        .join(absorbed(cells.withColumnRenamed("total", "amount")), group)
+        .select(group, "size", F.expr("total - absorbed AS residual"))
     )
+    solved = _conjugate_gradients(materialize(unknowns), with_response, tolerance * penalty)
+    return solved.select(group, "effect")
+
+
+def _conjugate_gradients(
+    unknowns: DataFrame,
+    with_response: Callable[[DataFrame], DataFrame],
+    largest_residual: float,
+    max_steps: int = 500,
+) -> DataFrame:
+    """Solve a positive definite system for each row's ``effect``.
+
+    A row brings its right-hand side as ``residual`` and its preconditioner as ``size``.
+    ``with_response`` adds the product of the system's matrix and the column ``direction``.
+    """
+    energy_term, downhill = "residual * residual / size", F.expr("residual / size")
+    state = unknowns.withColumns({"effect": F.lit(0.0), "direction": downhill})
     for _ in range(max_steps):
-        moved = cells.join(state, group).withColumn("amount", F.col("n") * direction)
-        state = materialize(
-            state.join(absorbed(moved), group)
-            .withColumn("response", size * direction - F.col("absorbed"))
-            .drop("absorbed")
-        )
-        energy, curvature = _sums(state, "residual * residual / size", "direction * response")
+        state = materialize(with_response(state))
+        energy, curvature = _sums(state, energy_term, "direction * response")
         step = energy / curvature if curvature else 0.0
-        state = state.withColumns(
-            {
-                "effect": F.col("effect") + step * direction,
-                "residual": residual - step * F.col("response"),
-            }
-        )
-        next_energy, squared_norm = _sums(
-            state, "residual * residual / size", "residual * residual"
-        )
-        if squared_norm <= (tolerance * penalty) ** 2:
-            return state.select(group, "effect")
-        state = state.withColumn("direction", residual / size + next_energy / energy * direction)
+        effect = F.col("effect") + step * F.col("direction")
+        residual = F.col("residual") - step * F.col("response")
+        state = state.withColumns({"effect": effect, "residual": residual})
+
+        next_energy, squared_norm = _sums(state, energy_term, "residual * residual")
+        if squared_norm <= largest_residual**2:
+            return state
+        state = state.withColumn("direction", downhill + next_energy / energy * F.col("direction"))
     raise RuntimeError(f"The effects did not settle within {max_steps} steps")
 
 

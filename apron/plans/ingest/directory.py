@@ -1,5 +1,7 @@
 """The yearly airport directory, from response pages to the airport code table."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from apron.schemas import AIRPORT_CODES
 from apron.sinks.tables import current_table, replace_table, write_partition
 from apron.sources.landing import csv_records, finished_files
 from apron.sources.runs import counted_pages
-from apron.sources.tables import read_input, read_inputs, table_path
+from apron.sources.tables import read_input, read_inputs, read_pages, table_path
 from apron.sources.xml_pages import unnest_items
 from apron.workspace import list_names, output_folder
 
@@ -39,10 +41,10 @@ def run_airport_directory(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def run_airport_codes_landing(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Land each fetched edition of the airport directory as dated CSV."""
-    pages = read_input(spark, input_dir, "airport_code_pages")
+    pages = read_pages(spark, input_dir, "airport_code_pages", run_date)
     return land_counted_feed(
         pages, AIRPORT_CODES, output_folder(spark, output_dir), "airport_codes"
     )

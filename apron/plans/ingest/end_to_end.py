@@ -34,15 +34,13 @@ def run_feeds_to_airline_corr(
     parsed = parse_json_pages(read_input(spark, input_dir, "flight_status_pages"), FLIGHT_RECORD)
     unreadable = parsed.where("records IS NULL").drop("records")
     replace_table(unreadable, f"{root}/quarantine/feed_flight_pages")
-    flights = _store_raw(
-        page_flight_rows(first_readable_pages(parsed)), root, "flight_data", "FLIGHT_DATE"
-    )
+    flight_rows = page_flight_rows(first_readable_pages(parsed))
+    flights = _store_raw(flight_rows, root, "flight_data", "FLIGHT_DATE")
 
     lines = checked_weather_lines(read_input(spark, input_dir, "weather_pages"))
     replace_table(unusable_weather_lines(lines), f"{root}/quarantine/feed_weather_lines")
     weather = _store_raw(first_observations(lines, stations), root, "weather_infor", "obs_date")
 
     correlations = correlation_table(delay_weather_summaries(flights, weather, stations))
-    return publish_snapshot(
-        correlations, root, "feed_airline_corr", run_date or last_load_date(flights)
-    )
+    run_date = run_date or last_load_date(flights)
+    return publish_snapshot(correlations, root, "feed_airline_corr", run_date)

@@ -27,7 +27,7 @@ from apron.sinks.partitions import compacted, overwrite_partitions, rerun_partit
 from apron.sinks.tables import append_table, stage_parquet
 from apron.sources.landing import scan_landing_csv
 from apron.sources.runs import PAGE, open_ended_pages, records_until_empty, run_ends
-from apron.sources.tables import read_input, read_inputs, scan_or_empty, table_path
+from apron.sources.tables import read_input, read_inputs, read_pages, scan_or_empty, table_path
 from apron.vocabulary import HUBS, LANDING_HUBS
 from apron.workspace import cached, output_folder
 
@@ -108,10 +108,10 @@ def catch_up_flights(pages: DataFrame, table: str, ledger: str, until: date | No
 
 
 def run_flight_status_landing(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Land the hub flights of the paged flight status responses as dated CSV."""
-    pages = read_input(spark, input_dir, "flight_status_pages")
+    pages = read_pages(spark, input_dir, "flight_status_pages", run_date)
     return land_flight_status(pages, output_folder(spark, output_dir))
 
 

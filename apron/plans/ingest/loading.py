@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 from apron.schemas import DATE, DATETIME, LONG, TEXT, conform, extended, schema_of
 from apron.sinks.tables import append_table, stage_parquet
 from apron.sources.landing import csv_records, finished_files
-from apron.sources.tables import scan_or_empty, table_path
+from apron.sources.tables import distinct_values, scan_or_empty, scan_partitions, table_path
+from apron.workspace import list_names
 
-_LEDGER = schema_of(path=TEXT, batch_id=LONG)
+_LEDGER = schema_of(path=TEXT)
 
 
 @dataclass(frozen=True)
@@ -26,6 +27,17 @@ class LandedDataset:
     partition_cols: tuple[str, ...] = ("folder_date",)
     quoted: bool = True
 
+    @property
+    def stored_schema(self) -> StructType:
+        """The table's columns, then when each row's file landed and which batch loaded it."""
+        return extended(self.schema, loaded_at=DATETIME, folder_date=DATE, batch_id=LONG)
+
+
+def _not_yet_loaded(files: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The files that the ledger lacks. The contents of days without any are never read."""
+    pending = files.join(ledger, "path", "left_anti")
+    return pending.where(F.col("folder_date").isin(distinct_values(pending, "folder_date")))
+
 
 def load_new_files(
     files: DataFrame, dataset: LandedDataset, to_rows: Callable[[DataFrame], DataFrame], root: str
@@ -34,26 +46,24 @@ def load_new_files(
 
     ``to_rows`` types the text records. A ledger of paths is written last. A run that stopped
     before that leaves its batch number free, so the next run overwrites what it left behind.
-    The stored rows also carry ``loaded_at``, the time at which their file landed.
     """
-    spark = files.sparkSession
-    ledger_path, stage_path = f"{root}/ledgers/{dataset.name}", f"{root}/stage/{dataset.name}"
-    raw_path = table_path(f"{root}/raw", dataset.table)
-    stored = extended(dataset.schema, loaded_at=DATETIME, folder_date=DATE, batch_id=LONG)
-
-    ledger = scan_or_empty(spark, ledger_path, _LEDGER)
-    batch_id = (ledger.agg(F.max("batch_id")).first()[0] or 0) + 1
-    pending = finished_files(files, dataset.name).join(ledger, "path", "left_anti")
+    spark, stored = files.sparkSession, dataset.stored_schema
+    ledger, stage = f"{root}/ledgers/{dataset.name}", f"{root}/stage/{dataset.name}"
+    raw = table_path(f"{root}/raw", dataset.table)
+
+    batch_id, pending = len(list_names(spark, ledger)), finished_files(files, dataset.name)
+    if batch_id:
+        pending = _not_yet_loaded(pending, scan_or_empty(spark, ledger, _LEDGER))
     records = csv_records(pending, dataset.record, dataset.quoted)
 
     rejected = records.where("rejected").select("path", "raw_line")
     append_table(rejected, f"{root}/quarantine/{dataset.name}_lines", batch_id=batch_id)
 
-    rows = to_rows(records.where("NOT rejected")).withColumns(
-        {"loaded_at": F.col("landed_at"), "batch_id": F.lit(batch_id)}
-    )
-    stage_parquet(conform(rows, stored), stage_path, ["batch_id", *dataset.partition_cols])
-    staged = scan_or_empty(spark, stage_path, stored).where(F.col("batch_id") == batch_id)
-    append_table(staged, raw_path, stored, dataset.partition_cols, batch_id)
-    append_table(pending.select("path"), ledger_path, batch_id=batch_id)
-    return scan_or_empty(spark, raw_path, stored).select(dataset.schema.names)
+    origin = {"loaded_at": F.col("landed_at"), "batch_id": F.lit(batch_id)}
+    rows = to_rows(records.where("NOT rejected")).withColumns(origin)
+    stage_parquet(conform(rows, stored), stage, ["batch_id", *dataset.partition_cols])
+    staged = scan_partitions(spark, stage, stored, "batch_id", [batch_id])
+    append_table(staged, raw, partition_cols=dataset.partition_cols, batch_id=batch_id)
+
+    append_table(pending.select("path"), ledger, batch_id=batch_id)
+    return scan_or_empty(spark, raw, stored).select(dataset.schema.names)

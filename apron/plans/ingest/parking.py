@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,7 @@ from apron.sinks.partitions import compacted
 from apron.sinks.tables import append_unseen
 from apron.sources.landing import csv_records, finished_files, scan_landing_csv
 from apron.sources.runs import POLL, has_good_status, latest_attempts
-from apron.sources.tables import read_input
+from apron.sources.tables import read_input, read_pages
 from apron.sources.xml_pages import parse_nested_xml_pages, parse_xml_pages, unnest_items
 from apron.workspace import cached, output_folder
 
@@ -124,18 +125,18 @@ def first_snapshot_per_hour(files: DataFrame) -> DataFrame:
 
 
 def run_parking_reported_landing(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Land the car park snapshots of the airports that report their own congestion."""
-    pages = read_input(spark, input_dir, "parking_pages")
+    pages = read_pages(spark, input_dir, "parking_pages", run_date)
     return land_parking_snapshots(pages, REPORTED, output_folder(spark, output_dir))
 
 
 def run_parking_counts_landing(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Land Incheon's car park snapshots, with congestion derived from its counts."""
-    pages = read_input(spark, input_dir, "parking_pages")
+    pages = read_pages(spark, input_dir, "parking_pages", run_date)
     return land_parking_snapshots(pages, COUNTS, output_folder(spark, output_dir))
 
 

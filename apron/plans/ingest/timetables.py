@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from apron.operators.rows import filter_either_endpoint
 from apron.plans.ingest.counted_feeds import land_counted_feed
 from apron.schemas import DOMESTIC_SERVICE, INTERNATIONAL_SERVICE
 from apron.sources.runs import counted_pages
-from apron.sources.tables import read_input
+from apron.sources.tables import read_input, read_pages
 from apron.sources.xml_pages import unnest_items
 from apron.vocabulary import LANDING_HUBS
 from apron.workspace import output_folder
@@ -60,18 +61,18 @@ def land_timetable(pages: DataFrame, kind: Timetable, root: str) -> DataFrame:
 
 
 def run_domestic_timetable_landing(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Land the domestic services of the hubs as dated CSV."""
-    pages = read_input(spark, input_dir, "timetable_pages")
+    pages = read_pages(spark, input_dir, "timetable_pages", run_date)
     return land_timetable(pages, DOMESTIC, output_folder(spark, output_dir))
 
 
 def run_international_timetable_landing(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Land the international services of the hubs as dated CSV."""
-    pages = read_input(spark, input_dir, "timetable_pages")
+    pages = read_pages(spark, input_dir, "timetable_pages", run_date)
     return land_timetable(pages, INTERNATIONAL, output_folder(spark, output_dir))
 
 

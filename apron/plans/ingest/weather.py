@@ -1,5 +1,6 @@
 """Station weather, from response pages to the raw weather table."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from apron.sinks.tables import append_unseen
 from apron.sources.landing import NUMBERED_WEATHER_RECORD, scan_landing_csv
 from apron.sources.runs import POLL, latest_attempts
 from apron.sources.station_text import station_text_lines, station_text_rows
-from apron.sources.tables import read_input, read_inputs
+from apron.sources.tables import read_inputs, read_pages
 from apron.workspace import output_folder
 
 LANDED_WEATHER = LandedDataset(
@@ -74,10 +75,10 @@ def land_weather_hours(pages: DataFrame, root: str) -> DataFrame:
 
 
 def run_weather_hourly_landing(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Split the stations' hourly text responses into fields and land them as CSV."""
-    pages = read_input(spark, input_dir, "weather_pages")
+    pages = read_pages(spark, input_dir, "weather_pages", run_date)
     return land_weather_hours(pages, output_folder(spark, output_dir))
 
 

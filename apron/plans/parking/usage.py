@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from apron.functions.columns import aliased, sum_where
 from apron.functions.congestion import congestion_level, is_full
 from apron.functions.times import (
     DAY_MINUTES,
@@ -76,7 +77,7 @@ def parking_daily_usage(parking: DataFrame, hold_minutes: int = 15) -> DataFrame
     held, zero = F.col("held"), F.lit(0)
     usage = {
         "covered_seconds": F.sum(held),
-        "full_seconds": F.sum(F.when(is_full("parkingCongestion"), held).otherwise(0)),
+        "full_seconds": sum_where(is_full("parkingCongestion"), held),
         "mean_occupancy": F.try_divide(F.sum(held * F.col("occupancy")), F.sum(held)),
         "cars_in": F.sum(F.greatest(F.col("change"), zero)),
         "cars_out": F.sum(F.greatest(-F.col("change"), zero)),
@@ -86,7 +87,7 @@ def parking_daily_usage(parking: DataFrame, hold_minutes: int = 15) -> DataFrame
         .withColumn("second", seconds_between(midnight, "read_at"))
         .withColumns({"held": F.greatest(until - F.greatest(second, zero), zero), "change": change})
         .groupBy("bin", *LOT)
-        .agg(*[aggregate.alias(name) for name, aggregate in usage.items()])
+        .agg(*aliased(usage))
         .where("covered_seconds > 0")
         .select(*LOT, date_of(midnight).alias("usage_date"), *usage)
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from apron.functions.columns import computed_once, count_where
+from apron.functions.columns import computed_once, count_where, sum_where
 from apron.functions.text import clean_name, standard_place
 from apron.functions.times import minutes_between, observation_window, parse_minute_stamp
 from apron.operators.rows import union_batches
@@ -31,7 +31,7 @@ def xml_field_inventory(pages: DataFrame) -> DataFrame:
     )
     per_field = per_text.groupBy("feed", "field_path").agg(
         F.sum("items").alias("item_count"),
-        F.sum(F.when(F.col("text").isNull(), 0).otherwise(F.col("items"))).alias("filled_count"),
+        sum_where(F.col("text").isNotNull(), "items").alias("filled_count"),
         F.count("text").alias("distinct_values"),
         F.min("first").alias("first_run"),
         F.max("last").alias("last_run"),
@@ -92,12 +92,7 @@ def hub_spelling_loss(pages: DataFrame) -> DataFrame:
         routes.withColumn("repaired_ends", repaired)
         .withColumn("hub", F.explode(F.lit(list(HUBS))))
         .groupBy("request_key", "hub")
-        .agg(
-            *[
-                F.sum(F.when(kept, F.col("count")).otherwise(0)).alias(name)
-                for name, kept in matchings.items()
-            ]
-        )
+        .agg(*[sum_where(kept, "count").alias(name) for name, kept in matchings.items()])
     )
 
 

@@ -66,12 +66,11 @@ def run_dimension_match_audit(spark: SparkSession, input_dir: str) -> DataFrame:
         "station": (flights.select("AIRPORT"), stations.select("AIRPORT_CODE")),
         "airport": (weather.select("S"), stations.select("S")),
     }
-    return union_batches(
-        *[
-            unmatched_values(*sides).select(F.lit(name).alias("lookup"), "*")
-            for name, sides in lookups.items()
-        ]
-    )
+    audits = [
+        unmatched_values(*sides).select(F.lit(name).alias("lookup"), "*")
+        for name, sides in lookups.items()
+    ]
+    return union_batches(*audits)
 
 
 def run_airport_name_repair(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -60,12 +60,8 @@ def offending_rows(raw: DataFrame, rules: Rules) -> DataFrame:
 
     Rows that differ only in ``loaded_at`` are listed once, with their number of ``copies``.
     """
-    content = [
-        nan_to_null(n).alias(n)
-        if kind == "double" else n
-        for n, kind in raw.drop("loaded_at").dtypes
-    ]
-    distinct = raw.groupBy(*content).agg(
+    rows = raw.withColumns({n: nan_to_null(n) for n, kind in raw.dtypes if kind == "double"})
+    distinct = rows.groupBy(raw.drop("loaded_at").columns).agg(
         F.count("*").alias("copies"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
@@ -108,10 +104,11 @@ def flight_status_history(flights: DataFrame) -> DataFrame:
     """
     status = ("STD", "ETD", "RMK_KOR")
     loads = keep_greatest_per_key(flights.where("UFID IS NOT NULL"), ["UFID", "loaded_at"])
-    by_load = Window.partitionBy(F.xxhash64("UFID"), "UFID").orderBy("loaded_at")
+    by_load = Window.partitionBy("id_hash", "UFID").orderBy("loaded_at")
     unchanged = F.struct(*status).eqNullSafe(F.lag(F.struct(*status)).over(by_load))
     return (
-        loads.withColumn("unchanged", unchanged)
+        loads.withColumn("id_hash", F.xxhash64("UFID"))
+        .withColumn("unchanged", unchanged)
         .where("NOT unchanged")
         .select(
             "UFID",
@@ -139,9 +136,8 @@ def run_raw_table_quality(
     reports = []
     for name, raw, rules in zip(names, tables, rule_sets, strict=True):
         offending = replace_table(offending_rows(raw, rules), f"{root}/quarantine/{name}_rows")
-        reports.append(
-            rule_counts(raw, offending, rules).select(F.lit(name).alias("table_name"), "*")
-        )
+        counts = rule_counts(raw, offending, rules)
+        reports.append(counts.select(F.lit(name).alias("table_name"), "*"))
     return union_batches(*reports)
 
 

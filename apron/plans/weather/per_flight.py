@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apron.functions.columns import aliased
 from apron.functions.times import add_minutes, minutes_between
 from apron.operators.correlation import grouped_correlation, pearson
 from apron.operators.current import current_flights, current_observations
@@ -37,9 +38,8 @@ def flight_weather_summary(
         "max_gust": F.max("WS10_MAX"),
         "min_vis": F.min("L_VIS"),
     }
-    aggregates = [aggregate.alias(name) for name, aggregate in conditions.items()]
     windows = summarise_lookback(
-        timed, current_observations(weather), *aggregates, time="actual_time"
+        timed, current_observations(weather), *aliased(conditions), time="actual_time"
     )
     return (
         timed.join(growing(splittable(windows)), ["actual_time", "S"], "left")

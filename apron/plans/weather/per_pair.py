@@ -30,7 +30,7 @@ def delay_category_weather(
     condensed = condensed_flight_weather(
         station_departures(flights, stations),
         model_observations(weather),
-        *[aggregate.alias(name) for name, aggregate in sums.items()],
+        *aliased(sums),
     )
     group = [AIRLINE, "DELAY_CATEGORY"]
     totals = (

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apron.functions.columns import count_where
+from apron.functions.columns import count_where, sum_where
 from apron.functions.times import add_minutes, minutes_between
 from apron.operators.current import current_flights, current_observations, timed_observations
 from apron.operators.lookups import code_positions, main_stations, station_listings
@@ -43,12 +43,12 @@ def weather_outages(flights: DataFrame, weather: DataFrame, stations: DataFrame)
         .agg(F.max("observed_at").alias("observed_at"), F.sum("flights").alias("flights"))
     )
     gap_start = add_minutes("previous", 1)
-    unobserved = F.when(F.col("observed_at").isNull(), F.col("flights")).otherwise(0)
+    unobserved = sum_where(F.col("observed_at").isNull(), "flights")
     gaps = (
         with_previous(timeline, ["S"], "time", "observed_at")
         .where(F.col("previous").isNotNull() & ~gap_start.eqNullSafe(F.col("observed_at")))
         .groupBy("S", "previous")
-        .agg(F.max("observed_at").alias("resumed"), F.sum(unobserved).alias("flights"))
+        .agg(F.max("observed_at").alias("resumed"), unobserved.alias("flights"))
     )
     return gaps.where("resumed IS NOT NULL").select(
         "S",

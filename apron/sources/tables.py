@@ -75,6 +75,14 @@ def read_inputs(spark: SparkSession, input_dir: str, *names: str) -> list[DataFr
     return [read_input(spark, input_dir, name) for name in names]
 
 
+def read_pages(
+    spark: SparkSession, input_dir: str, name: str, run_date: date | None = None
+) -> DataFrame:
+    """A table of responses: all of them, or those of the runs scheduled on one UTC date."""
+    pages = read_input(spark, input_dir, name)
+    return pages.where(date_of("run_ts") == run_date) if run_date else pages
+
+
 def read_checked_inputs(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:
     """Like ``read_inputs``, but raises ``SchemaError`` if the stored columns have drifted."""
     for name in names:

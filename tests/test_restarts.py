@@ -84,6 +84,18 @@ def test_landing_reports_the_runs_that_did_not_end_cleanly(spark, tmp_path):
     assert set(bag(report, "request_id", "stop_reason")) == {(2, "error"), (3, "missing")}
 
 
+def test_landing_one_date_leaves_the_other_dates_files(spark, tmp_path):
+    payload = build.json_payload(build.flight_record())
+    pages = [build.page(n, payload, request_id=n, run_ts=datetime(2024, 6, n)) for n in (1, 2)]
+    input_dir = write_inputs(tmp_path / "in", flight_status_pages=pages)
+    land, landing = JOBS["flight_status_landing"], tmp_path / "landing" / "flight_data"
+    land(spark, input_dir, str(tmp_path))
+    before = set(landing.rglob("*.csv"))
+
+    assert land(spark, input_dir, str(tmp_path), date(2024, 6, 2)).count() == 2
+    assert {path.parent.name for path in before if path.exists()} == {"run_date=2024-06-01"}
+
+
 def test_rows_of_one_missed_date_do_not_hide_the_next(spark, tmp_path):
     on_the_third = build.json_payload(build.flight_record(FLIGHT_DATE="20240603"))
     pages = [
