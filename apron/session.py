@@ -12,6 +12,8 @@ SETTINGS = {
     # Pages compress well and take long to parse, so small inputs are worth several tasks too.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.files.openCostInBytes": "512k",
+    # A micro-batch or an iteration reuses more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -22,6 +22,7 @@ def assert_least_squares(table: pd.DataFrame, x: np.ndarray, y: np.ndarray) -> N
         slope_weights = np.linalg.pinv(_centred(x), 1e-9)
         weights = np.vstack([1 / n - x.mean(axis=0) @ slope_weights, slope_weights])
         errors = np.sqrt(residual / degrees * np.sum(weights**2, axis=1))
+        ratios = coefs / np.where(errors > 0, errors, np.nan)
         likelihood = -n / 2 * (np.log(2 * np.pi * residual / n) + 1)
         statistic = (total - residual) / rank / (residual / degrees)
         expected |= {
@@ -33,8 +34,8 @@ def assert_least_squares(table: pd.DataFrame, x: np.ndarray, y: np.ndarray) -> N
             "AIC": 2 * (rank + 1) - 2 * likelihood,
             "BIC": (rank + 1) * np.log(n) - 2 * likelihood,
             "std_err": errors,
-            "t": coefs / errors,
-            "p_value": [f_tail(t**2, 1, degrees) for t in coefs / errors],
+            "t": ratios,
+            "p_value": [f_tail(t**2, 1, degrees) for t in ratios],
             "conf_low": coefs - t_critical(0.05, degrees) * errors,
             "conf_high": coefs + t_critical(0.05, degrees) * errors,
         }

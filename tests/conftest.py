@@ -21,7 +21,6 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs spend most of their time compiling code that runs only once.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
-        "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = build_session("apron tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -1,7 +1,8 @@
-"""Stopping a job on purpose, to see what a restart makes of it."""
+"""Stopping jobs on purpose, to see what a restart makes of it."""
 
-from collections.abc import Callable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from pathlib import Path
 from unittest import mock
 
 from pyspark.errors import StreamingQueryException
@@ -12,23 +13,25 @@ class Stopped(Exception):
     """The made-up failure."""
 
 
-def run_with_stops(job: Callable):
-    """Run ``job`` to its end, but stop and restart it after its first write to each folder."""
-    written = set()
+class Stopper:
+    """Stops a job right after its first write to each folder under its output folder."""
 
-    def then_stop(write: Callable) -> Callable:
+    def __init__(self) -> None:
+        self._written: dict[Path, set[str]] = {}
+
+    def then_stop(self, write: Callable) -> Callable:
         def write_and_stop(writer, path, *arguments, **options):
             write(writer, path, *arguments, **options)
-            if path not in written and "/scratch-" not in path:
-                written.add(path)
-                raise Stopped(path)
+            for folder in Path(path).parents:
+                if folder in self._written and path not in self._written[folder]:
+                    self._written[folder].add(path)
+                    raise Stopped(path)
 
         return write_and_stop
 
-    with ExitStack() as patches:
-        for method in ("save", "parquet"):
-            stopping = then_stop(getattr(DataFrameWriter, method))
-            patches.enter_context(mock.patch.object(DataFrameWriter, method, stopping))
+    def run(self, job: Callable, output_folder: Path):
+        """Restart ``job`` after each stop until it ends, and return its result."""
+        written = self._written[output_folder] = set()
         while True:
             stops = len(written)
             try:
@@ -37,5 +40,15 @@ def run_with_stops(job: Callable):
                 if len(written) == stops:
                     raise
             else:
-                assert stops > 0
+                assert self._written.pop(output_folder)
                 return result
+
+
+@contextmanager
+def stopping_writes() -> Iterator[Stopper]:
+    stopper = Stopper()
+    writes = {
+        name: stopper.then_stop(getattr(DataFrameWriter, name)) for name in ("save", "parquet")
+    }
+    with mock.patch.multiple(DataFrameWriter, **writes):
+        yield stopper

@@ -12,11 +12,13 @@ import pytest
 from apron import sql
 from apron.jobs import all_jobs
 from apron.plans.analytics.sql import FLIGHT_WEATHER
+from apron.plans.models.delays import run_delay_cause_attribution
 from apron.plans.weather.sql import FLIGHT_WEATHER_SUMMARY
 from apron.schemas import AIRLINE, LOT, MODEL_MEASURES
 from tests import brute_force
 from tests.building import INCHEON_STATION, flight, observation, write_inputs
-from tests.comparing import query
+from tests.comparing import query, statement_of
+from tests.side_by_side import side_by_side
 
 MEASURES = list(MODEL_MEASURES)
 TERMS = ["const", *MEASURES]
@@ -24,9 +26,16 @@ MEASURED_FLIGHTS = f"FROM {sql.FLIGHTS} WHERE delay IS NOT NULL AND AIRLINE_KORE
 DATED_FLIGHTS = f"FROM {sql.FLIGHTS} WHERE delay IS NOT NULL AND FLIGHT_DATE IS NOT NULL"
 NAMED_SUMMARY = f"FROM ({FLIGHT_WEATHER_SUMMARY}) WHERE AIRLINE_KOREAN <> 'nan'"
 
+# Random rows hold nothing to learn, so accuracy is judged on the sample tables only.
+ON_SAMPLES = pytest.mark.parametrize("input_dir", ["sample_dir"], indirect=True)
 
-def run(spark, job: str, input_dir: str) -> pd.DataFrame:
-    return all_jobs()[job](spark, input_dir).toArrow().to_pandas()
+
+@pytest.fixture(scope="module")
+def result_of(spark, input_dir):
+    """The result of any job that has no SQL statement, by the job's name."""
+    jobs = {name: job for name, job in all_jobs().items() if not statement_of(job)}
+    results = side_by_side(lambda name: jobs[name](spark, input_dir).toArrow(), jobs)
+    return lambda name: results[name].result().to_pandas()
 
 
 def select(input_dir: str, statement: str) -> pd.DataFrame:
@@ -43,9 +52,9 @@ def assert_quantiles(estimates, values: np.ndarray, levels: dict[str, float], er
 @pytest.mark.parametrize(
     "job", ["airline_weather_regr", "ols_coefficient_table", "airline_weather_regr_text"]
 )
-def test_regression_table(spark, input_dir, job):
+def test_regression_table(result_of, input_dir, job):
     table = (
-        run(spark, job, input_dir).set_index([AIRLINE, "x"]).replace("null", "nan").astype(float)
+        result_of(job).set_index([AIRLINE, "x"]).replace("null", "nan").astype(float)
     )
     airlines = select(input_dir, FLIGHT_WEATHER).dropna().groupby(AIRLINE)
     assert len(table) == 5 * len(airlines)
@@ -54,17 +63,17 @@ def test_regression_table(spark, input_dir, job):
         brute_force.assert_least_squares(table.loc[airline].loc[TERMS], x, y)
 
 
-def test_coefficients_and_fit_statistics_are_those_of_the_table(spark, odd_dir):
-    table = run(spark, "ols_coefficient_table", odd_dir)
+def test_coefficients_and_fit_statistics_are_those_of_the_table(result_of):
+    table = result_of("ols_coefficient_table")
     coefs, fits = (
-        run(spark, job, odd_dir).set_index(AIRLINE).sort_index()
+        result_of(job).set_index(AIRLINE).sort_index()
         for job in ("grouped_ols", "ols_fit_statistics")
     )
     np.testing.assert_allclose(coefs, table.pivot(index=AIRLINE, columns="x", values="coef")[TERMS])
     np.testing.assert_allclose(fits, table.groupby(AIRLINE).first()[fits.columns])
 
 
-def test_adjusted_delay_is_the_ridge_solution(spark, input_dir):
+def test_adjusted_delay_is_the_ridge_solution(result_of, input_dir):
     flights = select(input_dir, MEASURED_FLIGHTS).dropna(subset=["AIRPORT", "FLIGHT_DATE"])
     airlines = pd.get_dummies(flights[AIRLINE], dtype=float)
     design = np.hstack(
@@ -74,7 +83,7 @@ def test_adjusted_delay_is_the_ridge_solution(spark, input_dir):
     effects = np.linalg.solve(design.T @ design + 10 * np.eye(design.shape[1]), design.T @ centred)
     own = effects[: airlines.shape[1]]
 
-    found = run(spark, "airline_adjusted_delay", input_dir).set_index(AIRLINE).sort_index()
+    found = result_of("airline_adjusted_delay").set_index(AIRLINE).sort_index()
     np.testing.assert_allclose(
         found[["flights", "mean_delay"]], flights.groupby(AIRLINE).delay.agg(["size", "mean"])
     )
@@ -82,9 +91,9 @@ def test_adjusted_delay_is_the_ridge_solution(spark, input_dir):
     np.testing.assert_allclose(found.adjusted_delay, expected, rtol=1e-4)
 
 
-def test_holdout_errors(spark, input_dir):
+def test_holdout_errors(result_of, input_dir):
     flights = select(input_dir, NAMED_SUMMARY).dropna(subset=MEASURES)
-    found = run(spark, "airline_regr_holdout", input_dir).set_index(AIRLINE)
+    found = result_of("airline_regr_holdout").set_index(AIRLINE)
     assert set(found.index) == set(flights[AIRLINE])
     for airline, own in flights.groupby(AIRLINE):
         is_test = own.FLIGHT_DATE == flights.FLIGHT_DATE.max()
@@ -102,9 +111,9 @@ def test_holdout_errors(spark, input_dir):
         np.testing.assert_allclose(found.loc[airline], [len(train), len(test), *errors], 1e-6)
 
 
-def test_robust_fits_reach_the_least_loss(spark, input_dir):
+def test_robust_fits_reach_the_least_loss(result_of, input_dir):
     flights = select(input_dir, NAMED_SUMMARY).dropna(subset=MEASURES)
-    found = run(spark, "airline_weather_robust_regr", input_dir).set_index(AIRLINE)
+    found = result_of("airline_weather_robust_regr").set_index(AIRLINE)
     assert found.flights.to_dict() == flights.groupby(AIRLINE).size().to_dict()
     for airline, own in flights.groupby(AIRLINE):
         count, loss, intercept, *slopes = found.loc[airline]
@@ -115,9 +124,9 @@ def test_robust_fits_reach_the_least_loss(spark, input_dir):
         )
 
 
-def test_bootstrap_intervals(spark, input_dir):
+def test_bootstrap_intervals(result_of, input_dir):
     flights = select(input_dir, NAMED_SUMMARY).dropna(subset="WS10")
-    found = run(spark, "airline_corr_bootstrap", input_dir).set_index(AIRLINE)
+    found = result_of("airline_corr_bootstrap").set_index(AIRLINE)
     assert found.flights.to_dict() == flights.groupby(AIRLINE).size().to_dict()
     near = []
     for airline, own in flights.groupby(AIRLINE):
@@ -134,7 +143,7 @@ def test_bootstrap_intervals(spark, input_dir):
     assert np.mean(near) >= 0.9
 
 
-def test_airport_pagerank(spark, input_dir):
+def test_airport_pagerank(result_of, input_dir):
     links = select(
         input_dir,
         """SELECT BOARDING_KOR AS src, ARRIVED_KOR AS dst, count(DISTINCT UFID) AS weight
@@ -147,16 +156,16 @@ def test_airport_pagerank(spark, input_dir):
     moves = weights.div(weights.sum(axis=1), axis=0).fillna(1 / len(places))
     limit = np.linalg.matrix_power(0.85 * moves.to_numpy() + 0.15 / len(places), 500)[0]
 
-    found = run(spark, "airport_pagerank", input_dir).sort_values("place")
+    found = result_of("airport_pagerank").sort_values("place")
     np.testing.assert_allclose(found.score, limit, 5e-5)
     np.testing.assert_array_equal(found.links_out, (weights > 0).sum(axis=1))
     np.testing.assert_array_equal(found.links_in, (weights > 0).sum(axis=0))
 
 
-def test_delay_quantiles(spark, input_dir):
+def test_delay_quantiles(result_of, input_dir):
     flights = select(input_dir, MEASURED_FLIGHTS)
     groups = {"all": flights, **dict(list(flights.groupby(AIRLINE)))}
-    found = run(spark, "delay_quantiles", input_dir).fillna("all").set_index(AIRLINE)
+    found = result_of("delay_quantiles").fillna("all").set_index(AIRLINE)
     assert found.flights.to_dict() == {name: len(group) for name, group in groups.items()}
     for name, group in groups.items():
         assert_quantiles(
@@ -164,10 +173,10 @@ def test_delay_quantiles(spark, input_dir):
         )
 
 
-def test_weather_percentiles(spark, input_dir):
+def test_weather_percentiles(result_of, input_dir):
     observations = select(input_dir, f"FROM {sql.OBSERVATIONS}")
     groups = observations.melt("S", [*MEASURES, "L_VIS"]).dropna().groupby(["S", "variable"])
-    found = run(spark, "weather_percentiles", input_dir).set_index(["S", "measure"])
+    found = result_of("weather_percentiles").set_index(["S", "measure"])
     assert found.observations.to_dict() == groups.size().to_dict()
     for key, group in groups:
         assert_quantiles(
@@ -175,7 +184,7 @@ def test_weather_percentiles(spark, input_dir):
         )
 
 
-def test_sketches_count_a_flight_once_across_hubs(spark, input_dir):
+def test_sketches_count_a_flight_once_across_hubs(result_of, input_dir):
     exact = select(
         input_dir,
         """SELECT ['hub_day', 'hub', 'day', 'all'][1 + grouping(target_airport, FLIGHT_DATE)]
@@ -184,11 +193,11 @@ def test_sketches_count_a_flight_once_across_hubs(spark, input_dir):
            FROM flight_data WHERE UFID IS NOT NULL AND FLIGHT_DATE IS NOT NULL
            GROUP BY CUBE (target_airport, FLIGHT_DATE)""",
     )
-    both = run(spark, "distinct_flights_sketch", input_dir).merge(exact, how="outer")
+    both = result_of("distinct_flights_sketch").merge(exact, how="outer")
     assert (abs(both.flights - both.truth) <= np.maximum(0.05 * both.truth, 2)).all()
 
 
-def test_field_inventory(spark, input_dir):
+def test_field_inventory(result_of, input_dir):
     def fields(element, prefix=""):
         for tag, child in {c.tagName: c for c in element.childNodes if c.localName}.items():
             below = list(fields(child, f"{prefix}{tag}/"))
@@ -217,13 +226,14 @@ def test_field_inventory(spark, input_dir):
         )
         for key, g in groups
     }
-    found = run(spark, "xml_field_inventory", input_dir).itertuples(index=False)
+    found = result_of("xml_field_inventory").itertuples(index=False)
     assert {row[:2]: row[2:] for row in found} == expected
 
 
-def test_regimes_are_a_good_clustering(spark, sample_dir):
-    found = run(spark, "weather_regimes", sample_dir).sort_values(["S", "hour_start"])
-    observations = select(sample_dir, f"FROM {sql.OBSERVATIONS}").dropna(subset=MEASURES)
+@ON_SAMPLES
+def test_regimes_are_a_good_clustering(result_of, input_dir):
+    found = result_of("weather_regimes").sort_values(["S", "hour_start"])
+    observations = select(input_dir, f"FROM {sql.OBSERVATIONS}").dropna(subset=MEASURES)
     hours = observations.groupby(["S", observations.observed_at.dt.floor("h")])
     means = hours[MEASURES].mean().to_numpy()
     np.testing.assert_allclose(found[MEASURES], means)
@@ -235,10 +245,11 @@ def test_regimes_are_a_good_clustering(spark, sample_dir):
     assert np.choose(regimes, distances.T).sum() <= 1.15 * brute_force.best_k_means_cost(points, 6)
 
 
-def test_classifier_beats_the_base_rate_on_the_unseen_day(spark, sample_dir):
-    flights = select(sample_dir, DATED_FLIGHTS).set_index("UFID")
+@ON_SAMPLES
+def test_classifier_beats_the_base_rate_on_the_unseen_day(result_of, input_dir):
+    flights = select(input_dir, DATED_FLIGHTS).set_index("UFID")
     is_long, is_test = flights.delay >= 30, flights.FLIGHT_DATE == flights.FLIGHT_DATE.max()
-    found = run(spark, "long_delay_classifier", sample_dir).set_index("UFID")
+    found = result_of("long_delay_classifier").set_index("UFID")
     assert found.long_delay.to_dict() == is_long[is_test].to_dict()
 
     def log_loss(chance) -> float:
@@ -250,23 +261,24 @@ def test_classifier_beats_the_base_rate_on_the_unseen_day(spark, sample_dir):
     assert log_loss(found.probability) < log_loss(is_long[~is_test].mean())
 
 
-def test_forecast_beats_each_lots_mean_on_the_unseen_day(spark, sample_dir):
+@ON_SAMPLES
+def test_forecast_beats_each_lots_mean_on_the_unseen_day(result_of, input_dir):
     hourly = select(
-        sample_dir,
+        input_dir,
         f"""SELECT {sql.LOT}, date_trunc('hour', read_at) AS hour_start, avg(cars / spaces) AS truth
             FROM {sql.READINGS} GROUP BY ALL""",
     )
     earlier = hourly[hourly.hour_start < hourly.hour_start.max().normalize()]
     usual = earlier.groupby(list(LOT)).truth.mean().rename("usual")
-    found = run(spark, "parking_forecast", sample_dir).merge(hourly, how="left").join(usual, on=LOT)
+    found = result_of("parking_forecast").merge(hourly, how="left").join(usual, on=LOT)
     assert len(found) == 24 * len(usual)
     assert (found.forecast >= 0).all()
     np.testing.assert_allclose(found.actual, found.truth)
     assert abs(found.forecast - found.actual).mean() <= 0.7 * abs(found.usual - found.actual).mean()
 
 
-def test_causes_add_up_to_the_lateness(spark, input_dir):
-    found = run(spark, "delay_cause_attribution", input_dir).set_index("UFID")
+def test_causes_add_up_to_the_lateness(result_of, input_dir):
+    found = result_of("delay_cause_attribution").set_index("UFID")
     flights = select(input_dir, DATED_FLIGHTS).set_index("UFID")
     assert found.delay.to_dict() == flights.delay.to_dict()
     parts = found[["weather_minutes", "congestion_minutes", "airline_minutes"]]
@@ -285,6 +297,6 @@ def test_a_planted_cause_gets_the_blame(spark, tmp_path):
         weather_infor=[observation(60 * h, WS10=100.0 * windy[h]) for h in hours],
         weather_airport_conn=[INCHEON_STATION],
     )
-    found = run(spark, "delay_cause_attribution", input_dir)
+    found = run_delay_cause_attribution(spark, input_dir).toPandas()
     np.testing.assert_allclose(found.weather_minutes, found.delay - 5, atol=1e-9)
     np.testing.assert_allclose(found.airline_minutes, 5)

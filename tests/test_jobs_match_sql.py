@@ -1,30 +1,24 @@
 """Every job that has a SQL statement returns exactly its rows."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from apron.jobs import all_jobs
 from tests.comparing import assert_same_rows, query, statement_of
+from tests.side_by_side import selected_names, side_by_side
 
 STATED_JOBS = {name: job for name, job in all_jobs().items() if statement_of(job)}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, input_dir):
-    """The selected jobs' coming results. Small jobs leave most cores idle, so a few run at once."""
-    selected = [item for item in request.session.items if item.module is request.module]
-    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
-    pool = ThreadPoolExecutor(4)
-    yield {
-        name: pool.submit(lambda job: job(spark, input_dir).toArrow(), STATED_JOBS[name])
-        for name in names
-    }
-    pool.shutdown(cancel_futures=True)
+def stated_results(request, spark, input_dir):
+    def run(name: str):
+        return STATED_JOBS[name](spark, input_dir).toArrow()
+
+    return side_by_side(run, selected_names(request))
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_statement(input_dir, results, name):
+def test_job_matches_its_statement(input_dir, stated_results, name):
     expected = query(input_dir, statement_of(STATED_JOBS[name]))
     assert expected.num_rows > 0
-    assert_same_rows(results[name].result(), expected)
+    assert_same_rows(stated_results[name].result(), expected)

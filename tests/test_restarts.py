@@ -12,7 +12,8 @@ from apron.sources.tables import read_input
 from tests import building as build
 from tests.building import bag, write_inputs
 from tests.comparing import assert_same_rows, query, statement_of
-from tests.stopping import run_with_stops
+from tests.side_by_side import selected_names, side_by_side
+from tests.stopping import stopping_writes
 
 JOBS = all_jobs()
 
@@ -21,6 +22,21 @@ def files_in(folder: Path) -> set[Path]:
     return {path for path in folder.rglob("*") if path.is_file()}
 
 
+@pytest.fixture(scope="module")
+def restarted_jobs(request, spark, odd_dir, tmp_path_factory):
+    """Each job's result after it was stopped at every write, and after one more run."""
+    root = tmp_path_factory.mktemp("restarted")
+
+    def restart(name: str):
+        def run():
+            return JOBS[name](spark, odd_dir, str(root / name)).toArrow()
+
+        return stopper.run(run, root / name), run()
+
+    with stopping_writes() as stopper:
+        return side_by_side(restart, selected_names(request))
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -36,13 +52,11 @@ def files_in(folder: Path) -> set[Path]:
         "flight_weather_incremental",
     ],
 )
-def test_stops_and_reruns_change_nothing(spark, odd_dir, tmp_path, name):
-    def run():
-        return JOBS[name](spark, odd_dir, str(tmp_path)).toArrow()
-
+def test_stops_and_reruns_change_nothing(odd_dir, restarted_jobs, name):
     expected = query(odd_dir, statement_of(JOBS[name]))
-    assert_same_rows(run_with_stops(run), expected)
-    assert_same_rows(run(), expected)
+    after_stops, after_rerun = restarted_jobs[name].result()
+    assert_same_rows(after_stops, expected)
+    assert_same_rows(after_rerun, expected)
 
 
 def test_the_daily_run_resumes_without_redoing_finished_tables(spark, odd_dir, tmp_path):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
@@ -15,7 +16,8 @@ from tests import building as build
 from tests.building import bag, input_table, write_rows
 from tests.comparing import assert_same_rows, query, statement_of
 from tests.odd_tables import odd_tables
-from tests.stopping import run_with_stops
+from tests.side_by_side import selected_names, side_by_side
+from tests.stopping import stopping_writes
 
 STREAMED_TABLES = {
     "flights": ["flight_status_pages"],
@@ -31,21 +33,32 @@ STREAMED_TABLES = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_a_batch_that_is_stopped_after_each_write_counts_once(spark, odd_dir, tmp_path, name):
-    job, tables = all_jobs()[f"stream_{name}"], odd_tables()
+@pytest.fixture(scope="module")
+def resumed_streams(request, spark, odd_dir, tmp_path_factory):
+    """Each stream's table after two batches, of which the second was stopped at every write."""
+    root, tables, jobs = tmp_path_factory.mktemp("resumed"), odd_tables(), all_jobs()
 
-    def arrive(half: int) -> None:
+    def arrive(name: str, half: int) -> None:
         for table in STREAMED_TABLES[name]:
-            folder = tmp_path / "streams" / name / table
+            folder = root / name / "streams" / name / table
             write_rows(folder / f"{half}.parquet", table, tables[table][half::2])
             (folder / "_SUCCESS").touch()
 
-    arrive(0)
-    job(spark, odd_dir, str(tmp_path))
-    arrive(1)
-    final = run_with_stops(lambda: job(spark, odd_dir, str(tmp_path)))
-    assert_same_rows(final.toArrow(), query(odd_dir, statement_of(job)))
+    def resume(name: str):
+        run = partial(jobs[f"stream_{name}"], spark, odd_dir, str(root / name))
+        arrive(name, 0)
+        run()
+        arrive(name, 1)
+        return stopper.run(run, root / name).toArrow()
+
+    with stopping_writes() as stopper:
+        return side_by_side(resume, selected_names(request))
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_batch_that_is_stopped_after_each_write_counts_once(odd_dir, resumed_streams, name):
+    expected = query(odd_dir, statement_of(all_jobs()[f"stream_{name}"]))
+    assert_same_rows(resumed_streams[name].result(), expected)
 
 
 def apply_batches(spark, update, source: str, table: str, *batches: list[dict]) -> None:
