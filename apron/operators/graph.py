@@ -101,9 +101,7 @@ def pagerank(
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     moves = materialize(
         links.join(totals, "src")
-        .select(
-            F.col("src").alias("node"), "dst", (F.col("weight") / F.col("total")).alias("share")
-        )
+        .selectExpr("src AS node", "dst", "weight / total AS share")
         .unionByName(nodes.withColumn("dst", F.col("node")), allowMissingColumns=True)
     )
     scores = moves.where("share IS NULL").select("node", F.lit(1.0).alias("x0"))

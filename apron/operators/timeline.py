@@ -78,10 +78,9 @@ def with_previous(df: DataFrame, keys: Sequence[str], time: str, value: str) ->
         .agg(F.max_by(value, F.when(~missing, F.col(time))).alias("_closing"))
         .select("_day", *keys, F.last("_closing", True).over(earlier_days).alias("_opening"))
     )
+    same_day = F.last(value, True).over(within_day.rowsBetween(*_EARLIER_ROWS))
     return (
-        rows.withColumn(
-            "previous", F.last(value, True).over(within_day.rowsBetween(*_EARLIER_ROWS))
-        )
+        rows.withColumn("previous", same_day)
         .join(openings, ["_day", *keys], "left")
         .select(*df.columns, F.coalesce("previous", "_opening").alias("previous"))
     )
@@ -117,9 +116,8 @@ def merge_spells(
 
     def merge(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         in_order = Window.partitionBy(*group).orderBy("started_at", "ended_at")
-        reach = add_minutes(
-            F.max("ended_at").over(in_order.rowsBetween(*_EARLIER_ROWS)), gap_minutes
-        )
+        latest_end = F.max("ended_at").over(in_order.rowsBetween(*_EARLIER_ROWS))
+        reach = add_minutes(latest_end, gap_minutes)
         return (
             rows.withColumn("_opens", F.when(F.col("started_at") <= reach, 0).otherwise(1))
             .withColumn("_spell", F.sum("_opens").over(in_order))

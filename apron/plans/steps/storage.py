@@ -31,10 +31,8 @@ def run_scan_or_empty(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def run_land_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the car park rows as CSV, one folder per load date."""
-    rows, folder = (
-        _by_load_date(spark, input_dir, "parking_data"),
-        _export_folder(spark, output_dir, "parking_csv"),
-    )
+    rows = _by_load_date(spark, input_dir, "parking_data")
+    folder = _export_folder(spark, output_dir, "parking_csv")
     land_csv(rows.drop("loaded_at"), folder)
     return scan_landing_csv(spark, folder, rows.drop("loaded_at").schema)
 
@@ -43,10 +41,8 @@ def run_stage_parquet(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Export the weather rows as compact Parquet, one folder per load date."""
-    rows, folder = (
-        _by_load_date(spark, input_dir, "weather_infor"),
-        _export_folder(spark, output_dir, "weather_days"),
-    )
+    rows = _by_load_date(spark, input_dir, "weather_infor")
+    folder = _export_folder(spark, output_dir, "weather_days")
     stage_parquet(rows, folder, ["run_date"])
     return scan_or_empty(spark, folder, rows.schema)
 
@@ -55,9 +51,8 @@ def run_append_table(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Append the car park rows to an archive, to which every further run adds them again."""
-    archive, schema = (
-        _export_folder(spark, output_dir, "parking_archive"), INPUT_TABLES["parking_data"]
-    )
+    archive = _export_folder(spark, output_dir, "parking_archive")
+    schema = INPUT_TABLES["parking_data"]
     append_table(read_input(spark, input_dir, "parking_data"), archive, schema)
     return scan_table(spark, archive, schema)
 

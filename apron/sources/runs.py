@@ -116,20 +116,24 @@ def page_range(runs: DataFrame, first: int, last: Column, block: int = 10_000) -
 def unread_pages(runs: DataFrame, counted: DataFrame) -> DataFrame:
     """The pages that ``counted_pages`` couldn't use, with the ``fault`` of each.
 
-    ``runs`` has one row per ``request_id``, and its other columns are kept.
+    ``runs`` has one row per ``request_id``, and its other columns are kept. All the pages after a
+    run's last recorded one share a row, which reaches ``through_page``, so that an absurd
+    announced total costs nothing.
     """
-    announced = counted.where(F.col("page_no") == 1).select("request_id", "last_page")
-    runs = runs.join(announced, "request_id", "left")
-    expected = page_range(runs, 1, F.coalesce("last_page", F.lit(1)))
+    extents = counted.groupBy("request_id", "last_page").agg(F.max("page_no").alias("recorded"))
+    page_no, last_page, recorded = F.col("page_no"), F.col("last_page"), F.col("recorded")
+    last_listed = F.coalesce(F.least(last_page, recorded.cast("bigint") + 1), F.lit(1))
     fault = (
-        F.when(F.col("last_page").isNull(), "no page count")
+        F.when(last_page.isNull(), "no page count")
         .when(F.col("well_formed").isNull(), "missing")
         .when(~F.col("well_formed"), "malformed")
         .when(~F.col("has_body"), "no body")
     )
+    through_page = F.when(page_no > recorded, last_page).otherwise(page_no)
     return (
-        expected.join(counted.select(*PAGE, "page_id", "well_formed", "has_body"), [*PAGE], "left")
-        .withColumn("fault", fault)
+        page_range(runs.join(extents, "request_id", "left"), 1, last_listed)
+        .join(counted.select(*PAGE, "page_id", "well_formed", "has_body"), [*PAGE], "left")
+        .withColumns({"through_page": through_page, "fault": fault})
         .where(F.col("fault").isNotNull())
-        .drop("last_page", "well_formed", "has_body")
+        .select(*runs.columns, "page_no", "through_page", "page_id", "fault")
     )

@@ -142,9 +142,9 @@ class OddTables:
         return xml_item(**lot | reported)
 
     def service_item(self, feed: str) -> str:
-        start, end, airline = (
-            self.pick(PLACES), self.pick(PLACES, ""), self.pick(["가항공", "나 & 다"])
-        )
+        start = self.pick(PLACES)
+        end = self.pick(PLACES, "")
+        airline = self.pick(["가항공", "나 & 다"])
         clock = self.pick(["0010", "0030", "0115", "0200", "0245", "2330"], "2400", "930")
         if feed == "domestic":
             times = {

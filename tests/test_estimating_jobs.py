@@ -102,9 +102,8 @@ def test_holdout_errors(result_of, input_dir):
             coefs = brute_force.least_squares(
                 train[MEASURES].to_numpy(), train.delay.to_numpy(float)
             )
-            misses, plain = (
-                test.delay - coefs[0] - test[MEASURES] @ coefs[1:], test.delay - train.delay.mean()
-            )
+            misses = test.delay - coefs[0] - test[MEASURES] @ coefs[1:]
+            plain = test.delay - train.delay.mean()
             errors = [
                 np.sqrt(np.mean(misses**2)), np.mean(np.abs(misses)), np.sqrt(np.mean(plain**2))
             ]

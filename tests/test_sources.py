@@ -138,6 +138,12 @@ def test_unread_pages_are_reported_with_their_fault(spark):
     assert set(bag(report, "request_id", "page_no", "fault")) == faults
 
 
+def test_an_absurd_total_is_reported_in_one_row(spark):
+    pages = input_table(spark, "airport_code_pages", [page(1, xml_payload(total=10**15))])
+    report = runs.unread_pages(pages.select("request_id"), runs.counted_pages(pages, AB))
+    assert bag(report, "page_no", "through_page", "fault") == Counter([(2, 10**14, "missing")])
+
+
 def test_a_missing_table_is_empty(spark, tmp_path):
     table = scan_or_empty(spark, str(tmp_path / "nothing"), AB)
     assert table.columns == ["a", "b"]

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from apron.operators import regression
 from apron.operators.bootstrap import bootstrap_correlation
@@ -13,7 +14,12 @@ from apron.operators.correlation import grouped_correlation
 from apron.operators.linear_models import f_tail, pseudo_inverse, t_critical
 from apron.operators.moments import pool, summarise
 from apron.operators.robust_regression import grouped_huber
-from apron.plans.analytics.airline_weather import all_text
+from apron.plans.analytics.airline_weather import (
+    all_text,
+    correlation_table,
+    delay_weather_summaries,
+)
+from apron.sources.tables import read_weather_inputs
 from tests import brute_force
 from tests.building import frame
 
@@ -72,6 +78,13 @@ def test_pooled_moments_survive_a_huge_offset(spark):
     )
 
 
+def test_adding_a_constant_to_a_measure_changes_no_correlation(spark, odd_dir):
+    flights, weather, stations = read_weather_inputs(spark, odd_dir)
+    weather = weather.withColumn("PA", F.col("TA") + 1e10)
+    table = correlation_table(delay_weather_summaries(flights, weather, stations)).toPandas()
+    np.testing.assert_allclose(table.PA, table.TA, 1e-6)
+
+
 def test_degenerate_groups_are_fitted_as_far_as_possible(spark):
     a, noise = np.arange(8.0), np.array([1, -1, 2, 0, -2, 1, 0, 3])
     groups = {
