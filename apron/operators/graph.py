@@ -58,7 +58,7 @@ def connected_components(links: DataFrame, keys: Sequence[str], steps: int = 4)
     """Per graph (``keys``) and ``node``, the least node of its ``component``; links go both ways.
 
     Each phase merges every node into the one that a hash ranks first within a few steps of it,
-    and contracts the graph. That shrinks even a long chain by a constant factor, so the number of
+    and relinks the graph. That shrinks even a long chain by a constant factor, so the number of
     phases is logarithmic (Boegeholz, Brand and Todor, "In-database connected component analysis").
     """
     both_ways = links.select(*keys, "src", "dst").union(links.select(*keys, "dst", "src"))
