@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from apron.schemas import LONG, TEXT, schema_of
 from apron.sinks import tables
+from apron.sinks.daily import RewrittenDays
 from apron.sinks.landing import land_csv
 from apron.sources.landing import scan_landing_csv
 from apron.sources.tables import scan_table
@@ -98,6 +99,21 @@ def test_a_published_report_is_stored_in_its_order(spark, tmp_path):
     assert stored == list(range(499, -1, -1))
 
 
+def test_a_rewrite_that_stopped_halfway_is_finished_from_its_staged_rows(spark, tmp_path):
+    counts, days = frame(spark, "n int, day date", [(1, FIRST), (1, SECOND)]), [FIRST, SECOND]
+    table = RewrittenDays.like(counts, str(tmp_path / "table"), "day")
+    table.rewrite(counts, days, batch_id=0)
+
+    def one_more():
+        return table.read(days).withColumn("n", F.col("n") + 1)
+
+    first_day_only = table.stage(one_more(), batch_id=1).where(F.col("day") == FIRST)
+    tables.stage_parquet(first_day_only, table.path, ["day"])
+    for _ in range(2):
+        table.rewrite(one_more(), days, batch_id=1)
+        assert bag(table.read()) == Counter([(2, FIRST), (2, SECOND)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
