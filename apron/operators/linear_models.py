@@ -3,6 +3,8 @@
 import math
 import sys
 from collections.abc import Mapping
+from decimal import Decimal, localcontext
+from itertools import count
 
 import numpy as np
 from pyspark import cloudpickle
@@ -12,8 +14,10 @@ _RANK_TOLERANCE = 1e-9
 _PERFECT_FIT = 1e-9
 _LEAST_PROBABILITY = 1e-300
 
-# Beyond this many degrees of freedom, rounding changes a tail more than the degrees do.
-_MOST_DEGREES = 1e9
+# Tails subtract terms as large as the degrees of freedom, so they need more digits than doubles.
+_TAIL_DIGITS = 60
+# The denominators of the first terms of Stirling's series.
+_STIRLING = (12, -360, 1260, -1680)
 
 
 def pseudo_inverse(matrix: np.ndarray) -> tuple[np.ndarray, int]:
@@ -36,39 +40,45 @@ def pseudo_inverse(matrix: np.ndarray) -> tuple[np.ndarray, int]:
     return inverse, int(kept.sum())
 
 
-def _log_beta(a: float, b: float) -> float:
-    small, large = sorted((a, b))
-    if large < 1e6:
-        return math.lgamma(a) + math.lgamma(b) - math.lgamma(a + b)
-    return math.lgamma(small) - small * math.log(large + (small - 1) / 2)
+def _log_gamma(z: Decimal, shift: int = 24) -> Decimal:
+    """Stirling's series, at an argument that is moved far enough for it to be exact."""
+    w = z + shift
+    series = sum(1 / (denominator * w ** (2 * i + 1)) for i, denominator in enumerate(_STIRLING))
+    factor = (Decimal(math.tau) / w).sqrt() / math.prod(z + i for i in range(shift))
+    return w * (w.ln() - 1) + series + factor.ln()
 
 
-def _incomplete_beta(odds: float, a: float, b: float) -> float:
+def _incomplete_beta(odds: Decimal, a: Decimal, b: Decimal) -> Decimal:
     """The regularised incomplete beta function at odds / (1 + odds), by its continued fraction."""
-    x = odds / (1 + odds)
-    fraction, upper, lower = 1.0, 1.0, 0.0
-    for step in range(1, 10_000):
+    x, tiny = odds / (1 + odds), Decimal(_LEAST_PROBABILITY)
+    fraction, upper, lower, last_change = Decimal(1), Decimal(1), Decimal(0), 1
+    for step in count(1):
         m = step // 2
         numerator = -(a + m) * (a + b + m) if step % 2 else m * (b - m)
         term = numerator * x / ((a + step - 1) * (a + step))
-        upper = (1 + term / upper) or _LEAST_PROBABILITY
-        lower = 1 / ((1 + term * lower) or _LEAST_PROBABILITY)
+        upper = (1 + term / upper) or tiny
+        lower = 1 / ((1 + term * lower) or tiny)
         fraction *= upper * lower
-        if step % 2 and abs(upper * lower - 1) < 1e-14:
+        change = abs(upper * lower - 1)
+        if change + last_change < 1e-15:
             break
-    log_front = -a * math.log1p(1 / odds) - b * math.log1p(odds) - _log_beta(a, b)
-    return math.exp(log_front - math.log(a * fraction))
+        last_change = change
+    log_beta = _log_gamma(a) + _log_gamma(b) - _log_gamma(a + b)
+    return (a * x.ln() - b * (1 + odds).ln() - log_beta).exp() / (a * fraction)
 
 
 def f_tail(statistic: float, df_model: int, df_residuals: int) -> float:
-    """The chance that an F-distributed value exceeds ``statistic``."""
-    a, b = min(df_residuals, _MOST_DEGREES) / 2, df_model / 2
-    ratio = statistic * b / a
-    if ratio < _LEAST_PROBABILITY:
-        return 1.0
-    if ratio < (b + 1) / (a + 1):
-        return 1 - _incomplete_beta(ratio, b, a)
-    tail = _incomplete_beta(1 / ratio, a, b)
+    """The chance that an F-distributed value exceeds ``statistic``, for any degrees of freedom."""
+    if not math.isfinite(statistic):
+        return 0.0 if statistic > 0 else math.nan
+    with localcontext(prec=_TAIL_DIGITS):
+        a, b = Decimal(int(df_residuals)) / 2, Decimal(int(df_model)) / 2
+        ratio = Decimal(statistic) * b / a
+        if ratio <= 0:
+            return 1.0
+        if ratio < (b + 1) / (a + 1):
+            return float(1 - _incomplete_beta(ratio, b, a))
+        tail = float(_incomplete_beta(1 / ratio, a, b))
     return 0.0 if tail < _LEAST_PROBABILITY else tail
 
 

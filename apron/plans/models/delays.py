@@ -1,5 +1,7 @@
 """Predicting long delays, and explaining the delays that happened."""
 
+from dataclasses import dataclass
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
@@ -22,17 +24,32 @@ HAZARDS = ("wind", "fog", "rain")
 _CONGESTION = ("excess_traffic", "others_delay")
 _CATEGORIES = (AIRLINE, "AIRPORT", "IO", "LINE")
 
-# An observation older than this says nothing about the weather at a flight's time.
-_STALE_MINUTES = 180
-# Wind (0.1 m/s) and visibility (m) that hold up no flight, and the worst that are believed.
-_CALM_WIND, _WORST_WIND = 20, 250
-_CLEAR_VIEW, _WORST_VIEW = 10_000, 50
 # Delays build up over the operating day, which begins at this minute.
 _DAY_BEGINS = 4 * 60
 _LEAST_PROBABILITY = 1e-4
 
 
-def flight_conditions(flights: DataFrame, weather: DataFrame, stations: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class HazardLimits:
+    """Which observations count, and between which values a hazard grows.
+
+    An observation older than ``stale_minutes`` says nothing about a flight. Wind (0.1 m/s) and
+    visibility (m) count from where they hold up no flight to the worst value that is believed.
+    """
+
+    stale_minutes: int = 180
+    calm_wind: float = 20
+    worst_wind: float = 250
+    clear_view: float = 10_000
+    worst_view: float = 50
+
+
+def flight_conditions(
+    flights: DataFrame,
+    weather: DataFrame,
+    stations: DataFrame,
+    limits: HazardLimits = HazardLimits(),
+) -> DataFrame:
     """Each flight that has a delay, with the weather hazards known at its scheduled time.
 
     A hazard is 0 in fair weather and where there is no recent observation (``has_weather``), and
@@ -42,10 +59,12 @@ def flight_conditions(flights: DataFrame, weather: DataFrame, stations: DataFram
     observations = (
         current_observations(weather).select("S", "observed_at", "WS10", "L_VIS", "RN").dropna()
     )
-    recent = (minutes_between("observed_at", "scheduled_at") <= _STALE_MINUTES).eqNullSafe(True)
+    age = minutes_between("observed_at", "scheduled_at")
+    recent = (age <= limits.stale_minutes).eqNullSafe(True)
+    view = clipped(F.col("L_VIS"), limits.worst_view, limits.clear_view)
     severity = {
-        "wind": clipped(F.col("WS10"), _CALM_WIND, _WORST_WIND) / _CALM_WIND - 1,
-        "fog": F.log(_CLEAR_VIEW / clipped(F.col("L_VIS"), _WORST_VIEW, _CLEAR_VIEW)),
+        "wind": clipped(F.col("WS10"), limits.calm_wind, limits.worst_wind) / limits.calm_wind - 1,
+        "fog": F.log(limits.clear_view / view),
         "rain": F.log1p(F.greatest("RN", F.lit(0))),
     }
     hazards = [F.when(recent, severity[name]).otherwise(0.0).alias(name) for name in HAZARDS]
@@ -61,12 +80,15 @@ def flight_conditions(flights: DataFrame, weather: DataFrame, stations: DataFram
     )
 
 
-def long_delay_classifier(conditions: DataFrame, model_folder: str) -> DataFrame:
+def long_delay_classifier(
+    conditions: DataFrame, model_folder: str, max_steps: int = 1000
+) -> DataFrame:
     """The chance of a long delay for each flight of the latest date, learnt from earlier dates.
 
     The model is a logistic regression on airline, airport, direction, line, time of day and
     weather. Categories are hashed, so an unseen one needs no special care. The model is saved in
-    ``model_folder``, and the flights are scored with the saved copy.
+    ``model_folder``, and the flights are scored with the saved copy. Training runs to its
+    tolerance, and fails the job if that takes ``max_steps``.
     """
     day_progress = F.pmod(clock_minutes("STD") - _DAY_BEGINS, DAY_MINUTES) / DAY_MINUTES
     examples = materialize(
@@ -83,10 +105,13 @@ def long_delay_classifier(conditions: DataFrame, model_folder: str) -> DataFrame
         features = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=2**15)
         # A fixed prior on each weight, which matters less the more flights there are.
         regression = LogisticRegression(
-            regParam=4 / size, standardization=False, maxIter=30, tol=1e-5
+            regParam=4 / size, standardization=False, maxIter=max_steps, tol=1e-5
         )
         saved = f"{model_folder}/{latest}-{regression.uid}"
-        Pipeline(stages=[features, regression]).fit(training).save(saved)
+        model = Pipeline(stages=[features, regression]).fit(training)
+        if model.stages[-1].summary.totalIterations >= max_steps:
+            raise ArithmeticError(f"The delay classifier didn't converge in {max_steps} steps")
+        model.save(saved)
         scored = PipelineModel.load(saved).transform(test)
         chance = F.get(vector_to_array(F.col("probability")), 1)
     else:
@@ -131,7 +156,8 @@ def delay_cause_attribution(conditions: DataFrame) -> DataFrame:
     One regression over all flights prices each hazard and each sign of congestion in minutes. A
     flight is charged those minutes, scaled down if it was less late than that, and the airline
     answers for the rest. The three parts are never negative and add up to the lateness. They are
-    a statistical apportionment, not a finding about the single flight.
+    a statistical apportionment, not a finding about the single flight. Unless ``has_weather``, the
+    weather is unknown, and whatever it caused is in the other two parts.
     """
     stored = materialize(conditions.withColumn("late", F.greatest("delay", F.lit(0))))
     flights = _with_congestion(stored)
@@ -149,6 +175,7 @@ def delay_cause_attribution(conditions: DataFrame) -> DataFrame:
         "AIRPORT",
         "FLIGHT_DATE",
         "delay",
+        "has_weather",
         (cost(HAZARDS) * scale).alias("weather_minutes"),
         (cost(_CONGESTION) * scale).alias("congestion_minutes"),
         F.greatest(late - expected, F.lit(0.0)).alias("airline_minutes"),
@@ -156,14 +183,20 @@ def delay_cause_attribution(conditions: DataFrame) -> DataFrame:
 
 
 def run_long_delay_classifier(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    limits: HazardLimits = HazardLimits(),
 ) -> DataFrame:
     """Predict from schedule and weather the chance that a flight is at least 30 minutes late."""
-    conditions = flight_conditions(*read_weather_inputs(spark, input_dir))
+    conditions = flight_conditions(*read_weather_inputs(spark, input_dir), limits)
     model_folder = f"{output_folder(spark, output_dir)}/models/long_delay"
     return long_delay_classifier(conditions, model_folder)
 
 
-def run_delay_cause_attribution(spark: SparkSession, input_dir: str) -> DataFrame:
+def run_delay_cause_attribution(
+    spark: SparkSession, input_dir: str, limits: HazardLimits = HazardLimits()
+) -> DataFrame:
     """Split each flight's delay into minutes due to weather, congestion and the airline."""
-    return delay_cause_attribution(flight_conditions(*read_weather_inputs(spark, input_dir)))
+    conditions = flight_conditions(*read_weather_inputs(spark, input_dir), limits)
+    return delay_cause_attribution(conditions)

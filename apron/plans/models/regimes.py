@@ -19,12 +19,13 @@ def _shortcomings(model: KMeansModel) -> tuple[int, float]:
 
 
 def weather_regimes(
-    weather: DataFrame, model_folder: str, regimes: int = 6, starts: int = 3
+    weather: DataFrame, model_folder: str, regimes: int = 6, starts: int = 3, max_steps: int = 1000
 ) -> DataFrame:
     """Each station hour's mean temperature, humidity, pressure and wind, and its ``regime``.
 
     The regimes are the best of several k-means runs on the standardised means. The scaling and
     the centres are saved in ``model_folder`` as one pipeline, which can label later hours.
+    A run that hasn't settled after ``max_steps`` fails the job.
     """
     hours = materialize(
         current_observations(weather)
@@ -39,8 +40,10 @@ def weather_regimes(
     vectors = assembler.transform(hours)
     scaler = StandardScaler(inputCol="means", outputCol="features", withMean=True).fit(vectors)
     points = scaler.transform(vectors)
-    k_means = KMeans(k=regimes, predictionCol="regime", maxIter=200, tol=5e-3)
+    k_means = KMeans(k=regimes, predictionCol="regime", maxIter=max_steps, tol=5e-3)
     clusterings = [k_means.fit(points, {k_means.seed: seed}) for seed in range(starts)]
+    if any(clustering.summary.numIter >= max_steps for clustering in clusterings):
+        raise ArithmeticError(f"The weather regimes didn't converge in {max_steps} steps")
 
     pipeline = PipelineModel([assembler, scaler, min(clusterings, key=_shortcomings)])
     pipeline.save(f"{model_folder}/{pipeline.uid}")

@@ -37,12 +37,18 @@ def test_student_critical_values(degrees, critical):
     assert t_critical(0.05, degrees) == pytest.approx(critical, rel=1e-6)
 
 
-@given(st.floats(0, 500), st.integers(1, 10**8))
+@given(st.floats(0, 500), st.integers(1, 10**15))
 def test_f_tail_has_its_closed_form_for_two_degrees(statistic, degrees):
     expected = math.exp(-degrees / 2 * math.log1p(2 * statistic / degrees))
     assert f_tail(statistic, 2, degrees) == pytest.approx(expected, rel=1e-6, abs=0)
 
 
+@pytest.mark.parametrize("t", [0.5, 2, 30])
+def test_the_student_tail_reaches_its_normal_limit(t):
+    limit = math.erfc(t / math.sqrt(2))
+    assert f_tail(t * t, 1, 10**12) == pytest.approx(limit, rel=1e-6, abs=0)
+
+
 def test_f_tail_matches_the_table_and_ends_in_zero():
     assert f_tail(2.866081, 4, 20) == pytest.approx(0.05, rel=1e-5)
     assert f_tail(1e4, 4, 10**6) == 0
