@@ -9,27 +9,35 @@ from apron.schemas import TEXT, schema_of
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# The end of a key, then a bare number with a fraction or an exponent; and a quick test for one.
-_HINT_OF_FRACTION = r":\s*+-?\d++[.eE]"
-_BARE_FRACTION = r'("(?<=\w")\s*:\s*)(-?(?:0|[1-9]\d*)(?=[.eE])(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+# The end of a key, then a bare number that Spark would respell; and a quick test for one.
+_HINT_OF_RESPELLING = r":\s*+(?:-0|-?\d++[.eE])"
+_RESPELLED_NUMBER = (
+    r'("(?<=\w")\s*:\s*)((?:-0(?!\d)|-?(?:0|[1-9]\d*)(?=[.eE]))(?:\.\d+)?(?:[eE][+-]?\d+)?)'
+)
 
 
 def _data_array(payload: Column, element: DataType) -> Column:
-    # Spark stops reading after the first value; inside brackets, trailing junk is an error.
-    wrapped = F.concat(F.lit("["), payload, F.lit("]"))
-    documents = F.from_json(wrapped, ArrayType(schema_of(data=ArrayType(element))), _STRICT)
-    return F.get(documents, 0)["data"]
+    """Spark stops reading after one value, so it must reach a seal that follows the payload."""
+    seal = F.xxhash64("payload").cast("string")
+    wrapped = F.concat(F.lit("["), payload, F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    schema = ArrayType(schema_of(data=ArrayType(element), seal=TEXT))
+
+    def if_sealed(documents: Column) -> Column:
+        is_sealed = (F.array_size(documents) == 2) & (F.get(documents, 1)["seal"] == seal)
+        return F.when(is_sealed, documents[0]["data"])
+
+    return F.transform(F.array(F.from_json(wrapped, schema, _STRICT)), if_sealed)[0]
 
 
 def parse_json_pages(pages: DataFrame, schema: StructType) -> DataFrame:
     """``pages`` with ``records``: the data array, null unless the payload is valid and has one.
 
-    Numbers keep their spelling, which Spark would otherwise normalise (930.50 to 930.5).
+    Numbers keep their spelling, which Spark would otherwise normalise (930.50 to 930.5, -0 to 0).
     An element that is no object counts as a record without fields.
     """
     payload = F.col("payload")
-    quoted = F.regexp_replace(payload, _BARE_FRACTION, '$1"$2"')
-    payload = F.when(payload.rlike(_HINT_OF_FRACTION), quoted).otherwise(payload)
+    quoted = F.regexp_replace(payload, _RESPELLED_NUMBER, '$1"$2"')
+    payload = F.when(payload.rlike(_HINT_OF_RESPELLING), quoted).otherwise(payload)
     one_by_one = F.transform(_data_array(payload, TEXT), lambda text: F.from_json(text, schema))
     records = F.coalesce(_data_array(payload, schema), one_by_one)
     return pages.withColumn("records", computed_once(records))

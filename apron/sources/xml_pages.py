@@ -1,37 +1,64 @@
-"""XML responses that list their records at ``response/body/items/item``."""
+"""XML responses that list their records at ``response/body/items/item``.
 
-from pyspark.sql import Column, DataFrame
+Spark's reader is lenient: it ignores the case of tags, keeps markup inside a field and stops where
+the root element ends. So it gets only the pages that match a strict grammar of plain responses, in
+which none of that can occur. Every other page goes through a conforming parser.
+"""
+
+import re
+from itertools import count
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from apron.functions.columns import computed_once
 from apron.functions.text import blank_to_null, to_integer
 from apron.schemas import TEXT, schema_of
-from apron.sources.xml_trees import items_at_any_depth
+from apron.sources.xml_trees import items_at_any_depth, response_document
+
+_OPTIONS = {"ignoreSurroundingSpaces": "false"}
+_ENVELOPE = ("response", "body", "items", "item")
+_COUNTS = ("numOfRows", "totalCount")
+
+_DECLARATION = r'(?:<\?xml version="1\.0"(?: encoding="(?i:utf-8)")?(?: standalone="yes")?\?>)?'
+_PLAIN_TEXT = r"(?:[^<>&\x00-\x08\x0B-\x1F￾￿]++|&(?:amp|lt|gt|quot|apos);)*+"
+_GAP = r"[ \t\n]*+"
+
 
-_OPTIONS = {"ignoreSurroundingSpaces": "false", "columnNameOfCorruptRecord": "_unread"}
-_ROOT_END = "</response>"
-_AFTER_ROOT = r"(?s)\A\s*(?:<!--.*-->\s*)?\z"
+def _plain_response(item_schema: StructType) -> str:
+    """A pattern for the well-formed pages on which Spark's reader is exact."""
+    envelope = "|".join(_ENVELOPE)
+    known = "|".join(map(re.escape, [*_ENVELOPE, *_COUNTS, *item_schema.names]))
+    other = rf"(?!(?i:{known})\b)[A-Za-z]\w*+"
+    groups = count(1)
 
+    def leaf() -> str:
+        name = rf"(?!(?:{envelope})\b)(?:{known})\b|{other}"
+        return rf"<({name})(?:/>|>{_PLAIN_TEXT}</\{next(groups)}>){_GAP}"
 
-def _document(payload: Column, item_schema: StructType) -> Column:
-    body = schema_of(items=schema_of(item=ArrayType(item_schema)), numOfRows=TEXT, totalCount=TEXT)
-    return F.from_xml(payload, schema_of(body=body, _unread=TEXT), _OPTIONS)
+    def branch() -> str:
+        group = next(groups)
+        return rf"<({other})>{_GAP}(?:{leaf()})++</\{group}>{_GAP}"
 
+    def element(name: str, content: str) -> str:
+        return f"<{name}>{_GAP}{content}</{name}>{_GAP}"
 
-def _is_well_formed(payload: Column, document: Column) -> Column:
-    """Spark stops reading where the root element ends, so what follows it is checked here."""
-    ends_cleanly = F.substring_index(payload, _ROOT_END, -1).rlike(_AFTER_ROOT)
-    parsed = payload.isNotNull() & document["_unread"].isNull()
-    return parsed & (ends_cleanly | ~payload.contains(_ROOT_END))
+    header = f"(?:{branch()}|{leaf()})*+"
+    item = element("item", f"(?:{leaf()}|{branch()})++")
+    body = element("body", element("items", f"(?:{item})++") + f"(?:{leaf()})*+")
+    return rf"\A{_DECLARATION}{_GAP}{element('response', header + body)}\z"
 
 
-def _without_nested_tags(payload: Column, items: Column, item_schema: StructType) -> Column:
-    """Spark keeps the markup inside a text field, so the rare page with some is read without it."""
-    nested = rf"(?s)(<({'|'.join(item_schema.names)})>[^<]*)<\w.*?(</\2>)"
-    flattened = _document(F.regexp_replace(payload, nested, "$1$3"), item_schema)
-    has_markup = items.cast("string").contains("</")
-    return F.when(has_markup, flattened["body"]["items"]["item"]).otherwise(items)
+def _with_document(pages: DataFrame, item_schema: StructType) -> DataFrame:
+    """``pages`` with the ``document`` that a payload holds; null if it isn't well-formed."""
+    items = schema_of(item=ArrayType(item_schema))
+    schema = schema_of(body=schema_of(items=items, **dict.fromkeys(_COUNTS, TEXT)))
+    payload, is_plain = F.col("payload"), F.col("is_plain")
+    parsed = response_document(F.when(~is_plain, payload), schema)
+    document = F.when(is_plain, F.from_xml(payload, schema, _OPTIONS)).otherwise(parsed)
+    plain = computed_once(payload.rlike(_plain_response(item_schema)))
+    return pages.withColumn("is_plain", plain).withColumn("document", computed_once(document))
 
 
 def parse_xml_pages(pages: DataFrame, item_schema: StructType) -> DataFrame:
@@ -40,19 +67,17 @@ def parse_xml_pages(pages: DataFrame, item_schema: StructType) -> DataFrame:
     The added columns are ``well_formed``, ``has_body``, the array ``items``, and ``total_count``
     and ``expected_pages``, which are null unless the page announces a usable total and page size.
     """
-    payload = F.col("payload")
     total, page_size = to_integer("body.totalCount"), to_integer("body.numOfRows")
     counted = (total >= 0) & (page_size > 0)
     page_count = F.greatest(F.ceil(F.try_divide(total, page_size)), F.lit(1))
     return (
-        pages.withColumn("document", computed_once(_document(payload, item_schema)))
-        .withColumn("well_formed", _is_well_formed(payload, F.col("document")))
-        .withColumn("body", F.when(F.col("well_formed"), F.col("document.body")))
+        _with_document(pages, item_schema)
+        .withColumn("body", F.col("document.body"))
         .select(
             *pages.columns,
-            "well_formed",
+            F.col("document").isNotNull().alias("well_formed"),
             F.col("body").isNotNull().alias("has_body"),
-            _without_nested_tags(payload, F.col("body.items.item"), item_schema).alias("items"),
+            F.col("body.items.item").alias("items"),
             F.when(counted, total).alias("total_count"),
             F.when(counted, page_count).alias("expected_pages"),
         )

@@ -1,4 +1,4 @@
-"""The two readings of XML that ``from_xml`` can't give, because it needs every path up front."""
+"""Readings of XML that ``from_xml`` can't give: it is lenient and needs every path up front."""
 
 import sys
 from collections import Counter
@@ -18,13 +18,13 @@ from apron.schemas import LONG, TEXT, schema_of
 ITEM_PATH = ""
 
 
-def _map_items(payload: Column, describe: Callable, result_type: DataType) -> Column:
-    """Apply ``describe`` to the item elements of each payload; null if it isn't well-formed."""
+def _map_roots(payload: Column, describe: Callable, result_type: DataType) -> Column:
+    """Apply ``describe`` to the root element of each payload; null if it isn't well-formed."""
     arrow_type = to_arrow_type(result_type)
 
     def read(text: str | None):
         try:
-            return describe(ElementTree.fromstring(text or "").iter("item"))
+            return describe(ElementTree.fromstring(text or ""))
         except ElementTree.ParseError:
             return None
 
@@ -44,26 +44,41 @@ def _leaves(element: ElementTree.Element, prefix: str = "") -> Iterator[tuple[st
             yield prefix + tag, child.text
 
 
+def _child_texts(element: ElementTree.Element) -> dict[str, str | None]:
+    return {child.tag: child.text for child in element}
+
+
+def response_document(payload: Column, schema: StructType) -> Column:
+    """A struct with the response's ``body``: its own fields and every ``items/item``."""
+
+    def document(root):
+        bodies = root.findall("body")
+        items = {"item": [_child_texts(item) for item in root.iterfind("body/items/item")]}
+        return {"body": _child_texts(bodies[-1]) | {"items": items} if bodies else None}
+
+    return _map_roots(payload, document, schema)
+
+
 def items_at_any_depth(payload: Column, item_schema: StructType) -> Column:
     """An array with the declared fields of every item element, in document order."""
 
-    def records(items):
-        return [{child.tag: child.text for child in item} for item in items]
+    def records(root):
+        return [_child_texts(item) for item in root.iter("item")]
 
-    return _map_items(payload, records, ArrayType(item_schema))
+    return _map_roots(payload, records, ArrayType(item_schema))
 
 
 def field_counts(payload: Column) -> Column:
     """An array that says how many of a page's items (``items``) hold a ``text`` at a ``path``."""
 
-    def tally(items):
+    def tally(root):
         counts = Counter()
-        for item in items:
+        for item in root.iter("item"):
             counts[ITEM_PATH, None] += 1
             counts.update(_leaves(item))
         return [(path, text, number) for (path, text), number in counts.items()]
 
-    return _map_items(payload, tally, ArrayType(schema_of(path=TEXT, text=TEXT, items=LONG)))
+    return _map_roots(payload, tally, ArrayType(schema_of(path=TEXT, text=TEXT, items=LONG)))
 
 
 # Ship these functions with the tasks, so that executors need no copy of the package.
