@@ -58,6 +58,10 @@ def csv_records(files: DataFrame, schema: StructType, quoted: bool = True) -> Da
     kept = [name for name in files.columns if name != "content"]
     numbered = F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "raw_line")
     lines = files.select(*kept, numbered).where("line_no > 0 AND trim(raw_line) != ''")
+    return _bind_fields(lines.drop("line_no"), schema, quoted)
+
+
+def _bind_fields(lines: DataFrame, schema: StructType, quoted: bool) -> DataFrame:
     if quoted:
         options = {**CSV_DIALECT, "columnNameOfCorruptRecord": "unread"}
         record = F.from_csv("raw_line", extended(schema, unread=TEXT).simpleString(), options)
@@ -68,14 +72,24 @@ def csv_records(files: DataFrame, schema: StructType, quoted: bool = True) -> Da
         rejected = f"size(record) != {len(schema)}"
         fields = [f"nullif(get(record, {i}), '') AS `{n}`" for i, n in enumerate(schema.names)]
     parsed = lines.withColumn("record", computed_once(record))
-    return parsed.selectExpr(*kept, "raw_line", f"{rejected} AS rejected", *fields)
+    return parsed.selectExpr(*lines.columns, f"{rejected} AS rejected", *fields)
 
 
-def scan_weather_day(spark: SparkSession, root: str, day: date, suffix: str = ".csv") -> DataFrame:
-    """The 27 text fields of every whole line in the hourly files under ``root/yyyy/MM/dd``."""
-    files = scan_landing_files(spark, f"{root}/{day:%Y/%m/%d}")
-    files = files.where(F.col("path").endswith(suffix))
-    records = csv_records(files, NUMBERED_WEATHER_RECORD, quoted=False)
+def scan_weather_day(
+    spark: SparkSession, root: str, *days: date, layout: str = "%Y/%m/%d", suffix: str = ".csv"
+) -> DataFrame:
+    """The 27 text fields of every whole line in the hourly files of some days' folders.
+
+    All days are one scan, in which large files are split. A day without a folder has no lines.
+    """
+    folders = [f"{root}/{day:{layout}}" for day in days]
+    present = [folder for folder in folders if exists(spark, folder)]
+    if not present:
+        return empty_table(spark, WEATHER_RECORD)
+    # With a separator that never occurs, the CSV reader gives whole lines but skips each header.
+    reader = spark.read.schema("raw_line string").options(header=True, sep="\x1f", quote="")
+    lines = reader.csv(present, pathGlobFilter=f"*{suffix}")
+    records = _bind_fields(lines, NUMBERED_WEATHER_RECORD, quoted=False)
     return records.where(~F.col("rejected")).select(WEATHER_RECORD.names)
 
 

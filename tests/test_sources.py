@@ -155,3 +155,15 @@ def test_drifted_inputs_are_refused(spark, tmp_path):
     drifted.write.parquet(table_path(str(tmp_path), "airport_codes"))
     with pytest.raises(SchemaError, match="cityCode should be string but is int.*cityKor.*missing"):
         read_checked_inputs(spark, str(tmp_path), "airport_codes")
+
+
+def test_weather_days_are_one_split_scan_and_a_missing_day_is_empty(spark, tmp_path):
+    folder, days = tmp_path / "2024" / "06" / "01", (date(2024, 6, 1), date(2024, 6, 2))
+    folder.mkdir(parents=True)
+    (folder / "hour.csv").write_text(f"0,0,{weather_line('1', separator=',')}\n" * 1001)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    lines = landing.scan_weather_day(session, str(tmp_path), *days)
+    tasks = bag(lines.select(F.spark_partition_id()))
+    assert tasks.total() == 1000 and len(tasks) > 1
+    assert landing.scan_weather_day(spark, str(tmp_path), days[1]).isEmpty()
