@@ -119,12 +119,12 @@ KEEP_FIRST_PER_KEY = f"""
         ORDER BY loaded_at, {each(FLIGHT_FIELDS, "@ NULLS FIRST")}) = 1"""
 
 _OLD_AND_NEW = f"""(
-    SELECT * EXCLUDE (loaded_at), false AS is_new FROM flight_data
-    UNION ALL SELECT *, true {FAN_OUT_BY_HUB})"""
+    SELECT *, false AS is_new FROM flight_data
+    UNION ALL SELECT *, NULL, true {FAN_OUT_BY_HUB})"""
 
 UPSERT_BY_KEY = f"""
-    SELECT * EXCLUDE (is_new)
-    FROM {sql.latest(_OLD_AND_NEW, "UFID, target_airport", f"is_new {FLIGHT_FIELDS}")}"""
+    SELECT * EXCLUDE (loaded_at, is_new)
+    FROM {sql.latest(_OLD_AND_NEW, "UFID, target_airport", f"is_new loaded_at {FLIGHT_FIELDS}")}"""
 
 ATTACH_AIRPORT_CODES = """
     SELECT UFID, ARRIVED_KOR, BOARDING_KOR, a.cityCode AS ARRIVED_CODE, b.cityCode AS BOARDING_CODE

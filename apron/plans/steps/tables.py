@@ -61,7 +61,8 @@ def run_keep_first_per_key(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def run_upsert_by_key(spark: SparkSession, input_dir: str) -> DataFrame:
     """Show one row per flight and hub, with the responses' rows replacing the loaded ones."""
-    loaded = read_input(spark, input_dir, "flight_data").select(FLIGHTS.names)
+    flights = read_input(spark, input_dir, "flight_data")
+    loaded = dedupe.keep_greatest_per_key(flights, MAP_KEY, "loaded_at").select(FLIGHTS.names)
     return dedupe.upsert_by_key(run_fan_out_by_hub(spark, input_dir), loaded, MAP_KEY)
 
 
