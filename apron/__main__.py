@@ -15,6 +15,7 @@ _JOB_OPTIONS = {
         "help": "folder for what the job stores (default: a new one in the shared folder)"
     },
     "run_date": {"type": date.fromisoformat, "help": "the date to run for, as yyyy-MM-dd"},
+    "backfill_date": {"type": date.fromisoformat, "help": "the earlier date to build as well"},
     "until": {"type": date.fromisoformat, "help": "the last date to catch up on"},
     "stop_after": {"help": "the table after which to stop"},
     "on_error": {"choices": ["raise", "stop"], "help": "what an error page does to the job"},

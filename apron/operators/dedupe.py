@@ -30,6 +30,16 @@ def keep_greatest_per_key(df: DataFrame, keys: Sequence[str], *leading: str) ->
     return keep_first_per_key(df, keys, [F.desc(name) for name in (*leading, *others)])
 
 
+def superseding_rows(
+    new: DataFrame, existing: DataFrame, keys: Sequence[str], *leading: str
+) -> DataFrame:
+    """The new rows that ``keep_greatest_per_key`` would keep and that aren't there already."""
+    both = new.withColumn("_existed", F.lit(False)).unionByName(
+        existing.withColumn("_existed", F.lit(True))
+    )
+    return keep_greatest_per_key(both, keys, *leading).where("NOT _existed").drop("_existed")
+
+
 def replace_keys(new: DataFrame, existing: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All new rows, and the existing rows of all other keys; null keys equal each other.
 

@@ -18,7 +18,7 @@ from apron.plans.analytics.flight_weather import (
     station_departures,
 )
 from apron.schemas import AIRLINE, MODEL_MEASURES
-from apron.sinks.tables import publish_snapshot
+from apron.sinks.releases import publish_snapshot
 from apron.sources.tables import last_load_date, read_weather_inputs
 from apron.workspace import output_folder
 

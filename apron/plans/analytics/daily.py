@@ -1,23 +1,58 @@
 """The daily run, which rebuilds and publishes all six analytics tables."""
 
-from collections.abc import Callable
-from datetime import date
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apron.functions.columns import nan_to_null
 from apron.operators.rows import union_batches
 from apron.plans.analytics.airline_weather import airline_weather_corr, airline_weather_regr
 from apron.plans.analytics.delays import flight_delays, long_delays_with_weather
 from apron.plans.analytics.flight_weather import flight_weather
 from apron.plans.analytics.route_map import flight_map
-from apron.sinks.tables import publish_snapshot, read_published, read_snapshot
-from apron.sources.tables import last_load_date, read_checked_inputs
+from apron.sinks.releases import (
+    database_of,
+    publish_snapshot,
+    published_date,
+    read_published,
+    read_snapshot,
+)
+from apron.sources.tables import last_load_date, loaded_by, read_checked_inputs
 from apron.workspace import exists, output_folder, touch
 
 _INPUTS = (
     "flight_data", "weather_infor", "weather_airport_conn", "airport_codes", "airport_coordinates"
 )
+# The column whose absolute values add up to a table's control total.
+_CONTROL_COLUMNS = {
+    "flight_data": "DELAY_TIME",
+    "up_30m_with_weather": "DELAY_TIME",
+    "flight_weather": "DELAY_TIME",
+    "airline_weather_corr": "WS10",
+    "airline_weather_regr": "R_squared",
+    "flight_map": "origin_lat",
+}
+
+
+def _builders(
+    inputs: Sequence[DataFrame], root: str, run_date: date, old_map: DataFrame | None = None
+) -> dict[str, Callable[[], DataFrame]]:
+    """How to build each table, in order; the statistics read the date's snapshot of the pairs."""
+    flights, weather, stations, codes, coords = inputs
+
+    def pairs() -> DataFrame:
+        return read_snapshot(flights.sparkSession, root, "flight_weather", run_date)
+
+    return {
+        "flight_data": lambda: flight_delays(flights),
+        "up_30m_with_weather": lambda: long_delays_with_weather(flights, weather, stations),
+        "flight_weather": lambda: flight_weather(flights, weather, stations),
+        "airline_weather_corr": lambda: airline_weather_corr(pairs()),
+        "airline_weather_regr": lambda: airline_weather_regr(pairs()),
+        "flight_map": lambda: flight_map(flights, codes, coords, old_map),
+    }
 
 
 def run_daily_analytics(
@@ -32,22 +67,9 @@ def run_daily_analytics(
     Each finished table leaves a marker for the date, so a run that stopped, or that was told to
     ``stop_after`` a table, goes on with the next table when it is started again.
     """
-    flights, weather, stations, codes, coords = read_checked_inputs(spark, input_dir, *_INPUTS)
-    root, run_date = output_folder(spark, output_dir), run_date or last_load_date(flights)
-
-    def pairs() -> DataFrame:
-        return read_snapshot(spark, root, "flight_weather", run_date)
-
-    builders: dict[str, Callable[[], DataFrame]] = {
-        "flight_data": lambda: flight_delays(flights),
-        "up_30m_with_weather": lambda: long_delays_with_weather(flights, weather, stations),
-        "flight_weather": lambda: flight_weather(flights, weather, stations),
-        "airline_weather_corr": lambda: airline_weather_corr(pairs()),
-        "airline_weather_regr": lambda: airline_weather_regr(pairs()),
-        "flight_map": lambda: flight_map(
-            flights, codes, coords, existing=read_published(spark, root, "flight_map")
-        ),
-    }
+    inputs = read_checked_inputs(spark, input_dir, *_INPUTS)
+    root, run_date = output_folder(spark, output_dir), run_date or last_load_date(inputs[0])
+    builders = _builders(inputs, root, run_date, read_published(spark, root, "flight_map"))
     if stop_after not in (None, *builders):
         raise ValueError(f"stop_after must be one of {', '.join(builders)}")
 
@@ -76,3 +98,43 @@ def run_daily_analytics_drill(
     root = output_folder(spark, output_dir)
     run_daily_analytics(spark, input_dir, root, run_date, stop_after="flight_weather")
     return run_daily_analytics(spark, input_dir, root, run_date)
+
+
+def run_analytics_backfill(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    backfill_date: date | None = None,
+) -> DataFrame:
+    """Publish the six tables, then build an earlier date's from the rows that were loaded by then.
+
+    The dates default to that of the latest load and the day before. The result has a row count and
+    a control total for both dates' snapshots and for the current tables, read by their names.
+    """
+    flights, weather, *lookups = read_checked_inputs(spark, input_dir, *_INPUTS)
+    root = output_folder(spark, output_dir)
+    loads = union_batches(flights.select("loaded_at"), weather.select("loaded_at"))
+    run_date = run_date or last_load_date(loads)
+    backfill_date = backfill_date or run_date - timedelta(days=1)
+    for day in (run_date, backfill_date):
+        inputs = [loaded_by(flights, day), loaded_by(weather, day), *lookups]
+        for table, build in _builders(inputs, root, day).items():
+            publish_snapshot(build(), root, table, day)
+
+    def totals(table: str, release: str, day: date, rows: DataFrame) -> DataFrame:
+        return rows.select(
+            F.lit(table).alias("table_name"),
+            F.lit(release).alias("release"),
+            F.lit(day).alias("run_date"),
+            F.count("*").alias("row_count"),
+            F.sum(F.abs(nan_to_null(_CONTROL_COLUMNS[table]))).alias("control_total"),
+        )
+
+    checks = []
+    for table in _CONTROL_COLUMNS:
+        for release, day in (("backfilled", backfill_date), ("latest", run_date)):
+            checks.append(totals(table, release, day, read_snapshot(spark, root, table, day)))
+        current = spark.table(f"{database_of(spark, root)}.{table}")
+        checks.append(totals(table, "current", published_date(spark, root, table), current))
+    return union_batches(*checks)

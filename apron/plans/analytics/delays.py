@@ -13,7 +13,7 @@ from apron.operators.lookups import attach_airport
 from apron.operators.rows import filter_min_delay
 from apron.operators.weather_joins import join_weather_at_schedule
 from apron.schemas import FLIGHTS
-from apron.sinks.tables import publish_snapshot
+from apron.sinks.releases import publish_snapshot
 from apron.sources.tables import last_load_date, read_input, read_weather_inputs
 from apron.vocabulary import LONG_DELAY_MINUTES
 from apron.workspace import output_folder

@@ -18,7 +18,7 @@ from apron.operators.lookups import attach_station
 from apron.operators.rows import drop_missing_key
 from apron.operators.weather_joins import join_weather_lookback, summarise_lookback
 from apron.schemas import AIRLINE, MODEL_MEASURES
-from apron.sinks.tables import publish_snapshot
+from apron.sinks.releases import publish_snapshot
 from apron.sources.tables import last_load_date, read_weather_inputs
 from apron.vocabulary import LOOKBACK_MINUTES
 from apron.workspace import output_folder

@@ -14,8 +14,8 @@ from apron.operators.lookups import (
     place_positions,
 )
 from apron.schemas import DATE, DATETIME, DOUBLE, TEXT, schema_of
-from apron.sinks.tables import publish_snapshot, published_date, read_published, write_snapshot
-from apron.sources.tables import last_load_date, read_map_inputs
+from apron.sinks.releases import publish_snapshot, published_date, read_published, write_snapshot
+from apron.sources.tables import last_load_date, loaded_by, read_map_inputs
 from apron.workspace import materialize, output_folder
 
 MAP_KEY = ("UFID", "target_airport")
@@ -97,16 +97,20 @@ def run_flight_map(
 ) -> DataFrame:
     """Upsert into the route map the flights loaded since it was last published.
 
-    Where there is no map yet, one is first built from the rows loaded before the run date.
+    Where there is no map yet, one is first built from the rows loaded before the run date. Rows
+    loaded after the run date never count, so a date before the published one is built anew.
     """
     flights, codes, coords = read_map_inputs(spark, input_dir)
     root, run_date = output_folder(spark, output_dir), run_date or last_load_date(flights)
+    flights = loaded_by(flights, run_date)
 
     def upsert(rows: DataFrame, day: date) -> DataFrame:
         existing = read_published(spark, root, "flight_map")
         return publish_snapshot(flight_map(rows, codes, coords, existing), root, "flight_map", day)
 
     since = published_date(spark, root, "flight_map")
+    if since and since > run_date:
+        return publish_snapshot(flight_map(flights, codes, coords), root, "flight_map", run_date)
     if since is None:
         upsert(flights.where(_loaded_before(run_date)), run_date - timedelta(days=1))
     return upsert(flights.where(~_loaded_before(since or run_date)), run_date)
@@ -118,6 +122,7 @@ def run_flight_map_changes(
     """Report what the upsert of the run date inserts into the route map or changes in it."""
     flights, codes, coords = read_map_inputs(spark, input_dir)
     root, run_date = output_folder(spark, output_dir), run_date or last_load_date(flights)
+    flights = loaded_by(flights, run_date)
     history = flight_map(flights.where(_loaded_before(run_date)), codes, coords)
     old = write_snapshot(history, root, "flight_map_states", run_date - timedelta(days=1))
     fresh = materialize(flight_map(flights.where(~_loaded_before(run_date)), codes, coords))

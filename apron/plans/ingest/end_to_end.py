@@ -12,7 +12,8 @@ from apron.plans.ingest.weather import (
     unusable_weather_lines,
 )
 from apron.schemas import FLIGHT_RECORD
-from apron.sinks.tables import publish_snapshot, replace_table, stage_parquet
+from apron.sinks.releases import publish_snapshot
+from apron.sinks.tables import replace_table, stage_parquet
 from apron.sources.json_pages import parse_json_pages
 from apron.sources.tables import last_load_date, read_input, scan_or_empty, table_path
 from apron.workspace import output_folder

@@ -1,27 +1,35 @@
-"""Fetch jobs, which ask for the requests found in the page tables and store the responses.
+"""Fetch jobs, which ask for a table of ``requests`` and store the responses.
 
-Each takes the way of fetching as ``fetch``. Without one, the recorded responses are replayed,
-which shows how each past request ended.
+Each takes the way of fetching as ``fetch``. Without one, the recorded responses are replayed, and
+without requests, those that were recorded are asked for. That shows how each past request ended.
 """
 
+from collections.abc import Callable, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apron.functions.times import date_of
+from apron.operators.dedupe import keep_first_per_key
 from apron.operators.rows import union_batches
-from apron.sinks.tables import replace_table
+from apron.schemas import LONG, extended
+from apron.sinks.daily import AppendedDays
+from apron.sinks.tables import replace_table, write_partition
 from apron.sources.fetch import (
     Fetch,
+    Fetched,
+    FetchRun,
     fetch_counted_pages,
     fetch_requests,
     fetch_until_empty,
     replaying_attempts,
     replaying_latest,
+    replaying_runs,
 )
-from apron.sources.runs import POLL
-from apron.sources.tables import read_input
-from apron.workspace import output_folder
+from apron.sources.runs import POLL, RUN
+from apron.sources.tables import distinct_values, read_input, scan_table
+from apron.workspace import list_names, materialize, output_folder
 
 _POLLED_SOURCES = {"parking": "parking_pages", "weather": "weather_pages"}
 _COUNTED_SOURCES = {"timetable": "timetable_pages", "airport_codes": "airport_code_pages"}
@@ -36,13 +44,49 @@ def _pages_by_source(spark: SparkSession, input_dir: str, sources: dict[str, str
     )
 
 
+def recorded_runs(pages: DataFrame, run: Sequence[str] = RUN) -> DataFrame:
+    """One request per paged run of some recorded responses."""
+    return pages.groupBy(*run).agg(*(F.min(name).alias(name) for name in POLL))
+
+
+def fetch_unfinished(
+    requests: DataFrame, fetch_all: Callable[[DataFrame], Fetched], finished: str, store: str
+) -> Fetched:
+    """Fetch the requests that have no outcome yet which meets the condition ``finished``.
+
+    Pages are appended to ``store`` by the date of their ``run_ts``. Outcomes go to
+    ``<store>.outcomes`` last, so a stop in between loses no request. The result has all stored
+    pages of the requests' dates, and the latest outcome of every request of those dates.
+    """
+    spark, ledger, key = requests.sparkSession, f"{store}.outcomes", requests.columns
+    batch_id, asked = len(list_names(spark, ledger)), requests
+    if batch_id:
+        asked = requests.join(scan_table(spark, ledger).where(finished), key, "left_anti")
+    pages, outcomes = fetch_all(materialize(asked))
+
+    dated = pages.withColumn("run_day", date_of("run_ts"))
+    stored = AppendedDays.like(dated, store, "run_day")
+    stored.append(dated, batch_id)
+    write_partition(outcomes, ledger, "batch_id", batch_id)
+
+    days = distinct_values(requests.select(date_of("run_ts").alias("day")), "day")
+    attempts = scan_table(spark, ledger, extended(outcomes.schema, batch_id=LONG))
+    recent = attempts.where(date_of("run_ts").isin(days))
+    latest = keep_first_per_key(recent, key, [F.desc("batch_id")])
+    return Fetched(stored.read(batch_id, days).select(pages.columns), latest.drop("batch_id"))
+
+
 def run_fetch_requests(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, fetch: Fetch | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    fetch: Fetch | None = None,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     """Fetch the car park and weather polls, with one retry, and list those that still failed."""
     root, request = output_folder(spark, output_dir), ["source", *POLL]
     recorded = _pages_by_source(spark, input_dir, _POLLED_SOURCES)
-    requests = recorded.select(request).distinct()
+    requests = requests or recorded.select(request).distinct()
     pages, outcomes = fetch_requests(requests, fetch or replaying_attempts(recorded, request))
     replace_table(pages, f"{root}/fetched/polls")
     replace_table(outcomes.where("NOT succeeded"), f"{root}/reports/failed_polls")
@@ -50,30 +94,33 @@ def run_fetch_requests(
 
 
 def run_fetch_counted_pages(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, fetch: Fetch | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    fetch: Fetch | None = None,
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     """Page through the timetable and directory requests, and tell which runs are complete."""
-    request = ["source", "request_id"]
+    run = ["source", *RUN]
     recorded = _pages_by_source(spark, input_dir, _COUNTED_SOURCES)
-    requests = recorded.select(request).distinct()
-    fetch = fetch or replaying_latest(recorded, [*request, "page_no"])
-    pages, outcomes = fetch_counted_pages(requests, fetch)
+    fetch = fetch or replaying_latest(recorded, [*run, "page_no"])
+    pages, outcomes = fetch_counted_pages(requests or recorded_runs(recorded, run), fetch)
     replace_table(pages, f"{output_folder(spark, output_dir)}/fetched/counted_pages")
-    return outcomes
+    return outcomes.drop(*POLL)
 
 
 def run_fetch_until_empty(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    fetch: Fetch | None = None,
+    fetch: FetchRun | None = None,
     on_error: Literal["raise", "stop"] = "stop",
+    requests: DataFrame | None = None,
 ) -> DataFrame:
     """Page through the flight status requests, and tell a clean end from a broken one."""
     recorded = read_input(spark, input_dir, "flight_status_pages")
-    requests = recorded.groupBy("request_id").agg(F.min("request_key").alias("request_key"))
     pages, outcomes = fetch_until_empty(
-        requests, fetch or replaying_latest(recorded), on_error=on_error
+        requests or recorded_runs(recorded), fetch or replaying_runs(recorded), on_error=on_error
     )
-    replace_table(pages, f"{output_folder(spark, output_dir)}/fetched/flight_status_pages")
-    return outcomes.drop("request_key")
+    replace_table(pages, f"{output_folder(spark, output_dir)}/fetched/flight_status_runs")
+    return outcomes.drop(*POLL)

@@ -3,15 +3,16 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from apron.schemas import DATE, DATETIME, LONG, TEXT, conform, extended, schema_of
+from apron.sinks.partitions import overwrite_partitions
 from apron.sinks.tables import append_table, stage_parquet
-from apron.sources.landing import csv_records, finished_files
+from apron.sources.landing import csv_records, finished_files, scan_landing_csv
 from apron.sources.tables import distinct_values, scan_or_empty, scan_partitions, table_path
-from apron.workspace import list_names
+from apron.workspace import list_names, materialize
 
 _LEDGER = schema_of(path=TEXT)
 
@@ -33,6 +34,63 @@ class LandedDataset:
         return extended(self.schema, loaded_at=DATETIME, folder_date=DATE, batch_id=LONG)
 
 
+@dataclass(frozen=True)
+class Landing:
+    """A folder that a landing job writes, and the raw table that it is loaded into.
+
+    ``folders`` are the landing's partition columns, ``run_date`` among them. A landing either
+    replaces whole folders when it is rerun or, if it ``only_adds`` files, never lands a row twice.
+    """
+
+    name: str
+    record: StructType
+    folders: StructType
+    table: str
+    partition_cols: tuple[str, ...]
+    only_adds: bool = False
+
+
+def load_landing(
+    spark: SparkSession, landing: Landing, to_rows: Callable[[DataFrame], DataFrame], root: str
+) -> str:
+    """Stage and load the landed files that no earlier run has finished; return the table's path.
+
+    A folder that was landed again replaces its own rows, so no row is loaded twice. As in
+    ``load_new_files``, the ledger of paths is written last.
+    """
+    folder, stage = f"{root}/landing/{landing.name}", f"{root}/stage/landed_{landing.name}"
+    ledger = f"{root}/ledgers/landed_{landing.name}"
+    raw = table_path(f"{root}/collected", landing.table)
+    if not list_names(spark, folder):
+        return raw
+
+    path = F.col("_metadata.file_path")
+    files = spark.read.format("binaryFile").load(folder).withColumn("path", path)
+    unloaded = files.join(scan_or_empty(spark, ledger, _LEDGER), "path", "left_anti")
+    pending = materialize(conform(unloaded, extended(landing.folders, path=TEXT)))
+    touched = pending.drop("path").distinct().collect()
+    if not touched:
+        return raw
+
+    landed = scan_landing_csv(spark, folder, StructType([*landing.record, *landing.folders]))
+    on_touched_days = F.col("run_date").isin({row.run_date for row in touched})
+    records = landed.withColumn("path", path).where(on_touched_days).join(pending, "path", "semi")
+    batch_id = len(list_names(spark, ledger))
+    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+    origin = {"loaded_at": now, "batch_id": F.lit(batch_id)}
+    rows = to_rows(records.drop("path")).withColumns(origin)
+
+    by_day = landing.partition_cols[: landing.partition_cols.index("run_date") + 1]
+    stage_parquet(rows, stage, ["batch_id", *by_day])
+    staged = scan_partitions(spark, stage, rows.schema, "batch_id", [batch_id]).drop("batch_id")
+    if landing.only_adds:
+        append_table(staged, raw, partition_cols=landing.partition_cols, batch_id=batch_id)
+    else:
+        overwrite_partitions(staged, raw, landing.partition_cols, touched if batch_id else ())
+    append_table(pending.select("path"), ledger, batch_id=batch_id)
+    return raw
+
+
 def _not_yet_loaded(files: DataFrame, ledger: DataFrame) -> DataFrame:
     """The files that the ledger lacks. The contents of days without any are never read."""
     pending = files.join(ledger, "path", "left_anti")

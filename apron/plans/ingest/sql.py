@@ -10,6 +10,8 @@ from apron.sql import (
     MEASURES,
     PARKING_FIELDS,
     PARKING_NUMBERS,
+    SLACK,
+    TIMED_WEATHER,
     WEATHER_FIELDS,
     by_position,
     day,
@@ -31,7 +33,8 @@ INTERNATIONAL_FIELDS = (
 )
 
 POLL = "request_key, run_ts"
-WELL_FORMED = "ends_with(payload, '</response>')"
+# DuckDB has no XML parser; this only tells whole responses from cut or doubled ones.
+WELL_FORMED = "(instr(payload, '</response>') = greatest(length(payload) - 10, 1))"
 _JSON = "if(json_valid(payload), payload, NULL)"
 _RECORD_COUNT = (
     f"if(json_type({_JSON}, '$.data') = 'ARRAY', json_array_length({_JSON}, '$.data'), NULL)"
@@ -321,3 +324,62 @@ FETCH_UNTIL_EMPTY = f"""
     FROM {_RUN_ENDS}
     LEFT JOIN (SELECT request_id, count(*) AS records FROM {RUN_RECORDS} GROUP BY 1)
     USING (request_id)"""
+
+
+def _succeeded(pages: str) -> str:
+    source = pages.removesuffix("_pages")
+    return f"""(
+    FROM {pages} WHERE page_id IN (
+        SELECT page_id FROM ({FETCH_REQUESTS}) WHERE succeeded AND source = '{source}'))"""
+
+
+FLIGHT_FEED_TO_DELAYS = f"""
+    SELECT *, {SLACK} AS DELAY_TIME
+    FROM {hub_copies(typed_flights(f"({FLIGHT_STATUS_LANDING})"))}"""
+
+WEATHER_FEED_TO_RAW = typed_weather(weather_records(_succeeded("weather_pages")))
+
+PARKING_FEED_TO_RAW = f"""
+    SELECT request_key AS site, {each(PARKING_FIELDS)}
+    FROM {reported_lots(_succeeded("parking_pages"))}
+    UNION ALL
+    SELECT 'INT', {each(PARKING_FIELDS)} FROM {counted_lots(_succeeded("parking_pages"))}"""
+
+AIRPORT_CODES_FEED_TO_RAW = f"""
+    WITH runs AS (
+        FROM ({_counted_runs("airport_codes", "airport_code_pages")})
+        JOIN (SELECT request_id, min(run_ts)::DATE AS edition FROM airport_code_pages GROUP BY 1)
+        USING (request_id)
+    ), sound AS (
+        SELECT edition FROM runs GROUP BY 1 HAVING bool_and(complete) AND sum(item_count) > 0)
+    SELECT {each(CODE_FIELDS)} FROM {_DIRECTORY} JOIN runs USING (request_id)
+    WHERE edition = (SELECT max(edition) FROM sound)
+    UNION ALL FROM airport_codes WHERE NOT EXISTS (FROM sound)"""
+
+SCHEDULED_FETCH = f"""
+    WITH days AS (
+        SELECT unnest(generate_series(TIMESTAMP '2024-06-01', max(run_ts), INTERVAL 1 DAY))
+            AS run_ts FROM flight_status_pages
+    ), hours AS (
+        SELECT unnest(generate_series(TIMESTAMP '2024-05-31 16:04', max(run_ts), INTERVAL 1 HOUR))
+            AS run_ts FROM weather_pages
+    ), polled(station) AS (
+        SELECT unnest([110, 113, 182])
+        UNION (SELECT S FROM weather_airport_conn INTERSECT SELECT S FROM weather_infor)
+    ), pending(source, request_key, run_ts, asked_for) AS (
+        SELECT 'flights', strftime(run_ts, '%Y%m%d'), run_ts, strftime(run_ts, '%Y%m%d')
+        FROM days ANTI JOIN flight_data ON FLIGHT_DATE = run_ts::DATE
+        UNION ALL
+        SELECT 'weather', station::VARCHAR, run_ts,
+               strftime(run_ts + INTERVAL 535 MINUTES, '%Y%m%d%H%M')
+        FROM (FROM hours, polled) ANTI JOIN {TIMED_WEATHER} ON S = station
+         AND observed_at BETWEEN run_ts + INTERVAL 476 MINUTES AND run_ts + INTERVAL 535 MINUTES
+    ), answers AS (
+        SELECT source, {POLL}, succeeded FROM ({FETCH_REQUESTS})
+        UNION ALL
+        SELECT 'flights', {POLL}, bool_and(stop_reason = 'empty')
+        FROM flight_status_pages JOIN {_RUN_ENDS} USING (request_id) GROUP BY {POLL})
+    SELECT source, {POLL}, asked_for,
+           CASE succeeded WHEN true THEN 'fetched' WHEN false THEN 'failed' ELSE 'unanswered' END
+               AS outcome
+    FROM pending LEFT JOIN answers USING (source, {POLL})"""

@@ -106,3 +106,21 @@ TIMETABLE_VS_FLOWN = f"""
            count(*) FILTER (matches > 0 AND matches = called_off) AS cancelled,
            count(*) FILTER (matches = 0) AS unreported
     FROM fates GROUP BY ALL"""
+
+
+def _leg_reports(direction: str, origin: str, destination: str) -> str:
+    return f"""(
+    SELECT *, UFID[:8] AS leg_day, UFID[{origin}] AS origin, UFID[{destination}] AS destination,
+           UFID[15:] AS flight_no
+    FROM {FLIGHTS} WHERE IO = '{direction}' AND length(UFID) > 14)"""
+
+
+FLIGHT_LEGS = f"""
+    SELECT leg_day, origin, destination, flight_no,
+           if(o.UFID IS NULL, i.AIRLINE_KOREAN, o.AIRLINE_KOREAN) AS AIRLINE_KOREAN,
+           o.scheduled_at AS scheduled_out, i.scheduled_at AS scheduled_in,
+           o.delay AS departure_delay, i.delay AS arrival_delay,
+           date_diff('minute', o.scheduled_at, i.scheduled_at) AS planned_minutes,
+           o.delay - i.delay AS recovered_minutes
+    FROM {_leg_reports("O", "9:11", "12:14")} o FULL JOIN {_leg_reports("I", "12:14", "9:11")} i
+    USING (leg_day, origin, destination, flight_no)"""

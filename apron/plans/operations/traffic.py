@@ -9,7 +9,8 @@ from apron.operators.current import airline_flights, current_flights
 from apron.operators.ranking import count_in_range
 from apron.operators.timeline import with_margins
 from apron.schemas import AIRLINE
-from apron.sinks.tables import analytics_table, replace_table
+from apron.sinks.releases import analytics_table
+from apron.sinks.tables import replace_table
 from apron.sources.tables import read_input
 from apron.vocabulary import ARRIVAL, DEPARTURE
 from apron.workspace import materialize, output_folder

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from apron.functions.times import add_minutes, date_of, midnight_of
 from apron.operators.current import current_readings
 from apron.schemas import LOT
-from apron.sinks.tables import write_snapshot
+from apron.sinks.releases import write_snapshot
 from apron.sources.tables import read_input
 from apron.workspace import materialize, output_folder
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from apron.functions.times import date_of
 from apron.schemas import INPUT_TABLES
 from apron.sinks.landing import land_csv
-from apron.sinks.tables import append_table, publish_snapshot, replace_table, stage_parquet
+from apron.sinks.releases import publish_snapshot
+from apron.sinks.tables import append_table, replace_table, stage_parquet
 from apron.sources.landing import scan_landing_csv
 from apron.sources.tables import last_load_date, read_input, scan_or_empty, scan_table, table_path
 from apron.workspace import output_folder

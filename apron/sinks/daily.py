@@ -1,6 +1,6 @@
 """Tables that are kept up batch by batch, a few days at a time."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from apron.schemas import LONG, extended
+from apron.operators.dedupe import keep_first_per_key
+from apron.schemas import LONG, conform, extended
 from apron.sinks.partitions import compacted, rewrite_partitions_once, stage_rewrite
 from apron.sinks.tables import append_table
 from apron.sources.tables import distinct_values, scan_or_empty, scan_partitions
@@ -27,9 +28,9 @@ class _DailyTable:
     day: str
 
     @classmethod
-    def like(cls, rows: DataFrame, path: str, day: str) -> Self:
+    def like(cls, rows: DataFrame, path: str, day: str, **settings) -> Self:
         """The table at ``path`` that has the columns of ``rows``."""
-        return cls(rows.sparkSession, path, rows.schema, day)
+        return cls(rows.sparkSession, path, rows.schema, day, **settings)
 
     def days_of(self, rows: DataFrame) -> list[date | None]:
         """The days that the rows belong to."""
@@ -57,6 +58,60 @@ class RewrittenDays(_DailyTable):
         rewrite_partitions_once(rows, self.path, [self.day], [[day] for day in days], batch_id)
 
 
+@dataclass(frozen=True)
+class VersionedDays(_DailyTable):
+    """A table to which a batch appends new versions of only the rows that it changes.
+
+    Of the rows with one ``key``, that with the greatest ``batch_id`` counts. The key determines the
+    day. A batch reads only what earlier ones wrote, so a replay just appends equal rows again. A
+    day is compacted when more than ``max_batches`` have appended to it.
+    """
+
+    key: Sequence[str]
+    max_batches: int = 16
+
+    def read(self) -> DataFrame:
+        """The current version of every row."""
+        return self._latest(self._versions().read()).drop("batch_id")
+
+    def before(self, batch_id: int, days: Days, matching: DataFrame) -> DataFrame:
+        """The days' rows that equal a row of ``matching`` in its columns, before a batch."""
+        wanted = matching.select(F.struct("*").alias("_wanted"))
+        is_wanted = F.struct(*matching.columns) == F.col("_wanted")
+        versions = self._earlier(batch_id, days).join(wanted, is_wanted, "left_semi")
+        return self._latest(versions).drop("batch_id")
+
+    def written_by(self, batch_id: int, days: Days) -> DataFrame:
+        """The versions that a batch has put on these days."""
+        versions = self._versions().read(days).where(F.col("batch_id") == batch_id)
+        return self._latest(versions).drop("batch_id")
+
+    def compact(self, days: Days, batch_id: int) -> None:
+        """Drop the superseded versions from the crowded days. Call this before reading them."""
+        appends = self._earlier(batch_id, days).groupBy(self.day).agg(F.count_distinct("batch_id"))
+        counts = appends.collect() if batch_id > self.max_batches else []
+        crowded = [day for day, batches in counts if batches > self.max_batches]
+        merged = self._latest(self._earlier(batch_id, crowded))
+        self._versions().rewrite(self._stamped(merged, batch_id - 1), crowded, batch_id)
+
+    def put(self, rows: DataFrame, batch_id: int) -> None:
+        """Add the batch's versions, one per key."""
+        versions = compacted(self._stamped(rows, batch_id), [self.day])
+        append_table(versions, self.path, partition_cols=[self.day])
+
+    def _versions(self) -> RewrittenDays:
+        return RewrittenDays(self.spark, self.path, extended(self.schema, batch_id=LONG), self.day)
+
+    def _earlier(self, batch_id: int, days: Days) -> DataFrame:
+        return self._versions().read(days).where(F.col("batch_id") < batch_id)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return keep_first_per_key(versions, self.key, [F.desc("batch_id")])
+
+    def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return conform(rows.withColumn("batch_id", F.lit(batch_id)), self._versions().schema)
+
+
 class AppendedDays(_DailyTable):
     """A table to which a batch adds a folder of its own under each of its days."""
 
@@ -69,9 +124,16 @@ class AppendedDays(_DailyTable):
         """Add the batch's rows, once, however often the batch is replayed."""
         append_table(compacted(rows, [self.day]), self.path, self.schema, [self.day], batch_id)
 
-    def retract(self, keys: DataFrame, batch_id: int, days: Days | None = None) -> None:
-        """Rewrite the earlier batches' folders that hold any of the ``keys`` without those rows."""
+    def retract(
+        self, keys: DataFrame, batch_id: int, days: Days, batches: Sequence[int] | None = None
+    ) -> None:
+        """Rewrite the earlier folders that hold any of the ``keys`` without those rows.
+
+        Only the folders of these ``days`` are searched, and of these ``batches`` if any are named.
+        """
         stored, columns = self.read(batch_id - 1, days), [self.day, "batch_id"]
+        if batches is not None:
+            stored = stored.where(F.col("batch_id").isin(batches))
         affected = stored.join(keys, keys.columns, "left_semi").select(columns).distinct()
         folder = F.struct(*columns)
         in_affected = stored.join(

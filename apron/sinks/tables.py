@@ -1,7 +1,6 @@
-"""Staging, appending to, replacing and publishing Parquet tables."""
+"""Staging, appending to and replacing Parquet tables."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql.types import StructType
 from apron.schemas import conform
 from apron.sinks.partitions import Partitions, compacted, overwrite_partitions
 from apron.sources.tables import partition_name, scan_or_empty, scan_table
-from apron.workspace import exists, list_names, touch
+from apron.workspace import exists
 
 # A table that is replaced as a whole keeps its rows in this one partition.
 _CURRENT = ("version", "current")
@@ -69,49 +68,3 @@ def replace_table(df: DataFrame, table: str) -> DataFrame:
 def current_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows that ``replace_table`` last wrote."""
     return scan_table(spark, table).drop(_CURRENT[0])
-
-
-def write_snapshot(df: DataFrame, root: str, table: str, run_date: date) -> DataFrame:
-    """Keep ``df`` as the table's state on ``run_date``, and return the rows read back."""
-    return write_partition(df, f"{root}/snapshots/{table}", "run_date", run_date)
-
-
-def read_snapshot(spark: SparkSession, root: str, table: str, run_date: date) -> DataFrame:
-    """The table as it was on ``run_date``."""
-    return scan_table(spark, f"{root}/snapshots/{table}/{partition_name(['run_date'], [run_date])}")
-
-
-def analytics_table(root: str, table: str) -> str:
-    """Where a published table lies in an output folder."""
-    return f"{root}/analytics/{table}"
-
-
-def publish_snapshot(df: DataFrame, root: str, table: str, run_date: date) -> DataFrame:
-    """Write a dated snapshot, replace the published table with it, and return that table.
-
-    The table is switched to the finished snapshot by adding a numbered release marker. That is
-    atomic, and it spares writing the rows a second time.
-    """
-    spark = df.sparkSession
-    snapshot = write_snapshot(df, root, table, run_date)
-    if published_date(spark, root, table) != run_date:
-        number = len(_releases(spark, root, table)) + 1
-        touch(spark, f"{analytics_table(root, table)}/release_{number:06d}_{run_date}")
-    return snapshot
-
-
-def published_date(spark: SparkSession, root: str, table: str) -> date | None:
-    """The run date of the snapshot that the table shows; ``None`` before its first release."""
-    releases = _releases(spark, root, table)
-    return date.fromisoformat(releases[-1].rpartition("_")[2]) if releases else None
-
-
-def read_published(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """The rows of a published table; ``None`` before its first release."""
-    run_date = published_date(spark, root, table)
-    return read_snapshot(spark, root, table, run_date) if run_date else None
-
-
-def _releases(spark: SparkSession, root: str, table: str) -> list[str]:
-    names = list_names(spark, analytics_table(root, table))
-    return [name for name in names if name.startswith("release_")]

@@ -1,28 +1,41 @@
 """Fetching tables of requests: retries, counted paging and paging until a page is empty.
 
 The caller supplies the way of fetching as a ``Fetch``: a function that takes a table of requests
-and returns the same rows with ``page_id``, ``http_status`` and ``payload``, all three null where
-nothing answered. ``calling`` makes one from a function that performs a single request, and
-``replaying_attempts`` and ``replaying_latest`` make one from recorded responses.
+and returns the same rows with the columns of ``RESPONSE``, all null where nothing answered.
+``calling`` makes one from a function that performs a single request, and ``replaying_attempts`` and
+``replaying_latest`` make one from recorded responses.
 
-Requests are distinct rows without nulls. Every wave of responses is written to the shared folder
-at once, so that later steps never repeat a request.
+Where only a page itself tells whether another follows, the way of fetching is a ``FetchRun``. It
+returns each request's answered pages up to the first without records, with their ``page_no`` and
+number of ``records``. ``calling_in_order`` and ``replaying_runs`` make those.
+
+Requests are distinct rows without nulls. Responses are written to the shared folder at once, so
+that later steps never repeat a request.
 """
 
+import json
+import sys
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from datetime import UTC, datetime
+from itertools import count
 from typing import Literal, NamedTuple
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DataType
 
+from apron.functions.columns import count_where
 from apron.operators.join_sides import growing
 from apron.operators.rows import union_batches
-from apron.schemas import INT, LONG, TEXT, extended, text_schema
+from apron.schemas import DATETIME, INT, LONG, TEXT, extended, text_schema
 from apron.sources.json_pages import parse_json_pages
 from apron.sources.runs import (
     PAGE,
+    RUN,
     first_bad_pages,
     has_good_status,
     latest_attempts,
@@ -33,8 +46,10 @@ from apron.sources.xml_pages import parse_xml_pages
 from apron.workspace import materialize
 
 Fetch = Callable[[DataFrame], DataFrame]
+FetchRun = Callable[[DataFrame], DataFrame]
+Request = Callable[[dict], tuple[int, str] | None]
 
-RESPONSE = ("page_id", "http_status", "payload")
+RESPONSE = {"page_id": LONG, "fetched_at": DATETIME, "http_status": INT, "payload": TEXT}
 
 # Paging only counts records, so any one field will do as their schema.
 _ANY_RECORD = text_schema(["id"])
@@ -51,33 +66,30 @@ class Fetched(NamedTuple):
     outcomes: DataFrame
 
 
-def calling(request: Callable[[dict], tuple[int, str] | None], connections: int) -> Fetch:
+def calling(request: Request, connections: int) -> Fetch:
     """Fetch by calling ``request`` on each row, as a dict, in ``connections`` parallel tasks.
 
     It returns the status and the payload, or ``None`` if there is no such page. An ``OSError``,
     such as a timeout, counts as a response without either. A retried task calls it again.
     The ``page_id`` is the time of the response in nanoseconds, so later attempts have higher ones.
     """
-    response_schema = pa.schema(zip(RESPONSE, (pa.int64(), pa.int32(), pa.string()), strict=True))
+    return _in_tasks(lambda row: [row | _respond(request, row)], connections, **RESPONSE)
 
-    def respond(row: dict) -> dict:
-        try:
-            answer = request(row)
-        except OSError:
-            answer = None, None
-        return dict(zip(RESPONSE, (time.time_ns(), *answer), strict=True)) if answer else {}
 
-    def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            schema = pa.unify_schemas([batch.schema, response_schema])
-            for row in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist([row | respond(row)], schema)
+def calling_in_order(request: Request, connections: int) -> FetchRun:
+    """Like ``calling``, but for ``page_no`` 1, 2, 3 and so on, and never past a run's end."""
 
-    def fetch(requests: DataFrame) -> DataFrame:
-        schema = extended(requests.schema, page_id=LONG, http_status=INT, payload=TEXT)
-        return requests.repartition(connections).mapInArrow(fetch_batches, schema)
+    def page_through(row: dict) -> Iterator[dict]:
+        for page_no in count(1):
+            asked = row | {"page_no": page_no}
+            if not (response := _respond(request, asked)):
+                return
+            records = _count_records(response["payload"])
+            yield asked | response | {"records": records}
+            if not records:
+                return
 
-    return fetch
+    return _in_tasks(page_through, connections, page_no=INT, **RESPONSE, records=INT)
 
 
 def replaying_attempts(pages: DataFrame, request: Sequence[str], attempts: int = 2) -> Fetch:
@@ -105,6 +117,20 @@ def replaying_latest(pages: DataFrame, request: Sequence[str] = PAGE) -> Fetch:
     return fetch
 
 
+def replaying_runs(pages: DataFrame) -> FetchRun:
+    """Answer each page of a run with its last recorded response; all ends are found in one pass."""
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        asked = pages.select(*PAGE, *RESPONSE).join(requests, [*RUN], "left_semi")
+        parsed = parse_json_pages(latest_attempts(asked, PAGE), _ANY_RECORD)
+        counted = materialize(parsed.withColumn("records", F.array_size("records")))
+        ends = requests.join(run_ends(counted, F.col("records")), [*RUN])
+        reached = counted.join(ends, [*RUN]).where("page_no BETWEEN 1 AND stop_page")
+        return reached.drop("stop_page", "stop_reason")
+
+    return fetch
+
+
 def fetch_requests(requests: DataFrame, fetch: Fetch, attempts: int = 2) -> Fetched:
     """Fetch single-page requests, trying again those without a status below 400.
 
@@ -167,43 +193,77 @@ def fetch_counted_pages(requests: DataFrame, fetch: Fetch) -> Fetched:
 
 def fetch_until_empty(
     requests: DataFrame,
-    fetch: Fetch,
+    fetch: FetchRun,
     page_size: int = 50,
     on_error: Literal["raise", "stop"] = "raise",
-    read_ahead: int = 16,
 ) -> Fetched:
     """Fetch JSON pages 1, 2, 3 and so on of each request until one has no records.
 
-    Pages are asked for in waves, first ``read_ahead`` of them and then twice as many each time,
-    so that a long run is fetched in parallel and in few waves. Pages past a run's end are
-    discarded. With a ``read_ahead`` of 1, none past the end is ever asked for.
+    That is the ``stop_page``, and the ``stop_reason`` is ``empty``, ``error`` or ``missing``.
     """
     if on_error not in ("raise", "stop"):
         raise ValueError(f"on_error must be 'raise' or 'stop', not {on_error!r}")
-    waves, running, first, width = [], requests, 1, read_ahead
-    while True:
-        asked = page_range(running, first, F.lit(first + width - 1))
-        responses = fetch(asked.withColumn("page_size", F.lit(page_size)))
-        parsed = parse_json_pages(responses, _ANY_RECORD)
-        waves.append(materialize(parsed.withColumn("records", F.array_size("records"))))
-        filled = waves[-1].where(F.col("records") > 0).groupBy(requests.columns).count()
-        running = filled.where(F.col("count") == width).drop("count")
-        if running.isEmpty():
-            break
-        first, width = first + width, 2 * width if read_ahead > 1 else 1
-
-    pages = union_batches(*waves)
-    ends = run_ends(pages, F.col("records"), requests.columns)
-    pages = pages.join(ends, requests.columns).where(F.col("page_no") <= F.col("stop_page"))
-    reason = F.when(F.bool_or(F.col("page_id").isNull()), "missing").otherwise(F.max("stop_reason"))
-    outcomes = pages.groupBy(*requests.columns, "stop_page").agg(
-        reason.alias("stop_reason"), F.zeroifnull(F.sum("records")).alias("record_count")
+    run, records = requests.columns, F.col("records")
+    pages = materialize(fetch(requests.withColumn("page_size", F.lit(page_size))))
+    answered = F.col("page_id").isNotNull()
+    reason = F.when(records == 0, "empty").when(answered & records.isNull(), "error")
+    outcomes = (
+        pages.unionByName(requests, allowMissingColumns=True)
+        .groupBy(run)
+        .agg(
+            (count_where(records > 0) + 1).cast("int").alias("stop_page"),
+            F.coalesce(F.max(reason), F.lit("missing")).alias("stop_reason"),
+            F.zeroifnull(F.sum(records)).alias("record_count"),
+        )
     )
     if on_error == "raise" and (failed := outcomes.where("stop_reason = 'error'").first()):
-        request = {name: failed[name] for name in requests.columns}
+        request = {name: failed[name] for name in run}
         raise FetchError(f"Page {failed.stop_page} of {request} is an error page")
-    return Fetched(_answered(pages).select(*requests.columns, "page_no", *RESPONSE), outcomes)
+    return Fetched(pages.select(*run, "page_no", *RESPONSE), outcomes)
 
 
 def _answered(responses: DataFrame) -> DataFrame:
     return responses.where(F.col("page_id").isNotNull())
+
+
+def _in_tasks(
+    answer: Callable[[dict], Iterable[dict]], connections: int, **added: DataType
+) -> Callable[[DataFrame], DataFrame]:
+    """A way of fetching that runs ``answer`` on each request and streams out what it gives."""
+
+    def fetch(requests: DataFrame) -> DataFrame:
+        schema = extended(requests.schema, **added)
+        arrow_schema = to_arrow_schema(schema)
+
+        def fetch_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                for page in answer(row):
+                    yield pa.RecordBatch.from_pylist([page], arrow_schema)
+
+        return requests.repartition(connections).mapInArrow(fetch_batches, schema)
+
+    return fetch
+
+
+def _respond(request: Request, row: dict) -> dict:
+    try:
+        answer = request(row)
+    except OSError:
+        answer = None, None
+    stamps = time.time_ns(), datetime.now(UTC).replace(tzinfo=None)
+    return dict(zip(RESPONSE, (*stamps, *answer), strict=True)) if answer else {}
+
+
+def _count_records(payload: str | None) -> int | None:
+    """The length of a page's data array; ``None`` unless it is valid JSON and has one."""
+    try:
+        # ``int`` refuses NaN and Infinity, which aren't JSON.
+        document = json.loads(payload or "", parse_constant=int)
+    except ValueError:
+        return None
+    data = document.get("data") if isinstance(document, dict) else None
+    return len(data) if isinstance(data, list) else None
+
+
+# Ship these functions with the tasks, so that executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

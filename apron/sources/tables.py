@@ -105,5 +105,10 @@ def last_load_date(raw: DataFrame) -> date:
     return raw.agg(date_of(F.max("loaded_at"))).first()[0] or date.today()
 
 
+def loaded_by(raw: DataFrame, day: date) -> DataFrame:
+    """A raw table as it stood at the end of a day."""
+    return raw.where(date_of("loaded_at") <= day)
+
+
 def _quoted(schema: StructType) -> list[str]:
     return [f"`{name}`" for name in schema.names]

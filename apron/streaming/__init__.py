@@ -2,8 +2,10 @@
 
 Rows can arrive days late and must still count, so no job drops any behind a watermark. State that
 would grow without one is kept in the day-partitioned tables themselves, of which a batch reads
-only the days that it touches. Every job gives the same table for any order and batching of its
-input, and a batch that is replayed after a stop takes effect once.
+only the days that it touches and, where rows are revised, writes only the new versions.
+
+Every job gives the same table for any order and batching of its input, and a batch that is replayed
+after a stop takes effect once.
 
 ``stream_<name>`` starts a job on any streaming DataFrame. A table and its checkpoint belong
 together, since the table files rows by batch number. ``run_stream_<name>`` replays a stored input

@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from apron.functions.delays import is_long_delay
 from apron.functions.times import bin_start, date_of, flight_id_date, time_bin
 from apron.operators.current import latest_flight_rows, with_schedule
-from apron.operators.dedupe import keep_greatest_per_key
+from apron.operators.dedupe import superseding_rows
 from apron.plans.analytics.route_map import FLIGHT_MAP, MAP_KEY, latest_routes
-from apron.schemas import DATE, DATETIME, LONG, TEXT, schema_of
-from apron.sinks.daily import RewrittenDays
-from apron.sources.tables import read_inputs, scan_or_empty
+from apron.schemas import DATE, DATETIME, LONG, TEXT, extended, schema_of
+from apron.sinks.daily import VersionedDays
+from apron.sources.tables import read_inputs
 from apron.streaming.runner import Replay, start_batches
 from apron.workspace import cached
 
@@ -23,6 +23,15 @@ _SUMS = ("flights", "long_delays", "measured", "delay_minutes")
 _WINDOWS = schema_of(AIRPORT=TEXT, window_start=DATETIME, **dict.fromkeys(_SUMS, LONG), day=DATE)
 
 
+def _routes(spark: SparkSession, table: str) -> VersionedDays:
+    schema = extended(FLIGHT_MAP, loaded_at=DATETIME, id_date=DATE)
+    return VersionedDays(spark, table, schema, "id_date", MAP_KEY)
+
+
+def _windows(spark: SparkSession, table: str) -> VersionedDays:
+    return VersionedDays(spark, table, _WINDOWS, "day", ["AIRPORT", "window_start"])
+
+
 def _with_id_date(flights: DataFrame) -> DataFrame:
     """Flights are stored by the day in their id, the one day that no revision can change."""
     return flights.withColumn("id_date", flight_id_date("UFID"))
@@ -31,12 +40,18 @@ def _with_id_date(flights: DataFrame) -> DataFrame:
 def upsert_map_batch(
     flights: DataFrame, batch_id: int, table: str, codes: DataFrame, coords: DataFrame
 ) -> None:
-    """Merge one batch of flight rows into the days of the map that it touches."""
-    arrived = _with_id_date(latest_routes(flights, codes, coords))
-    routes = RewrittenDays.like(arrived, table, "id_date")
-    days = routes.days_of(_with_id_date(flights))
-    merged = keep_greatest_per_key(routes.read(days).unionByName(arrived), MAP_KEY, "loaded_at")
-    routes.rewrite(merged, days, batch_id)
+    """Store a new version of each route that one batch of flight rows adds or changes."""
+    with cached(_with_id_date(latest_routes(flights, codes, coords))) as arrived:
+        routes = _routes(flights.sparkSession, table)
+        days = routes.days_of(arrived)
+        routes.compact(days, batch_id)
+        before = routes.before(batch_id, days, arrived.select(*MAP_KEY))
+        routes.put(superseding_rows(arrived, before, MAP_KEY, "loaded_at"), batch_id)
+
+
+def read_live_map(spark: SparkSession, table: str) -> DataFrame:
+    """The current routes of the table that ``stream_flight_map`` keeps."""
+    return _routes(spark, table).read().select(FLIGHT_MAP.names)
 
 
 def _window_changes(signed: DataFrame) -> DataFrame:
@@ -65,33 +80,36 @@ def _window_changes(signed: DataFrame) -> DataFrame:
 def update_delay_windows(flights: DataFrame, batch_id: int, table: str) -> None:
     """Apply one batch of flight rows to the windows, taking back the versions that it replaces.
 
-    The current flights are kept in ``<table>.flights``. They are updated after the windows, so a
-    replayed batch still finds the versions to take back.
+    The current flights are kept in ``<table>.flights``. Only the flights that arrive, and the
+    windows that they change, are shuffled and written.
     """
-    arrived = _with_id_date(flights.drop("target_airport").where("UFID IS NOT NULL"))
-    current = RewrittenDays.like(arrived, f"{table}.flights", "id_date")
-    id_dates = current.days_of(arrived)
-    before = current.read(id_dates)
-    after = current.stage(latest_flight_rows(before.unionByName(arrived)), batch_id)
-
-    signed = after.withColumn("sign", F.lit(1)).unionByName(before.withColumn("sign", F.lit(-1)))
+    with cached(_with_id_date(latest_flight_rows(flights))) as arrived:
+        current = VersionedDays.like(arrived, f"{table}.flights", "id_date", key=["UFID"])
+        id_dates = current.days_of(arrived)
+        current.compact(id_dates, batch_id)
+        before = current.before(batch_id, id_dates, arrived.select("UFID"))
+        current.put(superseding_rows(arrived, before, ["UFID"], "loaded_at"), batch_id)
+        added = current.written_by(batch_id, id_dates)
+
+    replaced = current.before(batch_id, id_dates, added.select("UFID"))
+    signed = added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
     with cached(_window_changes(signed)) as changes:
-        windows = RewrittenDays.like(changes, table, "day")
+        windows = _windows(flights.sparkSession, table)
         days = windows.days_of(changes)
+        windows.compact(days, batch_id)
         updated = (
-            windows.read(days)
+            windows.before(batch_id, days, changes.select(windows.key))
             .unionByName(changes)
-            .groupBy("AIRPORT", "window_start", "day")
+            .groupBy(*windows.key, "day")
             .agg(*[F.sum(name).alias(name) for name in _SUMS])
         )
-        windows.rewrite(updated.where("flights > 0"), days, batch_id)
-    current.rewrite(after, id_dates, batch_id)
+        windows.put(updated, batch_id)
 
 
 def read_delay_windows(spark: SparkSession, table: str) -> DataFrame:
     """The monitor's rows, from the sums that ``stream_delay_windows`` stores."""
     mean_delay = F.try_divide("delay_minutes", "measured").alias("mean_delay")
-    windows = scan_or_empty(spark, table, _WINDOWS)
+    windows = _windows(spark, table).read().where("flights > 0")
     return windows.select("AIRPORT", "window_start", "flights", "long_delays", mean_delay)
 
 
@@ -122,7 +140,7 @@ def run_stream_flight_map(
     replay = Replay(spark, input_dir, output_dir, "flight_map")
     lookups = read_inputs(spark, input_dir, "airport_codes", "airport_coordinates")
     table = replay.run(stream_flight_map, replay.stream("flight_data"), *lookups)
-    return scan_or_empty(spark, table, FLIGHT_MAP)
+    return read_live_map(spark, table)
 
 
 def run_stream_delay_windows(

@@ -11,8 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
-from apron.functions.times import date_of
+from apron.functions.times import date_of, parse_day_stamp
 from apron.operators.current import with_read_time
 from apron.operators.dedupe import keep_first_per_key
 from apron.plans.ingest.flights import first_readable_pages, page_flight_rows
@@ -22,7 +23,7 @@ from apron.plans.ingest.weather import (
     first_observations,
     unusable_weather_lines,
 )
-from apron.schemas import FLIGHT_RECORD, FLIGHTS, INT, LONG, LOT, PARKING, WEATHER, schema_of
+from apron.schemas import DATE, FLIGHT_RECORD, FLIGHTS, INT, LONG, LOT, PARKING, WEATHER, schema_of
 from apron.sinks.daily import AppendedDays
 from apron.sinks.tables import append_table
 from apron.sources.json_pages import parse_json_pages
@@ -31,7 +32,9 @@ from apron.sources.tables import read_input, scan_or_empty
 from apron.streaming.runner import Replay, start_batches
 from apron.workspace import cached
 
-_ACCEPTED_PAGES = schema_of(request_id=LONG, page_no=INT, page_id=LONG, batch_id=LONG)
+_ACCEPTED_PAGES = schema_of(
+    request_id=LONG, page_no=INT, page_id=LONG, flight_dates=ArrayType(DATE), batch_id=LONG
+)
 
 
 def append_first_seen(
@@ -63,9 +66,11 @@ def _page_claims(parsed: DataFrame, ledger: str, batch_id: int) -> DataFrame:
         scan_or_empty(parsed.sparkSession, ledger, _ACCEPTED_PAGES)
         .where((F.col("batch_id") < batch_id) & F.col("request_id").between(lowest, highest))
         .groupBy(*PAGE)
-        .agg(F.min("page_id").alias("holder"))
+        .agg(F.min(F.struct("page_id", "batch_id", "flight_dates")).alias("holder"))
     )
-    return first_readable_pages(parsed).select(*PAGE, "page_id").join(holders, [*PAGE], "left")
+    dates = F.transform(F.array_distinct("records.FLIGHT_DATE"), parse_day_stamp)
+    attempts = first_readable_pages(parsed).select(*PAGE, "page_id", dates.alias("flight_dates"))
+    return attempts.join(holders, [*PAGE], "left")
 
 
 def ingest_flight_pages(pages: DataFrame, batch_id: int, table: str) -> None:
@@ -79,13 +84,14 @@ def ingest_flight_pages(pages: DataFrame, batch_id: int, table: str) -> None:
         append_table(parsed.where(unreadable).drop("records"), quarantine, batch_id=batch_id)
 
         claims = _page_claims(parsed, ledger, batch_id)
-        accepted = claims.where("holder IS NULL OR page_id < holder").drop("holder")
-        beaten = claims.where("page_id < holder").select(F.col("holder").alias("page_id"))
+        accepted = claims.where("holder IS NULL OR page_id < holder.page_id").drop("holder")
+        beaten = claims.where("page_id < holder.page_id").select("holder.*")
         rows = page_flight_rows(parsed.join(accepted, "page_id", "left_semi"))
 
         flights = AppendedDays.like(rows, table, "FLIGHT_DATE")
-        if not beaten.isEmpty():
-            flights.retract(beaten, batch_id)
+        if folders := beaten.select(F.explode("flight_dates"), "batch_id").distinct().collect():
+            days, batches = map(list, zip(*folders, strict=True))
+            flights.retract(beaten.select("page_id"), batch_id, days, batches)
         flights.append(rows, batch_id)
         append_table(accepted, ledger, batch_id=batch_id)
 

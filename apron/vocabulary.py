@@ -11,7 +11,7 @@ PLACE_ALIASES = {"김포": "서울/김포"}
 HUB_STATIONS = (110, 113, 182)
 
 # The airport whose car park feed sends bare counts and doesn't name itself.
-INCHEON_AIRPORT = "인천국제공항"
+INCHEON_AIRPORT, INCHEON_SITE = "인천국제공항", "INT"
 
 # Car park congestion labels.
 FREE, BUSY, FULL = "원활", "혼잡", "만차"

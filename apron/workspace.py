@@ -88,3 +88,16 @@ def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     file_system, hadoop_path = locate(spark, path)
     file_system.createNewFile(hadoop_path)
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    file_system, target = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, target):
+        raise OSError(f"Can't create {path}")

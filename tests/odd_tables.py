@@ -72,12 +72,18 @@ class OddTables:
             "STD": self.pick([int(self.clock())], 0, 2400, 975, -130, 1201),
             "ETD": self.pick([int(self.clock())], 0, 93000, 1, 1210),
             "UFID": self.pick(
-                [f"{self.random.choice(DAYS):%Y%m%d}X{self.random.randrange(150)}"],
+                [self.flight_id(self.random.choice(DAYS), self.random.randrange(150))],
                 "nan",
                 "20240230X",
             ),
         }
 
+    @staticmethod
+    def flight_id(day: date, number: int) -> str:
+        """Neighbouring numbers are the two reports of one leg; every fifth id is too short."""
+        ends = ("ICNCJU", "CJUICN")[number % 2]
+        return f"{day:%Y%m%d}{ends}X{number // 2}" if number % 5 else f"{day:%Y%m%d}X{number}"
+
     def flight_record(self) -> dict:
         spelt = {
             "FLIGHT_DATE": self.pick(
@@ -324,4 +330,11 @@ def _named(columns: str, rows: list[tuple]) -> list[dict]:
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The input tables, each in random order, so that a replayed stream is out of order too."""
     builder = OddTables(seed)
-    return {name: builder.random.sample(rows, len(rows)) for name, rows in builder.build().items()}
+    tables = builder.build()
+    tables = {name: builder.random.sample(rows, len(rows)) for name, rows in tables.items()}
+    # The other responses precede the feeds' schedules; these answer each schedule's first run.
+    first_day = {"request_id": 10**6, "run_ts": datetime(2024, 6, 1)}
+    first_hour = {"request_key": "113", "run_ts": datetime(2024, 5, 31, 16, 4), "http_status": 503}
+    tables["flight_status_pages"].append(page(10**6, json_payload(), **first_day))
+    tables["weather_pages"].append(page(10**6, None, **first_hour))
+    return tables

@@ -9,6 +9,7 @@ import pytest
 from apron.sources.fetch import (
     FetchError,
     calling,
+    calling_in_order,
     fetch_counted_pages,
     fetch_requests,
     fetch_until_empty,
@@ -16,7 +17,7 @@ from apron.sources.fetch import (
 from tests.building import bag, frame, json_payload, xml_payload
 
 
-def endpoint(answers: dict, column: str, log: Path):
+def endpoint(answers: dict, column: str, log: Path, way=calling):
     """A way of fetching that looks up a request's name and ``column``, and logs each call."""
 
     def request(row: dict):
@@ -26,7 +27,7 @@ def endpoint(answers: dict, column: str, log: Path):
             raise TimeoutError
         return answer
 
-    return calling(request, connections=2)
+    return way(request, connections=2)
 
 
 def calls(log: Path) -> list[tuple[str, int]]:
@@ -67,21 +68,30 @@ def test_no_page_beyond_the_announced_count_is_asked_for(spark, tmp_path):
     assert calls(tmp_path) == sorted([*answers, ("c", 2)])
 
 
-@pytest.mark.parametrize("read_ahead", [1, 2])
-def test_paging_stops_at_the_first_page_without_records(spark, tmp_path, read_ahead):
+def test_paging_stops_at_the_first_page_without_records(spark, tmp_path):
     sizes = {("a", 1): 50, ("a", 2): 3, ("a", 3): 0, ("a", 4): 7, ("b", 1): 5}
     answers = {key: (200, json_payload(*[{}] * size)) for key, size in sizes.items()}
-    fetch = endpoint(answers | {("c", 1): (200, "{}")}, "page_no", tmp_path)
-    pages, outcomes = fetch_until_empty(
-        named(spark, "abc"), fetch, on_error="stop", read_ahead=read_ahead
-    )
+    fetch = endpoint(answers | {("c", 1): (200, "{}")}, "page_no", tmp_path, calling_in_order)
+    pages, outcomes = fetch_until_empty(named(spark, "abcd"), fetch, on_error="stop")
     assert set(bag(outcomes)) == {
-        ("a", 3, "empty", 53), ("b", 2, "missing", 5), ("c", 1, "error", 0)
+        ("a", 3, "empty", 53), ("b", 2, "missing", 5), ("c", 1, "error", 0), ("d", 1, "missing", 0)
     }
-    assert bag(pages, "name") == Counter({("a",): 3, ("b",): 1, ("c",): 1})
-    assert (("a", 4) in calls(tmp_path)) == (read_ahead > 1)
+    assert bag(pages.dropna(), "name") == Counter({("a",): 3, ("b",): 1, ("c",): 1})
+    assert calls(tmp_path) == [("a", 1), ("a", 2), ("a", 3), ("b", 1), ("b", 2), ("c", 1), ("d", 1)]
+
+
+def test_a_long_run_takes_no_more_spark_jobs_than_a_short_one(spark):
+    def jobs_for(length: int) -> int:
+        filled, empty = json_payload({}), json_payload()
+        fetch = calling_in_order(lambda row: (200, empty if row["page_no"] > length else filled), 2)
+        spark.sparkContext.setJobGroup(f"run of {length}", "paging")
+        assert fetch_until_empty(named(spark, "a"), fetch).outcomes.first().record_count == length
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"run of {length}"))
+
+    assert jobs_for(300) == jobs_for(1)
 
 
 def test_an_error_page_can_fail_the_job(spark, tmp_path):
+    fetch = endpoint({("a", 1): "timeout"}, "page_no", tmp_path, calling_in_order)
     with pytest.raises(FetchError, match="Page 1"):
-        fetch_until_empty(named(spark, "a"), endpoint({("a", 1): "timeout"}, "page_no", tmp_path))
+        fetch_until_empty(named(spark, "a"), fetch)

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from apron.jobs import all_jobs
-from apron.sinks.tables import read_published
+from apron.sinks.releases import read_published
 from apron.sources.tables import read_input
 from tests import building as build
 from tests.building import bag, write_inputs
@@ -50,6 +50,9 @@ def restarted_jobs(request, spark, odd_dir, tmp_path_factory):
         "flight_catch_up",
         "flight_map",
         "flight_weather_incremental",
+        "flight_feed_to_delays",
+        "weather_feed_to_raw",
+        "parking_feed_to_raw",
     ],
 )
 def test_stops_and_reruns_change_nothing(odd_dir, restarted_jobs, name):

@@ -4,14 +4,15 @@ import random
 from collections import Counter
 from datetime import date
 from types import SimpleNamespace
+from unittest import mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from apron.schemas import LONG, TEXT, schema_of
-from apron.sinks import tables
-from apron.sinks.daily import RewrittenDays
+from apron.sinks import releases, tables
+from apron.sinks.daily import RewrittenDays, VersionedDays
 from apron.sinks.landing import land_csv
 from apron.sources.landing import scan_landing_csv
 from apron.sources.tables import scan_table
@@ -77,18 +78,18 @@ def test_a_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
 
 def test_publishing_keeps_snapshots_and_survives_a_failed_write(spark, tmp_path):
     root = str(tmp_path)
-    assert tables.read_published(spark, root, "t") is None
+    assert releases.read_published(spark, root, "t") is None
     for day, rows in ((FIRST, 1), (SECOND, 5), (SECOND, 2)):
-        assert tables.publish_snapshot(spark.range(rows), root, "t", day).count() == rows
+        assert releases.publish_snapshot(spark.range(rows), root, "t", day).count() == rows
     for day in (SECOND, THIRD):
         with pytest.raises(Exception, match="stopped"):
-            tables.publish_snapshot(failing(spark), root, "t", day)
-    assert tables.read_published(spark, root, "t").count() == 2
-    assert tables.read_snapshot(spark, root, "t", FIRST).count() == 1
+            releases.publish_snapshot(failing(spark), root, "t", day)
+    assert releases.read_published(spark, root, "t").count() == 2
+    assert releases.read_snapshot(spark, root, "t", FIRST).count() == 1
 
 
 def test_a_published_report_is_stored_in_its_order(spark, tmp_path):
-    tables.publish_snapshot(
+    releases.publish_snapshot(
         spark.range(0, 500, 1, 4).orderBy(F.desc("id")), str(tmp_path), "t", FIRST
     )
     stored = [
@@ -118,3 +119,29 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_rerun_that_is_stopped_before_the_switch_leaves_the_earlier_rows(spark, tmp_path):
+    root = str(tmp_path)
+    releases.publish_snapshot(spark.range(3), root, "t", FIRST)
+    for step in ("touch", "write_text"):
+        with mock.patch.object(releases, step, side_effect=OSError), pytest.raises(OSError):
+            releases.publish_snapshot(spark.range(5), root, "t", FIRST)
+        assert spark.table(f"{releases.database_of(spark, root)}.t").count() == 3
+
+    (statement,) = (tmp_path / "analytics" / "t").glob("*.sql")
+    reader = spark.newSession()
+    reader.sql(statement.read_text().replace("VIEW", "TEMPORARY VIEW"))
+    assert reader.table("t").count() == 3
+
+
+def test_a_crowded_day_is_compacted_and_keeps_its_current_rows(spark, tmp_path):
+    def version(batch_id: int):
+        return frame(spark, "k int, n int, day date", [(min(batch_id, 1) or None, batch_id, FIRST)])
+
+    table = VersionedDays.like(version(0), str(tmp_path / "table"), "day", key=["k"], max_batches=2)
+    for batch_id in (0, 1, 2, 3, 3):
+        table.compact([FIRST], batch_id)
+        table.put(version(batch_id), batch_id)
+    assert bag(table.read(), "k", "n") == Counter([(None, 0), (1, 3)])
+    assert set(bag(scan_table(spark, table.path), "n")) == {(0,), (2,), (3,)}

@@ -1,17 +1,22 @@
 """Streams that get their rows out of order, and that are stopped in the middle of a batch."""
 
+import re
 from collections import Counter
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from apron.jobs import all_jobs
+from apron.plans.analytics.incremental import new_pairs
 from apron.schemas import FLIGHTS
+from apron.sinks.daily import AppendedDays
 from apron.sources.tables import scan_table
-from apron.streaming.flights import read_delay_windows, update_delay_windows
+from apron.streaming.flights import read_delay_windows, update_delay_windows, upsert_map_batch
 from apron.streaming.ingest import ingest_flight_pages
 from apron.streaming.parking import ALERTS, update_alerts
+from apron.streaming.weather import update_weather_hours
 from tests import building as build
 from tests.building import bag, input_table, write_rows
 from tests.comparing import assert_same_rows, query, statement_of
@@ -110,3 +115,63 @@ def test_a_late_reading_merges_two_spells_across_midnight(spark, tmp_path):
     apply_batches(spark, update_alerts, "parking_data", table, *batches)
     spell = datetime(2024, 6, 1, 23, 40), datetime(2024, 6, 2, 0, 10), 3, 120
     assert bag(scan_table(spark, table, ALERTS), *ALERTS.names[2:]) == Counter([spell])
+
+
+def upsert_without_positions(flights, batch_id: int, table: str) -> None:
+    names = ("airport_codes", "airport_coordinates")
+    lookups = [input_table(flights.sparkSession, name, []) for name in names]
+    upsert_map_batch(flights, batch_id, table, *lookups)
+
+
+def hourly_flight(hour: int) -> dict:
+    return build.flight(f"20240601{hour}", STD=1200 + 100 * hour)
+
+
+@pytest.mark.parametrize(
+    ("update", "source", "row", "written"),
+    [
+        (upsert_without_positions, "flight_data", hourly_flight, 1),
+        (update_delay_windows, "flight_data", hourly_flight, 1 + 4),
+        (update_weather_hours, "weather_infor", lambda hour: build.observation(60 * hour), 1 + 1),
+    ],
+)
+def test_a_late_row_writes_only_what_it_changes(spark, tmp_path, update, source, row, written):
+    table = str(tmp_path / "table")
+    update(input_table(spark, source, [row(hour) for hour in range(1, 9)]), 0, table)
+    stored = set(tmp_path.rglob("*.parquet"))
+    update(input_table(spark, source, [row(0), row(5)]), 1, table)
+    assert all(path.exists() for path in stored)
+    added = set(tmp_path.rglob("*.parquet")) - stored
+    assert sum(pq.read_metadata(path).num_rows for path in added) == written
+
+
+def test_a_late_page_reads_only_the_folders_of_the_page_that_it_replaces(spark, tmp_path):
+    def attempt(page_id: int, day: int) -> dict:
+        record = build.flight_record(str(page_id), FLIGHT_DATE=f"2024060{day}")
+        return build.page(page_id, build.json_payload(record), request_id=day)
+
+    table, pages = tmp_path / "table", partial(input_table, spark, "flight_status_pages")
+    ingest_flight_pages(pages([attempt(5, 1), attempt(6, 2)]), 0, str(table))
+    (other_day,) = (table / "FLIGHT_DATE=2024-06-02").rglob("*.parquet")
+    other_day.write_text("Corrupted on purpose, so that reading it would fail.")
+    ingest_flight_pages(pages([attempt(3, 1)]), 1, str(table))
+    assert bag(scan_table(spark, f"{table}/FLIGHT_DATE=2024-06-01"), "UFID") == Counter([("3",)])
+
+
+def test_an_increment_matches_no_old_pair_and_filters_its_scans(spark, tmp_path, capsys):
+    def stored(time: str, day: str, minutes: int) -> AppendedDays:
+        for batch_id in (0, 1):
+            row = (113, build.NOON + timedelta(minutes=minutes + batch_id), build.DAY)
+            rows = build.frame(spark, f"S long, {time} timestamp_ntz, {day} date", [row])
+            table = AppendedDays.like(rows, str(tmp_path / time), day)
+            table.append(rows, batch_id)
+        return table
+
+    tables = stored("departs_at", "day", 10), stored("observed_at", "obs_date", -5)
+    pairs = new_pairs(*tables, [build.DAY], [build.DAY], batch_id=1)
+    minutes = pairs.selectExpr("minute(departs_at)", "minute(observed_at)")
+    assert bag(minutes) == Counter([(10, 56), (11, 55), (11, 56)])
+    pairs.explain("formatted")
+    plan = capsys.readouterr().out
+    filters = re.findall(r"PartitionFilters: .*\(batch_id#\d+L (= 1|<= 0)\)", plan)
+    assert Counter(filters) == {"= 1": 3, "<= 0": 2}
