@@ -15,7 +15,7 @@ from apron.operators.dedupe import keep_first_per_key
 from apron.operators.rows import union_batches
 from apron.schemas import LONG, extended
 from apron.sinks.daily import AppendedDays
-from apron.sinks.tables import replace_table, write_partition
+from apron.sinks.tables import append_table, replace_table
 from apron.sources.fetch import (
     Fetch,
     Fetched,
@@ -28,7 +28,7 @@ from apron.sources.fetch import (
     replaying_runs,
 )
 from apron.sources.runs import POLL, RUN
-from apron.sources.tables import distinct_values, read_input, scan_table
+from apron.sources.tables import distinct_values, read_input, scan_or_empty, scan_table
 from apron.workspace import list_names, materialize, output_folder
 
 _POLLED_SOURCES = {"parking": "parking_pages", "weather": "weather_pages"}
@@ -67,10 +67,10 @@ def fetch_unfinished(
     dated = pages.withColumn("run_day", date_of("run_ts"))
     stored = AppendedDays.like(dated, store, "run_day")
     stored.append(dated, batch_id)
-    write_partition(outcomes, ledger, "batch_id", batch_id)
+    append_table(outcomes, ledger, batch_id=batch_id)
 
     days = distinct_values(requests.select(date_of("run_ts").alias("day")), "day")
-    attempts = scan_table(spark, ledger, extended(outcomes.schema, batch_id=LONG))
+    attempts = scan_or_empty(spark, ledger, extended(outcomes.schema, batch_id=LONG))
     recent = attempts.where(date_of("run_ts").isin(days))
     latest = keep_first_per_key(recent, key, [F.desc("batch_id")])
     return Fetched(stored.read(batch_id, days).select(pages.columns), latest.drop("batch_id"))

@@ -15,6 +15,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from apron.sinks.tables import write_partition
 from apron.sources.tables import scan_table
 from apron.workspace import exists, list_names, touch, write_text
 
@@ -37,10 +38,10 @@ def write_snapshot(df: DataFrame, root: str, table: str, run_date: date) -> Data
     """Keep ``df`` as the table's state on ``run_date``, and return the rows read back."""
     spark, dated = df.sparkSession, _dated_folder(root, table, run_date)
     numbers = [int(name.removeprefix("release=")) for name in list_names(spark, dated)]
-    folder = f"{dated}/release={max(numbers, default=0) + 1:06d}"
-    df.write.parquet(folder)
-    touch(spark, f"{folder}/{_COMPLETE}")
-    return scan_table(spark, folder, df.schema)
+    release = f"{max(numbers, default=0) + 1:06d}"
+    snapshot = write_partition(df, dated, "release", release)
+    touch(spark, f"{dated}/release={release}/{_COMPLETE}")
+    return snapshot
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, run_date: date) -> DataFrame:
