@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, BooleanType
 
 from apron.functions.columns import ColumnOrName
 from apron.llm.batches import (
@@ -31,7 +31,7 @@ from apron.llm.lattice import ROOT, Trie, build_trie, forward_scores, pre_tokeni
 from apron.llm.pieces import NO_PIECE, Pieces
 from apron.schemas import INT, schema_of
 
-_ENCODED = schema_of(piece_ids=ArrayType(INT))
+_ENCODED = schema_of(piece_ids=ArrayType(INT), lossless=BooleanType())
 
 
 def encode(
@@ -42,7 +42,9 @@ def encode(
     alpha: float = 0.5,
     seed: int = 0,
 ) -> DataFrame:
-    """``docs`` with each whole text's ``piece_ids``, which replace any column of that name.
+    """``docs`` with each whole text's ``piece_ids``, and whether decoding them is ``lossless``.
+
+    These replace any columns of the same names.
 
     The draw depends only on the row's ``key`` (null is a key too), its text and the ``seed``. So a
     rerun task and a repeated row give the same pieces, and another seed gives another epoch's. The
@@ -50,8 +52,12 @@ def encode(
     text has no pieces, and a null text gives null.
     """
     weights = pieces.log_weights(alpha)
-    sample = text_udf(lambda texts, seeds: [_sample(pieces, weights, texts, seeds)], _ENCODED)
-    drawn = sample(F.make_valid_utf8(text), F.xxhash64(key, F.lit(seed)))
+
+    def round_trip(texts: pa.Array, seeds: pa.Array) -> list[pa.Array]:
+        ids = _sample(pieces, weights, texts, seeds)
+        return [ids, pc.equal(_spell(pieces.surfaces, ids), texts).fill_null(True)]
+
+    drawn = text_udf(round_trip, _ENCODED)(F.make_valid_utf8(text), F.xxhash64(key, F.lit(seed)))
     return with_fields(docs, drawn, _ENCODED.names)
 
 
@@ -63,21 +69,22 @@ def decode(piece_ids: ColumnOrName, pieces: Pieces) -> Column:
     """
     surfaces = pieces.surfaces
 
-    def spell(ids: pa.Array) -> pa.Array:
-        data, bounds = bytes_of(surfaces.take(ids.flatten()).fill_null(b""))
-        spelt = binaries_of(data, bounds[offsets_of(ids.value_lengths().fill_null(0))])
-        unspaced = pc.binary_replace_slice(spelt, 0, 1, "")
-        texts = pc.if_else(pc.starts_with(spelt, " "), unspaced, spelt)
-        return pc.if_else(ids.is_valid(), texts, None)
-
     @F.arrow_udf("binary")
     def decode_pieces(ids: pa.Array) -> pa.Array:
-        sizes = ids.value_lengths().fill_null(0).to_numpy()
-        return pa.concat_arrays([spell(ids[rows]) for rows in portions(sizes, PORTION_BYTES)])
+        parts = portions(ids.value_lengths().fill_null(0).to_numpy(), PORTION_BYTES)
+        return pa.concat_arrays([_spell(surfaces, ids[rows]) for rows in parts])
 
     return F.make_valid_utf8(decode_pieces(piece_ids).cast("string"))
 
 
+def _spell(surfaces: pa.Array, ids: pa.Array) -> pa.Array:
+    """The bytes of each list of pieces, without the first space that encoding added."""
+    data, bounds = bytes_of(surfaces.take(ids.flatten()).fill_null(b""))
+    spelt = binaries_of(data, bounds[offsets_of(ids.value_lengths().fill_null(0))])
+    texts = pc.if_else(pc.starts_with(spelt, " "), pc.binary_replace_slice(spelt, 0, 1, ""), spelt)
+    return pc.if_else(ids.is_valid(), texts, None)
+
+
 def _sample(pieces: Pieces, weights: np.ndarray, texts: pa.Array, seeds: pa.Array) -> pa.Array:
     """Walk back through all pre-tokens of the texts side by side."""
     words = pre_tokenize(texts)

@@ -7,11 +7,10 @@ last return the columns of ``docs``, extra ones included. An empty table stays e
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from apron.llm.jobs import encode_and_check, read_table
+from apron.llm.jobs import encode_and_count, read_table
 from apron.llm.language_id import fit_language_model, identify_language
 from apron.llm.mixing import mix_sources, source_sizes, tempered_weights
 from apron.llm.near_duplicates import drop_near_duplicates
-from apron.llm.pieces import load_pieces
 from apron.llm.secret_scan import discovery_levels, redact, scan_secrets
 from apron.llm.staging import write_table
 from apron.workspace import output_folder
@@ -58,7 +57,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by sampled ``piece_ids``, which are decoded again as a check."""
-    return encode_and_check(docs, load_pieces()).drop("text")
+    return encode_and_count(docs).drop("text")
 
 
 STAGES = [

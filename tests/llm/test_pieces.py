@@ -45,7 +45,7 @@ def test_decoding_is_lossless_here_and_in_sentencepiece(spark, pieces):
     library = SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
     encoded = encode(documents(spark, TEXTS), pieces, alpha=0.1)
     rows = encoded.withColumn("decoded", decode("piece_ids", pieces)).toArrow().sort_by("doc_id")
-    assert rows["decoded"].to_pylist() == TEXTS
+    assert rows["decoded"].to_pylist() == TEXTS and all(rows["lossless"].to_pylist())
     null, *ids = rows["piece_ids"].to_pylist()
     assert (null, ids[0]) == (None, [])
     assert [library.decode(own) for own in ids] == TEXTS[1:]
