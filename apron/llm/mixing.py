@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apron.functions.columns import ColumnOrName
-from apron.llm.staging import with_position
+from apron.llm.staging import small_table, with_position
 from apron.schemas import DOUBLE, LONG, schema_of
 
 PLACEMENT = ("position", "slot", "release", "deadline", "block", "epoch", "target_weight")
@@ -98,7 +98,7 @@ def mix_sources(
     ]
     counts = dict.fromkeys(["number", "first", "size", "quota"], LONG)
     layout = schema_of(name=rows.schema["source"].dataType, **counts, target_weight=DOUBLE)
-    sources = docs.sparkSession.createDataFrame(plans, layout)
+    sources = small_table(docs.sparkSession, plans, layout)
     schedule = _schedule(docs.sparkSession, list(exact.values()), quotas, block_size)
 
     mixed = (
