@@ -26,13 +26,13 @@ from apron.llm.batches import lists_of, offsets_of, text_portions
 from apron.llm.sketches import Similarity, confirm_links, plausible_pairs, shingle_sets
 from apron.llm.staging import stage, staged, with_position
 from apron.operators.graph import connected_components
-from apron.operators.join_sides import splittable
+from apron.operators.join_sides import growing, splittable
 from apron.schemas import LONG, extended
 
 # The number of lists that similar nodes are sure to share.
 _LEAST_OVERLAP = 3
 # A block holds about this many shingles, and no more than this many nodes.
-_BLOCK_SHINGLES, _BLOCK_NODES = 2**21, 128
+_BLOCK_SHINGLES, _BLOCK_NODES = 2**21, 256
 
 
 def find_near_duplicates(
@@ -81,7 +81,7 @@ def _groups(docs: DataFrame, key: str, text: str, rule: Similarity) -> DataFrame
     nodes = stage(
         rows.groupBy("digest").agg(F.min("node").alias("node"), F.min(member).alias("member"))
     )
-    with staged(_postings(rows.join(nodes, "node", "semi"), rule)) as postings:
+    with staged(_postings(rows.join(growing(nodes), "node", "semi"), rule)) as postings:
         posted = nodes.join(postings.select("node").distinct(), "node")
         candidates = texts.join(posted.select("member.row_key", "node"), "row_key")
         full_sets = _with_sets(_one_per_row_key(candidates).select("node", "text"), rule, full=True)
@@ -167,50 +167,72 @@ def _open_lists(postings: DataFrame) -> DataFrame:
     return postings.join(splittable(lists.where("is_open").drop("is_open")), "value")
 
 
-def _blocks(postings: DataFrame) -> DataFrame:
-    """Each node's ``block``; nodes with the same leader, and then the same group, lie together."""
-    nodes = postings.groupBy("node", "group", "n_shingles").agg(F.min("leader").alias("home"))
-    weight = F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES // _BLOCK_NODES))
-    placed = with_position(nodes, "offset", ["home", "group", "node"], weight)
-    return placed.selectExpr("node", f"offset div {_BLOCK_SHINGLES} AS block")
+def _in_blocks(nodes: DataFrame) -> DataFrame:
+    """The nodes with a ``block`` and a ``seat`` in it, in order of ``home`` and ``group``."""
+    least_weight = _BLOCK_SHINGLES // _BLOCK_NODES
+    weight = F.greatest("n_shingles", F.lit(least_weight))
+    return with_position(nodes, "offset", ["home", "group", "node"], weight).selectExpr(
+        "*",
+        f"offset div {_BLOCK_SHINGLES} AS block",
+        f"int(offset % {_BLOCK_SHINGLES} div {least_weight}) AS seat",
+    )
 
 
 def _seats_with_leaders(postings: DataFrame) -> DataFrame:
-    """One meeting per block, of its nodes and the leaders that they overlap with."""
-    keys = ["node", "group", "n_shingles", "least_overlap", "leader"]
-    overlaps = postings.where("node != leader").groupBy(*keys).count()
-    followers = stage(overlaps.where("count >= least_overlap"))
-    seats = followers.join(_blocks(followers), "node").selectExpr(
-        "block AS low", "block AS high", "block", "explode(array(node, leader)) AS node"
+    """One meeting per block, of its nodes and of each one's first and best-matching leader."""
+    node = ["node", "group", "n_shingles", "least_overlap"]
+    followers = (
+        postings.where("node != leader")
+        .groupBy(*node, "leader")
+        .count()
+        .where("count >= least_overlap")
+        .groupBy(*node)
+        .agg(F.min("leader").alias("home"), F.max_by("leader", "count").alias("best"))
+    )
+    seats = _in_blocks(followers).selectExpr(
+        "block AS low", "block AS high", "block", "explode(array(node, home, best)) AS node"
     )
     return seats.distinct().withColumn("group", F.col("node"))
 
 
 def _seats_across_groups(postings: DataFrame) -> DataFrame:
-    """One meeting per two blocks that share a list on which they hold different groups.
+    """One meeting per two blocks that share lists on which they hold different groups.
 
-    A list's largest group meets only the blocks that hold outsiders, so the work is the number of
-    outsiders times the length of the list, and never the square of that group.
+    A list's main group meets only the blocks that hold outsiders, so the work is the number of
+    outsiders times the length of the list, and never the square of that group. Lists are matched
+    block by block, with one bit per node in lanes of 64.
     """
+    nodes = postings.groupBy("node", "group", "n_shingles").agg(F.min("leader").alias("home"))
+    seats = _in_blocks(nodes).selectExpr(
+        "node", "group", "block", "seat div 64 AS lane", "shiftleft(1L, seat % 64) AS bit"
+    )
     sizes = postings.groupBy("value", "group").count()
     largest = sizes.groupBy("value").agg(F.max(F.struct("count", "group"))["group"].alias("main"))
     placed = (
         postings.join(splittable(largest), "value")
         .withColumn("is_outsider", F.col("group") != F.col("main"))
-        .join(_blocks(postings), "node")
+        .join(seats.drop("group"), "node")
+    )
+    only_group = F.when(F.min("group") == F.max("group"), F.min("group"))
+    parties = placed.groupBy("value", "block", "lane", "is_outsider").agg(
+        F.bit_or("bit").alias("bits"),
+        only_group.alias("group"),
+        F.min("least_overlap").alias("needed"),
     )
     hosts = placed.groupBy("value", F.col("block").alias("host")).agg(
-        F.max("is_outsider").alias("has_outsiders"),
-        F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group"),
+        F.max("is_outsider").alias("has_outsiders"), only_group.alias("host_group")
     )
     visited = F.when(F.col("is_outsider"), F.lit([True, False])).otherwise(F.lit([True]))
-    return (
-        placed.withColumn("has_outsiders", F.explode(visited))
+    visits = (
+        parties.withColumn("has_outsiders", F.explode(visited))
         .join(hosts, ["value", "has_outsiders"])
-        .where(~F.col("group").eqNullSafe(F.col("only_group")))
-        .groupBy("node", "group", "least_overlap", "block", "host")
-        .count()
-        .where("count >= least_overlap")
+        .where("(group = host_group) IS NOT TRUE")
+        .groupBy("block", "lane", "host")
+        .agg(F.bit_or("bits").alias("bits"), (F.count("*") >= F.min("needed")).alias("overlaps"))
+    )
+    return (
+        seats.join(visits.where("overlaps"), ["block", "lane"])
+        .where("bit & bits != 0")
         .selectExpr(
             "least(block, host) AS low", "greatest(block, host) AS high", "block", "node", "group"
         )

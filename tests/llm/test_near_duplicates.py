@@ -60,7 +60,7 @@ def hard_texts():
     return texts
 
 
-@pytest.mark.parametrize("block_nodes", [4, 128])
+@pytest.mark.parametrize("block_nodes", [4, 256])
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block_nodes):
     monkeypatch.setattr(near_duplicates, "_BLOCK_NODES", block_nodes)
     texts = hard_texts()
