@@ -212,7 +212,7 @@ def _context_masses(
 ) -> DataFrame:
     """Per context, its totals and the count that its words have ``taken`` in the shorter one."""
     n = len(ngrams.columns) - 1
-    suffixes = shorter.withColumnRenamed("count", "suffix_count")
+    suffixes = shorter.withColumnRenamed("count", "suffix_count").hint("shuffle_hash")
     taken = F.sum(_discounted("suffix_count", shorter_discounts)).alias("taken")
     return _with_totals(ngrams.join(suffixes, _words(0, n - 1)), _words(1, n), discounts, taken)
 

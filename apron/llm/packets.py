@@ -62,17 +62,36 @@ def _sort_codes(keys: np.ndarray) -> np.ndarray:
     return codes
 
 
+def _stable_order(values: np.ndarray) -> np.ndarray:
+    """``argsort``, several times faster by sorting each value with its place in the low bits."""
+    bits = len(values).bit_length()
+    if int(values.max(initial=0)).bit_length() + bits > 63:
+        return np.argsort(values, kind="stable")
+    return np.sort(values << bits | np.arange(len(values))) & (2**bits - 1)
+
+
 def distinct_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct keys in order, and each key's index among them."""
-    encoded = pa.array(_sort_codes(keys)).dictionary_encode()
-    order = np.argsort(encoded.dictionary.to_numpy())
-    ranks = np.empty(len(order), np.int32)
-    ranks[order] = np.arange(len(order))
-    index = ranks[encoded.indices.to_numpy()]
-    distinct = np.empty((len(keys), len(order)), np.int64)
-    for target, component in zip(distinct, keys, strict=True):
-        target[index] = component
-    return distinct, index
+    order = _stable_order(keys[-1])
+    for component in keys[-2::-1]:
+        order = order[_stable_order(component[order])]
+    in_order = keys.take(order, axis=1)
+    is_new = np.ones(len(order), bool)
+    is_new[1:] = (in_order[:, 1:] != in_order[:, :-1]).any(axis=0)
+    index = np.empty(len(order), np.int32)
+    index[order] = np.cumsum(is_new, dtype=np.int32) - 1
+    return in_order.compress(is_new, axis=1), index
+
+
+def _counted_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order and their counts; one sort does if a key fits in an integer."""
+    bits = int(keys.max(initial=0)).bit_length()
+    if bits * len(keys) > 63:
+        distinct, index = distinct_keys(keys)
+        return distinct, np.bincount(index)
+    shifts = bits * np.arange(len(keys))[::-1, None]
+    codes, counts = np.unique((keys << shifts).sum(axis=0), return_counts=True)
+    return codes >> shifts & (2**bits - 1), counts
 
 
 def _by_shard(keys: np.ndarray, shards: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,8 +141,7 @@ def count_keys(blocks: DataFrame, keys_of: KeysOf, names: Sequence[str], shards:
 
     def count_in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, row in _each_block(batches):
-            keys, index = distinct_keys(keys_of(row))
-            yield _send(block, np.vstack([keys, np.bincount(index)]), len(names), shards)
+            yield _send(block, np.vstack(_counted_keys(keys_of(row))), len(names), shards)
 
     def add_up(packets: pa.Table) -> pa.Table:
         rows = _receive(packets, len(names) + 1)
@@ -147,12 +165,12 @@ def look_up(
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, row in _each_block(batches):
-            yield _send(block, distinct_keys(keys_of(row))[0], key_width, shards)
+            yield _send(block, _counted_keys(keys_of(row))[0], key_width, shards)
 
     def offer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _gathered(batches, _ROWS_PACKED_TOGETHER):
             rows = np.vstack([column.to_numpy().view(np.int64) for column in part.columns])
-            yield _send(0, rows.take(np.argsort(rows[0], kind="stable"), axis=1), key_width, shards)
+            yield _send(0, rows.take(_stable_order(rows[0]), axis=1), key_width, shards)
 
     def answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
         known = _receive(entries, width)
