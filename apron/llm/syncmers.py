@@ -112,36 +112,35 @@ def _closed_kmers(points: Column, k: int, s: int) -> Column:
     tile rules out most k-mers with one comparison.
     """
     width = (k - s) // 2
+    places = F.lit(list(range(width)))
+    offsets = F.lit([place * BYTES_PER_POINT + 1 for place in range(width)])
 
-    def tile(bound: Column, start: Column) -> Column:
-        first, last = (at * BYTES_PER_POINT + 1 for at in (start, start + width - 1))
-        offsets = F.sequence(first, last, F.lit(BYTES_PER_POINT))
-        return F.transform(
-            offsets, lambda at: F.xxhash64(F.substring(bound, at, s * BYTES_PER_POINT))
-        )
+    def hashes(piece: Column) -> Column:
+        return F.transform(offsets, lambda at: F.crc32(F.substring(piece, at, s * BYTES_PER_POINT)))
 
-    def closed_in_tile(tiles: Column, number: Column) -> Column:
-        head, tail = tiles[number], tiles[number + 2]
-
-        def is_closed(middle: Column, at: Column) -> Column:
+    def closed_between(head: Column, middle: Column, tail: Column) -> Column:
+        def is_closed(at: Column) -> Column:
             edge = F.least(head[at], tail[at])
-            rest_of_head = F.array_min(F.slice(head, at + 1, width))
-            rest_of_tail = F.array_min(F.slice(tail, 1, at + 1))
-            return (edge <= middle) & (edge <= F.least(rest_of_head, rest_of_tail))
-
-        found = let(
-            F.array_min(tiles[number + 1]),
-            lambda middle: F.filter(F.lit(list(range(width))), lambda at: is_closed(middle, at)),
-        )
+            beats_middle = (head[at] <= middle) | (tail[at] <= middle)
+            beats_rest = F.forall(places, lambda i: edge <= F.when(i < at, tail).otherwise(head)[i])
+            return beats_middle & beats_rest
+
+        return F.filter(places, is_closed)
+
+    def closed_from(tiles: Column, head: Column, number: Column) -> Column:
+        middle, tail = F.array(F.array_min(tiles[number + 1])), F.array(tiles[number + 2])
+        found = F.zip_with(middle, tail, lambda low, last: closed_between(head, low, last))[0]
         return F.transform(found, lambda at: number * width + at)
 
     def closed(tiles: Column) -> Column:
-        numbers = indexes(F.size(tiles) - 2)
-        return F.flatten(F.transform(numbers, lambda number: closed_in_tile(tiles, number)))
+        heads = F.slice(tiles, 1, F.size(tiles) - 2)
+        return F.flatten(F.transform(heads, lambda head, number: closed_from(tiles, head, number)))
 
     def search(bound: Column) -> Column:
-        tiles = F.transform(indexes(_count(bound) - s + 1, width), lambda start: tile(bound, start))
-        return F.filter(let(tiles, closed), lambda position: position <= _count(bound) - k)
+        starts = indexes(_count(bound) - s + 1, width)
+        pieces = F.transform(starts, lambda start: slice_points(bound, start, width + s - 1))
+        found = let(F.transform(pieces, hashes), closed)
+        return let(_count(bound) - k, lambda last: F.filter(found, lambda at: at <= last))
 
     return let(points, search)
 

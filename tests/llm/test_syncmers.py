@@ -4,7 +4,6 @@ import zlib
 from itertools import pairwise
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from apron.llm.syncmers import anchors, likeness, matching_positions, with_fingerprint
@@ -15,11 +14,7 @@ TEXTS = [*ODD_TEXTS, *BARELY_LONG_ENOUGH, "a" * 90, "ab😀" * 40, prose(1, 900)
 
 
 def by_definition(text, k, s):
-    def order(piece):
-        digest = xxhash.xxh64(piece.encode("utf-32-be"), seed=42).digest()
-        return int.from_bytes(digest, signed=True)
-
-    inner = [order(text[i : i + s]) for i in range(len(text) - s + 1)]
+    inner = [zlib.crc32(text[i : i + s].encode("utf-32-be")) for i in range(len(text) - s + 1)]
     closed = [
         (i, text[i : i + k])
         for i in range(len(text) - k + 1)
