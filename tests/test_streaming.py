@@ -174,4 +174,5 @@ def test_an_increment_matches_no_old_pair_and_filters_its_scans(spark, tmp_path,
     minutes = pairs.selectExpr("minute(departs_at)", "minute(observed_at)")
     assert bag(minutes) == Counter([(10, 56), (11, 55), (11, 56)])
     filters = re.findall(r"PartitionFilters: .*\(batch_id#\d+L (= 1|<= 0)\)", plan)
-    assert Counter(filters) == {"= 1": 3, "<= 0": 2}
+    assert set(filters) == {"= 1", "<= 0"}
+    assert len(filters) == plan.count("PartitionFilters:")
