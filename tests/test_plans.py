@@ -1,5 +1,7 @@
 """The shape of the physical plans, which small results can't show."""
 
+import re
+
 import pytest
 
 from apron.jobs import all_jobs
@@ -48,8 +50,12 @@ def test_joins_are_equi_joins_in_the_jvm_that_need_no_broadcast(
     large_lookups, tiny_dir, plan_of, name
 ):
     plan = plan_of(all_jobs()[name](large_lookups, tiny_dir))
-    for operator in ("CartesianProduct", "Broadcast", "Python", "SinglePartition"):
+    for operator in ("CartesianProduct", "Broadcast", "SinglePartition"):
         assert operator not in plan
+    # The only Python is the parser of the XML pages that Spark would misread.
+    python_steps = re.findall(r"\) \w*Python\w*\n.*\nArguments: \[(.*)", plan)
+    assert ("Python" in plan) == bool(python_steps) == (name == "timetable_vs_flown")
+    assert all(step.startswith("read_pages(CASE WHEN NOT is_plain") for step in python_steps)
 
 
 def test_the_lookback_join_reads_only_its_columns(spark, tiny_dir, plan_of):
