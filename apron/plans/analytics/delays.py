@@ -40,7 +40,8 @@ def long_delays_with_weather(
 ) -> DataFrame:
     """The distinct long delays, each with the boarding place's weather at the scheduled minute.
 
-    The flights are made distinct before the join, so repeats on both sides can't multiply.
+    The flights are made distinct before the join, so repeats on both sides can't multiply. The rows
+    are in no order, as a stored table keeps none; ``order_delay_report`` sorts them for a reader.
     """
     late = filter_min_delay(flight_delays(flights, delay), "DELAY_TIME", threshold)
     observations = timed_observations(attach_airport(weather, distinct_rows(stations)))
@@ -51,7 +52,7 @@ def long_delays_with_weather(
         "DELAY_TIME",
         *_REPORTED_MEASURES,
     )
-    return order_delay_report(distinct_rows(report))
+    return distinct_rows(report)
 
 
 def run_flight_delays(

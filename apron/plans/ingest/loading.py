@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from apron.schemas import DATE, DATETIME, LONG, TEXT, conform, extended, schema_of
 from apron.sinks.partitions import overwrite_partitions
 from apron.sinks.tables import append_table, stage_parquet
-from apron.sources.landing import csv_records, finished_files, scan_landing_csv
+from apron.sources.landing import csv_records, finished_files, rejected_lines, scan_landing_csv
 from apron.sources.tables import distinct_values, scan_or_empty, scan_partitions, table_path
 from apron.workspace import list_names, materialize
 
@@ -112,11 +112,11 @@ def load_new_files(
     batch_id, pending = len(list_names(spark, ledger)), finished_files(files, dataset.name)
     if batch_id:
         pending = _not_yet_loaded(pending, scan_or_empty(spark, ledger, _LEDGER))
-    records = csv_records(pending, dataset.record, dataset.quoted)
 
-    rejected = records.where("rejected").select("path", "raw_line")
+    rejected = rejected_lines(pending, dataset.record, dataset.quoted)
     append_table(rejected, f"{root}/quarantine/{dataset.name}_lines", batch_id=batch_id)
 
+    records = csv_records(pending, dataset.record, dataset.quoted)
     origin = {"loaded_at": F.col("landed_at"), "batch_id": F.lit(batch_id)}
     rows = to_rows(records.where("NOT rejected")).withColumns(origin)
     stage_parquet(conform(rows, stored), stage, ["batch_id", *dataset.partition_cols])

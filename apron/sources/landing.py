@@ -26,6 +26,8 @@ CSV_DIALECT = {
 # The collectors' weather files begin each line with two row numbers.
 NUMBERED_WEATHER_RECORD = text_schema(["row_in_file", "row_in_page", *WEATHER_RECORD.names])
 
+# ``from_csv`` stops reading at this code point.
+_END_OF_RECORD = "\uffff"
 _DATED_PATH = r"([^/]+)/(\d{4}/\d\d/\d\d)/[^/]+\z"
 
 
@@ -55,10 +57,28 @@ def csv_records(files: DataFrame, schema: StructType, quoted: bool = True) -> Da
     is ``rejected`` if the number of fields is wrong. Empty fields are null. Unless ``quoted``,
     every comma separates fields, which is much quicker to read.
     """
+    return _bind_fields(_data_lines(files), schema, quoted)
+
+
+def rejected_lines(files: DataFrame, schema: StructType, quoted: bool = True) -> DataFrame:
+    """The ``path`` and ``raw_line`` of the rows that ``csv_records`` rejects.
+
+    A line without quotes that has the right number of commas is whole, and is not parsed.
+    """
+    line = F.col("raw_line")
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    doubtful = commas != len(schema) - 1
+    if quoted:
+        doubtful |= line.contains('"') | line.contains(_END_OF_RECORD)
+    records = _bind_fields(_data_lines(files).where(doubtful), schema, quoted)
+    return records.where("rejected").select("path", "raw_line")
+
+
+def _data_lines(files: DataFrame) -> DataFrame:
     kept = [name for name in files.columns if name != "content"]
     numbered = F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "raw_line")
     lines = files.select(*kept, numbered).where("line_no > 0 AND trim(raw_line) != ''")
-    return _bind_fields(lines.drop("line_no"), schema, quoted)
+    return lines.drop("line_no")
 
 
 def _bind_fields(lines: DataFrame, schema: StructType, quoted: bool) -> DataFrame:

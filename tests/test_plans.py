@@ -6,6 +6,7 @@ import pytest
 
 from apron.jobs import all_jobs
 from apron.operators.current import current_flights
+from apron.plans.analytics.delays import long_delays_with_weather
 from apron.plans.analytics.flight_weather import flight_weather
 from apron.plans.weather.per_flight import flight_weather_asof, flight_weather_summary
 from apron.sources.runs import records_until_empty
@@ -70,9 +71,21 @@ def test_copies_of_a_flight_are_dropped_before_the_shuffle(spark, tiny_dir, plan
     assert "row_number(), 1, Partial" in plan
 
 
-@pytest.fixture
-def small_limits(large_lookups):
-    """A session in which a few thousand rows of one key already count as a hot partition."""
+def test_the_delay_report_is_sorted_only_for_its_reader(spark, tiny_dir, plan_of):
+    stored = long_delays_with_weather(*read_weather_inputs(spark, tiny_dir))
+    assert "rangepartitioning" not in plan_of(stored)
+    rows = all_jobs()["long_delays_with_weather"](spark, tiny_dir).collect()
+    order = [(row.DEPARTURE_AP, -row.DELAY_TIME, row.STD) for row in rows]
+    assert order and order == sorted(order)
+
+
+@pytest.fixture(params=["true", "false"], ids=["forced", "by_default"])
+def small_limits(request, large_lookups):
+    """A session in which a few thousand rows of one key already count as a hot partition.
+
+    A caller's own session may lack the library's setting that forces such partitions apart.
+    """
+    large_lookups.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", request.param)
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         large_lookups.conf.set(f"spark.sql.adaptive.{setting}", "8k")
     large_lookups.conf.set("spark.sql.shuffle.partitions", "16")
