@@ -20,7 +20,7 @@ Days = Iterable[date | None]
 
 @dataclass(frozen=True)
 class _DailyTable:
-    """A Parquet folder that is partitioned by the date column ``day``."""
+    """A Parquet folder that is partitioned by the column ``day``: a date, or a bucket number."""
 
     spark: SparkSession
     path: str

@@ -24,7 +24,7 @@ from apron.plans.ingest.weather import (
     unusable_weather_lines,
 )
 from apron.schemas import DATE, FLIGHT_RECORD, FLIGHTS, INT, LONG, LOT, PARKING, WEATHER, schema_of
-from apron.sinks.daily import AppendedDays
+from apron.sinks.daily import AppendedDays, VersionedDays
 from apron.sinks.tables import append_table
 from apron.sources.json_pages import parse_json_pages
 from apron.sources.runs import PAGE
@@ -33,8 +33,15 @@ from apron.streaming.runner import Replay, start_batches
 from apron.workspace import cached
 
 _ACCEPTED_PAGES = schema_of(
-    request_id=LONG, page_no=INT, page_id=LONG, flight_dates=ArrayType(DATE), batch_id=LONG
+    request_id=LONG,
+    page_no=INT,
+    page_id=LONG,
+    flight_dates=ArrayType(DATE),
+    accepted_in=LONG,
+    bucket=LONG,
 )
+# Consecutive runs share a folder of the ledger, so a batch opens few of a bounded number of them.
+_RUNS_PER_BUCKET, _BUCKETS = 256, 1024
 
 
 def append_first_seen(
@@ -59,23 +66,25 @@ def append_first_seen(
         table.append(rows.join(table.read(batch_id - 1, days), [*key], "left_anti"), batch_id)
 
 
-def _page_claims(parsed: DataFrame, ledger: str, batch_id: int) -> DataFrame:
+def _page_claims(parsed: DataFrame, ledger: VersionedDays, batch_id: int) -> DataFrame:
     """Per page of a run, the batch's first readable attempt and the ``holder`` that counts now."""
-    lowest, highest = parsed.agg(F.min("request_id"), F.max("request_id")).first()
-    holders = (
-        scan_or_empty(parsed.sparkSession, ledger, _ACCEPTED_PAGES)
-        .where((F.col("batch_id") < batch_id) & F.col("request_id").between(lowest, highest))
-        .groupBy(*PAGE)
-        .agg(F.min(F.struct("page_id", "batch_id", "flight_dates")).alias("holder"))
-    )
+    bucket = F.expr(f"pmod(request_id div {_RUNS_PER_BUCKET}, {_BUCKETS})").alias("bucket")
+    buckets = ledger.days_of(parsed.select(bucket))
+    ledger.compact(buckets, batch_id)
+    holder = F.struct("page_id", "accepted_in", "flight_dates").alias("holder")
+    holders = ledger.before(batch_id, buckets, parsed.select(*PAGE)).select(*PAGE, holder)
+
     dates = F.transform(F.array_distinct("records.FLIGHT_DATE"), parse_day_stamp)
-    attempts = first_readable_pages(parsed).select(*PAGE, "page_id", dates.alias("flight_dates"))
+    attempts = first_readable_pages(parsed).select(
+        *PAGE, "page_id", dates.alias("flight_dates"), F.lit(batch_id).alias("accepted_in"), bucket
+    )
     return attempts.join(holders, [*PAGE], "left")
 
 
 def ingest_flight_pages(pages: DataFrame, batch_id: int, table: str) -> None:
     """Apply one batch of flight status pages. ``<table>.pages`` records which attempts counted."""
-    ledger, quarantine = f"{table}.pages", f"{table}.quarantine"
+    ledger = VersionedDays(pages.sparkSession, f"{table}.pages", _ACCEPTED_PAGES, "bucket", PAGE)
+    quarantine = f"{table}.quarantine"
     unreadable = F.col("records").isNull()
     kept_payload = F.when(unreadable, F.col("payload"))
     parsed = parse_json_pages(pages, FLIGHT_RECORD).withColumn("payload", kept_payload)
@@ -89,11 +98,11 @@ def ingest_flight_pages(pages: DataFrame, batch_id: int, table: str) -> None:
         rows = page_flight_rows(parsed.join(accepted, "page_id", "left_semi"))
 
         flights = AppendedDays.like(rows, table, "FLIGHT_DATE")
-        if folders := beaten.select(F.explode("flight_dates"), "batch_id").distinct().collect():
+        if folders := beaten.select(F.explode("flight_dates"), "accepted_in").distinct().collect():
             days, batches = map(list, zip(*folders, strict=True))
             flights.retract(beaten.select("page_id"), batch_id, days, batches)
         flights.append(rows, batch_id)
-        append_table(accepted, ledger, batch_id=batch_id)
+        ledger.put(accepted, batch_id)
 
 
 def ingest_weather_pages(pages: DataFrame, batch_id: int, table: str, stations: DataFrame) -> None:

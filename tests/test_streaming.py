@@ -11,7 +11,7 @@ import pytest
 from apron.jobs import all_jobs
 from apron.plans.analytics.incremental import new_pairs
 from apron.schemas import FLIGHTS
-from apron.sinks.daily import AppendedDays
+from apron.sinks.daily import AppendedDays, VersionedDays
 from apron.sources.tables import scan_table
 from apron.streaming.flights import read_delay_windows, update_delay_windows, upsert_map_batch
 from apron.streaming.ingest import ingest_flight_pages
@@ -158,6 +158,31 @@ def test_a_late_page_reads_only_the_folders_of_the_page_that_it_replaces(spark,
     assert bag(scan_table(spark, f"{table}/FLIGHT_DATE=2024-06-01"), "UFID") == Counter([("3",)])
 
 
+def run_attempt(page_id: int, request_id: int) -> dict:
+    payload = build.json_payload(build.flight_record(str(page_id)))
+    return build.page(page_id, payload, request_id=request_id)
+
+
+def test_a_batch_opens_only_its_own_runs_part_of_the_ledger(spark, tmp_path):
+    table, pages = str(tmp_path / "table"), partial(input_table, spark, "flight_status_pages")
+    ingest_flight_pages(pages([run_attempt(1, 1)]), 0, table)
+    (old_runs,) = (tmp_path / "table.pages").rglob("*.parquet")
+    old_runs.write_text("Corrupted on purpose, so that reading it would fail.")
+    ingest_flight_pages(pages([run_attempt(2, 1000)]), 1, table)
+    assert bag(scan_table(spark, table, FLIGHTS), "UFID") == Counter([("1",), ("2",)])
+
+
+def test_a_compacted_ledger_still_leads_to_the_rows_of_a_page(spark, tmp_path, monkeypatch):
+    eager = partial(VersionedDays, max_batches=1)
+    monkeypatch.setattr("apron.streaming.ingest.VersionedDays", eager)
+    table = str(tmp_path / "table")
+    batches = [run_attempt(5, 1)], [run_attempt(6, 2)], [run_attempt(3, 1), run_attempt(7, 2)]
+    apply_batches(spark, ingest_flight_pages, "flight_status_pages", table, *batches)
+    assert bag(scan_table(spark, table, FLIGHTS), "UFID") == Counter([("3",), ("6",)])
+    compacted = scan_table(spark, f"{table}.pages").where("batch_id < 2")
+    assert bag(compacted, "page_id", "accepted_in", "batch_id") == Counter([(5, 0, 1), (6, 1, 1)])
+
+
 def test_an_increment_matches_no_old_pair_and_filters_its_scans(spark, tmp_path, capsys):
     def stored(time: str, day: str, minutes: int) -> AppendedDays:
         for batch_id in (0, 1):
