@@ -8,7 +8,9 @@ dimensions, and a large part of the table if they fill many dimensions evenly. S
 measures it, against exact neighbours of a sample of its own rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import reduce
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -19,8 +21,8 @@ from pyspark.sql import functions as F
 
 from apron.llm.batches import lists_of
 from apron.llm.hilbert import Curve, fit_curves
-from apron.llm.staging import with_position
-from apron.operators.join_sides import splittable
+from apron.llm.staging import stage, staged, with_position
+from apron.operators.join_sides import growing, splittable
 
 _MATCHES = "query_id long, vec_id long, score double"
 # A task compares about this many rows of a curve with about this many queries at a time.
@@ -32,11 +34,13 @@ _FENCE_SPACING = 16
 class CurveIndex(NamedTuple):
     """Vectors in the order of some curves.
 
-    ``entries`` has ``curve``, ``key``, ``id``, ``vector`` and a ``position`` that runs through one
-    curve after the other. ``recall`` was measured for windows of ``window`` rows on either side.
+    ``entries`` has ``curve``, ``key``, ``id`` and a ``position`` that runs through one curve after
+    the other. ``vectors`` has each ``id`` and ``vector`` once, with its ``positions`` on all
+    curves. ``recall`` was measured for windows of ``window`` rows on either side.
     """
 
     entries: DataFrame
+    vectors: DataFrame
     curves: list[Curve]
     n_rows: int
     k: int
@@ -69,8 +73,7 @@ def build_index(
     sample = vectors.orderBy(F.xxhash64("id", "vector", F.lit(seed))).limit(sample_size).toArrow()
     points = _matrix(sample["vector"]) if n_rows else np.zeros((1, length))
     curves = fit_curves(points, n_curves, n_axes, seed)
-    entries = with_position(_on_curves(vectors, curves), "position", ["curve", "key", "id"])
-    index = CurveIndex(entries, curves, n_rows, k, min_window, 1.0)
+    index = CurveIndex(*_sort_along(vectors, curves), curves, n_rows, k, min_window, 1.0)
 
     needed = _windows_needed(index, vectors, sample) if n_rows else []
     if not len(needed):
@@ -80,31 +83,48 @@ def build_index(
 
 
 def search(
-    index: CurveIndex, queries: DataFrame, key: str = "vec_id", vector: str = "embedding"
+    index: CurveIndex,
+    queries: DataFrame,
+    key: str = "vec_id",
+    vector: str = "embedding",
+    curves_per_pass: int = 2,
 ) -> DataFrame:
     """Each usable query's nearest rows found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     The score is the Euclidean distance in double precision, and ties go to the smaller id. A query
     never finds its own id. Rows or queries that share an id count as one, at their least distance.
     Without usable rows or queries the result is empty. Other columns are ignored.
+
+    Each curve needs its own shuffle of the vectors. ``curves_per_pass`` bounds how many of those
+    are on disk at a time, and has no effect on the result.
     """
     curve_start = F.col("curve").cast("long") * index.n_rows
     windows = _locate(index, _usable(queries, key, vector)).select(
+        "curve",
         "id",
         "vector",
         F.greatest(F.col("place") - index.window, curve_start).alias("first"),
         F.least(F.col("place") + index.window, curve_start + index.n_rows - 1).alias("last"),
     )
+    passes = batched(range(len(index.curves)), curves_per_pass)
+    found = [stage(_search_curves(index, windows, curves)) for curves in passes]
+    return _best(reduce(DataFrame.union, found), index.k)
+
+
+def _search_curves(index: CurveIndex, windows: DataFrame, curves: Sequence[int]) -> DataFrame:
+    """Each query's best rows from ``first`` to ``last`` of its windows on some of the curves."""
     blocks = F.expr(f"sequence(first div {_BLOCK_ROWS}, last div {_BLOCK_ROWS})")
-    probes = windows.withColumn("block", F.explode(blocks))
+    probes = windows.where(F.col("curve").isin(*curves)).withColumn("block", F.explode(blocks))
 
     # A block that many queries probe is copied, and each copy serves a share of them.
     copies = probes.groupBy("block").agg(F.ceil(F.count("*") / _BLOCK_QUERIES).alias("copies"))
     asking = probes.join(splittable(copies), "block").selectExpr(
         "block AS probed", "pmod(xxhash64(id), copies) AS share", "id", "vector", "first", "last"
     )
+    places = F.array(*(F.col("positions")[curve] for curve in curves))
     stored = (
-        index.entries.withColumn("block", F.expr(f"position div {_BLOCK_ROWS}"))
+        index.vectors.withColumn("position", F.explode(places))
+        .withColumn("block", F.expr(f"position div {_BLOCK_ROWS}"))
         .join(copies, "block")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         .selectExpr("block", "copy", "id AS row_id", "vector AS row_vector", "position")
@@ -134,6 +154,16 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.astype(np.float64).reshape(len(vectors), -1)
 
 
+def _sort_along(vectors: DataFrame, curves: list[Curve]) -> tuple[DataFrame, DataFrame]:
+    """The ``entries`` and ``vectors`` of an index. Only keys and row numbers are sorted."""
+    with staged(vectors.withColumn("row", F.monotonically_increasing_id())) as numbered:
+        keys = _on_curves(numbered, curves).drop("vector")
+        entries = with_position(keys, "position", ["curve", "key", "id"])
+        one_per_curve = F.sort_array(F.collect_list("position")).alias("positions")
+        placed = numbered.join(growing(entries.groupBy("row").agg(one_per_curve)), "row")
+        return entries.drop("row"), stage(placed.drop("row"))
+
+
 def _on_curves(vectors: DataFrame, curves: list[Curve]) -> DataFrame:
     """Each vector once per ``curve``, with its ``key`` on it."""
 
@@ -144,7 +174,7 @@ def _on_curves(vectors: DataFrame, curves: list[Curve]) -> DataFrame:
         return lists_of(keys.ravel(), np.full(len(points), len(curves)))
 
     fitting = vectors.where(F.size("vector") == len(curves[0].projection))
-    return fitting.select(F.posexplode(curve_keys("vector")).alias("curve", "key"), "id", "vector")
+    return fitting.select(F.posexplode(curve_keys("vector")).alias("curve", "key"), "*")
 
 
 def _locate(index: CurveIndex, queries: DataFrame) -> DataFrame:

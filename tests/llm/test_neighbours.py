@@ -57,7 +57,11 @@ def test_clustered_vectors_need_only_a_narrow_window(spark):
     found = search(index, rows.where("vec_id % 100 = 0")).collect()
     assert index.window <= len(points) / 100
     assert index.entries.count() == len(index.curves) * len(points)
+    assert index.vectors.count() == len(points)
+    assert "vector" not in index.entries.columns
     assert recall_of(found, points, range(0, len(points), 100)) >= 0.95
+    at_once = search(index, rows.where("vec_id % 100 = 0"), curves_per_pass=len(index.curves))
+    assert sorted(at_once.collect()) == sorted(found)
 
 
 def test_copies_of_one_vector_find_the_smallest_ids_from_a_split_block(spark, monkeypatch):
