@@ -16,19 +16,21 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apron.llm.batches import lists_of
 from apron.llm.hilbert import Curve, fit_curves
 from apron.llm.staging import stage, staged, with_position
-from apron.operators.join_sides import growing, splittable
+from apron.operators.join_sides import growing
 
 _MATCHES = "query_id long, vec_id long, score double"
 # A task compares about this many rows of a curve with about this many queries at a time.
 _BLOCK_ROWS, _BLOCK_QUERIES = 2048, 1024
 # Queries find their place on a curve among every so many of its rows.
 _FENCE_SPACING = 16
+# Neighbouring blocks form at most this many zones, which bounds the table that is broadcast.
+_ZONES = 65_536
 
 
 class CurveIndex(NamedTuple):
@@ -106,26 +108,40 @@ def search(
         F.greatest(F.col("place") - index.window, curve_start).alias("first"),
         F.least(F.col("place") + index.window, curve_start + index.n_rows - 1).alias("last"),
     )
+    blocks = F.expr(f"sequence(first div {_BLOCK_ROWS}, last div {_BLOCK_ROWS})")
+    probes = windows.withColumn("block", F.explode(blocks)).withColumn("zone", _zone(index))
+    copies = F.broadcast(stage(_copies_needed(probes)))
     passes = batched(range(len(index.curves)), curves_per_pass)
-    found = [stage(_search_curves(index, windows, curves)) for curves in passes]
+    found = [stage(_search_curves(index, probes, copies, curves)) for curves in passes]
     return _best(reduce(DataFrame.union, found), index.k)
 
 
-def _search_curves(index: CurveIndex, windows: DataFrame, curves: Sequence[int]) -> DataFrame:
-    """Each query's best rows from ``first`` to ``last`` of its windows on some of the curves."""
-    blocks = F.expr(f"sequence(first div {_BLOCK_ROWS}, last div {_BLOCK_ROWS})")
-    probes = windows.where(F.col("curve").isin(*curves)).withColumn("block", F.explode(blocks))
+def _zone(index: CurveIndex) -> Column:
+    """The zone of a ``block``, which is below ``_ZONES`` for an index of any size."""
+    blocks_per_zone = len(index.curves) * index.n_rows // (_BLOCK_ROWS * _ZONES) + 1
+    return F.expr(f"block div {blocks_per_zone}")
+
 
-    # A block that many queries probe is copied, and each copy serves a share of them.
-    copies = probes.groupBy("block").agg(F.ceil(F.count("*") / _BLOCK_QUERIES).alias("copies"))
-    asking = probes.join(splittable(copies), "block").selectExpr(
+def _copies_needed(probes: DataFrame) -> DataFrame:
+    """For each probed ``zone``, the ``copies`` among which its busiest block shares its queries."""
+    load = probes.groupBy("zone", "block").count()
+    return load.groupBy("zone").agg(F.ceil(F.max("count") / _BLOCK_QUERIES).alias("copies"))
+
+
+def _search_curves(
+    index: CurveIndex, probes: DataFrame, copies: DataFrame, curves: Sequence[int]
+) -> DataFrame:
+    """Each query's best rows from ``first`` to ``last`` of its windows on some of the curves."""
+    on_curves = probes.where(F.col("curve").isin(*curves))
+    asking = on_curves.join(copies, "zone").selectExpr(
         "block AS probed", "pmod(xxhash64(id), copies) AS share", "id", "vector", "first", "last"
     )
     places = F.array(*(F.col("positions")[curve] for curve in curves))
     stored = (
         index.vectors.withColumn("position", F.explode(places))
         .withColumn("block", F.expr(f"position div {_BLOCK_ROWS}"))
-        .join(copies, "block")
+        .withColumn("zone", _zone(index))
+        .join(copies, "zone")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
         .selectExpr("block", "copy", "id AS row_id", "vector AS row_vector", "position")
     )

@@ -12,6 +12,7 @@ from apron.llm import neighbours
 from apron.llm.hilbert import hilbert_keys
 from apron.llm.jobs import read_table, run_nearest_neighbours
 from apron.llm.neighbours import build_index, search
+from apron.llm.staging import stage
 
 
 def table(spark, rows):
@@ -74,6 +75,26 @@ def test_copies_of_one_vector_find_the_smallest_ids_from_a_split_block(spark, mo
     assert {(row.query_id, row.vec_id): row.score for row in found} == expected
 
 
+def test_zones_bound_the_broadcast_and_change_no_result(spark, monkeypatch):
+    points = np.random.default_rng(0).normal(size=(3000, 2))
+    rows = table(spark, list(enumerate(points)))
+    index, tables = build_index(rows, n_curves=2), []
+
+    def recording_stage(df):
+        tables.append(stage(df))
+        return tables[-1]
+
+    monkeypatch.setattr(neighbours, "stage", recording_stage)
+    monkeypatch.setattr(neighbours, "_ZONES", 3)
+    monkeypatch.setattr(neighbours, "_BLOCK_ROWS", 64)
+    monkeypatch.setattr(neighbours, "_BLOCK_QUERIES", 1)
+    # So few queries leave most blocks of each zone unprobed.
+    found = search(index, rows.where("vec_id % 1000 = 0")).collect()
+    assert recall_of(found, points, range(0, 3000, 1000)) == 1
+    (zones,) = [df.collect() for df in tables if "copies" in df.columns]
+    assert 0 < len(zones) <= 3
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     usable = [(0, [1, 0]), (2, [1, 1]), (1, [1, -1]), (1, [1, -1]), (3, [4, 4]), (3, [9, 9])]
     junk = [None, [], [0, 0], [1, None], [1, math.nan], [-math.inf, 1], [1, 0, 0]]
