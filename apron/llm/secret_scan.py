@@ -56,13 +56,18 @@ def discovery_levels(
     return dict(bounded.where("level <= bound").groupBy("stratum").agg(F.max("bound")).collect())
 
 
-def scan_secrets(docs: DataFrame, levels: Mapping[str, float], text: str = "text") -> DataFrame:
+def scan_secrets(
+    docs: DataFrame, levels: Mapping[str, float], text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """``docs`` with the ``secrets`` of each whole text, which replace any column of that name.
 
     Each has a ``kind``, a zero-based ``start`` and an exclusive ``end`` in code points. They are in
     order of start, and then of kind as in ``PATTERNS``; kinds may overlap. A token whose p-value is
     within the ``discovery_levels`` is of kind ``random``, unless a pattern has found all of it. A
     null or empty text has no secrets. Rows are scanned one by one, so repeated ones stay.
+
+    An assignment's span is its value, which is what has to be redacted. With ``whole_matches`` it
+    starts at the keyword instead; the least length still applies to the value.
     """
     level_of = F.create_map(*(F.lit(value) for entry in levels.items() for value in entry))
 
@@ -80,7 +85,8 @@ def scan_secrets(docs: DataFrame, levels: Mapping[str, float], text: str = "text
         )
 
     def long_matches(pattern: str, group: int, least: int) -> Column:
-        return F.filter(_matches(whole, pattern, group), lambda m: m["end"] - m["start"] >= least)
+        matches = _matches(whole, pattern, group, whole_matches)
+        return F.filter(matches, lambda m: F.length(m["value"]) >= least)
 
     whole = F.coalesce(text, F.lit(""))
     found = {kind: long_matches(*rule) for kind, rule in PATTERNS.items()}
@@ -111,18 +117,20 @@ def spell_spans(secrets: Column) -> Column:
     return F.array_join(spelt, ",")
 
 
-def _matches(text: Column, pattern: str, group: int) -> Column:
-    """The ``value``, ``start`` and ``end`` of a group that ends each match of the pattern."""
+def _matches(text: Column, pattern: str, group: int, whole_matches: bool = False) -> Column:
+    """The ``value`` of a group that ends each match, with the span of the group or the match."""
 
     def locate(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
         strides = F.zip_with(gaps, matches, lambda gap, match: F.length(gap) + F.length(match))
         values = F.regexp_extract_all(text, F.lit(pattern), group) if group else matches
-        located = F.zip_with(values, running(strides, operator.add), span)
+        texts = F.zip_with(matches, values, lambda match, value: F.array(match, value))
+        located = F.zip_with(texts, running(strides, operator.add), span)
         return F.when(F.size(matches) > 0, located).otherwise(F.array())
 
-    def span(value: Column, end: Column) -> Column:
-        start = end - F.length(value)
+    def span(texts: Column, end: Column) -> Column:
+        match, value = texts[0], texts[1]
+        start = end - F.length(match if whole_matches else value)
         return F.struct(value.alias("value"), start.alias("start"), end.alias("end"))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), locate)

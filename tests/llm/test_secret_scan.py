@@ -36,10 +36,11 @@ ORDINARY = [
 ]
 
 
-def by_pattern(text):
+def by_pattern(text, group=2):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+    assignments = re.finditer(assign, text, re.ASCII | re.IGNORECASE)
     found = [
-        *((m.span(2), 0, "assign", 6) for m in re.finditer(assign, text, re.ASCII | re.IGNORECASE)),
+        *((m.span(group), 0, "assign", 6) for m in assignments if len(m[2]) >= 6),
         *((m.span(), 1, "access", 20) for m in re.finditer("AKIA[A-Z0-9]+", text)),
         *((m.span(), 2, "hex", 24) for m in re.finditer("[0-9a-f]+", text)),
     ]
@@ -140,8 +141,15 @@ def test_the_job_digests_the_pattern_spans(spark, sample_dir):
     rows = run_secret_scan(spark, sample_dir).join(docs, "doc_id").collect()
     assert len(rows) == docs.count() and any(row.n_assign for row in rows)
     for row in rows:
-        spans = by_pattern(row.text)
+        spans = by_pattern(row.text, group=0)
         spelt = ",".join(":".join(map(str, span)) for span in spans)
         kinds = Counter(kind for kind, *_ in spans)
         assert (row.spans, row.base_sha256) == (spelt, hashlib.sha256(spelt.encode()).hexdigest())
         assert tuple(row)[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
+
+
+def test_the_job_reports_an_assignment_from_its_keyword_on(spark, tmp_path):
+    texts = ["😀 Token = 'abcdef'", "password=short", "secret:" + "a" * 24, None]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = by_id(run_secret_scan(spark, str(tmp_path)))
+    assert [row.spans for row in rows] == ["assign:2:17", "", "assign:0:31,hex:7:31", ""]
