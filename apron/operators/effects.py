@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apron.workspace import materialize
@@ -21,10 +21,14 @@ def ridge_effects(
     """
 
     def absorbed(amounts: DataFrame) -> DataFrame:
-        """Per group, how much of the cells' ``amount`` the block effects would take over."""
-        shrunken_mean = F.sum("amount") / (F.sum("n") + penalty)
-        blocks = amounts.groupBy(*block).agg(shrunken_mean.alias("block_effect"))
-        shares = cells.join(blocks, [*block]).groupBy(group)
+        """Per group, how much of the cells' ``amount`` the block effects would take over.
+
+        A block has at most one cell per group, so a window over it is small. In a join of cells
+        and blocks, Spark would broadcast one of them anew at every step.
+        """
+        in_block = Window.partitionBy(*block)
+        shrunken_mean = F.sum("amount").over(in_block) / (F.sum("n").over(in_block) + penalty)
+        shares = amounts.withColumn("block_effect", shrunken_mean).groupBy(group)
         return shares.agg(F.expr("sum(n * block_effect) AS absorbed"))
 
     def with_response(state: DataFrame) -> DataFrame:
