@@ -41,7 +41,17 @@ def latest_routes(
     Where a place has several positions, the greatest counts. The lookups are reduced to that one
     beforehand, so the joins multiply nothing and can follow the deduplication.
     """
-    routes = flights.select(
+    latest = keep_greatest_per_key(_route_rows(flights), MAP_KEY, "loaded_at")
+    return _with_positions(latest, codes, coords, swap_ends)
+
+
+def route_versions(flights: DataFrame, codes: DataFrame, coords: DataFrame) -> DataFrame:
+    """The columns of ``latest_routes`` for every flight row; a key's greatest is its latest."""
+    return _with_positions(_route_rows(flights), codes, coords)
+
+
+def _route_rows(flights: DataFrame) -> DataFrame:
+    return flights.select(
         *MAP_KEY,
         "ARRIVED_KOR",
         "BOARDING_KOR",
@@ -49,12 +59,16 @@ def latest_routes(
         "FLIGHT_DATE",
         "loaded_at",
     )
+
+
+def _with_positions(
+    routes: DataFrame, codes: DataFrame, coords: DataFrame, swap_ends: bool = False
+) -> DataFrame:
     positions = code_positions(coords, on_globe=False)
     one_per_code = positions.select("iata_code", "position.*").toDF(
         "iata_code", "latitude_deg", "longitude_deg"
     )
-    latest = keep_greatest_per_key(routes, MAP_KEY, "loaded_at")
-    coded = attach_airport_codes(latest, place_positions(codes, positions))
+    coded = attach_airport_codes(routes, place_positions(codes, positions))
     return attach_coordinates(coded, one_per_code, swap_ends).select(*FLIGHT_MAP.names, "loaded_at")
 
 

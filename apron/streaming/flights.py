@@ -10,7 +10,7 @@ from apron.functions.delays import is_long_delay
 from apron.functions.times import bin_start, date_of, flight_id_date, time_bin
 from apron.operators.current import latest_flight_rows, with_schedule
 from apron.operators.dedupe import superseding_rows
-from apron.plans.analytics.route_map import FLIGHT_MAP, MAP_KEY, latest_routes
+from apron.plans.analytics.route_map import FLIGHT_MAP, MAP_KEY, route_versions
 from apron.schemas import DATE, DATETIME, LONG, TEXT, extended, schema_of
 from apron.sinks.daily import VersionedDays
 from apron.sources.tables import read_inputs
@@ -41,12 +41,11 @@ def upsert_map_batch(
     flights: DataFrame, batch_id: int, table: str, codes: DataFrame, coords: DataFrame
 ) -> None:
     """Store a new version of each route that one batch of flight rows adds or changes."""
-    with cached(_with_id_date(latest_routes(flights, codes, coords))) as arrived:
+    with cached(_with_id_date(route_versions(flights, codes, coords))) as arrived:
         routes = _routes(flights.sparkSession, table)
-        days = routes.days_of(arrived)
+        days = routes.rows_per_day(arrived)
         routes.compact(days, batch_id)
-        before = routes.before(batch_id, days, arrived.select(*MAP_KEY))
-        routes.put(superseding_rows(arrived, before, MAP_KEY, "loaded_at"), batch_id)
+        routes.put_greatest(arrived, days, batch_id, "loaded_at")
 
 
 def read_live_map(spark: SparkSession, table: str) -> DataFrame:

@@ -1,10 +1,13 @@
 """How much the jobs sort, shuffle and broadcast, which their results can't show."""
 
 import re
+from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from apron.jobs import all_jobs
+from apron.streaming.flights import read_live_map, upsert_map_batch
 from tests import building as build
 
 JOBS = all_jobs()
@@ -57,3 +60,25 @@ def test_adjusting_delays_joins_on_nothing_but_the_airline(spark, pair_dir):
     plans = plans_of(spark, lambda: JOBS["airline_adjusted_delay"](spark, pair_dir))
     keys = re.findall(r"Left keys \[\d+\]: \[(\w+)#", "".join(plans))
     assert set(keys) == {"AIRLINE_KOREAN"}
+
+
+def shuffles_by(column: str, plan: str) -> int:
+    """How many different shuffles of a plan have ``column`` among their keys."""
+    keys = re.findall(r"Arguments: hashpartitioning\((.*?), \d+\), ", plan)
+    return len({key for key in keys if f"{column}#" in key})
+
+
+@pytest.mark.parametrize("broadcast_keys", [0, 1, 100])
+def test_routes_are_upserted_in_one_shuffle_by_key(spark, tmp_path, monkeypatch, broadcast_keys):
+    monkeypatch.setattr("apron.sinks.daily._MAX_BROADCAST_KEYS", broadcast_keys)
+    table, older = str(tmp_path / "table"), {"ARRIVED_KOR": "x", "loaded_at": datetime(2024, 6, 1)}
+    lookups = [build.input_table(spark, n, []) for n in ("airport_codes", "airport_coordinates")]
+
+    def upsert(batch_id: int, *rows: dict) -> None:
+        upsert_map_batch(build.input_table(spark, "flight_data", rows), batch_id, table, *lookups)
+
+    upsert(0, build.flight(None), build.flight(), build.flight("20240601B", **older))
+    late = build.flight(None, **older), build.flight(**older), build.flight("20240601B")
+    plans = plans_of(spark, lambda: upsert(1, *late))
+    assert shuffles_by("UFID", "".join(plans)) == 1
+    assert build.bag(read_live_map(spark, table), "ARRIVED_KOR") == Counter({("제주",): 3})
