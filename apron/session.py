@@ -1,8 +1,17 @@
-"""The Spark session that the command line uses."""
+"""The Spark session that the command line uses, and the size of tasks in any session."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+TASK_BYTES_SETTING = "spark.apron.maxTaskBytes"
+_SIZE_SETTINGS = (
+    "spark.sql.files.maxPartitionBytes",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
+)
+_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Rows take several times more room in a shuffle than in Parquet.
+_SHUFFLE_EXPANSION = 4
 
 SETTINGS = {
     # The jobs count on adaptive execution to split hot join keys and to size output files.
@@ -27,3 +36,26 @@ def build_session(
     """A session with the library's settings. Without ``master``, spark-submit chooses it."""
     builder = SparkSession.builder.appName(name).config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def bound_tasks(table: DataFrame) -> None:
+    """Make the session of a stored table deal it out in tasks of ``spark.apron.maxTaskBytes``.
+
+    Spark sizes tasks by compressed bytes, but the raw tables take over twenty times that in a sort
+    or a hash table, so its default of 128 MB would mean gigabytes. Spark has no such limit per
+    read. The session's sizes are only ever lowered and its shuffle partitions only raised, and a
+    table that fits one task changes nothing.
+    """
+    spark, conf = table.sparkSession, table.sparkSession.conf
+    in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limit = in_bytes(conf.get(TASK_BYTES_SETTING, "16m"))
+    size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if size <= limit:
+        return
+    for setting in _SIZE_SETTINGS:
+        if in_bytes(conf.get(setting)) > limit:
+            conf.set(setting, limit)
+    partitions = _SHUFFLE_EXPANSION * size // limit
+    current = conf.get(_PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions")
+    if partitions > int(current):
+        conf.set(_PARTITIONS_SETTING, partitions)

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from apron.functions.times import date_of
 from apron.schemas import INPUT_TABLES, check_schema, conform
+from apron.session import bound_tasks
 from apron.workspace import exists, list_names
 
 # The folder name under which Spark files a null partition value.
@@ -66,8 +67,10 @@ def distinct_values(df: DataFrame, column: str) -> list:
 
 
 def read_input(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
-    """One of the input tables, with its declared schema."""
-    return scan_table(spark, table_path(input_dir, name), INPUT_TABLES[name])
+    """One of the input tables, with its declared schema; a large one tunes the session's tasks."""
+    table = scan_table(spark, table_path(input_dir, name), INPUT_TABLES[name])
+    bound_tasks(table)
+    return table
 
 
 def read_inputs(spark: SparkSession, input_dir: str, *names: str) -> list[DataFrame]:

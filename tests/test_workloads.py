@@ -7,6 +7,8 @@ from datetime import datetime
 import pytest
 
 from apron.jobs import all_jobs
+from apron.session import TASK_BYTES_SETTING
+from apron.sources.tables import read_input
 from apron.streaming.flights import read_live_map, upsert_map_batch
 from tests import building as build
 
@@ -82,3 +84,26 @@ def test_routes_are_upserted_in_one_shuffle_by_key(spark, tmp_path, monkeypatch,
     plans = plans_of(spark, lambda: upsert(1, *late))
     assert shuffles_by("UFID", "".join(plans)) == 1
     assert build.bag(read_live_map(spark, table), "ARRIVED_KOR") == Counter({("제주",): 3})
+
+
+def test_a_small_table_leaves_the_session_as_it_is(spark, pair_dir):
+    session = spark.newSession()
+    settings = session.conf.getAll
+    read_input(session, pair_dir, "flight_data")
+    assert session.conf.getAll == settings
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "airline_weather_regr",
+    ],
+)
+def test_a_large_table_gets_more_tasks_instead_of_larger_ones(spark, sample_dir, name):
+    session = spark.newSession()
+    session.conf.set(TASK_BYTES_SETTING, "64k")
+    JOBS[name](session, sample_dir)
+    flights = session.read.parquet(f"{sample_dir}/flight_data.parquet")
+    assert flights.rdd.getNumPartitions() > 2
+    assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "65536"
+    assert int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) > 8
