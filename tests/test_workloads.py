@@ -58,6 +58,10 @@ def test_streamed_pairs_are_written_without_a_sort(spark, pair_dir):
     assert_pairs_are_written_as_joined(spark, "stream_flight_weather", pair_dir)
 
 
+def test_an_increments_pairs_are_written_without_a_sort(spark, pair_dir):
+    assert_pairs_are_written_as_joined(spark, "flight_weather_incremental", pair_dir)
+
+
 def test_adjusting_delays_joins_on_nothing_but_the_airline(spark, pair_dir):
     plans = plans_of(spark, lambda: JOBS["airline_adjusted_delay"](spark, pair_dir))
     keys = re.findall(r"Left keys \[\d+\]: \[(\w+)#", "".join(plans))
