@@ -112,3 +112,9 @@ def test_a_large_table_gets_more_tasks_instead_of_larger_ones(spark, sample_dir,
     assert flights.rdd.getNumPartitions() > 2
     assert session.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "65536"
     assert int(session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum")) > 8
+
+
+def test_the_daily_run_writes_no_partition_value_per_row(spark, pair_dir):
+    run_daily = JOBS["daily_analytics"]
+    plans = "".join(plans_of(spark, lambda: run_daily(spark, pair_dir, stop_after="flight_data")))
+    assert "InsertIntoHadoopFsRelation" in plans and "release#" not in plans
