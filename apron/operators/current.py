@@ -21,10 +21,14 @@ from apron.schemas import AIRLINE, LOT, WEATHER_MEASURES
 from apron.vocabulary import CANCELLED, DEPARTURE
 
 
+def identified_rows(flights: DataFrame) -> DataFrame:
+    """The rows that have a flight id, without the hub that they were filed under."""
+    return flights.drop("target_airport").where(F.col("UFID").isNotNull())
+
+
 def latest_flight_rows(flights: DataFrame) -> DataFrame:
     """One row per flight id, without the hub that it was filed under."""
-    identified = flights.drop("target_airport").where(F.col("UFID").isNotNull())
-    return keep_greatest_per_key(identified, ["UFID"], "loaded_at")
+    return keep_greatest_per_key(identified_rows(flights), ["UFID"], "loaded_at")
 
 
 def with_schedule(flights: DataFrame) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from apron.functions.delays import is_long_delay
 from apron.functions.times import bin_start, date_of, flight_id_date, time_bin
-from apron.operators.current import latest_flight_rows, with_schedule
-from apron.operators.dedupe import superseding_rows
+from apron.operators.current import identified_rows, with_schedule
 from apron.plans.analytics.route_map import FLIGHT_MAP, MAP_KEY, route_versions
 from apron.schemas import DATE, DATETIME, LONG, TEXT, extended, schema_of
 from apron.sinks.daily import VersionedDays
@@ -80,19 +79,15 @@ def update_delay_windows(flights: DataFrame, batch_id: int, table: str) -> None:
     """Apply one batch of flight rows to the windows, taking back the versions that it replaces.
 
     The current flights are kept in ``<table>.flights``. Only the flights that arrive, and the
-    windows that they change, are shuffled and written.
+    windows that they change, are written.
     """
-    with cached(_with_id_date(latest_flight_rows(flights))) as arrived:
-        current = VersionedDays.like(arrived, f"{table}.flights", "id_date", key=["UFID"])
-        id_dates = current.days_of(arrived)
-        current.compact(id_dates, batch_id)
-        before = current.before(batch_id, id_dates, arrived.select("UFID"))
-        current.put(superseding_rows(arrived, before, ["UFID"], "loaded_at"), batch_id)
-        added = current.written_by(batch_id, id_dates)
-
-    replaced = current.before(batch_id, id_dates, added.select("UFID"))
-    signed = added.withColumn("sign", F.lit(1)).unionByName(replaced.withColumn("sign", F.lit(-1)))
-    with cached(_window_changes(signed)) as changes:
+    arrived = _with_id_date(identified_rows(flights))
+    current = VersionedDays.like(arrived, f"{table}.flights", "id_date", key=["UFID"])
+    id_dates = current.rows_per_day(arrived)
+    current.compact(id_dates, batch_id)
+    current.put_greatest(arrived, id_dates, batch_id, "loaded_at")
+
+    with cached(_window_changes(current.changes_of(batch_id, id_dates))) as changes:
         windows = _windows(flights.sparkSession, table)
         days = windows.days_of(changes)
         windows.compact(days, batch_id)

@@ -9,7 +9,7 @@ import pytest
 from apron.jobs import all_jobs
 from apron.session import TASK_BYTES_SETTING
 from apron.sources.tables import read_input
-from apron.streaming.flights import read_live_map, upsert_map_batch
+from apron.streaming.flights import read_live_map, update_delay_windows, upsert_map_batch
 from tests import building as build
 
 JOBS = all_jobs()
@@ -118,3 +118,14 @@ def test_the_daily_run_writes_no_partition_value_per_row(spark, pair_dir):
     run_daily = JOBS["daily_analytics"]
     plans = "".join(plans_of(spark, lambda: run_daily(spark, pair_dir, stop_after="flight_data")))
     assert "InsertIntoHadoopFsRelation" in plans and "release#" not in plans
+
+
+def plans_of_a_revision(spark, update, source: str, table: str, old: dict, new: dict) -> list[str]:
+    update(build.input_table(spark, source, [old]), 0, table)
+    return plans_of(spark, lambda: update(build.input_table(spark, source, [new]), 1, table))
+
+
+def test_the_delay_monitor_shuffles_flights_once_to_store_and_once_to_count(spark, tmp_path):
+    table, versions = str(tmp_path / "table"), (build.flight(), build.flight(ETD=1250))
+    plans = plans_of_a_revision(spark, update_delay_windows, "flight_data", table, *versions)
+    assert shuffles_by("UFID", "".join(plans)) == 2
