@@ -10,6 +10,7 @@ from apron.jobs import all_jobs
 from apron.session import TASK_BYTES_SETTING
 from apron.sources.tables import read_input
 from apron.streaming.flights import read_live_map, update_delay_windows, upsert_map_batch
+from apron.streaming.weather import update_weather_hours
 from tests import building as build
 
 JOBS = all_jobs()
@@ -129,3 +130,9 @@ def test_the_delay_monitor_shuffles_flights_once_to_store_and_once_to_count(spar
     table, versions = str(tmp_path / "table"), (build.flight(), build.flight(ETD=1250))
     plans = plans_of_a_revision(spark, update_delay_windows, "flight_data", table, *versions)
     assert shuffles_by("UFID", "".join(plans)) == 2
+
+
+def test_the_hourly_summary_deals_observations_out_by_minute_only_once(spark, tmp_path):
+    table, versions = str(tmp_path / "table"), (build.observation(), build.observation(TA=300.0))
+    plans = plans_of_a_revision(spark, update_weather_hours, "weather_infor", table, *versions)
+    assert shuffles_by("observed_at", "".join(plans)) == 1
