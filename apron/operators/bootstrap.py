@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apron.operators.correlation import pearson_of
@@ -11,6 +11,8 @@ from apron.operators.ranking import with_running_total
 from apron.workspace import materialize
 
 _NUMBERING_BANDS = 256
+# A slab holds this many blocks at most, about 12 MB, and this many tasks share its resamples.
+_SLAB_BLOCKS, _LANES = 2**17, 8
 
 
 def bootstrap_correlation(
@@ -76,13 +78,29 @@ def _block_sums(blocks: DataFrame, key: str, block: Sequence[str]) -> DataFrame:
 
 
 def _resampled_correlations(numbered: DataFrame, key: str, resamples: int) -> DataFrame:
-    """Per key and resample, the correlation; null if a side is constant in it."""
-    tasks = numbered.sparkSession.sparkContext.defaultParallelism
-    drawn = F.pmod(F.xxhash64(key, "number", "resample"), "blocks")
-    draws = (
-        numbered.repartition(tasks, key, "number")
-        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
-        .select(key, "resample", drawn.alias("number"))
+    """Per key and resample, the correlation; null if a side is constant in it.
+
+    A key's blocks are packed into slabs of bounded size. Each slab repeats the key's draws and adds
+    up those that fall on its own blocks, so the draws are never shuffled.
+    """
+
+    def drawn_block(number: Column) -> Column:
+        drawn = F.pmod(F.xxhash64(key, number, "resample"), "blocks")
+        return F.get("slab", (drawn - F.col("first")).cast("int"))
+
+    tasks, lane = numbered.sparkSession.sparkContext.defaultParallelism, F.col("lane")
+    first = F.col("number") - F.col("number") % _SLAB_BLOCKS
+    sums = F.struct("number", *numbered.drop(key, "blocks", "number").columns)
+    draws = F.transform(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), drawn_block)
+    # Over a lambda, Spark explodes row by row; otherwise it would hold a slab for every resample.
+    in_lane = F.filter(F.sequence(F.lit(1), F.lit(resamples)), lambda r: r % _LANES == lane)
+    resampled = (
+        numbered.groupBy(key, "blocks", first.alias("first"))
+        .agg(F.sort_array(F.collect_list(sums)).alias("slab"))
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+        .repartition(tasks, key, "first", "lane")
+        .withColumn("resample", F.explode(in_lane))
+        .select(key, "resample", F.inline(F.array_compact(draws)))
     )
     correlation = """
         IF(min(low_0) < max(high_0) AND min(low_1) < max(high_1),
@@ -90,6 +108,4 @@ def _resampled_correlations(numbered: DataFrame, key: str, resamples: int) -> Da
                       sqrt((sum(sxx) - sum(sx) * sum(sx) / sum(n))
                            * (sum(syy) - sum(sy) * sum(sy) / sum(n)))),
            NULL)"""
-    # Spark's size estimate overlooks the explode, so it must be told which side is the small one.
-    resampled = draws.join(numbered.hint("shuffle_hash"), [key, "number"])
     return resampled.groupBy(key, "resample").agg(F.expr(correlation).alias("resampled"))

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 
 from apron.jobs import all_jobs
+from apron.operators.bootstrap import bootstrap_correlation
 from apron.session import TASK_BYTES_SETTING
 from apron.sources.tables import read_input
 from apron.streaming.flights import read_live_map, update_delay_windows, upsert_map_batch
@@ -136,3 +137,13 @@ def test_the_hourly_summary_deals_observations_out_by_minute_only_once(spark, tm
     table, versions = str(tmp_path / "table"), (build.observation(), build.observation(TA=300.0))
     plans = plans_of_a_revision(spark, update_weather_hours, "weather_infor", table, *versions)
     assert shuffles_by("observed_at", "".join(plans)) == 1
+
+
+def test_draws_are_not_shuffled_and_do_not_depend_on_the_slabs(spark, monkeypatch):
+    values = spark.range(40).selectExpr("'p' AS k", "id % 11 AS b", "id AS x", "id * id % 7 AS y")
+    whole = bootstrap_correlation(values, "k", ["b"], "x", "y")
+    assert shuffles_by("number", "".join(plans_of(spark, whole.collect))) == 0
+    monkeypatch.setattr("apron.operators.bootstrap._SLAB_BLOCKS", 4)
+    (split,) = bootstrap_correlation(values, "k", ["b"], "x", "y").collect()
+    assert split.conf_low < split.conf_high
+    assert split[1:] == pytest.approx(whole.first()[1:])
