@@ -106,6 +106,7 @@ def test_a_small_table_leaves_the_session_as_it_is(spark, pair_dir):
         "airline_weather_regr_text",
         "airline_weather_corr",
         "raw_table_quality",
+        "flight_status_history",
     ],
 )
 def test_a_large_table_gets_more_tasks_instead_of_larger_ones(spark, sample_dir, name):
