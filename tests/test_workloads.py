@@ -107,6 +107,7 @@ def test_a_small_table_leaves_the_session_as_it_is(spark, pair_dir):
         "airline_weather_corr",
         "raw_table_quality",
         "flight_status_history",
+        "keep_first_per_key",
     ],
 )
 def test_a_large_table_gets_more_tasks_instead_of_larger_ones(spark, sample_dir, name):
