@@ -41,15 +41,23 @@ def join_weather_lookback(
     time: str = "departs_at",
     by_date: str | None = None,
     also_on: Sequence[str] = (),
+    whole_windows: bool = False,
 ) -> DataFrame:
     """Each flight with every observation of its station ``S`` in the ``minutes`` up to ``time``.
 
     Both ends count, so a full series gives one row more than ``minutes``. For ``by_date``, see
     ``join_within``. ``also_on`` names further columns in which both sides must agree.
+
+    The pairs of an observation come out of one bin, or with ``whole_windows`` those of a flight.
     """
+    keys, bin_minutes = ["S", *also_on], max(minutes, 1)
+    if whole_windows:
+        reaches = weather.withColumn("_until", add_minutes("observed_at", minutes))
+        bounds = ("observed_at", "_until")
+        pairs = join_within(reaches, flights, keys, bounds, time, bin_minutes, by_date)
+        return pairs.drop("_until")
     windows, bounds = flights.withColumn("_since", add_minutes(time, -minutes)), ("_since", time)
-    keys = ["S", *also_on]
-    pairs = join_within(windows, weather, keys, bounds, "observed_at", max(minutes, 1), by_date)
+    pairs = join_within(windows, weather, keys, bounds, "observed_at", bin_minutes, by_date)
     return pairs.drop("_since")
 
 
@@ -63,7 +71,9 @@ def summarise_lookback(
     """Per station and distinct flight ``time``, ``aggregates`` over the observations before it.
 
     An observation is met at most once per minute of the window, however many flights share it.
+    Observations travel to the times that they precede, so all of a window is summed up in one task.
+    Otherwise each of the two bins that it spans would hold and shuffle a row of aggregates.
     """
     moments = flights.select("S", time).dropna().distinct()
-    pairs = join_weather_lookback(moments, weather, minutes, time)
+    pairs = join_weather_lookback(moments, weather, minutes, time, whole_windows=True)
     return pairs.groupBy(time, "S").agg(*aggregates)

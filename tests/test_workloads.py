@@ -5,9 +5,12 @@ from collections import Counter
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from apron.jobs import all_jobs
 from apron.operators.bootstrap import bootstrap_correlation
+from apron.operators.weather_joins import summarise_lookback
+from apron.plans.analytics.flight_weather import model_observations, station_departures
 from apron.session import TASK_BYTES_SETTING
 from apron.sources.tables import read_input
 from apron.streaming.flights import read_live_map, update_delay_windows, upsert_map_batch
@@ -145,3 +148,25 @@ def test_draws_are_not_shuffled_and_do_not_depend_on_the_slabs(spark, monkeypatc
     (split,) = bootstrap_correlation(values, "k", ["b"], "x", "y").collect()
     assert split.conf_low < split.conf_high
     assert split[1:] == pytest.approx(whole.first()[1:])
+
+
+@pytest.fixture
+def busy_hour(spark):
+    """Departures at 12:40, 12:45 and 12:50, and an observation for each minute of that hour."""
+    flights = [build.flight(ETD=clock) for clock in (1240, 1245, 1250)]
+    weather = [build.observation(minute) for minute in range(60)]
+    stations = build.input_table(spark, "weather_airport_conn", [build.INCHEON_STATION])
+    return (
+        station_departures(build.input_table(spark, "flight_data", flights), stations),
+        model_observations(build.input_table(spark, "weather_infor", weather)),
+    )
+
+
+def test_a_window_is_summarised_in_one_bin_and_includes_both_ends(spark, busy_hour):
+    minute = F.minute("observed_at")
+    windows = summarise_lookback(*busy_hour, F.count("*"), F.min(minute), F.max(minute))
+    plan = "".join(plans_of(spark, windows.collect))
+    assert set(re.findall(r"explode\(sequence\(.*?(\w+)#", plan)) == {"observed_at"}
+    assert build.bag(windows.drop("departs_at", "S")) == Counter(
+        [(31, 10, 40), (31, 15, 45), (31, 20, 50)]
+    )
