@@ -3,7 +3,9 @@
 import re
 from collections import Counter
 from datetime import datetime
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from apron.jobs import all_jobs
 from apron.operators.bootstrap import bootstrap_correlation
 from apron.operators.weather_joins import summarise_lookback
 from apron.plans.analytics.flight_weather import model_observations, station_departures
+from apron.plans.analytics.incremental import add_increment
 from apron.session import TASK_BYTES_SETTING
 from apron.sources.tables import read_input
 from apron.streaming.flights import read_live_map, update_delay_windows, upsert_map_batch
@@ -170,3 +173,12 @@ def test_a_window_is_summarised_in_one_bin_and_includes_both_ends(spark, busy_ho
     assert build.bag(windows.drop("departs_at", "S")) == Counter(
         [(31, 10, 40), (31, 15, 45), (31, 20, 50)]
     )
+
+
+def test_an_increment_stores_each_observation_as_one_compressed_run(busy_hour, tmp_path):
+    add_increment(*busy_hour, str(tmp_path / "pairs"), 0)
+    files = [pq.ParquetFile(path) for path in (tmp_path / "pairs").rglob("*.parquet")]
+    times = [time for file in files for time in file.read()["TM"].to_pylist()]
+    assert len(times) == 3 * 31
+    assert len(list(groupby(times))) == len(set(times)) == 41
+    assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
