@@ -37,13 +37,17 @@ def _covariance(x: str, y: str) -> str:
 
 
 def summarise(*variables: str) -> Column:
-    """An aggregate: the summary of the rows in which none of the ``variables`` is null."""
+    """An aggregate: the summary of the rows in which none of the ``variables`` is null.
+
+    The means share the one count, where ``avg`` would keep another per variable and group.
+    """
     complete = " AND ".join(f"`{name}` IS NOT NULL" for name in variables)
     values = [f"IF({complete}, double(`{name}`), NULL)" for name in variables]
+    count = f"count({values[0]})"
     return _summary(
         len(values),
-        n=f"count({values[0]})",
-        mean=lambda i: f"avg({values[i]})",
+        n=count,
+        mean=lambda i: f"try_divide(sum({values[i]}), {count})",
         low=lambda i: f"min({values[i]})",
         high=lambda i: f"max({values[i]})",
         cov=lambda i, j: _covariance(values[i], values[j]),

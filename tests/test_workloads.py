@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from apron.jobs import all_jobs
 from apron.operators.bootstrap import bootstrap_correlation
+from apron.operators.moments import summarise
 from apron.operators.weather_joins import summarise_lookback
 from apron.plans.analytics.flight_weather import model_observations, station_departures
 from apron.plans.analytics.incremental import add_increment
@@ -182,3 +183,11 @@ def test_an_increment_stores_each_observation_as_one_compressed_run(busy_hour, t
     assert len(times) == 3 * 31
     assert len(list(groupby(times))) == len(set(times)) == 41
     assert {file.metadata.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+
+
+def test_a_summary_keeps_no_count_of_its_own_for_the_mean(spark):
+    values = build.frame(spark, "k long, x double", [(1, 1.0), (1, 4.0), (1, None), (2, None)])
+    summaries = values.groupBy("k").agg(summarise("x").alias("summary"))
+    plan = "".join(plans_of(spark, summaries.collect))
+    assert set(re.findall(r"partial_.*\nAggregate Attributes \[(\d+)\]", plan)) == {"7"}
+    assert build.bag(summaries, "summary.n", "summary.mean_0") == Counter([(2, 2.5), (0, None)])
