@@ -1,6 +1,8 @@
 """Validation, compaction and history of the append-only raw tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from apron.functions.text import is_named
 from apron.functions.times import date_of, is_valid_clock, parse_minute_stamp, parse_second_stamp
 from apron.operators.current import timed_observations
 from apron.operators.dedupe import keep_greatest_per_key
-from apron.operators.join_sides import splittable
+from apron.operators.join_sides import growing, splittable
 from apron.operators.rows import union_batches
 from apron.schemas import AIRLINE, LOT, MODEL_MEASURES, WEATHER_MEASURES
 from apron.sinks.tables import replace_table, stage_parquet
@@ -55,13 +57,24 @@ def parking_rules() -> Rules:
     }
 
 
+def _suspects(rows: DataFrame, content: Sequence[str], rules: Rules) -> DataFrame:
+    """The rows that break a rule or share the hash of their ``content`` with another row."""
+    hashed = rows.withColumn("_hash", F.xxhash64(*content))
+    shared = hashed.groupBy("_hash").agg((F.count("*") > 1).alias("_shared")).where("_shared")
+    marked = hashed.join(growing(splittable(shared)), "_hash", "left")
+    return marked.where(reduce(or_, rules.values(), F.col("_shared")))
+
+
 def offending_rows(raw: DataFrame, rules: Rules) -> DataFrame:
     """Each distinct row that breaks a rule or is ``repeated``, with the ``rules`` that it breaks.
 
     Rows that differ only in ``loaded_at`` are listed once, with their number of ``copies``.
+    Most rows are sound and unique, so a task that reads the table counts only hashes instead of
+    holding all its rows. The suspects are then compared in full.
     """
+    content = raw.drop("loaded_at").columns
     rows = raw.withColumns({n: nan_to_null(n) for n, kind in raw.dtypes if kind == "double"})
-    distinct = rows.groupBy(raw.drop("loaded_at").columns).agg(
+    distinct = _suspects(rows, content, rules).groupBy(content).agg(
         F.count("*").alias("copies"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),

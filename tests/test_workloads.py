@@ -1,5 +1,6 @@
 """How much the jobs sort, shuffle and broadcast, which their results can't show."""
 
+import math
 import re
 from collections import Counter
 from datetime import datetime
@@ -15,6 +16,7 @@ from apron.operators.moments import summarise
 from apron.operators.weather_joins import summarise_lookback
 from apron.plans.analytics.flight_weather import model_observations, station_departures
 from apron.plans.analytics.incremental import add_increment
+from apron.plans.quality.raw_tables import offending_rows
 from apron.session import TASK_BYTES_SETTING
 from apron.sources.tables import read_input
 from apron.streaming.flights import read_live_map, update_delay_windows, upsert_map_batch
@@ -191,3 +193,16 @@ def test_a_summary_keeps_no_count_of_its_own_for_the_mean(spark):
     plan = "".join(plans_of(spark, summaries.collect))
     assert set(re.findall(r"partial_.*\nAggregate Attributes \[(\d+)\]", plan)) == {"7"}
     assert build.bag(summaries, "summary.n", "summary.mean_0") == Counter([(2, 2.5), (0, None)])
+
+
+def test_only_suspect_rows_are_grouped_and_they_are_compared_in_full(spark):
+    same_hash = [(1.0, None), (None, 1.0)]
+    equal = [(0.0, math.nan), (-0.0, None)]
+    rows = [(*row, build.LOADED) for row in [*same_hash, *equal, (2.0, 2.0), (-3.0, 3.0)]]
+    raw = build.frame(spark, "a double, b double, loaded_at timestamp_ntz", rows)
+    offending = offending_rows(raw, {"negative": F.col("a") < 0})
+    steps = steps_of(plans_of(spark, offending.collect)[-1])
+    assert steps.index("HashAggregate") < steps.index("Filter") < steps.index("SortMergeJoin")
+    assert sorted((row.a, row.b, row.copies, row.rules) for row in offending.collect()) == [
+        (-3.0, 3.0, 1, ["negative"]), (0.0, None, 2, ["repeated"])
+    ]
