@@ -1,14 +1,14 @@
 """The Spark session that the command line uses, and the size of tasks in any session."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 TASK_BYTES_SETTING = "spark.apron.maxTaskBytes"
-_SIZE_SETTINGS = (
-    "spark.sql.files.maxPartitionBytes",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes",
-)
+TASK_ROWS_SETTING = "spark.apron.maxTaskRows"
+_SPLIT_SETTING = "spark.sql.files.maxPartitionBytes"
+_ADVISORY_SETTING = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Rows take several times more room in a shuffle than in Parquet.
 _SHUFFLE_EXPANSION = 4
@@ -45,6 +45,9 @@ def bound_tasks(table: DataFrame) -> None:
     or a hash table, so its default of 128 MB would mean gigabytes. Spark has no such limit per
     read. The session's sizes are only ever lowered and its shuffle partitions only raised, and a
     table that fits one task changes nothing.
+
+    The better a table compresses, the more rows those bytes hold. So a larger table is also dealt
+    out in about ``spark.apron.maxTaskRows`` rows a task, going by the counts in its files' footers.
     """
     spark, conf = table.sparkSession, table.sparkSession.conf
     in_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
@@ -52,10 +55,12 @@ def bound_tasks(table: DataFrame) -> None:
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if size <= limit:
         return
-    for setting in _SIZE_SETTINGS:
-        if in_bytes(conf.get(setting)) > limit:
-            conf.set(setting, limit)
-    partitions = _SHUFFLE_EXPANSION * size // limit
+    tasks = max(math.ceil(table.count() / int(conf.get(TASK_ROWS_SETTING, "500000"))), 1)
+    split = min(limit, math.ceil(size / tasks))
+    for setting, bound in ((_SPLIT_SETTING, split), (_ADVISORY_SETTING, limit)):
+        if in_bytes(conf.get(setting)) > bound:
+            conf.set(setting, bound)
+    partitions = max(_SHUFFLE_EXPANSION * size // limit, tasks)
     current = conf.get(_PARTITIONS_SETTING, None) or conf.get("spark.sql.shuffle.partitions")
     if partitions > int(current):
         conf.set(_PARTITIONS_SETTING, partitions)

@@ -17,7 +17,7 @@ from apron.operators.weather_joins import summarise_lookback
 from apron.plans.analytics.flight_weather import model_observations, station_departures
 from apron.plans.analytics.incremental import add_increment
 from apron.plans.quality.raw_tables import offending_rows
-from apron.session import TASK_BYTES_SETTING
+from apron.session import TASK_BYTES_SETTING, TASK_ROWS_SETTING
 from apron.sources.tables import read_input
 from apron.streaming.flights import read_live_map, update_delay_windows, upsert_map_batch
 from apron.streaming.weather import update_weather_hours
@@ -206,3 +206,18 @@ def test_only_suspect_rows_are_grouped_and_they_are_compared_in_full(spark):
     assert sorted((row.a, row.b, row.copies, row.rules) for row in offending.collect()) == [
         (-3.0, 3.0, 1, ["negative"]), (0.0, None, 2, ["repeated"])
     ]
+
+
+def test_a_table_that_compresses_well_is_dealt_out_by_rows(spark, tmp_path):
+    path = tmp_path / "flight_data.parquet"
+    build.write_rows(path, "flight_data", [build.flight()] * 20_000)
+    pq.write_table(pq.read_table(path), path, row_group_size=500)
+    session = spark.newSession()
+    session.conf.set(TASK_BYTES_SETTING, path.stat().st_size - 1)
+    session.conf.set(TASK_ROWS_SETTING, 1000)
+    flights = read_input(session, str(tmp_path), "flight_data")
+    rows_per_task = build.bag(flights.select(F.spark_partition_id()))
+    assert rows_per_task.total() == 20_000
+    # Half of so small a file is its footer, so the rows crowd into the other half's tasks.
+    assert max(rows_per_task.values()) <= 3000
+    assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "20"
