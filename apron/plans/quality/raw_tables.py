@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from apron.functions.columns import nan_to_null
 from apron.functions.text import is_named
 from apron.functions.times import date_of, is_valid_clock, parse_minute_stamp, parse_second_stamp
-from apron.operators.current import timed_observations
+from apron.operators.current import identified_rows, timed_observations
 from apron.operators.dedupe import keep_greatest_per_key
 from apron.operators.join_sides import growing, splittable
 from apron.operators.rows import union_batches
@@ -113,10 +113,11 @@ def compact_weather(weather: DataFrame) -> DataFrame:
 def flight_status_history(flights: DataFrame) -> DataFrame:
     """One row per flight and version of its clocks and remark, with the time it was valid.
 
-    Each flight is cut to one row per load before its rows are put in order.
+    Each flight is cut to one row per load before its rows are put in order. The hub comes last in
+    column order, so it never decides between two statuses and is kept out of the sorts.
     """
     status = ("STD", "ETD", "RMK_KOR")
-    loads = keep_greatest_per_key(flights.where("UFID IS NOT NULL"), ["UFID", "loaded_at"])
+    loads = keep_greatest_per_key(identified_rows(flights), ["UFID", "loaded_at"])
     by_load = Window.partitionBy("id_hash", "UFID").orderBy("loaded_at")
     unchanged = F.struct(*status).eqNullSafe(F.lag(F.struct(*status)).over(by_load))
     return (

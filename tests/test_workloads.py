@@ -221,3 +221,9 @@ def test_a_table_that_compresses_well_is_dealt_out_by_rows(spark, tmp_path):
     # Half of so small a file is its footer, so the rows crowd into the other half's tasks.
     assert max(rows_per_task.values()) <= 3000
     assert session.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "20"
+
+
+def test_the_status_history_neither_reads_nor_sorts_the_hub(spark, pair_dir):
+    plan = "".join(plans_of(spark, JOBS["flight_status_history"](spark, pair_dir).collect))
+    assert "RMK_KOR" in plan
+    assert "target_airport" not in plan
