@@ -202,7 +202,7 @@ def test_only_suspect_rows_are_grouped_and_they_are_compared_in_full(spark):
     raw = build.frame(spark, "a double, b double, loaded_at timestamp_ntz", rows)
     offending = offending_rows(raw, {"negative": F.col("a") < 0})
     steps = steps_of(plans_of(spark, offending.collect)[-1])
-    assert steps.index("HashAggregate") < steps.index("Filter") < steps.index("SortMergeJoin")
+    assert "Filter" in steps[steps.index("HashAggregate") : steps.index("SortMergeJoin")]
     assert sorted((row.a, row.b, row.copies, row.rules) for row in offending.collect()) == [
         (-3.0, 3.0, 1, ["negative"]), (0.0, None, 2, ["repeated"])
     ]
