@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apron.functions.columns import nan_to_null
-from apron.operators.moments import summarise
+from apron.operators.moments import Origin, summarise, summarise_groups
 from apron.operators.ranking import with_running_total
 
 
@@ -26,15 +26,17 @@ def pearson(x: str, y: str) -> Column:
     return pearson_of(summarise(x, y))
 
 
-def grouped_correlation(df: DataFrame, key: str, y: str, xs: Sequence[str]) -> DataFrame:
+def grouped_correlation(
+    df: DataFrame, key: str, y: str, xs: Sequence[str], origin: Origin | None = None
+) -> DataFrame:
     """Per key, its number of ``rows`` and, under each name in ``xs``, the correlation with ``y``.
 
     Each correlation uses the rows that have both of its values, whatever the others hold.
+    An ``origin`` speeds this up on a stored table; see ``summarise_groups``.
     """
     values = df.select(key, *[nan_to_null(name).alias(name) for name in (y, *xs)])
-    return values.groupBy(key).agg(
-        F.count("*").alias("rows"), *[pearson(x, y).alias(x) for x in xs]
-    )
+    summaries = summarise_groups(values, key, {x: (x, y) for x in xs}, origin)
+    return summaries.select(key, "rows", *[pearson_of(F.col(x)).alias(x) for x in xs])
 
 
 def with_centred_rank(ties: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -6,14 +6,23 @@ centred: pressure has a large mean and a small spread, which raw sums of squares
 The extremes tell exactly whether a variable is constant, which a rounded variance can't.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 from itertools import combinations_with_replacement
+from statistics import median_low
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from apron.workspace import materialize
+
+Origin = Mapping[str, float]
+Summaries = Mapping[str, Sequence[str]]
 _PerVariable = Callable[[int], str]
 
+# Sums taken this many standard deviations from the mean lose four of a variance's sixteen digits.
+_MAX_DEVIATIONS = 100
+
 
 def _summary(
     size: int,
@@ -54,6 +63,97 @@ def summarise(*variables: str) -> Column:
     )
 
 
+def origin_of(table: DataFrame, variables: Sequence[str], rows: int = 5000) -> Origin:
+    """A point amid a stored table's values: the medians of the finite ones in its first rows."""
+    head = table.select(*variables).head(rows)
+
+    def middle(name: str) -> float:
+        values = [row[name] for row in head if row[name] is not None and math.isfinite(row[name])]
+        return float(median_low(values or [0]))
+
+    return {name: middle(name) for name in variables}
+
+
+def _sums_around(origin: Origin, variables: Sequence[str]) -> Column:
+    """An aggregate shaped like a summary, of summed distances from ``origin`` and products."""
+    distances = [f"(`{name}` - double('{origin[name]}'))" for name in variables]
+    return _summary(
+        len(variables),
+        n="count(*)",
+        mean=lambda i: f"sum({distances[i]})",
+        low=lambda i: f"min(`{variables[i]}`)",
+        high=lambda i: f"max(`{variables[i]}`)",
+        cov=lambda i, j: f"sum({distances[i]} * {distances[j]})",
+    )
+
+
+def _summary_of_sums(sums: str, origin: Origin, variables: Sequence[str]) -> Column:
+    """An aggregate: the summary that follows from any number of ``_sums_around`` one origin."""
+
+    def average(part: str) -> str:
+        return f"(sum(`{sums}`.{part}) / sum(`{sums}`.n))"
+
+    offsets = [average(f"mean_{i}") for i in range(len(variables))]
+    return _summary(
+        len(variables),
+        n=f"zeroifnull(sum(`{sums}`.n))",
+        mean=lambda i: f"double('{origin[variables[i]]}') + {offsets[i]}",
+        low=lambda i: f"min(`{sums}`.low_{i})",
+        high=lambda i: f"max(`{sums}`.high_{i})",
+        cov=lambda i, j: f"{average(f'cov_{i}_{j}')} - {offsets[i]} * {offsets[j]}",
+    )
+
+
+def _summed_groups(df: DataFrame, key: str, summaries: Summaries, origin: Origin) -> DataFrame:
+    """Rows are first grouped by which values they lack, so that no sum has to test for null."""
+    bits = {name: 1 << position for position, name in enumerate(origin)}
+    gaps = sum(F.isnull(name).cast("long") * bit for name, bit in bits.items())
+    filled = [F.coalesce(F.col(name).cast("double"), F.lit(0.0)).alias(name) for name in origin]
+    sums, totals = [F.count("*").alias("rows")], [F.sum("rows").alias("rows")]
+    for name, variables in summaries.items():
+        complete = F.col("_gaps").bitwiseAND(sum(map(bits.get, set(variables)))) == 0
+        sums.append(F.when(complete, _sums_around(origin, variables)).alias(name))
+        totals.append(_summary_of_sums(name, origin, variables).alias(name))
+    parts = df.select(key, gaps.alias("_gaps"), *filled).groupBy(key, "_gaps").agg(*sums)
+    return parts.groupBy(key).agg(*totals)
+
+
+def _centred_groups(df: DataFrame, key: str, summaries: Summaries) -> DataFrame:
+    columns = [summarise(*variables).alias(name) for name, variables in summaries.items()]
+    return df.groupBy(key).agg(F.count("*").alias("rows"), *columns)
+
+
+def _is_precise(summary: str, origin: Origin, variables: Sequence[str]) -> Column:
+    """Whether each variable's sums around ``origin`` stayed finite and kept enough digits."""
+    s, precise = F.col(summary), F.lit(True)
+    for i, name in enumerate(variables):
+        variance = s[f"cov_{i}_{i}"]
+        near = (s[f"mean_{i}"] - origin[name]) ** 2 < _MAX_DEVIATIONS**2 * variance
+        precise &= (variance < float("inf")) & (near | (s[f"low_{i}"] == s[f"high_{i}"]))
+    return (s["n"] == 0) | precise
+
+
+def summarise_groups(
+    df: DataFrame, key: str, summaries: Summaries, origin: Origin | None = None
+) -> DataFrame:
+    """Per key, its number of ``rows`` and, under each name, the summary of those variables.
+
+    Centring costs Spark several divisions per row and moment. Given an ``origin`` amid the values
+    of at most 63 variables, plain sums around it do instead. Keys for which they lose too many
+    digits are read again and centred, so an origin suits a stored table and a bad one costs time.
+    """
+    if origin is None:
+        return _centred_groups(df, key, summaries)
+    summed, precise = materialize(_summed_groups(df, key, summaries, origin)), F.lit(True)
+    for name, variables in summaries.items():
+        precise &= _is_precise(name, origin, variables)
+    doubtful = summed.where(~precise).select(F.col(key).alias("_doubtful"))
+    if doubtful.isEmpty():
+        return summed
+    again = df.join(doubtful, F.col(key).eqNullSafe(F.col("_doubtful")), "left_semi")
+    return summed.where(precise).unionByName(_centred_groups(again, key, summaries))
+
+
 def paired_with(summary: str, size: int, value: str, copies: str) -> Column:
     """The summary that results from pairing each summarised row with ``copies`` of one ``value``.
 

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from apron.operators.linear_models import least_squares
-from apron.operators.moments import summarise
+from apron.operators.moments import Origin, summarise_groups
 from apron.operators.rows import complete_cases
 from apron.schemas import DOUBLE, LONG, extended, schema_of
 
@@ -49,10 +49,15 @@ def fit_summaries(summaries: DataFrame, regressors: int) -> DataFrame:
     return summaries.where(F.col("summary.n") > 0).withColumn("fit", solve("summary"))
 
 
-def fit_groups(df: DataFrame, key: str, y: str, xs: Sequence[str]) -> DataFrame:
-    """Per key with a complete row, the ``summary`` of those rows and its ``fit``."""
-    summaries = complete_cases(df, [*xs, y]).groupBy(key).agg(summarise(*xs, y).alias("summary"))
-    return fit_summaries(summaries, len(xs))
+def fit_groups(
+    df: DataFrame, key: str, y: str, xs: Sequence[str], origin: Origin | None = None
+) -> DataFrame:
+    """Per key with a complete row, the ``summary`` of those rows and its ``fit``.
+
+    An ``origin`` speeds this up on a stored table; see ``summarise_groups``.
+    """
+    summaries = summarise_groups(complete_cases(df, [*xs, y]), key, {"summary": [*xs, y]}, origin)
+    return fit_summaries(summaries.select(key, "summary"), len(xs))
 
 
 def term_rows(fits: DataFrame, key: str, xs: Sequence[str]) -> DataFrame:
@@ -75,6 +80,8 @@ def ols_fit_statistics(df: DataFrame, key: str, y: str, xs: Sequence[str]) -> Da
     return fit_groups(df, key, y, xs).select(key, "fit.*").drop("terms")
 
 
-def ols_coefficient_table(df: DataFrame, key: str, y: str, xs: Sequence[str]) -> DataFrame:
+def ols_coefficient_table(
+    df: DataFrame, key: str, y: str, xs: Sequence[str], origin: Origin | None = None
+) -> DataFrame:
     """Per key and term, the coefficient with its standard error, t test and 95% interval."""
-    return term_rows(fit_groups(df, key, y, xs), key, xs)
+    return term_rows(fit_groups(df, key, y, xs, origin), key, xs)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apron.operators.correlation import grouped_correlation, pearson_of
-from apron.operators.moments import paired_with, pool, summarise
+from apron.operators.moments import origin_of, paired_with, pool, summarise
 from apron.operators.regression import fit_summaries, ols_coefficient_table, term_rows
 from apron.plans.analytics.flight_weather import (
     condensed_flight_weather,
@@ -25,13 +25,15 @@ from apron.workspace import output_folder
 
 def airline_weather_corr(flight_weather: DataFrame) -> DataFrame:
     """The correlation table, from the rows of ``flight_weather``."""
-    correlations = grouped_correlation(flight_weather, AIRLINE, "DELAY_TIME", MODEL_MEASURES)
-    return correlations.select(*MODEL_MEASURES, AIRLINE)
+    origin = origin_of(flight_weather, ["DELAY_TIME", *MODEL_MEASURES])
+    table = grouped_correlation(flight_weather, AIRLINE, "DELAY_TIME", MODEL_MEASURES, origin)
+    return table.select(*MODEL_MEASURES, AIRLINE)
 
 
 def airline_weather_regr(flight_weather: DataFrame, as_text: bool = False) -> DataFrame:
     """The regression table, from the rows of ``flight_weather``."""
-    table = ols_coefficient_table(flight_weather, AIRLINE, "DELAY_TIME", MODEL_MEASURES)
+    origin = origin_of(flight_weather, ["DELAY_TIME", *MODEL_MEASURES])
+    table = ols_coefficient_table(flight_weather, AIRLINE, "DELAY_TIME", MODEL_MEASURES, origin)
     return all_text(table) if as_text else table
 
 

@@ -10,14 +10,14 @@ session that doesn't share the catalog can run it.
 """
 
 import re
+import uuid
 import zlib
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apron.sinks.tables import write_partition
 from apron.sources.tables import scan_table
-from apron.workspace import exists, list_names, touch, write_text
+from apron.workspace import exists, list_names, rename, touch, write_text
 
 DATABASE_SETTING = "spark.apron.database"
 _COMPLETE = "_complete"
@@ -35,13 +35,20 @@ def database_of(spark: SparkSession, root: str) -> str:
 
 
 def write_snapshot(df: DataFrame, root: str, table: str, run_date: date) -> DataFrame:
-    """Keep ``df`` as the table's state on ``run_date``, and return the rows read back."""
+    """Keep ``df`` as the table's state on ``run_date``, and return the rows read back.
+
+    The rows go into a hidden draft, which then becomes the release. Writing them as a partition
+    would do the same, but copies every row once more. A stopped run's draft is kept, still hidden.
+    """
     spark, dated = df.sparkSession, _dated_folder(root, table, run_date)
     numbers = [int(name.removeprefix("release=")) for name in list_names(spark, dated)]
-    release = f"{max(numbers, default=0) + 1:06d}"
-    snapshot = write_partition(df, dated, "release", release)
-    touch(spark, f"{dated}/release={release}/{_COMPLETE}")
-    return snapshot
+    draft, release = f"{dated}/_draft", f"{dated}/release={max(numbers, default=0) + 1:06d}"
+    if exists(spark, draft):
+        rename(spark, draft, f"{dated}/_stopped-{uuid.uuid4().hex}")
+    df.write.parquet(draft)
+    rename(spark, draft, release)
+    touch(spark, f"{release}/{_COMPLETE}")
+    return scan_table(spark, release, df.schema)
 
 
 def read_snapshot(spark: SparkSession, root: str, table: str, run_date: date) -> DataFrame:

@@ -135,6 +135,22 @@ def test_a_rerun_that_is_stopped_before_the_switch_leaves_the_earlier_rows(spark
     assert reader.table("t").count() == 3
 
 
+def test_a_stopped_runs_draft_is_kept_and_never_read(spark, tmp_path):
+    root = str(tmp_path)
+    with mock.patch.object(releases, "rename", side_effect=OSError), pytest.raises(OSError):
+        releases.write_snapshot(spark.range(5), root, "t", FIRST)
+    drafted = {path.name for path in tmp_path.rglob("*.parquet")}
+
+    assert releases.write_snapshot(spark.range(3), root, "t", FIRST).count() == 3
+    assert spark.read.parquet(f"{root}/snapshots/t").count() == 3
+    assert drafted and drafted < {path.name for path in tmp_path.rglob("*.parquet")}
+
+
+def test_an_empty_snapshot_keeps_its_columns(spark, tmp_path):
+    published = releases.publish_snapshot(spark.range(3).where("false"), str(tmp_path), "t", FIRST)
+    assert (published.columns, published.count()) == (["id"], 0)
+
+
 def test_a_crowded_day_is_compacted_and_keeps_its_current_rows(spark, tmp_path):
     def version(batch_id: int):
         return frame(spark, "k int, n int, day date", [(min(batch_id, 1) or None, batch_id, FIRST)])

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -12,13 +13,17 @@ from apron.operators import regression
 from apron.operators.bootstrap import bootstrap_correlation
 from apron.operators.correlation import grouped_correlation
 from apron.operators.linear_models import f_tail, pseudo_inverse, t_critical
-from apron.operators.moments import pool, summarise
+from apron.operators.moments import origin_of, pool, summarise, summarise_groups
 from apron.operators.robust_regression import grouped_huber
 from apron.plans.analytics.airline_weather import (
+    airline_weather_corr,
+    airline_weather_regr,
     all_text,
     correlation_table,
     delay_weather_summaries,
 )
+from apron.plans.analytics.flight_weather import run_flight_weather
+from apron.schemas import AIRLINE, MODEL_MEASURES
 from apron.sources.tables import read_weather_inputs
 from tests import brute_force
 from tests.building import frame
@@ -84,6 +89,38 @@ def test_pooled_moments_survive_a_huge_offset(spark):
     )
 
 
+def assert_close(found, expected, *keys: str) -> None:
+    """Both tables hold the same values up to rounding, also within structs."""
+    tables = [df.orderBy(*keys).toArrow().flatten().to_pandas() for df in (found, expected)]
+    pd.testing.assert_frame_equal(*tables, rtol=1e-7, atol=1e-9)
+
+
+@pytest.mark.parametrize("centre", [0.0, 1e7, -1e300])
+def test_summaries_do_not_depend_on_their_origin(spark, centre):
+    a, b, y = np.random.default_rng(3).normal(size=(3, 50))
+    values = points("near", a, b, y) + points("far", a + 1e7, b, y) + points(None, a, b, y + 1e6)
+    values += points("constant", 0 * a + 0.1, b, y) + points("narrow", 5 + a / 1e6, b, y)
+    values += [("near", None, 9.0, 1.0), ("near", 9.0, None, 1.0), ("near", 9.0, 9.0, None)]
+    values += [("empty", None, 1.0, None), ("endless", math.inf, math.nan, 1.0)]
+    data, wanted = frame(spark, XY, values), {"of_a": ["a", "y"], "of_b": ["b", "y"]}
+    found = summarise_groups(data, "k", wanted, {"a": centre, "b": 0.5, "y": -1.0})
+    assert_close(found, summarise_groups(data, "k", wanted), "k")
+
+
+def test_an_origin_is_finite_whatever_the_table_holds(spark):
+    values = [("p", a, None, math.nan) for a in (-math.inf, 1.0, 2.0, 1e9, None)]
+    assert origin_of(frame(spark, XY, values), ["a", "b", "y"]) == {"a": 2, "b": 0, "y": 0}
+    assert origin_of(frame(spark, XY, []), ["a"]) == {"a": 0}
+
+
+def test_statistics_of_the_stored_pairs_equal_those_of_centred_moments(spark, input_dir):
+    pairs, model = run_flight_weather(spark, input_dir), (AIRLINE, "DELAY_TIME", MODEL_MEASURES)
+    correlations = grouped_correlation(pairs, *model).select(*MODEL_MEASURES, AIRLINE)
+    assert_close(airline_weather_corr(pairs), correlations, AIRLINE)
+    coefficients = regression.ols_coefficient_table(pairs, *model)
+    assert_close(airline_weather_regr(pairs), coefficients, AIRLINE, "x")
+
+
 def test_adding_a_constant_to_a_measure_changes_no_correlation(spark, odd_dir):
     flights, weather, stations = read_weather_inputs(spark, odd_dir)
     weather = weather.withColumn("PA", F.col("TA") + 1e10)

@@ -227,3 +227,19 @@ def test_the_status_history_neither_reads_nor_sorts_the_hub(spark, pair_dir):
     plan = "".join(plans_of(spark, JOBS["flight_status_history"](spark, pair_dir).collect))
     assert "RMK_KOR" in plan
     assert "target_airport" not in plan
+
+
+@pytest.fixture(scope="module")
+def daily_plans(spark, pair_dir) -> list[str]:
+    return plans_of(spark, lambda: JOBS["daily_analytics"](spark, pair_dir))
+
+
+def test_the_daily_run_writes_no_partition_value_per_row(daily_plans):
+    plans = "".join(daily_plans)
+    assert "InsertIntoHadoopFsRelation" in plans and "release#" not in plans
+
+
+def test_the_daily_statistics_only_add_up_the_stored_pairs(daily_plans):
+    reads = [plan for plan in daily_plans if re.search(r"ReadSchema: .*DELAY_TIME.*WS10", plan)]
+    aggregates = [set(re.findall(r"partial_(\w+)\(", plan)) for plan in reads if "partial_" in plan]
+    assert aggregates == [{"count", "sum", "min", "max"}] * 2
